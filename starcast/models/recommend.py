@@ -1,0 +1,234 @@
+"""Each user's best unrated businesses in their home city, exactly, without listing all pairs.
+
+1. Businesses that no threshold of the model separates are look-alikes: they tie for every user,
+   and ties go to the smaller id. A user needs only the first few of each kind, so the work per
+   user is bounded by the model and by that user's own history, not by the size of the city.
+2. A city's users and remaining businesses are hashed into tiles of bounded size. A tile yields
+   only each user's best (see `tiles`).
+3. Tips make a pair differ from its look-alikes, so tipped pairs bypass the tiles.
+4. The model itself scores this shortlist, which is then ranked.
+"""
+
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starcast.features.encoding import encoded_array, slots
+from starcast.features.sides import BUSINESS_FEATURES, USER_FEATURES, SideTables
+from starcast.models import tiles
+from starcast.models.blended import BlendedModel
+from starcast.models.boosting import BoostedModel
+from starcast.operators.lookup import lookup
+from starcast.operators.ranking import latest_per_key, number_rows, top_per_group
+from starcast.session import shuffle_partitions
+from starcast.sources.tables import BUSINESS, PAIR, USER
+from starcast.storage.scratch import scratch_table
+
+# The tile code travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(tiles)
+
+CITY = ("city",)
+_TILE = ("city", "tier", "block", "shard")
+_USER_SIDE = (*USER_FEATURES, "tip_cnt")
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+# Leaf values are rounded to this step. Their sums are then exact in any order, and ties stay ties.
+_SCORE_STEP = 2.0**-42
+
+
+@dataclass(frozen=True)
+class RecommendSettings:
+    """How many businesses each user gets. The tile's sides only change how work is divided."""
+
+    top: int = 10
+    tile_users: int = 2048
+    tile_businesses: int = 4096
+
+
+def business_cities(profiles: DataFrame) -> DataFrame:
+    """The lower-cased, trimmed `city` of each business whose latest profile names one."""
+    latest = latest_per_key(profiles.select(*BUSINESS, "line_no", "city"), BUSINESS)
+    return latest.select(*BUSINESS, F.lower(F.trim("city")).alias("city")).where("city <> ''")
+
+
+def recommend(
+    model: BlendedModel,
+    ratings: DataFrame,
+    cities: DataFrame,
+    sides: SideTables,
+    settings: RecommendSettings = RecommendSettings(),
+) -> DataFrame:
+    """Rank each user's candidates: the businesses of their home city that they have not rated.
+
+    The home city is the one with most of the user's ratings, the smallest name among equals.
+    """
+    forest = [
+        *_weighted_trees(model.model_a, 1 - model.alpha),
+        *_weighted_trees(model.model_b, model.alpha),
+    ]
+    catalogue = _catalogue(cities.join(sides.businesses, "business_id"), forest, settings)
+    places = catalogue.select(*BUSINESS, "city", "tier", "block")
+
+    visits = lookup(ratings.select("line_no", *PAIR), (places.drop("tier", "block"), BUSINESS))
+    homes = _home_cities(visits.where("city IS NOT NULL"))
+    familiar = scratch_table(_familiar_pairs(ratings, sides.tips, homes, places), "familiar")
+    users = scratch_table(_residents(familiar, places), "residents")
+
+    best = _best_of_tiles(forest, users, sides.users, familiar, catalogue, settings)
+    shortlist = best.unionByName(familiar.where(~F.col("is_rated")).select(*PAIR))
+    numbered = scratch_table(shortlist.withColumn("pair_hash", F.xxhash64(*PAIR)), "shortlist")
+    scored = model.predict(sides.attach(numbered, row_id="pair_hash")).select(*PAIR, "prediction")
+    return (
+        top_per_group(scored, USER, [F.desc("prediction"), "business_id"], settings.top)
+        .join(users.withColumnRenamed("city", "home_city"), "user_id")
+        .select("user_id", "rank_no", "home_city", "candidate_cnt", "business_id", "prediction")
+    )
+
+
+def _weighted_trees(model: BoostedModel, share: float) -> Iterator[tiles.Tree]:
+    """The model's trees, read from its listing, with all weights multiplied into the leaves."""
+    layout = slots(model.features)
+    sides = {False: slots(_USER_SIDE), True: slots(BUSINESS_FEATURES)}
+    nodes = _NODE.finditer(model.trees.toDebugString)
+
+    def read(weight: float) -> tiles.Tree:
+        number, threshold, value = next(nodes).groups()
+        if value is not None:
+            return round(weight * float(value) / _SCORE_STEP) * _SCORE_STEP
+        slot = layout[int(number)]
+        tests_business = slot.feature in BUSINESS_FEATURES
+        position = sides[tests_business].index(slot)
+        return tests_business, position, float(threshold), read(weight), read(weight)
+
+    return (read(share * weight) for weight in model.trees.treeWeights)
+
+
+def _kind(forest: Sequence[tiles.Tree]) -> Column:
+    """For each business slot, how many of the model's thresholds the value exceeds."""
+    thresholds = defaultdict(set)
+    pending = list(forest)
+    while pending:
+        if isinstance(node := pending.pop(), tuple):
+            tests_business, slot, threshold, *children = node
+            pending += children
+            if tests_business:
+                thresholds[slot].add(threshold)
+
+    def exceeded(slot: int) -> Column:
+        cuts = F.lit(sorted(thresholds[slot]))
+        return F.size(F.filter(cuts, lambda cut: cut < F.col("slots")[slot]))
+
+    return F.concat_ws(",", *map(exceeded, thresholds))
+
+
+def _tier(depth: Column, top: int) -> Column:
+    """Tier 0 holds the first `2 * top` look-alikes of each kind, and each next one doubles that."""
+    return F.greatest(F.ceil(F.log2(depth / (2 * top))), F.lit(0)).cast("int")
+
+
+def _catalogue(
+    businesses: DataFrame, forest: Sequence[tiles.Tree], settings: RecommendSettings
+) -> DataFrame:
+    """Each business's `city`, `slots`, `tier` and `block` within that tier of the city."""
+    encoded = businesses.select(*BUSINESS, "city", encoded_array(BUSINESS_FEATURES).alias("slots"))
+    alike = ("city", "kind")
+    listed = number_rows(encoded.withColumn("kind", _kind(forest)), [*alike, *BUSINESS], "place")
+    starts = listed.groupBy(*alike).agg(F.min("place").alias("start"))
+    tiered = lookup(listed, (starts, alike), row_id="place").withColumn(
+        "tier", _tier(F.col("place") - F.col("start") + 1, settings.top)
+    )
+    tiered = scratch_table(tiered, "tiers")
+    blocks = tiered.groupBy("city", "tier").agg(_parts(settings.tile_businesses).alias("block_cnt"))
+    blocked = lookup(tiered, (blocks, ("city", "tier")), row_id="place").selectExpr(
+        *BUSINESS, "city", "slots", "tier", "pmod(hash(business_id), block_cnt) AS block"
+    )
+    return scratch_table(blocked, "catalogue")
+
+
+def _home_cities(visits: DataFrame) -> DataFrame:
+    per_city = visits.groupBy(*USER, "city").agg((-F.count("*")).alias("rarity"))
+    homes = per_city.groupBy(*USER).agg(F.min(F.struct("rarity", "city"))["city"].alias("home"))
+    return scratch_table(homes, "homes")
+
+
+def _familiar_pairs(
+    ratings: DataFrame, tips: DataFrame, homes: DataFrame, places: DataFrame
+) -> DataFrame:
+    """The businesses that each user has rated or tipped in their home city, once each."""
+    contacts = ratings.select(*PAIR, F.lit(True).alias("is_rated")).union(
+        tips.select(*PAIR, F.lit(False))
+    )
+    pairs = contacts.groupBy(*PAIR).agg(
+        F.max("is_rated").alias("is_rated"), F.xxhash64(*PAIR).alias("pair_hash")
+    )
+    placed = lookup(pairs, (homes, USER), (places, BUSINESS), row_id="pair_hash")
+    return placed.where("city = home").drop("home", "pair_hash")
+
+
+def _residents(familiar: DataFrame, places: DataFrame) -> DataFrame:
+    """The users who have candidates, with their `city`, `candidate_cnt` and `familiar_cnt`."""
+    users = familiar.groupBy(*USER, "city").agg(
+        F.count("*").alias("familiar_cnt"), F.count_if("is_rated").alias("rated_cnt")
+    )
+    sizes = places.groupBy("city").agg(F.count("*").alias("business_cnt"))
+    return (
+        lookup(users, (sizes, CITY), row_id="user_id")
+        .selectExpr(*USER, "city", "familiar_cnt", "business_cnt - rated_cnt AS candidate_cnt")
+        .where("candidate_cnt > 0")
+    )
+
+
+def _best_of_tiles(
+    forest: Sequence[tiles.Tree],
+    users: DataFrame,
+    user_features: DataFrame,
+    familiar: DataFrame,
+    catalogue: DataFrame,
+    settings: RecommendSettings,
+) -> DataFrame:
+    """Each user's `top` best businesses among those that they have neither rated nor tipped."""
+    spark, top = users.sparkSession, settings.top
+    shards = users.groupBy("city").agg(_parts(settings.tile_users).alias("shard_cnt"))
+    tiers = (
+        catalogue.groupBy("city", "tier")
+        .agg(F.max("block").alias("last_block"))
+        .groupBy("city")
+        .agg(F.collect_list(F.struct("tier", "last_block")).alias("tiers"))
+    )
+    skips = familiar.groupBy(*USER, "tier", "block").agg(F.collect_list("business_id").alias("skip"))
+    user_side = (
+        lookup(users, (user_features, USER), (shards, CITY), (tiers, CITY), row_id="user_id")
+        .select("*", F.lit(0).alias("tip_cnt"), F.inline("tiers"))
+        .where(F.col("tier") <= _tier(F.col("familiar_cnt") + top, top))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), "last_block")))
+        .withColumn("shard", F.pmod(F.hash("user_id"), "shard_cnt"))
+        .join(skips, [*USER, "tier", "block"], "left")
+        .select(*_TILE, *USER, "skip", encoded_array(_USER_SIDE).alias("slots"))
+    )
+    business_side = (
+        lookup(catalogue, (shards, CITY), row_id="business_id")
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shard_cnt") - 1)))
+        .select(*_TILE, *BUSINESS, "slots")
+    )
+
+    # The forest's size follows from the settings: at most 2 ** depth leaves for each tree.
+    shared = spark.sparkContext.broadcast(forest)
+    # A fixed partition count: adaptive execution would size the tasks by their small input.
+    by_user, by_business = (
+        side.repartition(shuffle_partitions(spark), *_TILE).groupBy(*_TILE)
+        for side in (user_side, business_side)
+    )
+    best = by_user.cogroup(by_business).applyInPandas(
+        lambda people, places: tiles.best_in_tile(shared.value, people, places, top),
+        "user_id string, business_id string, score double",
+    )
+    return top_per_group(best, USER, [F.desc("score"), "business_id"], top).select(*PAIR)
+
+
+def _parts(size: int) -> Column:
+    """Aggregate: into how many parts a group must be cut for each to have about `size` rows."""
+    return F.ceil(F.count("*") / size).cast("int")

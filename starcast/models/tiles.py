@@ -1,0 +1,84 @@
+"""Each user's best businesses within one bounded tile of users and businesses.
+
+A pair reaches a leaf when the user passes the path's user tests and the business passes its
+business tests. A tile's scores are therefore one matrix product of a user factor and a business
+factor, and no row is ever built for a pair that is not among the best.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import batched
+
+import numpy as np
+import pandas as pd
+
+# A tree is a leaf's value, or (tests the business, slot, threshold, left tree, right tree).
+Tree = float | tuple
+
+LEAVES_PER_PRODUCT = 2048
+
+
+def best_in_tile(
+    forest: Sequence[Tree], users: pd.DataFrame, businesses: pd.DataFrame, top: int
+) -> pd.DataFrame:
+    """Up to `top` rows of `user_id, business_id, score` per user; ties go to the smaller id.
+
+    Both sides bring their encoded features in `slots`, and a user the businesses to `skip`.
+    """
+    if users.empty or businesses.empty:
+        return pd.DataFrame(columns=["user_id", "business_id", "score"])
+    businesses = businesses.sort_values("business_id")
+    scores = score_matrix(forest, np.stack(users["slots"]).T, np.stack(businesses["slots"]).T)
+
+    skipped = users["skip"].reset_index(drop=True).explode().dropna()
+    scores[skipped.index, pd.Index(businesses["business_id"]).get_indexer(skipped)] = -np.inf
+
+    rows, columns = _highest_per_row(scores, min(top, len(businesses)))
+    return pd.DataFrame(
+        {
+            "user_id": users["user_id"].to_numpy()[rows],
+            "business_id": businesses["business_id"].to_numpy()[columns],
+            "score": scores[rows, columns],
+        }
+    )
+
+
+def score_matrix(forest: Sequence[Tree], users: np.ndarray, businesses: np.ndarray) -> np.ndarray:
+    """The summed leaf values for each user and business, given one row per slot of each side."""
+
+    def leaves(tree: Tree, who: np.ndarray, where: np.ndarray) -> Iterator[tuple]:
+        if not (who.any() and where.any()):
+            return
+        if not isinstance(tree, tuple):
+            yield tree, who, where
+            return
+        tests_business, slot, threshold, left, right = tree
+        if tests_business:
+            goes_left = businesses[slot] <= threshold
+            yield from leaves(left, who, where & goes_left)
+            yield from leaves(right, who, where & ~goes_left)
+        else:
+            goes_left = users[slot] <= threshold
+            yield from leaves(left, who & goes_left, where)
+            yield from leaves(right, who & ~goes_left, where)
+
+    scores = np.zeros((users.shape[1], businesses.shape[1]))
+    everyone, everywhere = (np.ones(size, bool) for size in scores.shape)
+    reached = (leaf for tree in forest for leaf in leaves(tree, everyone, everywhere))
+    for batch in batched(reached, LEAVES_PER_PRODUCT):
+        # Leaves that the same businesses reach share one column of the product.
+        factors = defaultdict(float)
+        for value, who, where in batch:
+            factors[where.tobytes()] += value * who
+        reach = np.array([np.frombuffer(where, bool) for where in factors], float)
+        scores += np.array(list(factors.values())).T @ reach
+    return scores
+
+
+def _highest_per_row(scores: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of each row's `top` highest finite scores, the leftmost ones among equals."""
+    bar = np.partition(scores, -top, axis=1)[:, [-top]]
+    rows, columns = np.nonzero(scores >= np.maximum(bar, np.finfo(float).min))
+    order = np.lexsort((columns, -scores[rows, columns], rows))
+    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    return rows[order[ranks < top]], columns[order[ranks < top]]
