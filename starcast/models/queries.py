@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.features.sides import SideTables
 from starcast.models.biases import BiasModel
-from starcast.models.blended import BlendedModel
 from starcast.models.boosting import BoostedModel, training_rows
 from starcast.models.factors import FactorModel
 from starcast.models.neighbours import NeighbourModel
-from starcast.models.recommend import business_cities, recommend
 from starcast.models.settings import QUICK, BlendSettings, BoostingSettings
 from starcast.models.stumps import StumpModel, screen_features
 from starcast.sources.tables import PAIR, open_dataset
@@ -27,17 +25,6 @@ def train_model_b(spark: SparkSession, data_dir: str, settings: BlendSettings =
     return _fit_and_predict(spark, data_dir, settings.model_b)
 
 
-def recommend_businesses(
-    spark: SparkSession, data_dir: str, settings: BlendSettings = QUICK
-) -> DataFrame:
-    """The ten unrated businesses in each user's home city with the highest predicted stars."""
-    dataset = open_dataset(spark, data_dir)
-    sides = SideTables.of(dataset).computed_once()
-    model = BlendedModel.fit(training_rows(sides.attach(dataset.ratings)), settings)
-    cities = business_cities(dataset.table("business_profiles"))
-    return recommend(model, dataset.ratings, cities, sides)
-
-
 def best_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's one threshold that best separates low from high ratings."""
     dataset = open_dataset(spark, data_dir)
@@ -47,7 +34,7 @@ def best_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every request with twenty exact one-split trees."""
     dataset = open_dataset(spark, data_dir)
-    sides = SideTables.of(dataset)
+    sides = SideTables.of(dataset).computed_once()
     model = StumpModel.fit(sides.attach(dataset.ratings))
     return model.predict(sides.attach(dataset.requests)).select("line_no", *PAIR, "prediction")
 
@@ -77,7 +64,7 @@ def item_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_and_predict(spark: SparkSession, data_dir: str, settings: BoostingSettings) -> DataFrame:
     dataset = open_dataset(spark, data_dir)
-    sides = SideTables.of(dataset)
-    model = BoostedModel.fit(training_rows(sides.attach(dataset.ratings)), settings)
+    sides = SideTables.of(dataset).computed_once()
+    model = BoostedModel.fit(training_rows(dataset.ratings, sides.attach), settings)
     scored = model.predict(sides.attach(dataset.requests))
     return scored.select("line_no", *PAIR, "label", "prediction")
