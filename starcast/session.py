@@ -12,10 +12,29 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
 
+# Applied unless the cluster sets them. Stream state has a row per key, too many for the heap.
+SQL_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 
 def build_session(app_name: str = "starcast") -> SparkSession:
-    """Return a session for the command line. Master and sizes come from `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    """Return the running session, or start one. Master and sizes come from `spark-submit`."""
+    if running := SparkSession.getActiveSession():
+        return running
+    spark = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
+    for key, value in SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
