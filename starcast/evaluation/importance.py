@@ -13,7 +13,7 @@ from starcast.models.boosting import BoostedModel
 from starcast.models.settings import BoostingSettings
 from starcast.operators.ranking import number_rows, top_overall
 from starcast.operators.stacking import stack_aggregates
-from starcast.session import cached, map_concurrently, report_frame, shuffle_partitions
+from starcast.session import map_concurrently, report_frame, shuffle_partitions
 
 
 def _without(*names: str) -> tuple[str, ...]:
@@ -39,16 +39,16 @@ def compare_feature_sets(
     def measure(features: Sequence[str]) -> float | None:
         return holdout.rmse_by_round(BoostedModel.fit(holdout.training, settings, features))[-1]
 
-    with cached(holdout.held_out):
-        labelled_cnt = holdout.held_out.count()
-        results = map_concurrently(spark, measure, variants.values())
+    labelled_cnt = holdout.held_out.count()
+    results = map_concurrently(spark, measure, variants.values())
     return report_frame(
         spark,
         [
             (name, len(features), labelled_cnt, rmse, rmse - results[0] if labelled_cnt else None)
             for (name, features), rmse in zip(variants.items(), results, strict=True)
         ],
-        "variant_name string, feature_cnt int, labelled_cnt bigint, rmse double, rmse_change double",
+        "variant_name string, feature_cnt int, labelled_cnt bigint,"
+        " rmse double, rmse_change double",
     )
 
 

@@ -20,7 +20,6 @@ from starcast.models.blended import BlendedModel
 from starcast.models.boosting import BoostedModel, training_rows
 from starcast.models.neighbours import NeighbourModel
 from starcast.models.settings import QUICK, BlendSettings
-from starcast.operators.lookup import lookup
 from starcast.sources.tables import BUSINESS, open_dataset
 from starcast.storage.scratch import scratch_folder
 
@@ -112,7 +111,7 @@ def cross_validate_blend(
 ) -> DataFrame:
     """The blend's error from the ratings alone, by three-fold cross-validation."""
     dataset = open_dataset(spark, data_dir)
-    return validation.cross_validate(SideTables.of(dataset).attach(dataset.ratings), settings)
+    return validation.cross_validate(dataset.ratings, SideTables.of(dataset), settings)
 
 
 def tune_model_blend(
@@ -142,7 +141,7 @@ def training_curve(
 ) -> DataFrame:
     """Model B's training RMSE after every boosting round, also written as tab-separated text."""
     dataset = open_dataset(spark, data_dir)
-    training = training_rows(SideTables.of(dataset).attach(dataset.ratings))
+    training = training_rows(dataset.ratings, SideTables.of(dataset).attach)
     curve = tuning.learning_curve(BoostedModel.fit(training, settings.model_b), training)
     tuning.write_learning_curve(curve, output or scratch_folder(spark, "curve"))
     return curve
@@ -171,13 +170,8 @@ def feature_ablation(
 ) -> DataFrame:
     """Model A's held-out RMSE without each activity count, and with the kids flag added."""
     dataset = open_dataset(spark, data_dir)
-    sides = SideTables.of(dataset)
     flags = latest_businesses(dataset.table("business_profiles")).select(*BUSINESS, "good_for_kids")
-    rated, held_out = (
-        lookup(sides.attach(pairs), (flags, BUSINESS))
-        for pairs in (dataset.ratings, dataset.labelled_requests)
-    )
-    return importance.compare_feature_sets(Holdout(training_rows(rated), held_out), settings.model_a)
+    return importance.compare_feature_sets(Holdout.of(dataset, (flags, BUSINESS)), settings.model_a)
 
 
 def feature_importance(

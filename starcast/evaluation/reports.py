@@ -48,8 +48,9 @@ def describe_errors(summary: Mapping[str, float]) -> str:
 
 def error_histogram(scored: DataFrame) -> DataFrame:
     """One row per error bucket, empty ones included, with its share of the labelled pairs."""
+    labelled = F.count("label")
     buckets = {
-        label: [count.alias("error_cnt"), F.try_divide(count, F.count("label")).alias("error_share")]
+        label: [count.alias("error_cnt"), F.try_divide(count, labelled).alias("error_share")]
         for label, count in zip(errors.ERROR_BUCKETS, errors.bucket_counts(), strict=True)
     }
     return stack_aggregates(scored, "bucket", buckets)
@@ -75,7 +76,8 @@ def errors_by_history(scored: DataFrame, ratings: DataFrame) -> DataFrame:
     businesses = ratings.groupBy(*BUSINESS).agg(F.count("*").alias("business_depth"))
     return (
         lookup(_labelled(scored), (users, USER), (businesses, BUSINESS))
-        .groupBy(_band("user_depth").alias("user_band"), _band("business_depth").alias("business_band"))
+        .withColumns({"user_band": _band("user_depth"), "business_band": _band("business_depth")})
+        .groupBy("user_band", "business_band")
         .agg(errors.labelled_count(), errors.rmse().alias("rmse"), errors.mae().alias("mae"))
     )
 

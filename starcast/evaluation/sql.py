@@ -118,7 +118,8 @@ WITH means AS (
         USING (business_id)
 ), misses AS (
     SELECT stars, unnest(['global', 'user', 'business', 'additive']) AS predictor,
-        abs(unnest([overall, by_user, by_business, by_user + by_business - overall]) - stars) AS miss
+        abs(unnest([overall, by_user, by_business, by_user + by_business - overall]) - stars)
+            AS miss
     FROM means
 )
 SELECT predictor, count(stars) AS labelled_cnt, {RMSE} AS rmse, avg(miss) AS mae

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.evaluation.holdout import Holdout
 from starcast.evaluation.reports import compare_predictors
+from starcast.features.sides import SideTables
 from starcast.functions import errors
 from starcast.models.baselines import mean_label
 from starcast.models.blended import BlendedModel
@@ -29,13 +30,15 @@ def fold_number(fold_cnt: int) -> Column:
     return (F.conv(F.left(digest, F.lit(8)), 16, 10).cast("bigint") % fold_cnt).cast("int")
 
 
-def cross_validate(features: DataFrame, settings: BlendSettings, fold_cnt: int = 3) -> DataFrame:
+def cross_validate(
+    ratings: DataFrame, sides: SideTables, settings: BlendSettings, fold_cnt: int = 3
+) -> DataFrame:
     """For each fold, the RMSE of the blend and of the mean rating, both from the other folds.
 
     Both are null for a fold that holds every rating.
     """
-    spark = features.sparkSession
-    rows = training_rows(features.withColumn("fold_no", fold_number(fold_cnt)))
+    spark = ratings.sparkSession
+    rows = training_rows(ratings.withColumn("fold_no", fold_number(fold_cnt)), sides.attach)
     sizes = dict(rows.groupBy("fold_no").count().collect())
 
     def measure(fold_no: int) -> tuple:

@@ -50,7 +50,9 @@ def side_table_coverage(dataset: Dataset) -> DataFrame:
 def _coverage(dataset: Dataset, keys: Sequence[str], side_tables: Sequence[str]) -> DataFrame:
     """Count each key's rows in every table in one aggregation, so that nothing is joined."""
     tables = (*PAIR_TABLES, *side_tables)
-    marked = stack_tables(dataset.table(name).select(*keys, F.lit(1).alias(name)) for name in tables)
+    marked = stack_tables(
+        dataset.table(name).select(*keys, F.lit(1).alias(name)) for name in tables
+    )
     per_key = marked.groupBy(*keys).agg(*(F.count(name).alias(name) for name in tables))
     figures = [
         F.struct(

@@ -74,7 +74,8 @@ def measure_drift(
     marked = feature_values(training, F.lit(1).alias("train"), F.lit(0).alias("score")).union(
         feature_values(scoring, F.lit(0), F.lit(1))
     )
-    counts = checkpoint(marked.groupBy("feature_no", "value").agg(*(F.sum(s).alias(s) for s in sides)))
+    sums = [F.sum(side).alias(side) for side in sides]
+    counts = checkpoint(marked.groupBy("feature_no", "value").agg(*sums))
 
     def null_share(side: str) -> Column:
         nulls = F.sum(F.when(F.isnull("value"), F.col(side)).otherwise(0))
@@ -90,5 +91,6 @@ def measure_drift(
 
 def _for_every_feature(figures: DataFrame) -> DataFrame:
     """Name the features, and keep a row for each even when there were no pairs."""
-    names = report_frame(figures.sparkSession, enumerate(FEATURES), "feature_no int, feature string")
+    schema = "feature_no int, feature string"
+    names = report_frame(figures.sparkSession, enumerate(FEATURES), schema)
     return names.join(figures, "feature_no", "left").drop("feature_no")

@@ -3,12 +3,17 @@
 A query that writes a table takes an `output` path, and uses scratch storage without one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.features import audit, distributions, sides
 from starcast.features.encoding import encoded_array, feature_array
 from starcast.features.sides import SideTables
-from starcast.sources.tables import open_dataset, read_table
+from starcast.operators.lookup import lookup
+from starcast.operators.stacking import stack_tables
+from starcast.sources.tables import BUSINESS, PAIR, USER, as_pairs, open_dataset, read_table
 from starcast.storage.outputs import replace_table
 from starcast.storage.scratch import scratch_folder
 
@@ -38,6 +43,31 @@ def checkin_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return sides.count_checkins(read_table(spark, data_dir, "checkins"))
 
 
+def join_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with its user's six features; all null without a profile."""
+    return _joined(spark, data_dir, user_features(spark, data_dir), USER)
+
+
+def join_business_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with its business's stars, review count and kids flag; null without profile."""
+    return _joined(spark, data_dir, business_features(spark, data_dir), BUSINESS)
+
+
+def join_tip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with the number of tips that its user left on its business."""
+    return _joined(spark, data_dir, tip_counts(spark, data_dir), PAIR).fillna(0)
+
+
+def join_photo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with its business's number of photos."""
+    return _joined(spark, data_dir, photo_counts(spark, data_dir), BUSINESS).fillna(0)
+
+
+def join_checkin_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating with its business's number of check-ins."""
+    return _joined(spark, data_dir, checkin_totals(spark, data_dir), BUSINESS).fillna(0)
+
+
 def business_feature_store(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -56,6 +86,20 @@ def scoring_features(spark: SparkSession, data_dir: str, output: str | None = No
     return replace_table(_requested(spark, data_dir), output or scratch_folder(spark, "features"))
 
 
+def feature_table(spark: SparkSession, data_dir: str, use_photos: bool = True) -> DataFrame:
+    """Ratings and requests in one table of features, told apart by `pair_set`.
+
+    Both go through the joins together. Without `use_photos`, `photo_cnt` is 0 throughout.
+    """
+    dataset = open_dataset(spark, data_dir)
+    pairs = stack_tables(
+        as_pairs(dataset.table(name)).select(F.lit(name).alias("pair_set"), "*")
+        for name in audit.PAIR_TABLES
+    )
+    tables = SideTables.of(dataset)
+    return (tables if use_photos else tables.without_photos()).attach(pairs)
+
+
 def encode_missing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating's features as an array with nulls, and as the learner's vector without."""
     return _rated(spark, data_dir).select(
@@ -98,6 +142,11 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.measure_drift(_rated(spark, data_dir), _requested(spark, data_dir))
 
 
+def _joined(spark: SparkSession, data_dir: str, side: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ratings = open_dataset(spark, data_dir).ratings
+    return lookup(ratings, (side, keys)).select(*ratings.columns, *side.drop(*keys).columns)
+
+
 def _rated(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = open_dataset(spark, data_dir)
     return SideTables.of(dataset).attach(dataset.ratings)

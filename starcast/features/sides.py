@@ -120,14 +120,17 @@ class SideTables:
         businesses = self.businesses.withColumn("photo_cnt", F.lit(0).cast("bigint"))
         return SideTables(self.users, businesses, self.tips)
 
+    def keyed(self) -> list[tuple[DataFrame, tuple[str, ...]]]:
+        """The tables with their keys, narrowest first: a join carries what earlier ones added."""
+        return [(self.tips, PAIR), (self.businesses, BUSINESS), (self.users, USER)]
+
     def attach(self, pairs: DataFrame, row_id: str = "line_no") -> DataFrame:
         """Add `FEATURES` to every pair, neither dropping nor repeating one.
 
         A user or business without a profile gets nulls rather than defaults, so that a model can
         tell unknown from ordinary. Counts are 0 when there is nothing to count.
         """
-        sides = (self.users, USER), (self.businesses, BUSINESS), (self.tips, PAIR)
-        joined = lookup(pairs, *sides, row_id=row_id)
+        joined = lookup(pairs, *self.keyed(), row_id=row_id)
         return joined.fillna(0, list(COUNT_FEATURES)).select(*pairs.columns, *FEATURES)
 
 
@@ -136,5 +139,7 @@ def _latest_profiles(profiles: DataFrame, key: tuple[str], fields: Mapping) -> D
 
 
 def _with_defaults(profiles: DataFrame, key: tuple[str], fields: Mapping) -> DataFrame:
-    values = [F.coalesce(column, F.lit(fill)).alias(name) for name, (column, fill) in fields.items()]
+    values = [
+        F.coalesce(column, F.lit(default)).alias(name) for name, (column, default) in fields.items()
+    ]
     return profiles.select(*key, "line_no", *values)

@@ -41,6 +41,29 @@ FULL JOIN ({PHOTO_COUNTS}) USING (business_id)
 FULL JOIN ({CHECKIN_TOTALS}) USING (business_id)
 """
 
+_RATED = "(SELECT line_no, user_id, business_id, stars AS label FROM ratings) rated"
+
+RATINGS_WITH_USERS = f"SELECT * FROM {_RATED} LEFT JOIN ({USER_FEATURES}) USING (user_id)"
+
+RATINGS_WITH_BUSINESSES = f"""
+SELECT * FROM {_RATED} LEFT JOIN ({BUSINESS_FEATURES}) USING (business_id)
+"""
+
+RATINGS_WITH_TIPS = f"""
+SELECT rated.*, coalesce(tip_cnt, 0) AS tip_cnt
+FROM {_RATED} LEFT JOIN ({TIP_COUNTS}) USING (user_id, business_id)
+"""
+
+RATINGS_WITH_PHOTOS = f"""
+SELECT rated.*, coalesce(photo_cnt, 0) AS photo_cnt
+FROM {_RATED} LEFT JOIN ({PHOTO_COUNTS}) USING (business_id)
+"""
+
+RATINGS_WITH_CHECKINS = f"""
+SELECT rated.*, coalesce(checkin_cnt, 0) AS checkin_cnt
+FROM {_RATED} LEFT JOIN ({CHECKIN_TOTALS}) USING (business_id)
+"""
+
 _PAIR_COLUMNS = """line_no, user_id, business_id, stars AS label,
     useful, funny, cool, user_avg_star, user_review_cnt, user_fans, bus_avg_star, bus_review_cnt,
     coalesce(tip_cnt, 0) AS tip_cnt, coalesce(photo_cnt, 0) AS photo_cnt,
@@ -58,6 +81,11 @@ TRAINING_FEATURES = f"SELECT {_PAIR_COLUMNS} FROM ratings {_LOOKUPS}"
 
 SCORING_FEATURES = f"SELECT {_PAIR_COLUMNS} FROM score_requests {_LOOKUPS}"
 
+ALL_FEATURES = f"""
+SELECT 'ratings' AS pair_set, * FROM ({TRAINING_FEATURES})
+UNION ALL SELECT 'score_requests', * FROM ({SCORING_FEATURES})
+"""
+
 _LONG_FORM = f"""line_no, label, unnest({FEATURE_NAMES}) AS feature,
     unnest([{FEATURE_COLUMNS}]::DOUBLE[]) AS value"""
 

@@ -2,15 +2,17 @@
 
 import logging
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast.features.encoding import encoded_vector
 from starcast.features.sides import FEATURES
 from starcast.models.settings import BoostingSettings
+from starcast.operators.lookup import plan_salting
 from starcast.sources.tables import PAIR
 from starcast.storage import files
 from starcast.storage.scratch import checkpoint, shared_folder
@@ -24,20 +26,26 @@ _VECTOR = "_vector"
 _OUTPUT = "_output"
 
 
-def training_rows(features: DataFrame) -> DataFrame:
-    """Lay labelled feature rows out for fitting, once, so that several fits can share them.
+def training_rows(
+    ratings: DataFrame, add_features: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Lay the ratings out with their features, once, so that several fits can share them.
 
     The learner samples by position and zips its passes together. Partition and order therefore
-    follow from `line_no` and the row count alone: a fit then gives the same trees on any cluster,
-    and a partition that is read again after an executor is lost still lines up.
+    follow from the ratings' content: the same ratings give the same trees on any cluster, and a
+    partition that is read again after an executor is lost still lines up. Only the copies of a
+    hot pair are spread by their `line_no`.
     """
-    row_cnt = features.count()
+    row_cnt = ratings.count()
     if row_cnt == 0:
         raise ValueError("There are no ratings to train on.")
     # Every task ships a histogram per tree level, so small inputs do best with few tasks.
     partitions = math.ceil(max(math.sqrt(row_cnt) / 64, row_cnt / MAX_PARTITION_ROWS))
-    spread = features.drop(*PAIR).repartition(partitions, "line_no")
-    return checkpoint(spread.sortWithinPartitions("line_no"))
+    (salting,) = plan_salting(ratings, PAIR, partitions=partitions)
+    rows = salting.scatter(add_features(ratings), "line_no")
+    placed = rows.withColumn("place", F.xxhash64(*salting.join_keys))
+    spread = placed.drop("line_no", *salting.join_keys).repartition(partitions, "place")
+    return checkpoint(spread.sortWithinPartitions("place", "label").drop("place"))
 
 
 @dataclass(frozen=True)
@@ -82,6 +90,16 @@ class BoostedModel:
         losses = self.trees.evaluateEachIteration(_vectors(labelled, self.features), "squared")
         return [math.sqrt(loss) for loss in losses]
 
+    def first_rounds(self, spark: SparkSession, rounds: int) -> "BoostedModel":
+        """The model that ends after its first `rounds` trees."""
+        # Only the JVM class has a constructor that takes trees.
+        whole = self.trees._java_obj
+        shortened = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
+            whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds]
+        )
+        trees = GBTRegressionModel(shortened).setFeaturesCol(_VECTOR).setPredictionCol(_OUTPUT)
+        return BoostedModel(trees, self.features, replace(self.settings, rounds=rounds))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save into a folder that holds no model yet."""
         self.trees.write().session(spark).save(files.join(folder, TREES))

@@ -154,27 +154,29 @@ def _co_ratings(kept: DataFrame, chunk_ratings: int) -> DataFrame:
     What remains of a prolific user's ratings is hashed into chunks, and every two chunks meet
     under a join key of their own, so no task pairs more than about `chunk_ratings` squared.
     """
-    chunked = kept.withColumn(
-        "chunk_cnt", F.ceil(F.coalesce("rating_cnt", F.lit(1)) / chunk_ratings).cast("int")
-    ).selectExpr(
-        "*",
-        "pmod(hash(business_id), chunk_cnt) AS own",
-        "explode(sequence(0, chunk_cnt - 1)) AS other",
+    chunk_cnt = F.ceil(F.count("*") / chunk_ratings).cast("int").alias("chunk_cnt")
+    chunks = kept.where("rating_cnt IS NOT NULL").groupBy(*USER).agg(chunk_cnt)
+    chunked = lookup(kept, (scratch_table(chunks, "chunks"), USER)).selectExpr(
+        "user_id",
+        "struct(business_id AS id, label, aside_cnt) AS rated",
+        "pmod(hash(business_id), coalesce(chunk_cnt, 1)) AS own",
+        "explode(sequence(0, coalesce(chunk_cnt, 1) - 1)) AS other",
     )
     tile = ["user_id", "row", "col"]
     # A fixed partition count: adaptive execution would size the tasks by their small input.
     partitions = shuffle_partitions(kept.sparkSession)
-    firsts = chunked.selectExpr(
-        "user_id", "own AS row", "other AS col", "business_id AS first", "label AS x", "aside_cnt AS a"
-    )
-    seconds = chunked.selectExpr(
-        "user_id", "other AS row", "own AS col", "business_id AS second", "label AS y", "aside_cnt AS b"
-    )
+    firsts = chunked.toDF("user_id", "a", "row", "col").repartition(partitions, *tile)
+    seconds = chunked.toDF("user_id", "b", "col", "row").repartition(partitions, *tile)
     return (
-        firsts.repartition(partitions, *tile)
-        .join(seconds.repartition(partitions, *tile).hint("merge"), tile)
-        .where("first < second")
-        .selectExpr("first", "second", "x", "y", "least(a, b) AS aside_cnt")
+        firsts.join(seconds.hint("merge"), tile)
+        .where("a.id < b.id")
+        .selectExpr(
+            "a.id AS first",
+            "b.id AS second",
+            "a.label AS x",
+            "b.label AS y",
+            "least(a.aside_cnt, b.aside_cnt) AS aside_cnt",
+        )
     )
 
 

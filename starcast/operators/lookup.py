@@ -63,14 +63,16 @@ def frequent_items(item: Column, limit: int) -> Column:
     return F.call_function("approx_top_k", item, F.lit(limit), F.lit(SKETCH_ITEMS))
 
 
-def plan_salting(facts: DataFrame, *key_sets: Sequence[str]) -> list[Salting]:
+def plan_salting(
+    facts: DataFrame, *key_sets: Sequence[str], partitions: int | None = None
+) -> list[Salting]:
     """For each set of key columns, find the keys that would fill over half a shuffle partition.
 
-    All sets are measured together, in one pass over the key columns.
+    All sets are measured together, in one pass. `partitions` is the session's unless given.
     """
     if not key_sets:
         return []
-    partitions = shuffle_partitions(facts.sparkSession)
+    partitions = partitions or shuffle_partitions(facts.sparkSession)
     sketches = [frequent_items(F.xxhash64(*keys), MAX_HOT_KEYS) for keys in key_sets]
     row_cnt, *frequent = facts.agg(F.count("*"), *sketches).first()
     hot_rows = max(MIN_HOT_ROWS, row_cnt / partitions / 2)

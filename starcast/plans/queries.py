@@ -66,15 +66,17 @@ def resume_stopped_run(
     return restarted.predictions()
 
 
-def upsert_user_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upsert_user_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the user features, merge the delivery in, and tell what it did to each user."""
     store = _store(spark, output)
     store.merge_users(open_dataset(spark, data_dir), BASE)
     incoming = open_delivery(spark, data_dir, [delivery.USER_FILE]).dataset()
     for _ in range(ATTEMPTS):
         store.merge_users(incoming, DELIVERY)
-    users = store.users.read()
-    return users.withColumn("change_kind", _delivered("change_kind", "untouched")).drop("batch_name")
+    change_kind = _delivered("change_kind", "untouched")
+    return store.users.read().withColumn("change_kind", change_kind).drop("batch_name")
 
 
 def upsert_business_features(
@@ -129,7 +131,8 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Train before and after the delivery; the later model serves only if it is better."""
     folder, dataset = output or scratch_folder(spark, "store"), open_dataset(spark, data_dir)
-    store, registry = FeatureStore(spark, folder), ModelRegistry(spark, files.join(folder, "models"))
+    store = FeatureStore(spark, folder)
+    registry = ModelRegistry(spark, files.join(folder, "models"))
     store.merge(dataset, BASE)
     train_version(store, registry, "current", settings)
     registry.promote("current")

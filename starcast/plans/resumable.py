@@ -10,6 +10,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,9 +84,8 @@ class ResumableRun:
         BoostedModel.fit(training_rows(features), settings).save(self.spark, folder)
 
     def _predict(self, folder: str) -> None:
-        members = map_concurrently(
-            self.spark, lambda stage: BoostedModel.load(self.spark, self._output(stage)), STAGES[1:3]
-        )
+        saved = (self._output("model_a"), self._output("model_b"))
+        members = map_concurrently(self.spark, partial(BoostedModel.load, self.spark), saved)
         features = self.spark.read.parquet(self._output("features", "scoring"))
         scored = BlendedModel(*members, self.settings.alpha).predict(features)
         table = files.join(folder, "table")
@@ -93,11 +93,8 @@ class ResumableRun:
         write_predictions_csv(self.spark.read.parquet(table), files.join(folder, "csv"))
 
     def _fingerprints(self) -> dict[str, str]:
-        listings = [
-            [asdict(entry) for entry in files.list_files(self.spark, table_path(self.data_dir, table))]
-            for table in (file.table for file in ALL_FILES)
-        ]
-        features = _digest(FEATURES, listings)
+        tables = (table_path(self.data_dir, file.table) for file in ALL_FILES)
+        features = _digest(FEATURES, [files.list_files(self.spark, table) for table in tables])
         model_a = _digest(features, asdict(self.settings.model_a))
         model_b = _digest(features, asdict(self.settings.model_b))
         predictions = _digest(model_a, model_b, self.settings.alpha)

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from starcast.functions.numbers import finite_number, is_bad_number
 from starcast.sources import outcomes
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Standard JSON only. The parser can carry on after an error, and then says so in `_misfit`.
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_misfit",
+}
 
 
 @dataclass(frozen=True)
@@ -89,19 +94,19 @@ def _single_object(line: Column, fields: list[str]) -> Column:
     arrives there if nothing was left over.
     """
     seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit("["), line, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    schema = f"array<struct<{', '.join(fields)}, _seal string>>"
+    sealed = F.concat(F.lit('{"both":['), line, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    schema = f"both array<struct<{', '.join(fields)}, _seal string>>, _misfit string"
 
-    def unseal(elements: Column) -> Column:
-        return F.when(F.get(elements, 1)["_seal"] == seal, F.get(elements, 0))
+    def unseal(parsed: Column) -> Column:
+        is_whole = parsed["_misfit"].isNull() & (F.get(parsed["both"], 1)["_seal"] == seal)
+        return F.when(is_whole, F.get(parsed["both"], 0))
 
-    return F.transform(F.array(F.from_json(sealed, schema, _STANDARD_JSON)), unseal)[0]
+    return F.transform(F.array(F.from_json(sealed, schema, _PARSER_OPTIONS)), unseal)[0]
 
 
 def _object_field(line: Column, name: str) -> Column:
     """A struct of the field as a map, and `_misfit`, which is set if it is no object or null."""
-    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_misfit"}
-    return F.from_json(line, f"`{name}` map<string,string>, _misfit string", options)
+    return F.from_json(line, f"`{name}` map<string,string>, _misfit string", _PARSER_OPTIONS)
 
 
 def _typed_value(value: Column, sql_type: str) -> Column:

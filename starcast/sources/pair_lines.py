@@ -36,11 +36,12 @@ class PairFile:
         """
         fields = F.col("_fields")
         user, business, stars = (F.nullif(F.get(fields, index), F.lit("")) for index in range(3))
+        unlabelled = outcomes.MISSING_LABEL if self.label_required else outcomes.LOADED
         outcome = (
             F.when(F.col("raw_line") == F.lit(header), outcomes.HEADER)
             .when(fields == F.array(F.lit("")), outcomes.BLANK)
             .when(user.isNull() | business.isNull(), outcomes.MISSING_ID)
-            .when(stars.isNull(), outcomes.MISSING_LABEL if self.label_required else outcomes.LOADED)
+            .when(stars.isNull(), unlabelled)
             .when(finite_number(stars).isNull(), outcomes.BAD_NUMBER)
             .otherwise(outcomes.LOADED)
         )

@@ -11,10 +11,11 @@ from starcast.storage.outputs import replacing_writer
 
 COLUMNS = ("user_id", "business_id", "prediction")
 
-# Ids are written exactly as they were read, even with quotes or spaces in them.
+# Ids are written exactly as they were read, even with quotes, spaces or a leading #.
 _CSV_OPTIONS = {
     "header": True,
     "quote": "",
+    "comment": "\0",
     "escapeQuotes": False,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -33,6 +34,8 @@ def write_predictions_csv(scored: DataFrame, path: str, *, single_file: bool = F
         replacing_writer(ordered, path).options(**_CSV_OPTIONS).csv(path)
         return
     spark = scored.sparkSession
+    if files.is_folder(spark, path):
+        raise FileExistsError(f"Not replacing the folder {path} with a file.")
     draft = files.make_temporary_folder(spark, posixpath.dirname(path) or ".", "_draft")
     ordered.coalesce(1).write.mode("append").options(**_CSV_OPTIONS).csv(draft)
     (part,) = (name for name in files.list_names(spark, draft) if name.startswith("part-"))

@@ -66,12 +66,16 @@ def read_scoring_pairs(spark: SparkSession, data_dir: str, strict: bool = False)
     return as_pairs(_records(spark, data_dir, delivery.REQUEST_FILE, strict))
 
 
-def quarantine_json_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_json_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the bad JSON lines with their reasons to a quarantine, and return it."""
     return _quarantine(spark, data_dir, delivery.JSON_FILES, output)
 
 
-def quarantine_csv_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_csv_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the bad lines of both pair files with their reasons to a quarantine, and return it."""
     return _quarantine(spark, data_dir, delivery.PAIR_FILES, output)
 

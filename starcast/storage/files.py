@@ -2,8 +2,9 @@
 
 import json
 import uuid
-from dataclasses import dataclass
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -17,8 +18,7 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
-@dataclass(frozen=True)
-class Entry:
+class Entry(NamedTuple):
     """One file of a listing."""
 
     path: str
@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    system, target = _locate(spark, path)
+    return system.exists(target) and system.getFileStatus(target).isDirectory()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder. A file lists itself, and a missing path nothing."""
     system, target = _locate(spark, folder)
@@ -62,7 +68,12 @@ def move(spark: SparkSession, source: str, destination: str, *, overwrite: bool
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE if overwrite else hadoop.Options.Rename.NONE
     context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
-    context.rename(origin, hadoop.Path(destination), options)
+    try:
+        context.rename(origin, hadoop.Path(destination), options)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
+            raise FileExistsError(f"{destination} exists already.") from error
+        raise
 
 
 def read_json(spark: SparkSession, path: str) -> dict:

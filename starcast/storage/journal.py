@@ -1,5 +1,6 @@
 """A folder of numbered JSON notes. Adding one is the single step that commits a change."""
 
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -16,12 +17,22 @@ class Journal:
 
     def latest(self) -> tuple[int, dict]:
         """The latest note with its number, or 0 and an empty note."""
-        names = [name for name in files.list_names(self.spark, self.folder) if name[0].isdigit()]
-        if not names:
+        # Numbers have no gaps, so a search takes a few probes where a listing would keep growing.
+        limit = 1
+        while not self._is_free(limit):
+            limit *= 2
+        number = bisect_left(range(limit), True, lo=limit // 2 + 1, key=self._is_free) - 1
+        if number == 0:
             return 0, {}
-        number = int(names[-1].removesuffix(".json"))
-        return number, files.read_json(self.spark, files.join(self.folder, names[-1]))
+        return number, files.read_json(self.spark, files.join(self.folder, _name(number)))
 
     def add(self, note: dict, after: int) -> None:
         """Add the note that follows number `after`. Fails if another writer added it first."""
-        files.publish_json(self.spark, self.folder, f"{after + 1:012d}.json", note)
+        files.publish_json(self.spark, self.folder, _name(after + 1), note)
+
+    def _is_free(self, number: int) -> bool:
+        return not files.exists(self.spark, files.join(self.folder, _name(number)))
+
+
+def _name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -1,6 +1,6 @@
 """Writing a job's output over that of an earlier run."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from starcast.storage import files
 
@@ -8,6 +8,12 @@ from starcast.storage import files
 _OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary")
 
 
+def require_empty(spark: SparkSession, folder: str) -> None:
+    """Raise `FileExistsError` unless the folder is new or empty."""
+    if files.list_names(spark, folder):
+        raise FileExistsError(f"{folder} is not empty.")
+
+
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer in overwrite mode, refused if the path holds anything but earlier Spark output.
 

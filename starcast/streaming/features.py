@@ -17,7 +17,9 @@ from starcast.streaming.io import start_into_table
 BUSINESS_MONTH = ("business_id", "month_start")
 
 
-def keep_user_features(profiles: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def keep_user_features(
+    profiles: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each user's features from the highest `line_no`, in whatever order versions arrive."""
     table = VersionedTable(profiles.sparkSession, folder, USER)
     return start_into_table(latest_users(profiles), table, every=every)

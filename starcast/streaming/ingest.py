@@ -8,6 +8,7 @@ from starcast.operators.stacking import stack_tables
 from starcast.session import cached, map_concurrently
 from starcast.sources import outcomes
 from starcast.sources.delivery import JSON_FILES, QUARANTINE, Delivery, parse_delivery
+from starcast.sources.json_lines import JsonFile
 from starcast.storage import files
 from starcast.storage.versioned import Batch, VersionedTable
 from starcast.streaming.io import start_batches
@@ -40,15 +41,15 @@ def ingest_json(lines: DataFrame, folder: str, every: str | None = None) -> Stre
 
 def ingested_counts(spark: SparkSession, folder: str) -> DataFrame:
     """What the outputs hold: the number and range of lines per file and outcome."""
-    loaded = [
-        ingested_table(spark, folder, file.table)
-        .read()
-        .select("line_no", F.lit(file.name).alias("file_name"), F.lit(outcomes.LOADED).alias("reason"))
-        for file in JSON_FILES
-    ]
+
+    def loaded(file: JsonFile) -> DataFrame:
+        marks = {"file_name": F.lit(file.name), "outcome": F.lit(outcomes.LOADED)}
+        return ingested_table(spark, folder, file.table).read().select("line_no").withColumns(marks)
+
+    bad = ingested_table(spark, folder, QUARANTINE).read().withColumnRenamed("reason", "outcome")
     return (
-        stack_tables([*loaded, ingested_table(spark, folder, QUARANTINE).read()])
-        .groupBy("file_name", F.col("reason").alias("outcome"))
+        stack_tables([*map(loaded, JSON_FILES), bad])
+        .groupBy("file_name", "outcome")
         .agg(
             F.count("*").alias("line_cnt"),
             F.min("line_no").alias("first_line_no"),

@@ -16,8 +16,8 @@ def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that land in or below a folder, with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def start_batches(

@@ -13,10 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from starcast.features.sides import SideTables
 from starcast.functions import errors
 from starcast.models.blended import BlendedModel
+from starcast.plans.predict import score
 from starcast.sources.tables import PAIR, as_pairs
 from starcast.storage.versioned import VersionedTable
 from starcast.streaming.io import start_into_table
 
+# Adds `prediction` and `segment` to a batch of pairs.
+type Predictor = Callable[[DataFrame], DataFrame]
+
 
 def enrich_requests(
     requests: DataFrame, sides: SideTables, folder: str, every: str | None = None
@@ -26,30 +30,30 @@ def enrich_requests(
     return start_into_table(as_pairs(requests), table, sides.attach, every=every)
 
 
-def score_requests(
-    requests: DataFrame, sides: SideTables, model_dir: str, folder: str, every: str | None = None
-) -> StreamingQuery:
-    """Append a saved blend's prediction for each arriving request. Nothing is refitted."""
-    spark = requests.sparkSession
-    model = BlendedModel.load(spark, model_dir)
+def saved_predictor(sides: SideTables, model_dir: str) -> Predictor:
+    """Load a saved blend once, for a stream to apply to every batch. Nothing is refitted."""
+    model = BlendedModel.load(sides.users.sparkSession, model_dir)
+    situation = errors.segment(F.col("known_user"), F.col("known_business"))
+    return lambda pairs: score(model, sides, pairs).withColumn("segment", situation)
 
-    def score(pairs: DataFrame) -> DataFrame:
-        return model.predict(sides.attach(pairs)).select(*pairs.columns, "prediction")
 
-    pairs = requests.select("line_no", *PAIR)
-    return start_into_table(pairs, VersionedTable(spark, folder), score, every=every)
+def score_requests(
+    requests: DataFrame, predict: Predictor, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Append a prediction for each arriving request. The predictor never sees a label."""
+    pairs, table = requests.select("line_no", *PAIR), VersionedTable(requests.sparkSession, folder)
+    return start_into_table(
+        pairs, table, lambda batch: predict(batch).select(*batch.columns, "prediction"), every=every
+    )
 
 
 def monitor_errors(
-    requests: DataFrame,
-    predict: Callable[[DataFrame], DataFrame],
-    folder: str,
-    every: str | None = None,
+    requests: DataFrame, predict: Predictor, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the running RMSE and error counts of the labelled requests, per segment.
 
-    `predict` adds `prediction` and `segment` to pairs. The table keeps each segment's summed
-    `squared_error` too, so it is its own state: a batch's sums are added to the published ones.
+    The table keeps each segment's summed `squared_error` too, so it is its own state: a batch's
+    sums are added to the published ones.
     """
     table = VersionedTable(requests.sparkSession, folder, ["segment"])
     figures = ("labelled_cnt", "squared_error", *errors.BUCKET_COLUMNS)
