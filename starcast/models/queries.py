@@ -35,7 +35,7 @@ def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every request with twenty exact one-split trees."""
     dataset = open_dataset(spark, data_dir)
     sides = SideTables.of(dataset).computed_once()
-    model = StumpModel.fit(sides.attach(dataset.ratings))
+    model = StumpModel.fit(training_rows(dataset.ratings, sides.attach))
     return model.predict(sides.attach(dataset.requests)).select("line_no", *PAIR, "prediction")
 
 

@@ -1,4 +1,4 @@
-"""Settings of the two boosted models and their blend, with a full and a quick preset."""
+"""Settings of the two boosted models and their blend, with presets of three sizes."""
 
 from dataclasses import asdict, dataclass, replace
 
@@ -51,13 +51,20 @@ FULL = BlendSettings(
         feature_share=0.75,
         seed=66,
     ),
-    model_b=BoostingSettings(rounds=1000, max_depth=10, learning_rate=0.05),
+    # MLlib has no leaf penalty. Large leaves keep a thousand deep trees from fitting noise.
+    model_b=BoostingSettings(rounds=1000, max_depth=10, learning_rate=0.05, min_leaf_rows=500),
 )
 
-# Each tree level is one pass over the ratings: 100 passes here against 13,000 above.
+# Each tree level is one pass over the ratings: 13,000 above, 880 here, and about as accurate.
+BALANCED = BlendSettings(
+    model_a=replace(FULL.model_a, rounds=50, max_depth=8, learning_rate=0.2, min_leaf_rows=100),
+    model_b=replace(FULL.model_b, rounds=60, max_depth=8, learning_rate=0.25, min_leaf_rows=300),
+)
+
+# 100 passes, for experiments that fit many models.
 QUICK = BlendSettings(
     model_a=replace(FULL.model_a, rounds=10, max_depth=5, learning_rate=0.4),
-    model_b=replace(FULL.model_b, rounds=10, max_depth=5, learning_rate=0.4),
+    model_b=replace(FULL.model_b, rounds=10, max_depth=5, learning_rate=0.4, min_leaf_rows=1),
 )
 
-PRESETS = {"full": FULL, "quick": QUICK}
+PRESETS = {"full": FULL, "balanced": BALANCED, "quick": QUICK}

@@ -16,7 +16,7 @@ from starcast.features.distributions import feature_values
 from starcast.features.sides import FEATURES
 from starcast.models.baselines import mean_label
 from starcast.operators.running import SLICE_ROWS, Slicing
-from starcast.session import cached, report_frame, shuffle_partitions
+from starcast.session import cached, report_frame
 from starcast.storage.scratch import checkpoint
 
 # Gains this close to the highest, relatively, count as equal, so rounding never picks a split.
@@ -59,21 +59,20 @@ def screen_features(features: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFr
 class StumpModel:
     """The mean label plus `learning_rate` times each split's mean residual on a row's side."""
 
-    mean: float | None
+    mean: float
     learning_rate: float
     splits: Sequence[Split]
 
     @classmethod
     def fit(
         cls,
-        features: DataFrame,
+        training: DataFrame,
         rounds: int = 20,
         learning_rate: float = 0.3,
         slice_rows: int = SLICE_ROWS,
     ) -> "StumpModel":
-        """Fit by adding, `rounds` times, the split with the highest gain on the residuals."""
-        spread = features.repartition(shuffle_partitions(features.sparkSession), "line_no")
-        with cached(spread.select("label", *FEATURES)) as rows:
+        """Fit to `training_rows` by adding the best split of the residuals, `rounds` times."""
+        with cached(training.select("label", *FEATURES)) as rows:
             mean = mean_label(rows)
             residual = F.col("label") - F.lit(mean)
             slicing = Slicing.plan(_histogram(rows, residual), "feature_no", "value", slice_rows)
@@ -89,7 +88,7 @@ class StumpModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `prediction` to rows that have the features."""
         steps = (self.learning_rate * split.side_mean() for split in self.splits)
-        return rows.withColumn("prediction", sum(steps, F.lit(self.mean).cast("double")))
+        return rows.withColumn("prediction", sum(steps, F.lit(self.mean)))
 
 
 def _histogram(rows: DataFrame, target: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
+MIN_TASK_ROWS = 32_000
 
 # Applied unless the cluster sets them. Stream state has a row per key, too many for the heap.
 SQL_DEFAULTS = {
@@ -42,6 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, row_cnt: int) -> int:
+    """`shuffle_partitions`, or fewer where the tasks would be nearly empty."""
+    return min(shuffle_partitions(spark), row_cnt // MIN_TASK_ROWS + 1)
+
+
 def map_concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -112,7 +112,8 @@ def parse_delivery(lines: DataFrame, contents: Sequence[DeliveredFile] = ALL_FIL
         own = lines.where(F.col("file_name") == file.name)
         if isinstance(file, JsonFile):
             return _tagged(file, file.parse(own))
-        first = own.orderBy("line_no").first()
+        first_no = own.agg(F.min("line_no")).first()[0]
+        first = own.where(F.col("line_no") == first_no).first()
         return _tagged(file, file.parse(own, header=first.raw_line if first else None))
 
     return Delivery(stack_tables(map_concurrently(lines.sparkSession, parse, contents)), contents)

@@ -1,6 +1,7 @@
 """Text files read in parallel, without losing the order of their lines."""
 
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,12 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def first_line(scanned: DataFrame) -> str | None:
-    """The first line of a `scan_lines` result, or None if there are no lines."""
-    placed = scanned.withColumn("place", F.monotonically_increasing_id())
-    first = placed.orderBy(*SPLIT_COLUMNS, "place").first()
-    return first.raw_line if first else None
+    """The first line of a `scan_lines` result, from its first split alone; None without lines."""
+    for uri in sorted(scanned.inputFiles()):
+        in_file = F.col("split_file").endswith(urlsplit(uri).path)
+        if first := scanned.where(in_file & (F.col("split_start") == 0)).first():
+            return first.raw_line
+    return None
 
 
 def number_lines(scanned: DataFrame, name: str, restart_by: Sequence[str] = ()) -> DataFrame:

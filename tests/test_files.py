@@ -36,7 +36,7 @@ def test_lines_keep_their_numbers_across_splits_parts_and_compression(spark, tmp
         return "h\r\n" + "".join(f"u{n},b,1\r\n" for n in range(start + 1, end))
 
     (tmp_path / "part-0").write_text("")
-    (tmp_path / "part-1").write_text(part(1, 20))
+    (tmp_path / "part-1 é%").write_text(part(1, 20))
     (tmp_path / "part-2").write_text(part(20, 5_000))
     (tmp_path / "part-3.gz").write_bytes(gzip.compress(part(5_000, 5_010).encode()))
     with session_settings(spark, SMALL_SPLITS):
