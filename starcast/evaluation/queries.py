@@ -20,8 +20,9 @@ from starcast.models.blended import BlendedModel
 from starcast.models.boosting import BoostedModel, training_rows
 from starcast.models.neighbours import NeighbourModel
 from starcast.models.settings import QUICK, BlendSettings
+from starcast.session import run_concurrently
 from starcast.sources.tables import BUSINESS, open_dataset
-from starcast.storage.scratch import scratch_folder
+from starcast.storage.scratch import scratch_folder, scratch_table
 
 MIN_ROUND_LIMIT = 30
 
@@ -129,8 +130,14 @@ def hybrid_weight_search(
     """The held-out RMSE as item-based filtering is mixed into model A, in steps of 10%."""
     dataset = open_dataset(spark, data_dir)
     holdout = Holdout.of(dataset)
-    boosted = BoostedModel.fit(holdout.training, settings.model_a)
-    filtered = NeighbourModel.fit(dataset.ratings).predict(holdout.held_out, "item_based")
+
+    def predict_from_neighbours() -> DataFrame:
+        model = NeighbourModel.fit(dataset.ratings)
+        return scratch_table(model.predict(holdout.held_out, "item_based"), "item-based")
+
+    boosted, filtered = run_concurrently(
+        spark, lambda: BoostedModel.fit(holdout.training, settings.model_a), predict_from_neighbours
+    )
     scored = boosted.predict(filtered, "pred_a")
     trials = weights.search_weights(scored, "pred_a", "item_based", step_pct=10)
     return trials.withColumnRenamed("alpha_pct", "weight_pct")

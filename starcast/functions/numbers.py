@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's own cast also accepts "NaN", "Infinity", "1d" and hexadecimal floats.
-_DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+_DECIMAL_CHARACTERS = "0123456789.+-eE "
 
 
 def finite_number(text: Column) -> Column:
@@ -15,7 +15,8 @@ def finite_number(text: Column) -> Column:
     A sign, an exponent and outer spaces are allowed.
     """
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
+    is_decimal = F.ltrim(text, F.lit(_DECIMAL_CHARACTERS)) == ""
+    return F.when(is_decimal & (F.abs(number) < math.inf), number)
 
 
 def is_bad_number(text: Column) -> Column:

@@ -19,7 +19,6 @@ from starcast.storage.scratch import checkpoint, shared_folder
 
 log = logging.getLogger(__name__)
 
-MAX_PARTITION_ROWS = 2_000_000
 MANIFEST = "model.json"
 TREES = "trees"
 _VECTOR = "_vector"
@@ -32,15 +31,16 @@ def training_rows(
     """Lay the ratings out with their features, once, so that several fits can share them.
 
     The learner samples by position and zips its passes together. Partition and order therefore
-    follow from the ratings' content: the same ratings give the same trees on any cluster, and a
+    follow from the ratings' content: the same ratings are sampled alike on any cluster, and a
     partition that is read again after an executor is lost still lines up. Only the copies of a
     hot pair are spread by their `line_no`.
     """
     row_cnt = ratings.count()
     if row_cnt == 0:
         raise ValueError("There are no ratings to train on.")
-    # Every task ships a histogram per tree level, so small inputs do best with few tasks.
-    partitions = math.ceil(max(math.sqrt(row_cnt) / 64, row_cnt / MAX_PARTITION_ROWS))
+    # At each tree level every task scans its rows and ships a histogram. The square root balances
+    # the two costs: 8 tasks for 250,000 ratings, 500 for a billion, 16,000 for a trillion.
+    partitions = math.ceil(math.sqrt(row_cnt) / 64)
     (salting,) = plan_salting(ratings, PAIR, partitions=partitions)
     rows = salting.scatter(add_features(ratings), "line_no")
     placed = rows.withColumn("place", F.xxhash64(*salting.join_keys))

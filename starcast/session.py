@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -60,6 +61,11 @@ def map_concurrently[Item, Result](
         return [future.result() for future in futures]
 
 
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """`map_concurrently` for jobs of different kinds."""
+    return map_concurrently(spark, lambda job: job(), jobs)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost blocks are recomputed."""

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import finite_number, is_bad_number
+from starcast.operators.columns import with_columns_once
 from starcast.sources import outcomes
 
 # Standard JSON only. The parser can carry on after an error, and then says so in `_misfit`.
@@ -44,38 +45,19 @@ class JsonFile:
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add `outcome` and the typed `columns` to rows that have a `raw_line`."""
         line = F.col("raw_line")
-        parsed = F.struct(
-            _single_object(line, self._fields()).alias("_record"),
-            *(_object_field(line, name).alias(f"_{name}") for name in self.count_maps),
-        )
-        # Catalyst would copy the parser into every later filter; it cannot pass a generator.
-        return lines.select("*", F.inline(F.array(parsed))).select(
-            *lines.columns, self._outcome().alias("outcome"), *self._typed_columns()
-        )
+        objects = {f"_{name}": _object_field(line, name) for name in self.count_maps}
+        parsed = with_columns_once(lines, {"_sealed": _sealed(line, self._fields()), **objects})
+        typed = with_columns_once(parsed, dict(zip(self.columns, self._values(), strict=True)))
+        return typed.select(*lines.columns, self._outcome().alias("outcome"), *self.columns)
 
     def _fields(self) -> list[str]:
         # A variant remembers its JSON type, which tells 7 from "7" and false from "false".
         variants = [f"`{name}` variant" for name in (*self.ids, *self.flags)]
         return variants + [f"`{name}` string" for name in (*self.numbers, *self.times, *self.texts)]
 
-    def _outcome(self) -> Column:
-        record = F.col("_record")
-        outcome = F.when(F.btrim("raw_line", F.lit(" \t")) == "", outcomes.BLANK)
-        outcome = outcome.when(record.isNull(), outcomes.MALFORMED)
-        for name in self.ids:
-            text = _typed_value(record[name], "string")
-            outcome = outcome.when(F.coalesce(text, F.lit("")) == "", outcomes.MISSING_ID)
-        for name in self.numbers:
-            outcome = outcome.when(is_bad_number(record[name]), outcomes.BAD_NUMBER)
-        for name in self.count_maps:
-            holder = F.col(f"_{name}")
-            bad_count = F.exists(F.map_values(holder[name]), is_bad_number)
-            outcome = outcome.when(holder["_misfit"].isNotNull() | bad_count, outcomes.BAD_NUMBER)
-        return outcome.otherwise(outcomes.LOADED)
-
-    def _typed_columns(self) -> list[Column]:
-        record = F.col("_record")
-        values = [
+    def _values(self) -> list[Column]:
+        record = _element(0)
+        return [
             *(_typed_value(record[name], "string") for name in self.ids),
             *(finite_number(record[name]) for name in self.numbers),
             *(F.col(f"_{name}")[name] for name in self.count_maps),
@@ -83,29 +65,44 @@ class JsonFile:
             *(record[name].try_cast("timestamp_ntz") for name in self.times),
             *(record[name] for name in self.texts),
         ]
-        return [value.alias(name) for value, name in zip(values, self.columns, strict=True)]
+
+    def _outcome(self) -> Column:
+        line, record = F.col("raw_line"), _element(0)
+        is_whole = F.isnull("_sealed._misfit") & _element(1)["_seal"].eqNullSafe(_seal(line))
+        outcome = F.when(F.ltrim(line, F.lit(" \t")) == "", outcomes.BLANK)
+        outcome = outcome.when(record.isNull() | ~is_whole, outcomes.MALFORMED)
+        for name in self.ids:
+            outcome = outcome.when(F.coalesce(name, F.lit("")) == "", outcomes.MISSING_ID)
+        for name in self.numbers:
+            outcome = outcome.when(record[name].isNotNull() & F.isnull(name), outcomes.BAD_NUMBER)
+        for name, column in self.count_maps.items():
+            bad_count = F.exists(F.map_values(column), is_bad_number)
+            outcome = outcome.when(F.isnotnull(f"_{name}._misfit") | bad_count, outcomes.BAD_NUMBER)
+        return outcome.otherwise(outcomes.LOADED)
 
 
-def _single_object(line: Column, fields: list[str]) -> Column:
-    """The line's fields, or null unless the line is exactly one standard JSON object.
+def _sealed(line: Column, fields: list[str]) -> Column:
+    """Parse a line in a way that shows whether it is exactly one JSON object.
 
     Spark's parser stops after the first value and ignores the rest. So the line is parsed as the
     first element of an array whose second element carries the line's own hash: the parser only
     arrives there if nothing was left over.
     """
-    seal = F.xxhash64(line).cast("string")
-    sealed = F.concat(F.lit('{"both":['), line, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    text = F.concat(F.lit('{"both":['), line, F.lit(',{"_seal":"'), _seal(line), F.lit('"}]}'))
     schema = f"both array<struct<{', '.join(fields)}, _seal string>>, _misfit string"
+    return F.from_json(text, schema, _PARSER_OPTIONS)
+
+
+def _seal(line: Column) -> Column:
+    return F.xxhash64(line).cast("string")
 
-    def unseal(parsed: Column) -> Column:
-        is_whole = parsed["_misfit"].isNull() & (F.get(parsed["both"], 1)["_seal"] == seal)
-        return F.when(is_whole, F.get(parsed["both"], 0))
 
-    return F.transform(F.array(F.from_json(sealed, schema, _PARSER_OPTIONS)), unseal)[0]
+def _element(position: int) -> Column:
+    return F.get("_sealed.both", position)
 
 
 def _object_field(line: Column, name: str) -> Column:
-    """A struct of the field as a map, and `_misfit`, which is set if it is no object or null."""
+    """The field as a map, beside `_misfit`, which is set unless the field is an object or null."""
     return F.from_json(line, f"`{name}` map<string,string>, _misfit string", _PARSER_OPTIONS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import finite_number
+from starcast.operators.columns import with_columns_once
 from starcast.sources import outcomes
 
 
@@ -36,21 +37,16 @@ class PairFile:
         """
         fields = F.col("_fields")
         user, business, stars = (F.nullif(F.get(fields, index), F.lit("")) for index in range(3))
+        split = with_columns_once(lines, {"_fields": split_fields(F.col("raw_line"))})
+        values = {"user_id": user, "business_id": business, "stars": finite_number(stars)}
         unlabelled = outcomes.MISSING_LABEL if self.label_required else outcomes.LOADED
         outcome = (
             F.when(F.col("raw_line") == F.lit(header), outcomes.HEADER)
             .when(fields == F.array(F.lit("")), outcomes.BLANK)
-            .when(user.isNull() | business.isNull(), outcomes.MISSING_ID)
+            .when(F.isnull("user_id") | F.isnull("business_id"), outcomes.MISSING_ID)
             .when(stars.isNull(), unlabelled)
-            .when(finite_number(stars).isNull(), outcomes.BAD_NUMBER)
+            .when(F.isnull("stars"), outcomes.BAD_NUMBER)
             .otherwise(outcomes.LOADED)
         )
-        # Catalyst would copy the split into every later filter; it cannot pass a generator.
-        split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("raw_line")))))
-        return split.select(
-            *lines.columns,
-            outcome.alias("outcome"),
-            user.alias("user_id"),
-            business.alias("business_id"),
-            finite_number(stars).alias("stars"),
-        )
+        typed = with_columns_once(split, values)
+        return typed.select(*lines.columns, outcome.alias("outcome"), *self.columns)

@@ -1,11 +1,16 @@
 """Which raw lines are good, and why the others are not. All lines are made up for the tests."""
 
 import json
+import math
 import random
+import re
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcast.features.sides import count_checkins, latest_businesses
+from starcast.functions.numbers import finite_number
 from starcast.session import report_frame
 from starcast.sources import delivery
 from starcast.sources.delivery import BadLineError, parse_delivery
@@ -113,6 +118,15 @@ def test_damaged_json_is_malformed_exactly_when_a_standard_parser_says_so(spark)
     assert [line for line, outcome in found if (outcome == "malformed") == is_object(line)] == []
 
 
+def test_exactly_the_decimal_numbers_are_read(spark):
+    texts = ["".join(text) for size in range(6) for text in product("7.+-eEd \t", repeat=size)]
+    frame = report_frame(spark, [(text,) for text in texts], "text string")
+    read = frame.select("text", finite_number(F.col("text")).alias("number")).dropna()
+    decimal = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *")
+    numbers = {text: float(text) for text in texts if decimal.fullmatch(text)}
+    assert dict(read.collect()) == {text: n for text, n in numbers.items() if math.isfinite(n)}
+
+
 def test_json_values_are_typed_and_ids_untrimmed(spark):
     records = rows_of(parse(spark, delivery.USER_FILE, USER_LINES).records(delivery.USER_FILE))
     assert records[1] == (1, " aA ", *[None] * 6)
