@@ -18,7 +18,7 @@ from starcast.models.settings import PRESETS, BlendSettings
 from starcast.plans import predict
 from starcast.plans import queries as plan_queries
 from starcast.plans.load import load_tables
-from starcast.plans.promotion import ModelRegistry, promote_if_better, train_version
+from starcast.plans.promotion import ModelRegistry, promote_if_better, rescore, train_version
 from starcast.plans.resumable import STAGES, ResumableRun
 from starcast.plans.store import BASE, FeatureStore
 from starcast.recommend import queries as recommend_queries
@@ -142,12 +142,20 @@ def run_merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train a model version on a feature store, and let it serve if it is better."""
     store = FeatureStore(spark, args.store)
-    registry = ModelRegistry(spark, files.join(args.store, "models"))
+    registry = ModelRegistry.of(store)
     train_version(store, registry, args.name, _settings(spark, args))
     promote_if_better(registry, args.name, store.request_features.read()).show()
     print("Serving:", registry.path(registry.serving()))
 
 
+def run_rescore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a CSV of the serving model's predictions, scoring only requests that changed."""
+    store = FeatureStore(spark, args.store)
+    scored = rescore(store, ModelRegistry.of(store))
+    run = predict.publish(scored, args.output, single_file=args.single_file)
+    print(describe_errors(run.errors))
+
+
 def run_follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from arriving profiles, activity or raw lines."""
     job, tables = TABLE_STREAMS[args.job]
@@ -186,6 +194,7 @@ COMMANDS = {
     "init-store": (run_init_store, "tables store"),
     "merge": (run_merge, "folder store name --rename --strict"),
     "retrain": (run_retrain, "store name --settings"),
+    "rescore": (run_rescore, "store output --single-file"),
     "follow": (run_follow, "job landing output --every"),
     "answer": (run_answer, "product tables landing output --model --every"),
     "query": (run_query, "query tables --settings --output"),

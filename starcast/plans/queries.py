@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcast.models.baselines import ProfileModel
 from starcast.models.settings import QUICK, BlendSettings
 from starcast.plans import predict
-from starcast.plans.promotion import ModelRegistry, promote_if_better, train_version
+from starcast.plans.promotion import ModelRegistry, promote_if_better, rescore, train_version
 from starcast.plans.resumable import ResumableRun
 from starcast.plans.store import BASE, FeatureStore
 from starcast.sources import delivery
@@ -126,13 +126,28 @@ def refresh_changed_features(
     return store.refresh_requests(DELIVERY).drop("label")
 
 
+def rescore_changed_requests(
+    spark: SparkSession, data_dir: str, settings: BlendSettings = QUICK, output: str | None = None
+) -> DataFrame:
+    """Every request's prediction after the delivery; only those marked were scored again."""
+    store, dataset = _store(spark, output), open_dataset(spark, data_dir)
+    registry = ModelRegistry.of(store)
+    store.merge(dataset, BASE)
+    store.store_requests(dataset.requests)
+    train_version(store, registry, "current", settings)
+    registry.promote("current")
+    rescore(store, registry)
+    store.merge_delivery(open_delivery(spark, data_dir).parsed_once(), DELIVERY)
+    is_rescored = F.col("batch_name") == DELIVERY
+    return rescore(store, registry).withColumn("is_rescored", is_rescored).drop("batch_name")
+
+
 def retrain_and_promote(
     spark: SparkSession, data_dir: str, settings: BlendSettings = QUICK, output: str | None = None
 ) -> DataFrame:
     """Train before and after the delivery; the later model serves only if it is better."""
-    folder, dataset = output or scratch_folder(spark, "store"), open_dataset(spark, data_dir)
-    store = FeatureStore(spark, folder)
-    registry = ModelRegistry(spark, files.join(folder, "models"))
+    store, dataset = _store(spark, output), open_dataset(spark, data_dir)
+    registry = ModelRegistry.of(store)
     store.merge(dataset, BASE)
     train_version(store, registry, "current", settings)
     registry.promote("current")

@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 
 from starcast.features.sides import SideTables
+from starcast.models.blended import BlendedModel
 from starcast.plans import predict, queries
 from starcast.plans.promotion import ModelRegistry, promote_if_better, train_version
 from starcast.plans.resumable import STAGES, ResumableRun
+from starcast.plans.sql import CHANGED_REQUEST_FEATURES
 from starcast.plans.store import BASE, FeatureStore
 from starcast.sources.delivery import BadLineError, open_delivery
 from starcast.sources.predictions import read_predictions_csv
@@ -150,6 +152,16 @@ def test_one_refresh_catches_up_with_several_merges(spark, small_tables, store):
     assert_requests_equal_a_rebuild(store, dataset.requests)
 
 
+def test_rescoring_the_changed_requests_equals_scoring_all(spark, small_tables, tmp_path):
+    scored = queries.rescore_changed_requests(spark, small_tables, TINY, str(tmp_path))
+    changed = f"SELECT line_no FROM ({CHANGED_REQUEST_FEATURES})"
+    assert_matches_sql(scored.where("is_rescored").select("line_no"), changed, small_tables)
+    store = FeatureStore(spark, str(tmp_path))
+    model = BlendedModel.load(spark, ModelRegistry.of(store).path("current"))
+    afresh = predict.score(model, store.sides(), open_dataset(spark, small_tables).requests)
+    assert rows_of(scored.drop("is_rescored")) == rows_of(afresh.select(scored.columns[:-1]))
+
+
 def test_only_a_strictly_better_model_takes_over(spark, store, tmp_path):
     registry = ModelRegistry(spark, str(tmp_path / "models"))
     stump = replace(TINY.model_b, rounds=1, max_depth=1)

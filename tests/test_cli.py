@@ -46,7 +46,9 @@ def test_a_store_takes_deliveries_and_retrains(run):
     run("load @raw @tables")
     run("init-store @tables @store")
     run("merge @raw @store monday")
+    assert "serves yet" in run("rescore @store @out", status=1)
     assert "Serving: " in run("retrain @store first --settings @tiny.json")
+    assert "Scored 6 pairs" in run("rescore @store @out")
 
 
 def test_streams_and_queries(spark, run, tmp_path):
