@@ -18,8 +18,8 @@ from starcast.models.settings import PRESETS, BlendSettings
 from starcast.plans import predict
 from starcast.plans import queries as plan_queries
 from starcast.plans.load import load_tables
-from starcast.plans.promotion import ModelRegistry, promote_if_better, rescore, train_version
 from starcast.plans.resumable import STAGES, ResumableRun
+from starcast.plans.serving import ModelRegistry, promote_if_better, rescore, train_version
 from starcast.plans.store import BASE, FeatureStore
 from starcast.recommend import queries as recommend_queries
 from starcast.session import build_session

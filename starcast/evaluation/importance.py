@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.evaluation.holdout import Holdout
@@ -67,17 +67,18 @@ def permutation_importance(model: BlendedModel, labelled: DataFrame, seed: int =
     )
     losses = model.predict(variants).withColumn("growth", squared_error() - F.col("base_loss"))
     base_mse = F.avg("base_loss")
-    figures = {
-        name: [
-            F.count_if(F.col("shuffled") == name).alias("labelled_cnt"),
+
+    def figures(name: str) -> list[Column]:
+        growth = F.when(F.col("shuffled") == name, F.col("growth"))
+        # Rounding can leave an error of nothing just below zero.
+        shuffled_mse = F.abs(base_mse + F.avg(growth))
+        return [
+            F.count(growth).alias("labelled_cnt"),
             F.sqrt(base_mse).alias("base_rmse"),
-            F.sqrt(
-                F.abs(base_mse + F.avg(F.when(F.col("shuffled") == name, F.col("growth"))))
-            ).alias("shuffled_rmse"),
+            F.sqrt(shuffled_mse).alias("shuffled_rmse"),
         ]
-        for name in FEATURES
-    }
-    report = stack_aggregates(losses, "feature", figures)
+
+    report = stack_aggregates(losses, "feature", {name: figures(name) for name in FEATURES})
     return top_overall(report, [F.desc("shuffled_rmse"), "feature"], len(FEATURES))
 
 

@@ -45,7 +45,7 @@ def fit_segment_weights(scored: DataFrame) -> DataFrame:
     """Each `segment`'s least-squares weight of `pred_b` from 0 to 1, against an even blend.
 
     Squared error is a parabola in the weight, so three means determine it. They are taken around
-    the even blend, which makes the gain over it a sum of terms that cannot be negative.
+    the even blend, so that rounding can never make the fitted weight look worse than it.
     """
     even_error = errors.error(errors.blend(0.5))
     gap = F.col("pred_b") - F.col("pred_a")

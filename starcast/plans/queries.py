@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from starcast.models.baselines import ProfileModel
 from starcast.models.settings import QUICK, BlendSettings
 from starcast.plans import predict
-from starcast.plans.promotion import ModelRegistry, promote_if_better, rescore, train_version
 from starcast.plans.resumable import ResumableRun
+from starcast.plans.serving import ModelRegistry, promote_if_better, rescore, train_version
 from starcast.plans.store import BASE, FeatureStore
 from starcast.sources import delivery
 from starcast.sources.delivery import open_delivery

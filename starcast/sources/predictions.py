@@ -39,7 +39,7 @@ def write_predictions_csv(scored: DataFrame, path: str, *, single_file: bool = F
     draft = files.make_temporary_folder(spark, posixpath.dirname(path) or ".", "_draft")
     ordered.coalesce(1).write.mode("append").options(**_CSV_OPTIONS).csv(draft)
     (part,) = (name for name in files.list_names(spark, draft) if name.startswith("part-"))
-    files.move(spark, files.join(draft, part), path, overwrite=True)
+    files.replace_file(spark, files.join(draft, part), path)
 
 
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:

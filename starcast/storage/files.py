@@ -4,7 +4,6 @@ import json
 import uuid
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -61,19 +60,14 @@ def total_size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength() if system.exists(target) else 0
 
 
-def move(spark: SparkSession, source: str, destination: str, *, overwrite: bool = False) -> None:
-    """Rename in one step. Without `overwrite`, an existing destination is an error."""
+def replace_file(spark: SparkSession, source: str, destination: str) -> None:
+    """Rename a file in one step, in place of any file that is at the destination."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     system, origin = _locate(spark, source)
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE if overwrite else hadoop.Options.Rename.NONE
+    options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
-    try:
-        context.rename(origin, hadoop.Path(destination), options)
-    except Py4JJavaError as error:
-        if error.java_exception.getClass().getSimpleName() == "FileAlreadyExistsException":
-            raise FileExistsError(f"{destination} exists already.") from error
-        raise
+    context.rename(origin, hadoop.Path(destination), options)
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
@@ -88,14 +82,15 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 def publish_json(spark: SparkSession, folder: str, name: str, document: dict) -> None:
     """Create a small JSON document that appears whole or not at all. It must not exist yet."""
-    draft = join(folder, unique_name("_draft"))
-    system, target = _locate(spark, draft)
-    stream = system.create(target, False)
+    system, draft = _locate(spark, join(folder, unique_name("_draft")))
+    _, target = _locate(spark, join(folder, name))
+    stream = system.create(draft, False)
     try:
         stream.write(json.dumps(document, indent=2).encode())
     finally:
         stream.close()
-    move(spark, draft, join(folder, name))
+    if system.exists(target) or not system.rename(draft, target):
+        raise FileExistsError(f"{join(folder, name)} exists already.")
 
 
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
@@ -109,4 +104,4 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 def _locate(spark: SparkSession, path: str) -> tuple:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target

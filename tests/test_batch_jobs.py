@@ -9,8 +9,8 @@ import pytest
 from starcast.features.sides import SideTables
 from starcast.models.blended import BlendedModel
 from starcast.plans import predict, queries
-from starcast.plans.promotion import ModelRegistry, promote_if_better, train_version
 from starcast.plans.resumable import STAGES, ResumableRun
+from starcast.plans.serving import ModelRegistry, promote_if_better, train_version
 from starcast.plans.sql import CHANGED_REQUEST_FEATURES
 from starcast.plans.store import BASE, FeatureStore
 from starcast.sources.delivery import BadLineError, open_delivery

@@ -5,25 +5,38 @@ from types import SimpleNamespace
 import pytest
 
 from starcast.session import report_frame
-from starcast.storage import scratch, versioned
+from starcast.storage import scratch
 from starcast.storage.journal import Journal
 from starcast.storage.versioned import Batch, VersionedTable
-from tests.support import Stop, rows_of, stop_at
+from tests.support import Stop, assert_same_rows, rows_of, stop_at
 
 
 def frame(spark, *rows):
     return report_frame(spark, rows, "value bigint, key string")
 
 
-def test_later_rows_replace_earlier_ones_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PATCHES", 3)
-    table, expected = VersionedTable(spark, str(tmp_path), ["key"]), {}
+@pytest.mark.parametrize(("base_cnt", "base_survives"), [(1, False), (20_000, True)])
+def test_later_rows_replace_earlier_ones_across_merges(spark, tmp_path, base_cnt, base_survives):
+    table = VersionedTable(spark, str(tmp_path), ["key"], max_patches=3)
+    expected = {f"k{number}": (-number, f"k{number}") for number in range(base_cnt)}
+    table.write(frame(spark, *expected.values()), Batch("base"))
+    (base,) = table.live_folders()
     for number in range(8):
         rows = [(None if number == 5 else number, key) for key in ("all", f"k{number % 3}")]
         assert table.write(frame(spark, *rows), Batch("test", number))
         expected.update({key: (value, key) for value, key in rows})
-        assert set(rows_of(VersionedTable(spark, str(tmp_path)).read())) == set(expected.values())
+        assert_same_rows(VersionedTable(spark, str(tmp_path)).read().collect(), expected.values())
         assert len(table.live_folders()) <= 3
+    assert (base in table.live_folders()) == base_survives
+
+
+@pytest.mark.parametrize(("max_patches", "folder_cnt"), [(3, 4), (None, 8)])
+def test_appended_batches_are_merged_unless_told_not_to(spark, tmp_path, max_patches, folder_cnt):
+    table = VersionedTable(spark, str(tmp_path), max_patches=max_patches)
+    for number in range(8):
+        table.write(frame(spark, (number // 2, "k")), Batch("test", number))
+    assert rows_of(table.read()) == [(number // 2, "k") for number in range(8)]
+    assert len(table.live_folders()) == folder_cnt
 
 
 def test_a_batch_applies_once(spark, tmp_path):
