@@ -77,7 +77,7 @@ ARGUMENTS = {
         "help": "the folder's own name for a file, as in: --rename train.csv ratings.csv",
     },
     "--quarantine": {"help": "set bad lines aside in this folder instead of stopping"},
-    "--strict": {"action": "store_true", "help": "stop at a bad line"},
+    "--strict": {"action": "store_true", "help": "stop at a bad line or an absent file"},
     "--single-file": {"action": "store_true", "help": "write one file, not a folder of parts"},
     "--no-photos": {"action": "store_true", "help": "hold the photo feature at 0"},
     "--stop-after": {"choices": STAGES, "default": STAGES[-1]},
@@ -232,7 +232,8 @@ def _settings(spark: SparkSession, args: argparse.Namespace) -> BlendSettings:
 def _delivery(spark: SparkSession, args: argparse.Namespace) -> Delivery:
     if not files.exists(spark, args.folder):
         raise FileNotFoundError(f"There is no folder {args.folder}.")
-    delivery = read_delivery(spark, locate_files(args.folder, dict(args.rename)), missing_ok=True)
+    paths = locate_files(args.folder, dict(args.rename))
+    delivery = read_delivery(spark, paths, missing_ok=not args.strict)
     return delivery.strict() if args.strict else delivery
 
 

@@ -152,7 +152,7 @@ def _co_ratings(kept: DataFrame, chunk_ratings: int) -> DataFrame:
     """The stars `x` and `y` that one user gave to businesses `first < second`.
 
     What remains of a prolific user's ratings is hashed into chunks, and every two chunks meet
-    under a join key of their own, so no task pairs more than about `chunk_ratings` squared.
+    under a join key of their own, so no key yields more than about `chunk_ratings` squared.
     """
     chunk_cnt = F.ceil(F.count("*") / chunk_ratings).cast("int").alias("chunk_cnt")
     chunks = kept.where("rating_cnt IS NOT NULL").groupBy(*USER).agg(chunk_cnt)

@@ -8,7 +8,7 @@ factor, and no row is ever built for a pair that is not among the best.
 import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -62,7 +62,8 @@ def best_in_tile(
 
 def _scores(forest: Sequence[Tree], users: np.ndarray, businesses: np.ndarray) -> np.ndarray:
     scores = np.zeros((users.shape[1], businesses.shape[1]))
-    for leaves in batched(_leaves(forest, users, businesses), LEAVES_PER_PRODUCT):
+    remaining = _leaves(forest, users, businesses)
+    while leaves := list(islice(remaining, LEAVES_PER_PRODUCT)):
         # Leaves that the same businesses reach share one column of the product.
         factors = defaultdict(lambda: np.zeros(users.shape[1]))
         for value, who, where in leaves:

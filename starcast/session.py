@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 MAX_CONCURRENT_JOBS = 8
 MIN_TASK_ROWS = 32_000
 
@@ -49,7 +52,7 @@ def partitions_for(spark: SparkSession, row_cnt: int) -> int:
     return min(shuffle_partitions(spark), row_cnt // MIN_TASK_ROWS + 1)
 
 
-def map_concurrently[Item, Result](
+def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit one Spark workload per item side by side, and return the results in item order.

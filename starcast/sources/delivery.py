@@ -15,7 +15,7 @@ from starcast.sources.tables import BUSINESS, PAIR, USER, Dataset, read_table
 from starcast.storage import files
 from starcast.storage.scratch import scratch_table
 
-type DeliveredFile = JsonFile | PairFile
+DeliveredFile = JsonFile | PairFile
 
 # The files of a delivery, and the fields that are read from each.
 USER_FILE = JsonFile(

@@ -56,7 +56,7 @@ class JsonFile:
         return variants + [f"`{name}` string" for name in (*self.numbers, *self.times, *self.texts)]
 
     def _values(self) -> list[Column]:
-        record = _element(0)
+        record = _element(1)
         return [
             *(_typed_value(record[name], "string") for name in self.ids),
             *(finite_number(record[name]) for name in self.numbers),
@@ -67,8 +67,9 @@ class JsonFile:
         ]
 
     def _outcome(self) -> Column:
-        line, record = F.col("raw_line"), _element(0)
-        is_whole = F.isnull("_sealed._misfit") & _element(1)["_seal"].eqNullSafe(_seal(line))
+        line, record = F.col("raw_line"), _element(1)
+        opens, closes = (_element(place)["_seal"].eqNullSafe(_seal(line)) for place in (0, 2))
+        is_whole = opens & closes & F.isnull("_sealed._misfit")
         outcome = F.when(F.ltrim(line, F.lit(" \t")) == "", outcomes.BLANK)
         outcome = outcome.when(record.isNull() | ~is_whole, outcomes.MALFORMED)
         for name in self.ids:
@@ -84,12 +85,13 @@ class JsonFile:
 def _sealed(line: Column, fields: list[str]) -> Column:
     """Parse a line in a way that shows whether it is exactly one JSON object.
 
-    Spark's parser stops after the first value and ignores the rest. So the line is parsed as the
-    first element of an array whose second element carries the line's own hash: the parser only
-    arrives there if nothing was left over.
+    Spark's parser stops after the first value and ignores the rest. So the line is parsed inside
+    an array, between two elements that carry its own hash. Only a single, whole value leaves
+    those in first and third place.
     """
-    text = F.concat(F.lit('{"both":['), line, F.lit(',{"_seal":"'), _seal(line), F.lit('"}]}'))
-    schema = f"both array<struct<{', '.join(fields)}, _seal string>>, _misfit string"
+    seal = F.concat(F.lit('{"_seal":"'), _seal(line), F.lit('"}'))
+    text = F.concat(F.lit('{"parts":['), seal, F.lit(","), line, F.lit(","), seal, F.lit("]}"))
+    schema = f"parts array<struct<{', '.join(fields)}, _seal string>>, _misfit string"
     return F.from_json(text, schema, _PARSER_OPTIONS)
 
 
@@ -98,7 +100,7 @@ def _seal(line: Column) -> Column:
 
 
 def _element(position: int) -> Column:
-    return F.get("_sealed.both", position)
+    return F.get("_sealed.parts", position)
 
 
 def _object_field(line: Column, name: str) -> Column:

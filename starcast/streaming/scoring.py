@@ -19,7 +19,7 @@ from starcast.storage.versioned import VersionedTable
 from starcast.streaming.io import start_into_table
 
 # Adds `prediction` and `segment` to a batch of pairs.
-type Predictor = Callable[[DataFrame], DataFrame]
+Predictor = Callable[[DataFrame], DataFrame]
 
 
 def enrich_requests(

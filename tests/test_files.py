@@ -99,6 +99,14 @@ def test_a_single_file_is_plain_unquoted_text(spark, tmp_path):
     ]
 
 
+def test_a_single_file_keeps_the_order_of_many_partitions(spark, tmp_path):
+    scored = report_frame(spark, [(-n, "u", "b", float(n)) for n in range(500)], SCORED)
+    path = tmp_path / "out.csv"
+    with session_settings(spark, SMALL_SPLITS):
+        write_predictions_csv(scored.repartition(5), str(path), single_file=True)
+    assert path.read_text().splitlines()[1:] == [f"u,b,{n}.0" for n in reversed(range(500))]
+
+
 def test_no_predictions_give_just_the_header(spark, tmp_path):
     path = tmp_path / "out.csv"
     write_predictions_csv(report_frame(spark, [], SCORED), str(path), single_file=True)

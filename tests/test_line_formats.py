@@ -29,6 +29,8 @@ USER_LINES = {
     '{"user_id":"a"}{"user_id":"b"}': "malformed",
     '{"user_id":"a"},{"user_id":"b"}': "malformed",
     '{"user_id":"a"}]': "malformed",
+    '{"user_id":"a"}],"parts":[{"user_id":"b"}': "malformed",
+    '{"user_id":"a"}],"parts":[{},{"user_id":"b"}': "malformed",
     '{"user_id":"a"} x': "malformed",
     '{"user_id":"a",}': "malformed",
     '[{"user_id":"a"}]': "malformed",
