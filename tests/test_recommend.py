@@ -2,12 +2,14 @@
 
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from starcast.features.sides import SideTables
 from starcast.models.settings import QUICK
 from starcast.plans.predict import fit_blend
-from starcast.recommend import search
+from starcast.recommend import search, tiles
 from starcast.recommend.catalogue import business_cities
 from starcast.recommend.queries import recommend_businesses
 from starcast.recommend.search import RecommendSettings, recommend
@@ -50,6 +52,44 @@ def assert_exact(spark, data_dir, settings):
     assert_same_rows(found, brute_force(spark, data_dir, model, settings.top))
 
 
+def test_random_tiles_full_of_ties_equal_walking_the_trees(monkeypatch):
+    monkeypatch.setattr(tiles, "LEAVES_PER_PRODUCT", 5)
+    draw = random.Random(6)
+
+    def tree(depth):
+        if depth == 0 or draw.random() < 0.2:
+            return float(draw.randint(-1, 1))
+        test = draw.random() < 0.5, draw.randrange(2), draw.randrange(3)
+        return *test, tree(depth - 1), tree(depth - 1)
+
+    def walk(node, *sides):
+        while isinstance(node, tuple):
+            tests_business, slot, threshold, left, right = node
+            node = left if sides[tests_business][slot] <= threshold else right
+        return node
+
+    def side(key, count):
+        ids = [str(number) for number in draw.sample(range(100), count)]
+        return pd.DataFrame({key: ids, "slots": [np.array(draw.sample(range(4), 2)) for _ in ids]})
+
+    for _ in range(200):
+        forest, top = [tree(3) for _ in range(3)], draw.randint(1, 4)
+        users = side("user_id", draw.randint(1, 4))
+        places = side("business_id", draw.randint(3, 30))
+        places["kind"] = tiles.kinds(forest, places.slots)
+        ids = list(places.business_id)
+        users["skip"] = [draw.sample(ids, draw.randint(0, 3)) or None for _ in users.index]
+        expected = []
+        for user, own, skip in users.itertuples(index=False):
+            allowed = [
+                (user, business, sum(walk(root, own, slots) for root in forest))
+                for business, slots, _ in places.itertuples(index=False)
+                if business not in (skip or ())
+            ]
+            expected += sorted(allowed, key=lambda row: (-row[2], row[1]))[:top]
+        assert_same_rows(tiles.best_in_tile(forest, users, places, top).to_numpy(), expected)
+
+
 def test_on_ordinary_tables(spark, small_tables):
     dataset = open_dataset(spark, small_tables)
     model = fit_blend(dataset.ratings, SideTables.of(dataset), QUICK)
