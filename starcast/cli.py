@@ -24,7 +24,7 @@ from starcast.plans.store import BASE, FeatureStore
 from starcast.recommend import queries as recommend_queries
 from starcast.session import build_session
 from starcast.sources import queries as source_queries
-from starcast.sources.delivery import BadLineError, Delivery, locate_files, read_delivery
+from starcast.sources.delivery import Delivery, locate_files, read_delivery
 from starcast.sources.tables import open_dataset
 from starcast.storage import files
 from starcast.storage.outputs import replace_table
@@ -218,7 +218,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("starcast").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except (BadLineError, FileExistsError, FileNotFoundError) as problem:
+    except (ValueError, FileExistsError, FileNotFoundError) as problem:
         print(f"starcast: {problem}", file=sys.stderr)
         return 1
     return 0

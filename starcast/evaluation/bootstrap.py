@@ -6,6 +6,7 @@ frequencies", 2006). Pairs with equal errors are counted first and drawn togethe
 """
 
 from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ from starcast.functions.errors import squared_error
 from starcast.operators.stacking import stack_aggregates
 from starcast.session import shuffle_partitions
 
+# The rows for which a task holds all resamples' weights at one time.
+DRAW_ROWS = 4096
+
 
 def rmse_intervals(
     scored: DataFrame,
@@ -55,7 +59,7 @@ def _resampled_sums(counted: DataFrame, columns: list[str], resamples: int, seed
 
     def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-        for batch in batches:
+        for batch in chain.from_iterable(pa.table(big).to_batches(DRAW_ROWS) for big in batches):
             sizes = batch["size"].to_numpy()
             weights = np.vstack([sizes, random.poisson(sizes, (resamples, len(sizes)))])
             sums = {column: weights @ batch[column].to_numpy() for column in columns}

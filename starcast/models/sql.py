@@ -52,6 +52,7 @@ SELECT user_id, business_id, stars FROM ratings
 QUALIFY line_no = max(line_no) OVER (PARTITION BY user_id, business_id)
 """
 
+# Pairs up all of every user's ratings: fit for small tables without very prolific users only.
 SIMILAR_BUSINESSES = f"""
 WITH latest AS ({_LATEST_RATINGS}),
 correlated AS (

@@ -112,6 +112,13 @@ def test_every_grid_row_equals_its_own_fit(holdout):
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.valid_rmse)]
 
 
+def test_the_best_of_the_standard_grid_beats_the_mean_rating(spark, medium_tables):
+    rows = queries.grid_search(spark, medium_tables).collect()
+    (best,) = (row for row in rows if row.is_best)
+    assert len({row[:3] for row in rows}) == 8
+    assert best.valid_rmse < 0.85 * mean_rating_rmse(medium_tables)
+
+
 def test_ablation_shows_the_feature_that_carries_the_rating(spark, tmp_path):
     pairs = [(n, f"u{n}", f"b{n % 4}", 1.0 + 4 * (n % 2)) for n in range(80)]
     rows = {"ratings": pairs, "score_requests": pairs, "photos": [("b1",), ("b3",)]}

@@ -37,6 +37,15 @@ def test_encoding_is_finite_and_keeps_different_features_apart(spark, awkward_ta
     assert len(pairs) == len({plain for plain, _ in pairs}) == len({coded for _, coded in pairs})
 
 
+@pytest.mark.parametrize("query", [queries.training_features, queries.business_feature_store])
+def test_a_written_table_replaces_the_earlier_one(
+    spark, small_tables, awkward_tables, tmp_path, query
+):
+    for data_dir in (small_tables, awkward_tables):
+        query(spark, data_dir, str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == rows_of(query(spark, awkward_tables))
+
+
 def test_the_feature_plan_has_one_join_per_key_and_stays_in_the_jvm(spark, small_tables):
     dataset = open_dataset(spark, small_tables)
     plan = executed_plan(SideTables.of(dataset).attach(dataset.ratings))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.features.sides import count_checkins, latest_businesses
 from starcast.functions.numbers import finite_number
 from starcast.session import report_frame
-from starcast.sources import delivery
+from starcast.sources import delivery, queries
 from starcast.sources.delivery import BadLineError, parse_delivery
 from starcast.sources.tables import SCHEMAS
 from tests.support import rows_of
@@ -156,6 +156,23 @@ def test_pair_outcomes(spark, file, side):
     assert rows_of(parsed.records(file))[:2] == [(2, "u", "b", 4.0), (3, '"u"', " b ", -10.0)]
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.read_user_file,
+        queries.read_business_file,
+        queries.read_tip_file,
+        queries.read_photo_file,
+        queries.read_checkin_file,
+        queries.read_training_pairs,
+        queries.read_scoring_pairs,
+    ],
+)
+def test_every_reader_has_a_strict_mode(spark, awkward_tables, query):
+    with pytest.raises(BadLineError):
+        query(spark, awkward_tables, strict=True)
+
+
 def test_a_strict_load_names_the_first_bad_line_and_passes_blank_ones(spark):
     lines = ['{"business_id":"b"}', " ", "{}", "{"]
     parse(spark, delivery.PHOTO_FILE, lines[:2]).strict()

@@ -57,6 +57,23 @@ def test_tip_counts_with_state_on_disk(spark, replay, awkward_tables):
     assert_matches_sql(table.read(), sql.TIP_COUNTS, awkward_tables)
 
 
+def test_a_running_stream_publishes_after_every_arrival(spark, tmp_path):
+    landing, folder = tmp_path / "tips", str(tmp_path / "output")
+    landing.mkdir()
+    tips = read_arrivals(spark, str(landing), "tips")
+    stream = features.keep_tip_counts(tips, folder, every="100 milliseconds")
+    try:
+        for count in (1, 2):
+            write_table(tmp_path / "draft.parquet", "tips", [("u", "b", None)])
+            (tmp_path / "draft.parquet").rename(landing / f"{count}.parquet")
+            # The first wait can end on a poll that began just before the file landed.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            assert rows_of(VersionedTable(spark, folder).read()) == [("u", "b", count)]
+    finally:
+        stream.stop()
+
+
 def test_business_activity(replay, awkward_tables):
     table = replay(features.keep_business_activity, "photos", "checkins")
     expected = f"""SELECT business_id, coalesce(photo_cnt, 0) AS photo_cnt,
