@@ -101,5 +101,16 @@ def test_training_needs_ratings(spark, empty_tables):
         queries.train_model_a(spark, empty_tables)
 
 
+def test_the_default_settings_reach_the_learner(features):
+    assert (FULL.model_a.rounds, FULL.model_b.rounds, FULL.alpha) == (300, 1000, 0.5)
+    one_tree = BlendSettings(replace(FULL.model_a, rounds=1), replace(FULL.model_b, rounds=1))
+    model = BlendedModel.fit(training_rows(features), one_tree)
+    a, b = model.model_a.trees, model.model_b.trees
+    names = ("maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy")
+    assert [a.getOrDefault(name) for name in names] == [10, 0.03 / 2, 0.75, "0.75"]
+    assert [b.getOrDefault(name) for name in names] == [10, 0.05 / 2, 1.0, "1.0"]
+    assert (a.getMinInstancesPerNode(), a.getSeed()) == (2, 66)
+
+
 def test_settings_survive_json():
     assert BlendSettings.from_json(FULL.to_json()) == FULL

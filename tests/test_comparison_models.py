@@ -77,6 +77,18 @@ def test_features_with_more_values_than_one_task_takes(spark, small_tables):
     assert_same_rows(scored.select("line_no", "prediction").collect(), expected)
 
 
+def test_tied_splits_go_to_the_earlier_feature_lower_threshold_and_nulls_left(spark, tmp_path):
+    stars = {"u0": 1.0, "u1": 4.0, "u2": 1.0}
+    rows = {
+        "ratings": [(n, user, "b", stars[user]) for n, user in enumerate(stars)],
+        "user_profiles": [(n, user, *[float(n)] * 6) for n, user in enumerate(stars)],
+    }
+    training, _ = feature_tables(spark, write_tables(tmp_path, rows))
+    for slice_rows in (1, 100):
+        (split,) = StumpModel.fit(training, rounds=1, slice_rows=slice_rows).splits
+        assert (split.feature_no, split.threshold, split.nulls_left) == (0, 0.0, True)
+
+
 def test_stumps_without_any_split_predict_the_mean(spark, tmp_path):
     training, _ = feature_tables(spark, with_ratings(tmp_path, [("u", "b", 1.0), ("v", "c", 4.0)]))
     assert screen_features(training).isEmpty()
