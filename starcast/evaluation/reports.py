@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.features.distributions import QUANTILE_ACCURACY
 from starcast.functions import errors
 from starcast.operators.lookup import lookup
 from starcast.operators.ranking import top_overall, top_per_group
@@ -16,7 +17,6 @@ from starcast.storage.scratch import checkpoint
 # The numbers of training ratings at which a new band of history depth begins.
 HISTORY_BANDS = (1, 5, 20, 100)
 ERROR_PERCENTILES = (50, 75, 90, 95, 99)
-QUANTILE_ACCURACY = 10_000
 # Errors are ranked at this many decimals, so that the order of summing decides nothing.
 RANK_DECIMALS = 9
 

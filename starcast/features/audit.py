@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.lookup import frequent_items, lookup
-from starcast.operators.stacking import stack_aggregates, stack_tables
+from starcast.operators.frequent import frequent_items
+from starcast.operators.lookup import lookup
+from starcast.operators.stacking import stack_tables
 from starcast.sources.tables import BUSINESS, PAIR, USER, Dataset
 
 VERSIONED_TABLES = {"user_profiles": USER, "business_profiles": BUSINESS, "checkins": BUSINESS}
@@ -85,13 +86,10 @@ def dominant_ids(ratings: DataFrame) -> DataFrame:
 
     The sketch never counts too low, so none is missed; a few just under the share may be listed.
     """
-    limit = round(2 / DOMINANT_SHARE)
-    sketches = {
-        kind: [F.count("*").alias("row_cnt"), frequent_items(F.col(key), limit).alias("items")]
-        for kind, key in {"user": "user_id", "business": "business_id"}.items()
-    }
+    ids = {"user": F.col("user_id"), "business": F.col("business_id")}
     return (
-        stack_aggregates(ratings, "id_kind", sketches)
+        frequent_items(ratings, ids, limit=round(2 / DOMINANT_SHARE))
+        .unpivot("row_cnt", list(ids), "id_kind", "items")
         .select("id_kind", "row_cnt", F.inline("items").alias("entity_id", "row_estimate"))
         .where(F.col("row_estimate") / F.col("row_cnt") >= DOMINANT_SHARE)
         .drop("row_cnt")

@@ -9,7 +9,8 @@ from starcast.operators.running import SLICE_ROWS, Slicing
 from starcast.session import report_frame
 from starcast.storage.scratch import checkpoint
 
-QUANTILE_ACCURACY = 10_000
+# One task merges all of a feature's sketches, and their size grows with this.
+QUANTILE_ACCURACY = 2_500
 
 
 def feature_values(features: DataFrame, *carried: Column | str) -> DataFrame:

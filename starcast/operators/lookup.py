@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.frequent import frequent_items
 from starcast.session import shuffle_partitions
 
 SALT = "_salt"
 MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 1_000
-SKETCH_ITEMS = 10_000
 SALTS_PER_PARTITION = 4
 
 
@@ -55,14 +55,6 @@ class Salting:
         return F.when(F.xxhash64(*self.keys).isin(*self.hot), self.ways).otherwise(1)
 
 
-def frequent_items(item: Column, limit: int) -> Column:
-    """Aggregate: up to `limit` most frequent items with their counts, from a fixed-size sketch.
-
-    A count is too high by at most 3.5 / `SKETCH_ITEMS` of the number of rows.
-    """
-    return F.call_function("approx_top_k", item, F.lit(limit), F.lit(SKETCH_ITEMS))
-
-
 def plan_salting(
     facts: DataFrame, *key_sets: Sequence[str], partitions: int | None = None
 ) -> list[Salting]:
@@ -73,8 +65,11 @@ def plan_salting(
     if not key_sets:
         return []
     partitions = partitions or shuffle_partitions(facts.sparkSession)
-    sketches = [frequent_items(F.xxhash64(*keys), MAX_HOT_KEYS) for keys in key_sets]
-    row_cnt, *frequent = facts.agg(F.count("*"), *sketches).first()
+    hashes = {f"keys_{number}": F.xxhash64(*keys) for number, keys in enumerate(key_sets)}
+    measured = frequent_items(facts, hashes, MAX_HOT_KEYS).first()
+    if measured is None:
+        return [Salting(tuple(keys)) for keys in key_sets]
+    row_cnt, *frequent = measured
     hot_rows = max(MIN_HOT_ROWS, row_cnt / partitions / 2)
     return [
         Salting(

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starcast.operators.frequent import MERGE_GROUPS
 from starcast.operators.lookup import SALT, Salting, lookup, plan_salting
 from starcast.operators.ranking import latest_per_key, number_rows, top_per_group
 from starcast.operators.running import Slicing
@@ -42,8 +43,9 @@ def test_lookup_leaves_a_small_table_to_be_broadcast(facts, table):
     assert "BroadcastHashJoin" in plan and SALT not in plan
 
 
-def test_only_hot_keys_are_salted(facts):
-    by_key, by_line = plan_salting(facts, ["key"], ["line_no"])
+@pytest.mark.parametrize("partitions", [1, MERGE_GROUPS + 10])
+def test_only_hot_keys_are_salted(facts, partitions):
+    by_key, by_line = plan_salting(facts.repartition(partitions), ["key"], ["line_no"])
     assert (len(by_key.hot), by_line.hot) == (1, ())
 
 
