@@ -19,7 +19,7 @@ SIDE_TABLES_BY_KEY = {
 }
 
 DOMINANT_SHARE = 0.001
-RATER_SKETCH_BITS = 14
+RATER_SKETCH_BITS = 13
 
 
 def superseded_versions(dataset: Dataset) -> DataFrame:
@@ -72,7 +72,7 @@ def _coverage(dataset: Dataset, keys: Sequence[str], side_tables: Sequence[str])
 def estimate_raters(ratings: DataFrame) -> DataFrame:
     """Each business's number of ratings, and an estimate of how many users gave them.
 
-    A theta sketch keeps the smallest hashes of the user ids. It is exact below 16,384 users and
+    A theta sketch keeps the smallest hashes of the user ids. It is exact below 8,192 users and
     about 1% off above, and neither repeats nor the order of rows can change it.
     """
     sketch = F.theta_sketch_agg("user_id", RATER_SKETCH_BITS)

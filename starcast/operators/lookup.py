@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.frequent import frequent_items
-from starcast.session import shuffle_partitions
+from starcast.session import estimated_bytes, shuffle_partitions
 
 SALT = "_salt"
 MAX_HOT_KEYS = 1_000
@@ -100,5 +100,4 @@ def lookup(
 
 def _fits_broadcast(table: DataFrame) -> bool:
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()

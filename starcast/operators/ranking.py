@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.session import estimated_bytes
 from starcast.storage.scratch import scratch_table
 
+# Up to this size, some millions of chunks, their offsets are broadcast instead of shuffling rows.
+MAX_SHIFT_BYTES = 64 * 2**20
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str = "line_no") -> DataFrame:
     """Keep each key's row with the highest `order`, whole: its nulls stay null.
@@ -52,10 +56,18 @@ def number_chunked_rows(
     because the positions at which tasks see them must not change between the two passes.
     """
     keys = [*restart_by, *chunk]
-    placed = scratch_table(rows.withColumn("_place", F.monotonically_increasing_id()), "rows")
-    chunks = placed.groupBy(*keys).agg(F.count("*").alias("size"), F.max("_place").alias("last"))
+    # A short stand-in for the keys. The hash has to tell apart only the chunks of one task.
+    marks = {"_task": F.spark_partition_id(), "_chunk": F.xxhash64(*keys)}
+    marked = rows.withColumns({**marks, "_place": F.monotonically_increasing_id()})
+    placed = scratch_table(marked, "rows")
+    chunks = placed.groupBy(*keys, *marks).agg(
+        F.count("*").alias("size"), F.max("_place").alias("last")
+    )
     last_number = F.sum("size").over(Window.partitionBy(*restart_by).orderBy(*chunk))
-    shifts = chunks.select(*keys, (last_number - F.col("last")).alias("_shift"))
-    return placed.join(scratch_table(shifts, "shifts"), keys, "left").select(
+    shift = (last_number - F.col("last")).alias("_shift")
+    shifts = scratch_table(chunks.select(*marks, shift), "shifts")
+    if estimated_bytes(shifts) <= MAX_SHIFT_BYTES:
+        shifts = F.broadcast(shifts)
+    return placed.join(shifts, list(marks), "left").select(
         *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)
     )

@@ -93,8 +93,8 @@ class ResumableRun:
         write_predictions_csv(self.spark.read.parquet(table), files.join(folder, "csv"))
 
     def _fingerprints(self) -> dict[str, str]:
-        tables = (table_path(self.data_dir, file.table) for file in ALL_FILES)
-        features = _digest(FEATURES, [files.list_files(self.spark, table) for table in tables])
+        tables = [table_path(self.data_dir, file.table) for file in ALL_FILES]
+        features = _digest(FEATURES, files.fingerprint(self.spark, tables))
         model_a = _digest(features, asdict(self.settings.model_a))
         model_b = _digest(features, asdict(self.settings.model_b))
         predictions = _digest(model_a, model_b, self.settings.alpha)

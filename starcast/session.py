@@ -52,6 +52,11 @@ def partitions_for(spark: SparkSession, row_cnt: int) -> int:
     return min(shuffle_partitions(spark), row_cnt // MIN_TASK_ROWS + 1)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes; for stored tables it follows from their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -2,7 +2,6 @@
 
 import json
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -17,14 +16,6 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex}"
 
 
-class Entry(NamedTuple):
-    """One file of a listing."""
-
-    path: str
-    size: int
-    modified_ms: int
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, target = _locate(spark, path)
@@ -44,14 +35,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in statuses)
 
 
-def list_files(spark: SparkSession, path: str) -> list[Entry]:
-    """Every file at or below a path, sorted by path."""
-    system, target = _locate(spark, path)
-    statuses, entries = system.listFiles(target, True), []
-    while statuses.hasNext():
-        status = statuses.next()
-        entries.append(Entry(str(status.getPath()), status.getLen(), status.getModificationTime()))
-    return sorted(entries, key=lambda entry: entry.path)
+def fingerprint(spark: SparkSession, paths: list[str]) -> int | None:
+    """A hash of the name, size and time of every data file at or below the paths. None is read."""
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 def total_size(spark: SparkSession, path: str) -> int:
