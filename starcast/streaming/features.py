@@ -4,6 +4,9 @@ There are no watermarks, because every record counts however late it is. The sta
 row per key, and a batch writes only the keys that it changed.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,10 +55,17 @@ def keep_monthly_tips(tips: DataFrame, folder: str, every: str | None = None) ->
     Each tipper is remembered under a state key of their own and counted when first seen, so a
     popular business never grows into one huge set.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
     dated = tips.where("tipped_at IS NOT NULL").select(
         *PAIR, F.trunc(F.col("tipped_at").cast("date"), "month").alias("month_start")
     )
-    first_seen = dated.dropDuplicates().withColumn("tipper", F.lit(1))
+    # On a stream, dropDuplicates shuffles every copy of a row to one task unless most are gone.
+    thinned = dated.mapInArrow(thin_out, dated.schema)
+    first_seen = thinned.dropDuplicates().withColumn("tipper", F.lit(1))
     monthly = (
         stack_tables([dated.withColumn("tip", F.lit(1)), first_seen])
         .groupBy(*BUSINESS_MONTH)
