@@ -40,9 +40,13 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Mark a stored table of fixed-width rows for broadcast if it is short; else it is shuffled."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+def broadcast_if_few(ids: DataFrame, id_cnt: int | None = None) -> DataFrame:
+    """Mark a stored table of ids for broadcast if they are few; otherwise it is shuffled.
+
+    `id_cnt` is their number, where that is not the number of rows.
+    """
+    is_few = (ids.count() if id_cnt is None else id_cnt) <= MAX_BROADCAST_IDS
+    return F.broadcast(ids) if is_few else ids
 
 
 def hashed_share(key: Column | str, share: float) -> Column:

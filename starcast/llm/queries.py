@@ -1,14 +1,25 @@
 """The corpus operators applied to the tables of a data folder, with their usual settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import jaccard, language, packing
+from starcast.llm import bpe, credentials, jaccard, language, packing, pii, token_counts, urls
 from starcast.llm.corpus import read_corpus, tokenizer_file
+from starcast.llm.nearest import nearest_neighbours
+from starcast.llm.semantic_dedup import near_duplicates
 from starcast.llm.tokenizing import word_token_ids
+from starcast.llm.vocabulary import SharedVocabulary
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 1
+URL_RULES = (
+    urls.Rule(urls.ALLOW, "com"),
+    urls.Rule(urls.BLOCK, "example.com", "/en/"),
+    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.Rule(urls.BLOCK, "net", "/es/"),
+    urls.Rule(urls.BLOCK, "net", "/fr/"),
+)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,16 +32,117 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def curve_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum."""
-    ids = word_token_ids(spark, "text", tokenizer_file(WORD_VOCABULARY), END_OF_DOCUMENT)
-    pieces = packing.cut_examples(read_corpus(spark, data_dir, "documents"), ids)
-    digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids", "loss_mask")
-    return packing.pack_examples(digests).select(
+    pieces = document_pieces(read_corpus(spark, data_dir, "documents"))
+    return packing.pack_examples(pieces.drop("token_ids", "loss_mask")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """Documents as token ids with an end mark, cut to fit a sequence, each with `ids_crc32`."""
+    path = tokenizer_file(WORD_VOCABULARY)
+    ids = word_token_ids(docs.sparkSession, "text", path, END_OF_DOCUMENT)
+    return packing.cut_examples(docs, ids).withColumn("ids_crc32", F.crc32("token_ids"))
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group among those that share 85% of their 4-word shingles."""
     return jaccard.similar_groups(read_corpus(spark, data_dir, "documents"), 4, 0.85)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its personal data: counts by kind, a digest of the seeds, and all spans."""
+    docs = read_corpus(spark, data_dir, "documents")
+    kind = F.col("kind")
+
+    def listing(chosen: Column) -> Column:
+        order = F.array_position(F.lit(list(pii.KINDS)), kind)
+        entry = F.struct(order, "start", F.concat_ws(":", kind, "start", "end").alias("span"))
+        return F.array_join(F.array_sort(F.collect_list(F.when(chosen, entry)))["span"], ",")
+
+    counts = {f"n_{name}": F.count_if(kind == name) for name in pii.FORMATS}
+    figures = {**counts, "seeds": listing(kind != pii.DISCOVERED), "spans": listing(F.lit(True))}
+    found = pii.find_personal_data(docs).groupBy("doc_id")
+    found = found.agg(*(figure.alias(name) for name, figure in figures.items()))
+    return (
+        docs.select("doc_id")
+        .join(found, "doc_id", "left")
+        .fillna({**dict.fromkeys(counts, 0), "seeds": "", "spans": ""})
+        .select("doc_id", *counts, F.sha2("seeds", 256).alias("base_sha256"), "spans")
+    )
+
+
+def edited_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens as it is, and after its addresses and numbers have been masked."""
+    vocabulary = SharedVocabulary(spark, tokenizer_file(BYTE_VOCABULARY))
+    masks = F.transform(
+        pii.seed_spans(F.col("text")),
+        lambda span: F.struct(
+            span["start"].alias("start"),
+            span["end"].alias("end"),
+            F.format_string("<%s>", span["kind"]).alias("replacement"),
+        ),
+    )
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", masks.alias("edits"))
+    counted = token_counts.with_token_trees(docs, vocabulary)
+    edited = token_counts.apply_edits(
+        counted.withColumn("unedited", F.col("n_tokens")), "edits", vocabulary
+    )
+    return edited.select(
+        "doc_id",
+        F.col("unedited").alias("n_tokens"),
+        F.size("edits").cast("long").alias("n_edits"),
+        F.col("n_tokens").alias("n_tokens_edited"),
+        "reencoded_chars",
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.93 or more, and the one to keep."""
+    return near_duplicates(read_corpus(spark, data_dir, "embeddings"), 0.93, label="label")
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by `URL_RULES` or else by its host's trust and distrust."""
+    return urls.judge_pages(read_corpus(spark, data_dir, "pages"), URL_RULES)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of tokens and digests of its ids and of the bytes they decode to."""
+    vocabulary = SharedVocabulary(spark, tokenizer_file(BYTE_VOCABULARY))
+    return bpe.encode_documents(read_corpus(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded_bytes("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many candidates it has and where the secrets among them are."""
+    docs = read_corpus(spark, data_dir, "documents")
+    secret = F.when(F.col("is_secret"), F.struct("start", "end", "score"))
+    found = (
+        credentials.scan(docs)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_candidates"), F.array_sort(F.collect_set(secret)).alias("found"))
+    )
+    secrets = F.coalesce("found", F.array())
+    return (
+        docs.select("doc_id")
+        .join(found, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
+            F.size(secrets).cast("long").alias("n_secrets"),
+            secrets.alias("secrets"),
+        )
+    )
