@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.llm.batches import TOKEN_TYPE
+from starcast.llm.batches import TOKEN_TYPE, offsets_of
 from starcast.storage.scratch import scratch_table
 
 PLACEMENT = ("sequence_id", "offset")
-PIECE_FIELDS = "start long, length long, loss_tokens long, token_ids binary, loss_mask binary"
+CUT_FIELDS = ("start", "length", "loss_tokens")
 MAX_POOL_SIZE = 2**16
 IDS_PER_POOL = 2**24
 
@@ -52,14 +52,29 @@ def cut_examples(
     token_ids, loss_mask` and `doc_tokens`, the length of the whole example. Each row is cut on its
     own, whatever its id. An example with null or no ids gives no piece.
     """
-
-    @F.arrow_udf(f"array<struct<{PIECE_FIELDS}, doc_tokens long>>")
-    def cut(ids: pa.Array, masks: pa.Array) -> pa.Array:
-        rows = zip(ids.to_pylist(), masks.to_pylist(), strict=True)
-        return pa.array([list(_pieces(*row, limits)) for row in rows], pa.list_(_PIECE_TYPE))
-
-    mask = F.lit(None).cast("binary") if loss_mask is None else loss_mask
-    return examples.select(id_col, F.inline(cut(token_ids, mask)))
+    width = TOKEN_TYPE.itemsize
+    total = (F.octet_length("ids") / width).cast("long")
+    if loss_mask is None:
+        step = min(limits.tokens, limits.loss_tokens)
+        starts = F.sequence(F.lit(0), total, F.lit(step))
+        lengths = F.transform(starts, lambda start: F.least(total - start, F.lit(step)))
+        loss_mask, cuts = F.lit(None).cast("binary"), F.arrays_zip(starts, lengths, lengths)
+    else:
+        cuts = _cuts_by_loss(total, F.col("mask"), limits)
+
+    start, length = F.col("start").cast("int"), F.col("length").cast("int")
+    return (
+        examples.select(id_col, token_ids.alias("ids"), loss_mask.alias("mask"))
+        .select("*", total.alias("doc_tokens"), F.inline(cuts).alias(*CUT_FIELDS))
+        .where(length > 0)
+        .select(
+            id_col,
+            *CUT_FIELDS,
+            F.substring("ids", start * width + 1, length * width).alias("token_ids"),
+            F.substring("mask", start + 1, length).alias("loss_mask"),
+            "doc_tokens",
+        )
+    )
 
 
 def pack_examples(
@@ -135,24 +150,20 @@ def place_by_dot_product(
     return sequence, offset
 
 
-_PIECE_TYPE = pa.struct(
-    [(name, pa.int64()) for name in ("start", "length", "loss_tokens")]
-    + [("token_ids", pa.binary()), ("loss_mask", pa.binary()), ("doc_tokens", pa.int64())]
-)
+def _cuts_by_loss(total: Column, mask: Column, limits: Limits) -> Column:
+    def cuts_of(total: int, mask: bytes) -> Iterator[tuple]:
+        bears_loss = np.frombuffer(mask[:total].ljust(total, b"\x01"), np.uint8) != 0
+        before, start = offsets_of(bears_loss), 0
+        while start < total:
+            end = np.searchsorted(before, before[start] + limits.loss_tokens, side="right") - 1
+            end = min(end, start + limits.tokens)
+            yield start, end - start, before[end] - before[start]
+            start = end
 
+    @F.arrow_udf("array<struct<start long, length long, loss_tokens long>>")
+    def cuts(totals: pa.Array, masks: pa.Array) -> pa.Array:
+        rows = zip(totals.fill_null(0).to_pylist(), masks.fill_null(b"").to_pylist(), strict=True)
+        cut_type = pa.struct(dict.fromkeys(CUT_FIELDS, pa.int64()))
+        return pa.array([list(cuts_of(*row)) for row in rows], pa.list_(cut_type))
 
-def _pieces(ids: bytes | None, mask: bytes | None, limits: Limits) -> Iterator[tuple]:
-    width = TOKEN_TYPE.itemsize
-    total, start = len(ids or b"") // width, 0
-    while start < total:
-        length = min(total - start, limits.tokens)
-        if mask is None:
-            length = loss = min(length, limits.loss_tokens)
-            flags = None
-        else:
-            flags = mask[start : start + length].ljust(length, b"\x01")
-            so_far = np.cumsum(np.frombuffer(flags, np.uint8) != 0)
-            length = int(np.searchsorted(so_far, limits.loss_tokens, side="right"))
-            loss, flags = int(so_far[length - 1]), flags[:length]
-        yield start, length, loss, ids[start * width : (start + length) * width], flags, total
-        start += length
+    return cuts(total, mask)

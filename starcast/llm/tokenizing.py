@@ -1,5 +1,6 @@
 """Tokenizing with a vocabulary whose tokens never reach across white space."""
 
+import os
 from array import array
 from functools import lru_cache
 from itertools import chain
@@ -86,4 +87,6 @@ class _WordEncoder:
 
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> _WordEncoder:
+    # A task has one core, and each of the library's threads would keep memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _WordEncoder(definition)
