@@ -1,9 +1,9 @@
 """Profiles and activity reduced to one row per key, and joined to pairs as their features."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.numbers import sum_of_counts
@@ -36,6 +36,13 @@ COUNT_FEATURES = ("tip_cnt", "photo_cnt", "checkin_cnt")
 FEATURES = (*USER_FEATURES, *BUSINESS_PROFILE_FEATURES, *COUNT_FEATURES)
 
 
+def profile_values(fields: Mapping) -> list[Column]:
+    """A profile row's features, with defaults for its nulls."""
+    return [
+        F.coalesce(column, F.lit(default)).alias(name) for name, (column, default) in fields.items()
+    ]
+
+
 def latest_users(profiles: DataFrame) -> DataFrame:
     """Each user's latest profile as `line_no` and six features, with defaults for its nulls."""
     return _latest_profiles(profiles, USER, USER_FIELDS)
@@ -124,14 +131,17 @@ class SideTables:
         """The tables with their keys, narrowest first: a join carries what earlier ones added."""
         return [(self.tips, PAIR), (self.businesses, BUSINESS), (self.users, USER)]
 
-    def attach(self, pairs: DataFrame, row_id: str = "line_no") -> DataFrame:
-        """Add `FEATURES` to every pair, neither dropping nor repeating one.
+    def attach(
+        self, pairs: DataFrame, *extras: tuple[DataFrame, Sequence[str]], row_id: str = "line_no"
+    ) -> DataFrame:
+        """Add `FEATURES` and any `extras` to look up to every pair, dropping and repeating none.
 
         A user or business without a profile gets nulls rather than defaults, so that a model can
         tell unknown from ordinary. Counts are 0 when there is nothing to count.
         """
-        joined = lookup(pairs, *self.keyed(), row_id=row_id)
-        return joined.fillna(0, list(COUNT_FEATURES)).select(*pairs.columns, *FEATURES)
+        joined = lookup(pairs, *self.keyed(), *extras, row_id=row_id)
+        added = [name for table, keys in extras for name in table.columns if name not in keys]
+        return joined.fillna(0, list(COUNT_FEATURES)).select(*pairs.columns, *added, *FEATURES)
 
 
 def _latest_profiles(profiles: DataFrame, key: tuple[str], fields: Mapping) -> DataFrame:
@@ -139,7 +149,4 @@ def _latest_profiles(profiles: DataFrame, key: tuple[str], fields: Mapping) -> D
 
 
 def _with_defaults(profiles: DataFrame, key: tuple[str], fields: Mapping) -> DataFrame:
-    values = [
-        F.coalesce(column, F.lit(default)).alias(name) for name, (column, default) in fields.items()
-    ]
-    return profiles.select(*key, "line_no", *values)
+    return profiles.select(*key, "line_no", *profile_values(fields))

@@ -5,18 +5,22 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SKETCH_ITEMS = 10_000
+MIN_SKETCH_ITEMS = 10_000
+# The most that Spark's sketch can track.
+MAX_SKETCH_ITEMS = 1_000_000
 MERGE_GROUPS = 256
 
 
 def frequent_items(rows: DataFrame, items: Mapping[str, Column], limit: int) -> DataFrame:
     """One row: `row_cnt`, and per name an array of up to `limit` values with their counts.
 
-    A count is never too low, and too high by at most 3.5 / `SKETCH_ITEMS` of `row_cnt`. The tasks'
-    sketches are merged in two levels, since a large table has too many for one task to read.
-    An empty table gives no row.
+    The sketch tracks four times `limit` values, and at least `MIN_SKETCH_ITEMS`. A count is never
+    too low, and too high by at most 3.5 * `row_cnt` over that number. The tasks' sketches are
+    merged in two levels, since a large table has too many for one task to read. An empty table
+    gives no row.
     """
-    size = F.lit(SKETCH_ITEMS)
+    limit = min(limit, MAX_SKETCH_ITEMS // 4)
+    size = F.lit(max(4 * limit, MIN_SKETCH_ITEMS))
 
     def sketch(name: str) -> Column:
         return F.call_function("approx_top_k_accumulate", items[name], size).alias(name)

@@ -4,7 +4,7 @@ Adaptive execution cannot be left to do this: it does not split a skewed partiti
 side is an aggregate on the join key, which is the shape of nearly every lookup table here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,16 +14,16 @@ from starcast.operators.frequent import frequent_items
 from starcast.session import estimated_bytes, shuffle_partitions
 
 SALT = "_salt"
-MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 1_000
 SALTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class Salting:
-    """How to join on `keys` so that each hot key's rows go to `ways` places.
+    """How to join on `keys` so that the hottest key's rows go to `ways` places.
 
-    `hot` holds key hashes. It only affects balance: any choice gives the same joined rows.
+    `hot` holds key hashes, most frequent first. The n-th has at most 1 / n of the rows and gets
+    about that share of the ways. It only affects balance: any choice gives the same joined rows.
     """
 
     keys: tuple[str, ...]
@@ -35,6 +35,10 @@ class Salting:
         """The columns on which `scatter` and `replicate` results are joined."""
         return [*self.keys, SALT] if self.hot else list(self.keys)
 
+    def is_hot(self) -> Column:
+        """Whether a row's key is one of the hot ones."""
+        return self._salt_count() > 1 if self.hot else F.lit(False)
+
     def scatter(self, facts: DataFrame, row_id: str) -> DataFrame:
         """Give each fact one salt. It follows from `row_id`, so a retried task repeats it."""
         if not self.hot:
@@ -52,7 +56,14 @@ class Salting:
         return scattered.join(self.replicate(table), self.join_keys, "left").drop(SALT)
 
     def _salt_count(self) -> Column:
-        return F.when(F.xxhash64(*self.keys).isin(*self.hot), self.ways).otherwise(1)
+        # As text, because a call into the JVM for each of thousands of literals is slow.
+        hashed = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
+        cases = (
+            f"WHEN {hashed} IN ({', '.join(map(str, self.hot[2**tier - 1 : 2 * 2**tier - 1]))})"
+            f" THEN {max(self.ways >> tier, 2)}"
+            for tier in range(len(self.hot).bit_length())
+        )
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
 
 
 def plan_salting(
@@ -66,7 +77,8 @@ def plan_salting(
         return []
     partitions = partitions or shuffle_partitions(facts.sparkSession)
     hashes = {f"keys_{number}": F.xxhash64(*keys) for number, keys in enumerate(key_sets)}
-    measured = frequent_items(facts, hashes, MAX_HOT_KEYS).first()
+    # At most two keys per partition are hot. Twice that leaves room for the sketch's error.
+    measured = frequent_items(facts, hashes, 4 * partitions).first()
     if measured is None:
         return [Salting(tuple(keys)) for keys in key_sets]
     row_cnt, *frequent = measured
@@ -74,7 +86,7 @@ def plan_salting(
     return [
         Salting(
             keys=tuple(keys),
-            hot=tuple(sorted(key for key, count in counts if count >= hot_rows)),
+            hot=tuple(key for _, key in sorted((-n, key) for key, n in counts if n >= hot_rows)),
             ways=SALTS_PER_PARTITION * partitions,
         )
         for keys, counts in zip(key_sets, frequent, strict=True)
@@ -82,16 +94,22 @@ def plan_salting(
 
 
 def lookup(
-    facts: DataFrame, *tables: tuple[DataFrame, Sequence[str]], row_id: str = "line_no"
+    facts: DataFrame,
+    *tables: tuple[DataFrame, Sequence[str]],
+    row_id: str = "line_no",
+    planned: Iterable[Salting] = (),
 ) -> DataFrame:
     """Add the columns of each `(table, keys)` to every fact, null where the key has no row.
 
     Each table must have at most one row per key, and `row_id` must tell a key's facts apart.
-    Spark broadcasts a table whose size is under the session's threshold. Any other table is
-    joined through a shuffle in which the hot keys are salted.
+    Spark broadcasts a table that is marked for it or is under the session's size threshold. Any
+    other is joined through a shuffle in which the hot keys are salted. Finding those takes a pass
+    over the facts, unless they were `planned` already, as on the table that the facts come from.
     """
-    shuffled = [keys for table, keys in tables if not _fits_broadcast(table)]
-    saltings = {salting.keys: salting for salting in plan_salting(facts, *shuffled)}
+    shuffled = [tuple(keys) for table, keys in tables if not _fits_broadcast(table)]
+    saltings = {salting.keys: salting for salting in planned if salting.keys in shuffled}
+    measured = plan_salting(facts, *(keys for keys in shuffled if keys not in saltings))
+    saltings |= {salting.keys: salting for salting in measured}
     for table, keys in tables:
         salting = saltings.get(tuple(keys), Salting(tuple(keys)))
         facts = salting.join(salting.scatter(facts, row_id), table)
@@ -100,4 +118,5 @@ def lookup(
 
 def _fits_broadcast(table: DataFrame) -> bool:
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+    is_marked = table._jdf.queryExecution().analyzed().nodeName() == "ResolvedHint"
+    return is_marked or estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()

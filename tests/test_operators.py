@@ -1,5 +1,6 @@
 """The general operators give plain results, and keep hot keys off a single task."""
 
+import random
 from itertools import accumulate
 
 import pytest
@@ -7,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starcast.operators.as_of import as_of
 from starcast.operators.frequent import MERGE_GROUPS
 from starcast.operators.lookup import SALT, Salting, lookup, plan_salting
 from starcast.operators.ranking import latest_per_key, number_rows, top_per_group
@@ -49,6 +51,39 @@ def test_only_hot_keys_are_salted(facts, partitions):
     assert (len(by_key.hot), by_line.hot) == (1, ())
 
 
+def test_keys_at_the_threshold_of_a_large_cluster_are_found(spark, monkeypatch):
+    monkeypatch.setattr("starcast.operators.lookup.MIN_HOT_ROWS", 1)
+    # 2,000 keys have exactly half the rows of one of 8,000 partitions; all others occur once.
+    key = F.when(F.col("id") % 8 == 0, F.col("id") % 16_000).otherwise(-F.col("id"))
+    facts = spark.range(800_000).withColumn("key", key)
+    (salting,) = plan_salting(facts, ["key"], partitions=8_000)
+    assert facts.where(salting.is_hot() & (F.col("key") >= 0)).count() == 100_000
+    copies = salting.replicate(spark.range(0, 16_000, 8).toDF("key")).count()
+    assert len(salting.hot) < 4_000 and copies < 12 * salting.ways
+
+
+def test_a_planned_salting_saves_the_pass_over_the_facts(facts, table, no_broadcast):
+    unreadable = facts.where(F.raise_error("read too early").isNull())
+    planned = plan_salting(facts, ["key"])
+    assert SALT in executed_plan(lookup(unreadable, (table, ["key"]), planned=planned))
+
+
+@pytest.mark.parametrize("combine", [F.max, F.sum])
+def test_as_of_carries_over_the_ranges_of_a_hot_key(spark, combine):
+    draw = random.Random(8)
+    facts = [(n, min(draw.randrange(9), 3), draw.choice([7, draw.randrange(99)])) for n in range(3_000)]
+    events = [(draw.randrange(4), draw.choice([None, *range(99)]), n) for n in range(200)]
+    tables = (
+        report_frame(spark, facts, "line_no long, key int, at int"),
+        report_frame(spark, events, "key int, happened int, value long"),
+    )
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(as_of(*tables, ["key"], "at", combine))
+    for (_, key, at), row in zip(facts, found, strict=True):
+        before = [value for own, when, value in events if own == key and when in range(at)]
+        assert row[-1] == ((max if combine is F.max else sum)(before) if before else None)
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(
     keys=st.lists(st.integers(0, 4), max_size=30),
