@@ -59,7 +59,7 @@ def number_chunked_rows(
     # A short stand-in for the keys. The hash has to tell apart only the chunks of one task.
     marks = {"_task": F.spark_partition_id(), "_chunk": F.xxhash64(*keys)}
     marked = rows.withColumns({**marks, "_place": F.monotonically_increasing_id()})
-    placed = scratch_table(marked, "rows")
+    placed = scratch_table(marked, "rows", partition_by=restart_by)
     chunks = placed.groupBy(*keys, *marks).agg(
         F.count("*").alias("size"), F.max("_place").alias("last")
     )

@@ -1,6 +1,7 @@
 """Intermediate results, kept where they outlive the loss of an executor."""
 
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,12 +37,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+def scratch_table(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once into Parquet.
 
     Unlike a checkpoint, later plans can prune its columns and know its size when choosing a join.
+    A filter on `partition_by` reads only the matching folders.
     """
     spark = rows.sparkSession
     path = files.join(scratch_folder(spark, purpose), "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
