@@ -16,6 +16,8 @@ _PARSER_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_misfit",
 }
+# Read as text, a value that is no string looks like this.
+_OTHER_VALUE = r"""^(?:["\[{]|(?:true|false|-?[0-9][0-9.eE+-]*)\z)"""
 
 
 @dataclass(frozen=True)
@@ -51,17 +53,16 @@ class JsonFile:
         return typed.select(*lines.columns, self._outcome().alias("outcome"), *self.columns)
 
     def _fields(self) -> list[str]:
-        # A variant remembers its JSON type, which tells 7 from "7" and false from "false".
-        variants = [f"`{name}` variant" for name in (*self.ids, *self.flags)]
-        return variants + [f"`{name}` string" for name in (*self.numbers, *self.times, *self.texts)]
+        names = (*self.ids, *self.flags, *self.numbers, *self.times, *self.texts)
+        return [f"`{name}` string" for name in names]
 
     def _values(self) -> list[Column]:
         record = _element(1)
         return [
-            *(_typed_value(record[name], "string") for name in self.ids),
+            *map(_string_field, self.ids),
             *(finite_number(record[name]) for name in self.numbers),
             *(F.col(f"_{name}")[name] for name in self.count_maps),
-            *(_typed_value(record[name], "boolean") for name in self.flags),
+            *map(_boolean_field, self.flags),
             *(record[name].try_cast("timestamp_ntz") for name in self.times),
             *(record[name] for name in self.texts),
         ]
@@ -108,6 +109,21 @@ def _object_field(line: Column, name: str) -> Column:
     return F.from_json(line, f"`{name}` map<string,string>, _misfit string", _PARSER_OPTIONS)
 
 
-def _typed_value(value: Column, sql_type: str) -> Column:
-    """A variant's value if it has exactly that type, else null."""
-    return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
+def _string_field(name: str) -> Column:
+    text = _element(1)[name]
+    return F.when(~text.rlike(_OTHER_VALUE) | _has_type(name, "STRING"), text)
+
+
+def _boolean_field(name: str) -> Column:
+    text = _element(1)[name]
+    return F.when(text.isNotNull() & _has_type(name, "BOOLEAN"), text == "true")
+
+
+def _has_type(name: str, json_type: str) -> Column:
+    """Tell 7 from "7" and false from "false", by reading the field again as a variant.
+
+    This is apart from the main parse because a variant rejects objects with repeated keys, which
+    do not make a line malformed.
+    """
+    value = F.from_json("raw_line", f"`{name}` variant")[name]
+    return F.schema_of_variant(value) == json_type

@@ -44,6 +44,11 @@ USER_LINES = {
     '{"user_id":null,"fans":"many"}': "missing_id",
     '{"user_id":""}': "missing_id",
     '{"user_id":7}': "missing_id",
+    '{"user_id":true}': "missing_id",
+    '{"user_id":-1e999}': "missing_id",
+    '{"user_id":{"a":1,"a":2}}': "missing_id",
+    '{"user_id":"7"}': "loaded",
+    '{"user_id":"{}"}': "loaded",
     '{"user_id":["a"]}': "missing_id",
     '{"USER_ID":"a"}': "missing_id",
     '{"profile":{"user_id":"a"}}': "missing_id",
@@ -120,6 +125,13 @@ def test_damaged_json_is_malformed_exactly_when_a_standard_parser_says_so(spark)
     assert [line for line, outcome in found if (outcome == "malformed") == is_object(line)] == []
 
 
+def test_the_type_of_an_optional_flag_never_makes_a_line_bad(spark):
+    values = {'{"a":1,"a":2}': None, '"false"': None, "0": None, "false": False, "true": True}
+    lines = [f'{{"business_id":"b","GoodForKids":{value}}}' for value in values]
+    records = parse(spark, delivery.BUSINESS_FILE, lines).records(delivery.BUSINESS_FILE)
+    assert rows_of(records.select("line_no", "good_for_kids")) == list(enumerate(values.values()))
+
+
 def test_exactly_the_decimal_numbers_are_read(spark):
     texts = ["".join(text) for size in range(6) for text in product("7.+-eEd \t", repeat=size)]
     frame = report_frame(spark, [(text,) for text in texts], "text string")
