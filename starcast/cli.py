@@ -166,7 +166,7 @@ def run_follow(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_answer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Produce features, predictions or running errors for arriving requests."""
     requests = _arrivals(spark, args, "score_requests")
-    sides = SideTables.of(open_dataset(spark, args.tables)).computed_once()
+    sides = SideTables.of(open_dataset(spark, args.tables))
     _start_answering(requests, sides, args).awaitTermination()
 
 

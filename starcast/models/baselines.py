@@ -9,7 +9,6 @@ from starcast.features.sides import latest_businesses, latest_users
 from starcast.functions.errors import blend, segment
 from starcast.operators.lookup import lookup
 from starcast.sources.tables import BUSINESS, USER, Dataset
-from starcast.storage.scratch import scratch_table
 
 NEUTRAL_STARS = 3.0
 MEAN_PREDICTORS = ("global", "user", "business", "additive")
@@ -33,11 +32,6 @@ class ProfileModel:
         businesses = latest_businesses(dataset.table("business_profiles"))
         return cls(users, businesses.select(*BUSINESS, "bus_avg_star"), alpha)
 
-    def computed_once(self) -> "ProfileModel":
-        """The same model from scratch storage, for jobs that apply it many times."""
-        users, businesses = (scratch_table(t, "side") for t in (self.users, self.businesses))
-        return ProfileModel(users, businesses, self.alpha)
-
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add `segment` and the predictions. An id without a profile counts as `NEUTRAL_STARS`."""
         user, business = F.col("user_avg_star"), F.col("bus_avg_star")

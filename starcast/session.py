@@ -1,6 +1,6 @@
 """Building a Spark session, and small helpers for working with one."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
@@ -17,14 +17,8 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 MIN_TASK_ROWS = 32_000
 
-# Applied unless the cluster sets them. Stream state has a row per key, too many for the heap.
-SQL_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-}
+# Applied to a session that the command line starts, unless the cluster sets them.
+SQL_DEFAULTS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 def build_session(app_name: str = "starcast") -> SparkSession:
@@ -42,6 +36,19 @@ def build_session(app_name: str = "starcast") -> SparkSession:
     return spark
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those settings that the session has not been given."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

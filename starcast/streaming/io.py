@@ -5,12 +5,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starcast.session import defaults
 from starcast.sources.tables import SCHEMAS
 from starcast.storage import files
 from starcast.storage.versioned import Batch, VersionedTable
 
 FILES_PER_BATCH = 1_000
 
+# Unless the session chooses otherwise. State has a row per key, which is too many for the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH
@@ -39,7 +48,9 @@ def start_batches(
         .foreachBatch(lambda rows, number: handle(rows, Batch("stream", number)))
     )
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    # A stream keeps a copy of the settings with which it starts.
+    with defaults(stream.sparkSession, STATE_DEFAULTS):
+        return writer.trigger(**trigger).start()
 
 
 def start_into_table(

@@ -1,7 +1,8 @@
 """Features, predictions and error figures for pairs as they arrive.
 
 The joins run inside each micro-batch, so they are the batch jobs' own, hot-key handling included.
-Every batch reads the side tables: pass stored ones, from a feature store or `computed_once`.
+The side tables are stored by key bucket when a stream starts. A batch reads only the buckets of its
+own keys and, unless it is large, shuffles nothing.
 """
 
 from collections.abc import Callable
@@ -12,14 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starcast.features.sides import SideTables
 from starcast.functions import errors
+from starcast.models.baselines import ProfileModel
 from starcast.models.blended import BlendedModel
+from starcast.operators.buckets import per_batch
 from starcast.plans.predict import score
-from starcast.sources.tables import PAIR, as_pairs
+from starcast.sources.tables import BUSINESS, PAIR, USER, as_pairs
 from starcast.storage.versioned import VersionedTable
 from starcast.streaming.io import start_into_table
 
 # Adds `prediction` and `segment` to a batch of pairs.
 Predictor = Callable[[DataFrame], DataFrame]
+SIDE_KEYS = {"users": USER, "businesses": BUSINESS, "tips": PAIR}
 
 
 def enrich_requests(
@@ -27,14 +31,24 @@ def enrich_requests(
 ) -> StreamingQuery:
     """Append each arriving request with its features."""
     table = VersionedTable(requests.sparkSession, folder)
-    return start_into_table(as_pairs(requests), table, sides.attach, every=every)
+    sides_for = per_batch(sides, **SIDE_KEYS)
+    return start_into_table(
+        as_pairs(requests), table, lambda pairs: sides_for(pairs).attach(pairs), every=every
+    )
 
 
 def saved_predictor(sides: SideTables, model_dir: str) -> Predictor:
     """Load a saved blend once, for a stream to apply to every batch. Nothing is refitted."""
     model = BlendedModel.load(sides.users.sparkSession, model_dir)
     situation = errors.segment(F.col("known_user"), F.col("known_business"))
-    return lambda pairs: score(model, sides, pairs).withColumn("segment", situation)
+    sides_for = per_batch(sides, **SIDE_KEYS)
+    return lambda pairs: score(model, sides_for(pairs), pairs).withColumn("segment", situation)
+
+
+def profile_predictor(model: ProfileModel) -> Predictor:
+    """Apply the blend of profile averages to every batch of a stream."""
+    model_for = per_batch(model, users=USER, businesses=BUSINESS)
+    return lambda pairs: model_for(pairs).predict(pairs)
 
 
 def score_requests(

@@ -9,16 +9,17 @@ from starcast.evaluation.sql import BUCKETS, PROFILE_ERRORS, RMSE
 from starcast.features import sql
 from starcast.features.sides import SideTables
 from starcast.models.baselines import ProfileModel
+from starcast.operators import buckets
 from starcast.plans.predict import score_from_saved, train_and_save
-from starcast.session import SQL_DEFAULTS
+from starcast.session import defaults
 from starcast.sources.delivery import JSON_FILES, open_delivery
 from starcast.sources.tables import open_dataset
 from starcast.storage.journal import Journal
 from starcast.storage.versioned import VersionedTable
 from starcast.streaming import features, ingest, scoring
-from starcast.streaming.io import read_arrivals
+from starcast.streaming.io import STATE_DEFAULTS, read_arrivals
 from tests.samples import awkward_rows
-from tests.support import TINY, assert_matches_sql, rows_of, session_settings, stop_at, write_table
+from tests.support import TINY, assert_matches_sql, executed_plan, rows_of, stop_at, write_table
 
 
 @pytest.fixture
@@ -51,10 +52,33 @@ def test_user_features(replay, awkward_tables):
     assert_matches_sql(table.read(), sql.LATEST_USERS, awkward_tables)
 
 
-def test_tip_counts_with_state_on_disk(spark, replay, awkward_tables):
-    with session_settings(spark, SQL_DEFAULTS):
-        table = replay(features.keep_tip_counts, "tips")
+def test_tip_counts_keep_their_state_in_rocksdb_on_a_plain_session(replay, awkward_tables, tmp_path):
+    table = replay(features.keep_tip_counts, "tips")
     assert_matches_sql(table.read(), sql.TIP_COUNTS, awkward_tables)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "output/progress/offsets/0").read_text()
+
+
+def test_state_defaults_yield_to_the_session_and_do_not_outlast_the_start(spark):
+    provider, changelog = STATE_DEFAULTS
+    with defaults(spark, {provider: "chosen"}), defaults(spark, STATE_DEFAULTS):
+        assert (spark.conf.get(provider), spark.conf.get(changelog)) == ("chosen", "true")
+    assert spark.conf.get(provider, None) is None
+
+
+@pytest.mark.parametrize("batch_rows", [0, 2, 300])
+def test_a_small_batch_reads_its_own_buckets_and_shuffles_nothing(
+    spark, awkward_tables, no_broadcast, monkeypatch, batch_rows
+):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 8)
+    monkeypatch.setattr(buckets, "MAX_SMALL_BATCH_ROWS", 100)
+    dataset = open_dataset(spark, awkward_tables)
+    sides, numbers = SideTables.of(dataset), dataset.requests.toPandas().line_no[:batch_rows]
+    batch = dataset.requests.where(f"line_no IN (NULL{''.join(f', {n}' for n in numbers)})")
+    rows = buckets.per_batch(sides, **scoring.SIDE_KEYS)(batch).attach(batch)
+    plan = executed_plan(rows)
+    assert ("Exchange hashpartitioning" in plan) == (batch_rows > 100)
+    assert plan.count(f"PartitionFilters: [{buckets.BUCKET}") >= (batch_rows > 0)
+    assert rows_of(rows) == rows_of(sides.attach(batch))
 
 
 def test_a_running_stream_publishes_after_every_arrival(spark, tmp_path):
@@ -105,7 +129,7 @@ def test_predictions(spark, replay, awkward_tables, tmp_path):
 
 
 def test_error_monitor(spark, replay, awkward_tables):
-    predict = ProfileModel.of(open_dataset(spark, awkward_tables)).computed_once().predict
+    predict = scoring.profile_predictor(ProfileModel.of(open_dataset(spark, awkward_tables)))
     table = replay(lambda rows, out: scoring.monitor_errors(rows, predict, out), "score_requests")
     expected = f"""SELECT segment, count(*) AS labelled_cnt, {BUCKETS}, {RMSE} AS rmse
         FROM ({PROFILE_ERRORS}) GROUP BY segment"""
