@@ -5,6 +5,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
+import pandas as pd
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,24 @@ from starcast.models.settings import BoostingSettings
 from starcast.operators.lookup import plan_salting
 from starcast.sources.tables import PAIR
 from starcast.storage import files
-from starcast.storage.scratch import checkpoint, shared_folder
+from starcast.storage.scratch import checkpoint, scratch_folder, shared_folder
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "model.json"
 TREES = "trees"
+ROWS_PER_TASK_SETTING = "spark.starcast.training.rowsPerTask"
+MAX_ROWS_PER_TASK = 2_000_000
+# About 250 MB as arrays; the default settings give at most 2.7 million.
+MAX_SHARED_NODES = 5_000_000
 _VECTOR = "_vector"
 _OUTPUT = "_output"
 
 
 def training_rows(
-    ratings: DataFrame, add_features: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ratings: DataFrame,
+    add_features: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    rows_per_task: int | None = None,
 ) -> DataFrame:
     """Lay the ratings out with their features, once, so that several fits can share them.
 
@@ -38,9 +45,7 @@ def training_rows(
     row_cnt = ratings.count()
     if row_cnt == 0:
         raise ValueError("There are no ratings to train on.")
-    # At each tree level every task scans its rows and ships a histogram. The square root balances
-    # the two costs: 8 tasks for 250,000 ratings, 500 for a billion, 16,000 for a trillion.
-    partitions = math.ceil(math.sqrt(row_cnt) / 64)
+    partitions = training_tasks(ratings.sparkSession, row_cnt, rows_per_task)
     (salting,) = plan_salting(ratings, PAIR, partitions=partitions)
     rows = salting.scatter(add_features(ratings), "line_no")
     placed = rows.withColumn("place", F.xxhash64(*salting.join_keys))
@@ -48,6 +53,18 @@ def training_rows(
     return checkpoint(spread.sortWithinPartitions("place", "label").drop("place"))
 
 
+def training_tasks(spark: SparkSession, row_cnt: int, rows_per_task: int | None = None) -> int:
+    """The tasks of a fit, from `rows_per_task` or else the session's `ROWS_PER_TASK_SETTING`.
+
+    At each tree level every task scans its rows and ships a histogram. Without either, the square
+    root balances the two costs, up to `MAX_ROWS_PER_TASK`: 8 tasks for 250,000 ratings, 500 for a
+    billion, and in proportion from there.
+    """
+    balanced = min(64 * math.sqrt(row_cnt), MAX_ROWS_PER_TASK)
+    chosen = rows_per_task or spark.conf.get(ROWS_PER_TASK_SETTING, None) or balanced
+    return math.ceil(row_cnt / float(chosen))
+
+
 @dataclass(frozen=True)
 class BoostedModel:
     """Fitted trees, with the features they read and the settings that produced them."""
@@ -77,6 +94,9 @@ class BoostedModel:
             featureSubsetStrategy=str(float(settings.feature_share)),
             maxBins=settings.max_bins,
             seed=settings.seed,
+            cacheNodeIds=settings.cache_node_ids,
+            maxMemoryInMB=settings.histogram_mb,
+            checkpointInterval=settings.checkpoint_interval,
         )
         return cls(learner.fit(_vectors(training, features)), tuple(features), settings)
 
@@ -92,13 +112,38 @@ class BoostedModel:
 
     def first_rounds(self, spark: SparkSession, rounds: int) -> "BoostedModel":
         """The model that ends after its first `rounds` trees."""
-        # Only the JVM class has a constructor that takes trees.
         whole = self.trees._java_obj
-        shortened = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel(
-            whole.uid(), whole.trees()[:rounds], whole.treeWeights()[:rounds]
+        return self._with_trees(spark, whole.trees()[:rounds], whole.treeWeights()[:rounds])
+
+    @staticmethod
+    def summed(spark: SparkSession, models: Sequence["BoostedModel"], rate: float) -> "BoostedModel":
+        """The model that adds up `rate` times each of several models of one tree."""
+        trees = [model.trees._java_obj.trees()[0] for model in models]
+        first = replace(models[0], settings=replace(models[0].settings, learning_rate=rate))
+        return first._with_trees(spark, trees, [float(rate)] * len(trees))
+
+    def nodes(self, spark: SparkSession) -> pd.DataFrame:
+        """The table of nodes that MLlib saves, tree after tree and each in preorder.
+
+        Columns are `tree, node, left, right, slot, threshold`, the training `rows` that reached
+        the node, and its `value` times the tree's weight. A leaf has -1 for children and slot.
+        """
+        if self.trees.totalNumNodes > MAX_SHARED_NODES:
+            raise ValueError(f"A model of over {MAX_SHARED_NODES:,} nodes is too large to share.")
+        folder = files.join(scratch_folder(spark, "nodes"), TREES)
+        self.trees.write().session(spark).save(folder)
+        saved = spark.read.parquet(files.join(folder, "data")).selectExpr(
+            "treeID AS tree",
+            "nodeData.id AS node",
+            "nodeData.leftChild AS left",
+            "nodeData.rightChild AS right",
+            "nodeData.split.featureIndex AS slot",
+            "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+            "nodeData.impurityStats[0] AS rows",
+            "nodeData.prediction AS value",
         )
-        trees = GBTRegressionModel(shortened).setFeaturesCol(_VECTOR).setPredictionCol(_OUTPUT)
-        return BoostedModel(trees, self.features, replace(self.settings, rounds=rounds))
+        nodes = saved.toArrow().to_pandas().sort_values(["tree", "node"], ignore_index=True)
+        return nodes.assign(value=nodes.value * nodes.tree.map(pd.Series(self.trees.treeWeights)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save into a folder that holds no model yet."""
@@ -113,6 +158,17 @@ class BoostedModel:
         trees = GBTRegressionModel.read().session(spark).load(files.join(folder, TREES))
         return cls(trees, tuple(manifest["features"]), BoostingSettings(**manifest["settings"]))
 
+    def _with_trees(self, spark: SparkSession, trees: Sequence, weights: Sequence) -> "BoostedModel":
+        # Only the JVM class has a constructor that takes trees.
+        package, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
+        members = gateway.new_array(package.DecisionTreeRegressionModel, len(trees))
+        factors = gateway.new_array(gateway.jvm.double, len(trees))
+        for place, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
+            members[place], factors[place] = tree, weight
+        model = GBTRegressionModel(package.GBTRegressionModel(self.trees.uid, members, factors))
+        model = model.setFeaturesCol(_VECTOR).setPredictionCol(_OUTPUT)
+        return BoostedModel(model, self.features, replace(self.settings, rounds=len(trees)))
+
 
 def _vectors(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     return labelled.select("label", encoded_vector(features).alias(_VECTOR))

@@ -1,4 +1,4 @@
-"""Settings of the two boosted models and their blend, with presets of three sizes."""
+"""Settings of the two boosted models and their blend, with presets of several sizes."""
 
 from dataclasses import asdict, dataclass, replace
 
@@ -9,6 +9,9 @@ class BoostingSettings:
 
     `row_share` of the rows is drawn for each tree, and `feature_share` of the features for each
     node. `max_bins` limits the thresholds that are tried per feature.
+
+    The last three only affect speed: whether rows remember their node between tree levels, the
+    memory for one pass's histograms, and after how many rounds the lineage is cut.
     """
 
     rounds: int
@@ -19,6 +22,9 @@ class BoostingSettings:
     feature_share: float = 1.0
     max_bins: int = 64
     seed: int = 0
+    cache_node_ids: bool = False
+    histogram_mb: int = 256
+    checkpoint_interval: int = 10
 
 
 @dataclass(frozen=True)
@@ -51,10 +57,13 @@ FULL = BlendSettings(
         feature_share=0.75,
         seed=66,
     ),
-    # MLlib has no leaf penalty. Large leaves keep a thousand deep trees from fitting noise.
-    model_b=BoostingSettings(rounds=1000, max_depth=10, learning_rate=0.05, min_leaf_rows=500),
+    model_b=BoostingSettings(rounds=1000, max_depth=10, learning_rate=0.05),
 )
 
+# MLlib has no leaf penalty. Large leaves keep a thousand deep trees from fitting noise, but allow
+# no split at all under 1,000 ratings.
+LARGE_LEAVES = replace(FULL, model_b=replace(FULL.model_b, min_leaf_rows=500))
+
 # Each tree level is one pass over the ratings: 13,000 above, 880 here, and about as accurate.
 BALANCED = BlendSettings(
     model_a=replace(FULL.model_a, rounds=50, max_depth=8, learning_rate=0.2, min_leaf_rows=100),
@@ -64,7 +73,7 @@ BALANCED = BlendSettings(
 # 100 passes, for experiments that fit many models.
 QUICK = BlendSettings(
     model_a=replace(FULL.model_a, rounds=10, max_depth=5, learning_rate=0.4),
-    model_b=replace(FULL.model_b, rounds=10, max_depth=5, learning_rate=0.4, min_leaf_rows=1),
+    model_b=replace(FULL.model_b, rounds=10, max_depth=5, learning_rate=0.4),
 )
 
-PRESETS = {"full": FULL, "balanced": BALANCED, "quick": QUICK}
+PRESETS = {"full": FULL, "large-leaves": LARGE_LEAVES, "balanced": BALANCED, "quick": QUICK}

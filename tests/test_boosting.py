@@ -9,11 +9,23 @@ from starcast.features.sides import SideTables
 from starcast.functions.errors import rmse
 from starcast.models import queries
 from starcast.models.blended import BlendedModel
-from starcast.models.boosting import BoostedModel, training_rows
+from starcast.models.boosting import (
+    MAX_ROWS_PER_TASK,
+    ROWS_PER_TASK_SETTING,
+    BoostedModel,
+    training_rows,
+    training_tasks,
+)
 from starcast.models.settings import FULL, BlendSettings, BoostingSettings
 from starcast.session import report_frame
 from starcast.sources.tables import open_dataset
-from tests.support import TINY, assert_predicts_all_requests, assert_same_rows, rows_of
+from tests.support import (
+    TINY,
+    assert_predicts_all_requests,
+    assert_same_rows,
+    rows_of,
+    session_settings,
+)
 
 
 def examples(spark, rows):
@@ -109,7 +121,21 @@ def test_the_default_settings_reach_the_learner(features):
     names = ("maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy")
     assert [a.getOrDefault(name) for name in names] == [10, 0.03 / 2, 0.75, "0.75"]
     assert [b.getOrDefault(name) for name in names] == [10, 0.05 / 2, 1.0, "1.0"]
-    assert (a.getMinInstancesPerNode(), a.getSeed()) == (2, 66)
+    assert (a.getMinInstancesPerNode(), a.getSeed(), b.getMinInstancesPerNode()) == (2, 66, 1)
+
+
+def test_the_default_second_model_splits_even_few_ratings(features):
+    assert FULL.model_b == BoostingSettings(rounds=1000, max_depth=10, learning_rate=0.05)
+    training = training_rows(features.limit(990))
+    model = BoostedModel.fit(training, replace(FULL.model_b, rounds=2))
+    assert model.predict(training).select("prediction").distinct().count() > 10
+
+
+def test_rows_per_training_task_are_bounded_and_can_be_set(spark):
+    assert training_tasks(spark, 250_000) == 8
+    assert 10**12 / training_tasks(spark, 10**12) <= MAX_ROWS_PER_TASK
+    with session_settings(spark, {ROWS_PER_TASK_SETTING: "1000"}):
+        assert (training_tasks(spark, 2_500), training_tasks(spark, 2_500, 500)) == (3, 5)
 
 
 def test_settings_survive_json():
