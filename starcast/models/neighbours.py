@@ -6,15 +6,20 @@ neighbour, by a prefix filter (Chaudhuri, Ganti and Kaushik, "A primitive operat
 joins in data cleaning", 2006). Two businesses with k common raters still share one after each
 sets aside its k - 1 most prolific raters. Set-aside ratings therefore form no pairs; they are
 looked up afterwards, for just those pairs that can still reach k.
+
+Businesses with k or more prolific raters are crowded. Where those users pair up many of them, the
+pairs are computed in dense tiles instead of being shuffled (see `crowds`).
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.models.baselines import mean_label
-from starcast.operators.lookup import lookup
+from starcast.models.crowds import Crowds
+from starcast.operators.lookup import lookup, plan_salting
 from starcast.operators.ranking import latest_per_key, top_per_group
 from starcast.session import shuffle_partitions
 from starcast.sources.tables import BUSINESS, PAIR, USER
@@ -43,12 +48,14 @@ _MOMENTS = {
 class NeighbourSettings:
     """How many neighbours a business keeps, and how many common raters each needs.
 
-    A user with over `chunk_ratings` ratings is prolific. That only changes how work is divided.
+    A user with over `chunk_ratings` ratings is prolific, and crowded businesses are tiled in blocks
+    of `block_size`. Those two only change how work is divided.
     """
 
     neighbours: int = 20
     min_co_raters: int = 5
     chunk_ratings: int = 256
+    block_size: int = 512
 
 
 @dataclass(frozen=True)
@@ -68,14 +75,9 @@ class NeighbourModel:
     ) -> "NeighbourModel":
         """Find the exact neighbours. Every user counts, however many ratings they have."""
         latest = scratch_table(latest_per_key(ratings, PAIR), "ratings")
-        similar = _similarities(_co_rating_moments(latest, settings), settings.min_co_raters)
-        both_ways = similar.selectExpr(
-            "stack(2, first, second, second, first) AS (business_id, neighbour_id)",
-            "n AS co_rater_cnt",
-            "similarity",
-        )
+        similar = _similar_businesses(latest, settings)
         order = [F.round("similarity", DECIMALS).desc(), "neighbour_id"]
-        closest = top_per_group(both_ways, BUSINESS, order, settings.neighbours)
+        closest = top_per_group(similar, BUSINESS, order, settings.neighbours)
         columns = ("business_id", "rank_no", "neighbour_id", "co_rater_cnt", "similarity")
         return cls(latest, closest.select(*columns))
 
@@ -92,10 +94,11 @@ class NeighbourModel:
         lists = self.neighbours.groupBy(*BUSINESS).agg(
             F.collect_list(F.struct("neighbour_id", "similarity")).alias("neighbours")
         )
+        listed = lookup(pairs.select(*PAIR).distinct(), (lists, BUSINESS), row_id="user_id")
+        wanted = scratch_table(listed.select(*PAIR, F.inline("neighbours")), "wanted")
         shifts = (
-            lookup(pairs.select(*PAIR).distinct(), (lists, BUSINESS), row_id="user_id")
-            .select(*PAIR, F.inline("neighbours"))
-            .join(deviations, ["user_id", "neighbour_id"])
+            lookup(wanted, (deviations, (*USER, "neighbour_id")), row_id="business_id")
+            .where("deviation IS NOT NULL")
             .groupBy(*PAIR)
             .agg(
                 F.count("*").cast("int").alias("neighbour_cnt"),
@@ -110,35 +113,71 @@ class NeighbourModel:
         )
 
 
-def _co_rating_moments(ratings: DataFrame, settings: NeighbourSettings) -> DataFrame:
-    """`_MOMENTS` of all businesses `first < second` that may have enough common raters."""
+def _similar_businesses(ratings: DataFrame, settings: NeighbourSettings) -> DataFrame:
+    """Each business's similar ones, or at least the best of them, in no order."""
+    needed = settings.min_co_raters
+    find = partial(lookup, planned=plan_salting(ratings, USER, BUSINESS))
     counts = ratings.groupBy(*USER).agg(F.count("*").alias("rating_cnt"))
-    prolific = scratch_table(counts.where(F.col("rating_cnt") > settings.chunk_ratings), "prolific")
-    sized = lookup(ratings, (prolific, USER))
+    prolific = counts.where(F.col("rating_cnt") > settings.chunk_ratings)
+    can_match = (F.count("*") >= needed) & (F.min("label") < F.max("label"))
+    varied = ratings.groupBy(*BUSINESS).agg(can_match.alias("can_match")).where("can_match")
+    sized = find(ratings, (prolific, USER), (varied, BUSINESS)).where("can_match")
     # One order of the users for all businesses; the prefix filter depends on that.
-    by_prolific = sized.where("rating_cnt IS NOT NULL").withColumn(
-        "rater", F.struct("rating_cnt", "user_id")
-    )
-    heaviest = top_per_group(by_prolific, BUSINESS, [F.desc("rater")], settings.min_co_raters - 1)
-    set_aside = heaviest.groupBy(*BUSINESS).agg(
+    sized = scratch_table(sized, "ratings").withColumn("rater", F.struct("rating_cnt", "user_id"))
+    by_prolific = sized.where("rating_cnt IS NOT NULL")
+    heaviest = scratch_table(top_per_group(by_prolific, BUSINESS, [F.desc("rater")], needed), "top")
+    set_aside = heaviest.where(f"rank_no < {needed}").groupBy(*BUSINESS)
+    set_aside = set_aside.agg(
         F.min("rater").alias("cut"), F.collect_list(F.struct("user_id", "label")).alias("aside")
     )
     set_aside = scratch_table(set_aside, "aside")
-
-    kept = (
-        lookup(sized, (set_aside, BUSINESS))
-        .where("rating_cnt IS NULL OR cut IS NULL OR struct(rating_cnt, user_id) < cut")
-        .withColumn("aside_cnt", F.zeroifnull(F.array_size("aside")))
-    )
-    candidates = (
-        _co_ratings(kept, settings.chunk_ratings)
-        .groupBy("first", "second")
-        .agg(*_moments_of_raters(), F.max("aside_cnt").alias("aside_cnt"))
-        .where(F.col("n") + F.col("aside_cnt") >= settings.min_co_raters)
+    marked = find(sized, (set_aside, BUSINESS))
+    pairs = _co_ratings(marked.where("rating_cnt IS NULL"))
+
+    def summed(pairs: DataFrame) -> DataFrame:
+        aside_cnt = F.max("aside_cnt").alias("aside_cnt")
+        return pairs.groupBy("first", "second").agg(*_moments_of_raters(), aside_cnt)
+
+    def finished(moments: DataFrame) -> DataFrame:
+        candidates = moments.where(f"n + aside_cnt >= {needed}")
+        return _similarities(_with_set_aside(candidates, set_aside, by_prolific), needed)
+
+    if (crowded := heaviest.where(f"rank_no = {needed}")).isEmpty():
+        return finished(summed(pairs))
+    kept = marked.where("rating_cnt IS NOT NULL AND (cut IS NULL OR rater < cut)")
+    crowds = Crowds.plan(crowded, kept, settings.block_size)
+    pairs = pairs.unionByName(crowds.loose_pairs.withColumn("aside_cnt", F.lit(needed - 1)))
+    moments = crowds.locate(scratch_table(summed(pairs), "moments"))
+    dense = crowds.best_neighbours(by_prolific, moments, settings.neighbours, needed, DECIMALS)
+    return finished(moments.where("is_dense IS NULL")).unionByName(dense)
+
+
+def _co_ratings(ratings: DataFrame) -> DataFrame:
+    """The stars `x` and `y` that a user who is not prolific gave to businesses `first < second`."""
+    aside_cnt = F.zeroifnull(F.array_size("aside")).alias("aside_cnt")
+    rated = F.array_sort(F.collect_list(F.struct("business_id", "label", aside_cnt)))
+    return (
+        # A fixed partition count: adaptive execution would size the tasks by their small input.
+        ratings.repartition(shuffle_partitions(ratings.sparkSession), *USER)
+        .groupBy(*USER)
+        .agg(rated.alias("rated"))
+        .selectExpr("rated", "posexplode(rated) AS (earlier, b)")
+        .selectExpr("explode(slice(rated, 1, earlier)) AS a", "b")
+        .selectExpr(
+            "a.business_id AS first",
+            "b.business_id AS second",
+            "a.label AS x",
+            "b.label AS y",
+            "least(a.aside_cnt, b.aside_cnt) AS aside_cnt",
+        )
     )
+
+
+def _with_set_aside(candidates: DataFrame, set_aside: DataFrame, by_prolific: DataFrame) -> DataFrame:
+    """The candidates' `_MOMENTS` over all their common raters."""
     if set_aside.isEmpty():
         return candidates
-    candidates = scratch_table(candidates, "candidates")
+    candidates = scratch_table(candidates.select("first", "second", *_MOMENTS, "aside_cnt"), "pairs")
     missed = _set_aside_co_ratings(candidates.where("aside_cnt > 0"), set_aside, by_prolific)
     return (
         candidates.drop("aside_cnt")
@@ -148,38 +187,6 @@ def _co_rating_moments(ratings: DataFrame, settings: NeighbourSettings) -> DataF
     )
 
 
-def _co_ratings(kept: DataFrame, chunk_ratings: int) -> DataFrame:
-    """The stars `x` and `y` that one user gave to businesses `first < second`.
-
-    What remains of a prolific user's ratings is hashed into chunks, and every two chunks meet
-    under a join key of their own, so no key yields more than about `chunk_ratings` squared.
-    """
-    chunk_cnt = F.ceil(F.count("*") / chunk_ratings).cast("int").alias("chunk_cnt")
-    chunks = kept.where("rating_cnt IS NOT NULL").groupBy(*USER).agg(chunk_cnt)
-    chunked = lookup(kept, (scratch_table(chunks, "chunks"), USER)).selectExpr(
-        "user_id",
-        "struct(business_id AS id, label, aside_cnt) AS rated",
-        "pmod(hash(business_id), coalesce(chunk_cnt, 1)) AS own",
-        "explode(sequence(0, coalesce(chunk_cnt, 1) - 1)) AS other",
-    )
-    tile = ["user_id", "row", "col"]
-    # A fixed partition count: adaptive execution would size the tasks by their small input.
-    partitions = shuffle_partitions(kept.sparkSession)
-    firsts = chunked.toDF("user_id", "a", "row", "col").repartition(partitions, *tile)
-    seconds = chunked.toDF("user_id", "b", "col", "row").repartition(partitions, *tile)
-    return (
-        firsts.join(seconds.hint("merge"), tile)
-        .where("a.id < b.id")
-        .selectExpr(
-            "a.id AS first",
-            "b.id AS second",
-            "a.label AS x",
-            "b.label AS y",
-            "least(a.aside_cnt, b.aside_cnt) AS aside_cnt",
-        )
-    )
-
-
 def _set_aside_co_ratings(
     candidates: DataFrame, set_aside: DataFrame, by_prolific: DataFrame
 ) -> DataFrame:
@@ -197,13 +204,15 @@ def _set_aside_co_ratings(
         .selectExpr(
             "first",
             "second",
+            "pair_hash",
             "from_first",
             "if(from_first, second, first) AS business_id",
             "inline(if(from_first, first_aside, second_aside))",
         )
     )
     others = by_prolific.selectExpr(*PAIR, "label AS other_label")
-    return probes.join(others, list(PAIR)).selectExpr(
+    found = lookup(scratch_table(probes, "probes"), (others, PAIR), row_id="pair_hash")
+    return found.where("other_label IS NOT NULL").selectExpr(
         "first",
         "second",
         "if(from_first, label, other_label) AS x",
@@ -216,11 +225,16 @@ def _moments_of_raters() -> list[Column]:
 
 
 def _similarities(moments: DataFrame, min_co_raters: int) -> DataFrame:
-    """The pairs with enough common raters, varying stars and a positive correlation."""
+    """Both ways, the pairs with enough common raters, varying stars and a positive correlation."""
     spreads = F.expr("(n * sum_xx - sum_x * sum_x) * (n * sum_yy - sum_y * sum_y)")
     correlation = F.when(spreads > 0, F.expr("n * sum_xy - sum_x * sum_y") / F.sqrt(spreads))
     return (
         moments.where(f"n >= {min_co_raters} AND min_x < max_x AND min_y < max_y")
         .withColumn("similarity", correlation)
         .where(F.round("similarity", DECIMALS) > 0)
+        .selectExpr(
+            "stack(2, first, second, second, first) AS (business_id, neighbour_id)",
+            "n AS co_rater_cnt",
+            "similarity",
+        )
     )

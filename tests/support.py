@@ -1,11 +1,13 @@
 """Helpers for building tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from itertools import count
 from pathlib import Path
+from typing import TypeVar
 from unittest import mock
 
 import duckdb
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.models.settings import QUICK, BlendSettings
 from starcast.sources.tables import SCHEMAS, table_path
 
+Result = TypeVar("Result")
+
 # For tests of wiring rather than accuracy.
 TINY = BlendSettings(
     model_a=replace(QUICK.model_a, rounds=2, max_depth=3),
@@ -109,6 +113,22 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark: SparkSession, job: Callable[[], Result]) -> tuple[Result, int]:
+    """Run a job, and count the rows that its stages write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        result = job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, scala = context.statusTracker(), context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
+    attempts = map(scala.statusStore().lastStageAttempt, stages)
+    return result, sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block."""

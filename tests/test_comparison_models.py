@@ -9,7 +9,7 @@ from starcast.features.distributions import measure_drift
 from starcast.features.sides import FEATURES, SideTables
 from starcast.features.sql import FEATURE_DRIFT
 from starcast.functions.errors import rmse
-from starcast.models import neighbours, queries, sql
+from starcast.models import crowds, neighbours, queries, sql
 from starcast.models.biases import BiasModel
 from starcast.models.factors import FactorModel, FactorSettings
 from starcast.models.neighbours import NeighbourModel, NeighbourSettings
@@ -19,6 +19,9 @@ from tests.support import (
     assert_matches_sql,
     assert_predicts_all_requests,
     assert_same_rows,
+    rows_of,
+    session_settings,
+    shuffled_rows,
     write_tables,
 )
 
@@ -95,10 +98,12 @@ def test_stumps_without_any_split_predict_the_mean(spark, tmp_path):
     assert {row.prediction for row in StumpModel.fit(training).predict(training).collect()} == {2.5}
 
 
-@pytest.mark.parametrize("chunk_ratings", [3, 12])
+@pytest.mark.parametrize(("chunk_ratings", "block_size"), [(3, 512), (12, 512), (3, 7), (12, 4)])
 def test_neighbours_stay_exact_with_many_prolific_users(
-    spark, tmp_path, no_broadcast, chunk_ratings
+    spark, tmp_path, no_broadcast, monkeypatch, chunk_ratings, block_size
 ):
+    # With the small blocks, about half of the tiles are then dense.
+    monkeypatch.setattr(crowds, "DENSE_SHARE", 1.0)
     draw = random.Random(1)
     triples = [
         (f"u{user}", f"b{business}", 3.7 if business == 0 else float(draw.randint(1, 5)))
@@ -106,7 +111,7 @@ def test_neighbours_stay_exact_with_many_prolific_users(
         for business in draw.sample(range(40), count)
     ]
     data_dir = with_ratings(tmp_path, triples)
-    settings = NeighbourSettings(chunk_ratings=chunk_ratings)
+    settings = NeighbourSettings(chunk_ratings=chunk_ratings, block_size=block_size)
     model = NeighbourModel.fit(open_dataset(spark, data_dir).ratings, settings)
     assert model.neighbours.count() > 100
     assert_matches_sql(model.neighbours, sql.SIMILAR_BUSINESSES, data_dir)
@@ -127,6 +132,22 @@ def test_users_who_rated_everything_form_no_pairs_but_still_count(spark, tmp_pat
     assert paired == [1]
 
 
+def test_ten_users_who_rated_everything_shuffle_no_row_per_pair(spark, tmp_path):
+    stars = np.random.default_rng(3).integers(1, 6, size=(2_000, 10)).astype(float)
+    triples = [(f"u{user}", f"b{own:04}", value) for (own, user), value in np.ndenumerate(stars)]
+    folder = with_ratings(tmp_path, triples)
+    found, moved = shuffled_rows(spark, lambda: queries.business_similarity(spark, folder).collect())
+    assert 0 < moved < 2_000 * 1_999 / 2 / 5
+
+    similarity = np.corrcoef(stars) - 2 * np.eye(len(stars))
+    closest = np.argsort(-similarity.round(9), axis=1, kind="stable")[:, :20]
+    expected = [
+        (f"b{own:04}", rank + 1, f"b{other:04}", 10, similarity[own, other])
+        for (own, rank), other in np.ndenumerate(closest)
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_factors_beat_the_mean_and_leave_cold_pairs_at_it(spark, medium_tables):
     scored = queries.latent_factor_predictions(spark, medium_tables)
     assert_predicts_all_requests(scored, medium_tables, gain=0.12)
@@ -136,14 +157,31 @@ def test_factors_beat_the_mean_and_leave_cold_pairs_at_it(spark, medium_tables):
     assert np.allclose(rows.prediction[rows.is_cold], ratings.label.mean())
 
 
-def test_factors_find_tastes_that_biases_cannot_also_for_a_split_hot_business(spark, tmp_path):
+@pytest.fixture
+def planted_tastes(spark, tmp_path):
+    """Half of the users like half of the businesses. One business has a third of the ratings."""
     draw = random.Random(2)
 
     def rating():
         user, business = draw.randrange(100), 0 if draw.random() < 1 / 3 else draw.randrange(60)
         return f"u{user}", f"b{business}", 5.0 if user % 2 == business % 2 else 1.0
 
-    pairs = open_dataset(spark, with_ratings(tmp_path, [rating() for _ in range(6_000)])).ratings
+    return open_dataset(spark, with_ratings(tmp_path, [rating() for _ in range(6_000)])).ratings
+
+
+def test_factors_do_not_depend_on_the_number_of_partitions(spark, planted_tastes, no_broadcast):
+    def predictions(partitions):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            model = FactorModel.fit(planted_tastes, FactorSettings(penalty=0.1, rounds=2))
+            return rows_of(model.predict(planted_tastes))
+
+    unsalted = predictions("2")
+    for partitions in ("16", "200"):
+        assert_same_rows(predictions(partitions), unsalted)
+
+
+def test_factors_find_tastes_that_biases_cannot_also_for_a_hot_business(planted_tastes):
+    pairs = planted_tastes
     training, held_out = pairs.where("line_no < 5000"), pairs.where("line_no >= 5000")
     scored = FactorModel.fit(training, FactorSettings(penalty=0.1)).predict(held_out)
     assert BiasModel.fit(training, rounds=1).predict(held_out).agg(rmse()).first()[0] > 1.5
