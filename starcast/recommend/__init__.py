@@ -1,11 +1,12 @@
 """Each user's best unrated businesses in their home city: exact, but without listing all pairs.
 
 1. Businesses that take the same way through every tree are of one kind. They tie for every user,
-   and ties go to the smaller id, so a user needs only the first few of each kind. The work per
-   user is thus bounded by the model and by that user's own history, not by the size of the city
-   (`catalogue`).
-2. A city's users and those businesses are hashed into tiles of bounded size. A tile scores each
-   kind once and yields only each user's best (`tiles`).
-3. A tip makes a pair differ from others of its kind, so tipped pairs join that shortlist directly.
+   and ties go to the smaller id, so a user needs only the first few of each kind. What remains is
+   sorted into blocks of similar features, the best-rated first (`catalogue`).
+2. Every user is scored against the first block, which gives a score to beat. For each other block
+   the trees give an upper bound from its range of features, and the user goes there only if that
+   bound reaches the score to beat (`forest`, `search`). Bounds loosen as trees get more and deeper.
+3. Users and businesses meet in tiles of bounded size, which yield only each user's best (`tiles`).
+4. A tip makes a pair differ from others of its kind, so tipped pairs join that shortlist directly.
    The model itself then scores the shortlist, which is ranked (`search`).
 """

@@ -1,11 +1,11 @@
-"""The businesses of each city, arranged so that a user has to meet only a bounded part of them."""
+"""The businesses of each city, arranged so that a user has to meet only a part of them."""
 
 import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.features.encoding import encoded_array
+from starcast.features.encoding import encoded_array, slots
 from starcast.features.sides import BUSINESS_FEATURES
 from starcast.operators.lookup import lookup
 from starcast.operators.ranking import latest_per_key, number_rows
@@ -33,11 +33,15 @@ def part_count(size: int) -> Column:
 def build_catalogue(
     businesses: DataFrame, forest: Broadcast, top: int, block_size: int
 ) -> DataFrame:
-    """Give businesses with a `city` their encoded `slots`, `kind`, `tier` and `block` in it."""
+    """Give businesses with a `city` their encoded `slots`, `kind`, `tier` and `block`.
+
+    A block is a run of one tier with similar slots, and is known by its first place overall.
+    `block_no` counts the tier's blocks from that with the most stars.
+    """
 
     @F.pandas_udf("bigint")
-    def kind(slots: pd.Series) -> pd.Series:
-        return tiles.kinds(forest.value, slots)
+    def kind(encoded: pd.Series) -> pd.Series:
+        return tiles.kinds(forest.value, encoded)
 
     encoded = businesses.select(*BUSINESS, "city", encoded_array(BUSINESS_FEATURES).alias("slots"))
     alike = ("city", "kind")
@@ -47,8 +51,21 @@ def build_catalogue(
     tiered = lookup(listed, (starts, alike), row_id="place").withColumn(
         "tier", tier_of(F.col("place") - F.col("start") + 1, top)
     )
-    blocks = tiered.groupBy("city", "tier").agg(part_count(block_size).alias("block_cnt"))
-    # Short runs of one kind stay together, so that a tile has few kinds to score.
-    block = f"pmod(hash(kind, (place - start) div {2 * top}), block_cnt) AS block"
-    blocked = lookup(tiered, (blocks, ("city", "tier")), row_id="place")
-    return scratch_table(blocked.selectExpr(*BUSINESS, *alike, "slots", "tier", block), "catalogue")
+    tier = ("city", "tier")
+    tiered = scratch_table(tiered.drop("place", "start"), "tiers")
+    ranked = number_rows(tiered, [*tier, F.desc("slots"), *BUSINESS], "place")
+    starts = ranked.groupBy(*tier).agg(F.min("place").alias("start"))
+    blocked = lookup(ranked, (scratch_table(starts, "starts"), tier), row_id="place").selectExpr(
+        *tiered.columns,
+        f"(place - start) div {block_size} AS block_no",
+        f"start + block_no * {block_size} AS block",
+    )
+    return scratch_table(blocked, "catalogue")
+
+
+def block_ranges(catalogue: DataFrame) -> DataFrame:
+    """Each block with the `low` and `high` ends of its businesses' slots."""
+    values = [F.col("slots")[place] for place in range(len(slots(BUSINESS_FEATURES)))]
+    return catalogue.groupBy("city", "tier", "block_no", "block").agg(
+        F.array(*map(F.min, values)).alias("low"), F.array(*map(F.max, values)).alias("high")
+    )

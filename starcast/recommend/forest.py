@@ -1,40 +1,80 @@
-"""A blend's trees as plain tuples, with every test assigned to the user or to the business."""
+"""A blend's trees as arrays, with every test assigned to the user or to the business.
 
-import re
-from collections.abc import Iterator
+A pair reaches a leaf when the user passes the path's user tests and the business passes its
+business tests. Each side's reach can so be worked out alone, for many rows at once.
+"""
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 from starcast.features.encoding import slots
 from starcast.features.sides import BUSINESS_FEATURES, USER_FEATURES
 from starcast.models.blended import BlendedModel
-from starcast.models.boosting import BoostedModel
-from starcast.recommend.tiles import Tree
+
+# `reach` travels with its tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Tiles hold only pairs without tips, so there `tip_cnt` is a constant 0 on the user's side.
 USER_SIDE = (*USER_FEATURES, "tip_cnt")
 
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+NODES_PER_GROVE = 2048
 # Leaf values are rounded to this step. Their sums are then exact in any order, and ties stay ties.
 _SCORE_STEP = 2.0**-42
 
+# A few whole trees: an array per column of the node table, and the splits by depth as `levels`.
+Grove = dict[str, np.ndarray | list[np.ndarray]]
 
-def read_forest(model: BlendedModel) -> list[Tree]:
-    """Trees whose leaves add up to the blend's prediction."""
-    return [*_trees(model.model_a, 1 - model.alpha), *_trees(model.model_b, model.alpha)]
 
-
-def _trees(model: BoostedModel, share: float) -> Iterator[Tree]:
-    layout = slots(model.features)
+def read_forest(spark: SparkSession, model: BlendedModel) -> list[Grove]:
+    """Groves whose leaves add up to the blend's prediction."""
+    layout = slots(model.model_a.features)
     sides = {False: slots(USER_SIDE), True: slots(BUSINESS_FEATURES)}
-    # The listing, in preorder, is the only view of the nodes that MLlib offers in Python.
-    nodes = _NODE.finditer(model.trees.toDebugString)
-
-    def read(weight: float) -> Tree:
-        number, threshold, value = next(nodes).groups()
-        if value is not None:
-            return round(weight * float(value) / _SCORE_STEP) * _SCORE_STEP
-        slot = layout[int(number)]
-        tests_business = slot.feature in BUSINESS_FEATURES
-        position = sides[tests_business].index(slot)
-        return tests_business, position, float(threshold), read(weight), read(weight)
-
-    return (read(share * weight) for weight in model.trees.treeWeights)
+    of_business = [slot.feature in BUSINESS_FEATURES for slot in layout]
+    places = [sides[side].index(slot) for side, slot in zip(of_business, layout, strict=True)]
+    nodes = model.nodes(spark)
+    tests = {"tests_business": np.take(of_business, nodes.slot), "slot": np.take(places, nodes.slot)}
+    return groves_of(nodes.assign(**tests))
+
+
+def groves_of(nodes: pd.DataFrame) -> list[Grove]:
+    """Cut a node table, in which `tests_business` tells whose `slot` is meant, into groves."""
+    root = np.arange(len(nodes)) - nodes.node
+    return [_grove(part) for _, part in nodes.groupby(root // NODES_PER_GROVE)]
+
+
+def reach(grove: Grove, business: bool, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether each leaf (rows) is open to each box of one side's slots (columns).
+
+    `low` and `high` have a row per slot. For single users or businesses they are the same.
+    """
+    reached = np.ones((len(grove["left"]), low.shape[1]), bool)
+    for splits in grove["levels"]:
+        reached[grove["left"][splits]] = reached[grove["right"][splits]] = reached[splits]
+        own = splits[grove["tests_business"][splits] == business]
+        slot, threshold = grove["slot"][own], grove["threshold"][own, None]
+        reached[grove["left"][own]] &= low[slot] <= threshold
+        reached[grove["right"][own]] &= high[slot] > threshold
+    return reached[grove["leaves"]]
+
+
+def _grove(nodes: pd.DataFrame) -> Grove:
+    root, is_split = np.arange(len(nodes)) - nodes.node.to_numpy(), nodes.left.to_numpy() >= 0
+    left, right = (root + nodes[side].to_numpy() for side in ("left", "right"))
+    levels, level = [], np.unique(root)
+    while len(splits := level[is_split[level]]):
+        levels.append(splits)
+        level = np.concatenate([left[splits], right[splits]])
+    leaves = nodes[~is_split]
+    return {
+        **{name: nodes[name].to_numpy() for name in ("tests_business", "slot", "threshold")},
+        "left": left,
+        "right": right,
+        "levels": levels,
+        "leaves": np.flatnonzero(~is_split),
+        "leaf_tree": leaves.tree.to_numpy(),
+        "leaf_value": np.round(leaves.value.to_numpy() / _SCORE_STEP) * _SCORE_STEP,
+    }

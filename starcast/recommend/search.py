@@ -1,6 +1,8 @@
 """From ratings and a catalogue to each user's ranked recommendations."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -13,7 +15,7 @@ from starcast.operators.lookup import lookup
 from starcast.operators.ranking import top_per_group
 from starcast.operators.stacking import stack_tables
 from starcast.recommend import tiles
-from starcast.recommend.catalogue import build_catalogue, part_count, tier_of
+from starcast.recommend.catalogue import block_ranges, build_catalogue, part_count, tier_of
 from starcast.recommend.forest import USER_SIDE, read_forest
 from starcast.session import shuffle_partitions
 from starcast.sources.tables import BUSINESS, PAIR, USER
@@ -21,8 +23,9 @@ from starcast.storage.scratch import scratch_table
 
 CITY = ("city",)
 TIER = (*CITY, "tier")
-BLOCK = (*TIER, "block")
-TILE = (*BLOCK, "shard")
+IS_LEADING = "tier = 0 AND block_no = 0"
+# How many blocks one task bounds for its users.
+DISTRICT_BLOCKS = 1024
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ class RecommendSettings:
 
     top: int = 10
     tile_users: int = 2048
-    tile_businesses: int = 8192
+    tile_businesses: int = 512
 
 
 def recommend(
@@ -45,22 +48,17 @@ def recommend(
 
     The home city is the one with most of the user's ratings, the smallest name among equals.
     """
-    # The forest's size follows from the settings alone: at most 2 ** depth leaves for each tree.
-    forest = ratings.sparkSession.sparkContext.broadcast(read_forest(model))
+    spark = ratings.sparkSession
+    # Reading the nodes checks that the model is within a fixed size.
+    forest = spark.sparkContext.broadcast(read_forest(spark, model))
     located = cities.join(sides.businesses, "business_id")
     catalogue = build_catalogue(located, forest, settings.top, settings.tile_businesses)
     visits = scratch_table(_visits(ratings, sides.tips, catalogue), "visits")
     residents = scratch_table(_residents(visits, catalogue), "residents")
 
-    # After skipping their visits, a user's best lie among the first top + visit_cnt of each kind.
-    last_tier = tier_of(F.col("visit_cnt") + settings.top, settings.top)
-    seekers = residents.withColumn("tier", F.explode(F.sequence(F.lit(0), last_tier)))
-    grids = scratch_table(_grids(seekers, catalogue, settings.tile_users), "grids")
-    users = lookup(seekers, (grids, TIER), (sides.users, USER), row_id="user_id")
-    businesses = lookup(catalogue, (grids, TIER), row_id="business_id")
-    best = _best_of_tiles(
-        forest, _users_by_tile(users, visits), _businesses_by_tile(businesses), settings.top
-    )
+    profiles = lookup(residents, (sides.users, USER), row_id="user_id").withColumn("tip_cnt", F.lit(0))
+    users = profiles.select(*USER, *CITY, "visit_cnt", encoded_array(USER_SIDE).alias("slots"))
+    best = _best_unvisited(forest, scratch_table(users, "users"), catalogue, visits, settings)
 
     homes = residents.select(*USER, F.col("city").alias("home_city"), "candidate_cnt")
     tipped = lookup(visits.where("rating_cnt = 0"), (homes, USER), row_id="business_id")
@@ -79,7 +77,7 @@ def _visits(ratings: DataFrame, tips: DataFrame, catalogue: DataFrame) -> DataFr
     """Each catalogued business that a user has rated or tipped, with the pair's `rating_cnt`."""
     contacts = stack_tables([ratings.select(*PAIR, "label"), tips.select(*PAIR)])
     pairs = contacts.groupBy(*PAIR).agg(F.count("label").alias("rating_cnt"))
-    places = catalogue.select(*BUSINESS, *BLOCK)
+    places = catalogue.select(*BUSINESS, *CITY, "block")
     return lookup(pairs, (places, BUSINESS), row_id="user_id").where("city IS NOT NULL")
 
 
@@ -100,44 +98,82 @@ def _residents(visits: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _grids(seekers: DataFrame, catalogue: DataFrame, shard_size: int) -> DataFrame:
-    """Each tier's tiles: its `block_cnt`, by the `shard_cnt` of the users who must meet it."""
-    blocks = catalogue.groupBy(*TIER).agg((F.max("block") + 1).alias("block_cnt"))
-    shards = seekers.groupBy(*TIER).agg(part_count(shard_size).alias("shard_cnt"))
-    return blocks.join(shards, list(TIER))
-
-
-def _users_by_tile(users: DataFrame, visits: DataFrame) -> DataFrame:
-    """Each user once per block, with the businesses to `skip` in it; a block bounds that list."""
-    skips = visits.groupBy(*USER, *BLOCK).agg(F.collect_list("business_id").alias("skip"))
-    return (
-        users.selectExpr(
-            "*",
-            "0 AS tip_cnt",
-            "pmod(hash(user_id), shard_cnt) AS shard",
-            "explode(sequence(0, block_cnt - 1)) AS block",
-        )
-        .join(skips, [*USER, *BLOCK], "left")
-        .select(*TILE, *USER, "skip", encoded_array(USER_SIDE).alias("slots"))
+def _best_unvisited(
+    forest: Broadcast,
+    users: DataFrame,
+    catalogue: DataFrame,
+    visits: DataFrame,
+    settings: RecommendSettings,
+) -> DataFrame:
+    """Each user's best pairs: from the leading block, and then from those that might beat it."""
+    blocks, top = scratch_table(block_ranges(catalogue), "blocks"), settings.top
+    search = partial(_best_of_blocks, forest, catalogue, visits, settings)
+    leading = blocks.where(IS_LEADING).select(*CITY, "block")
+    found = search(lookup(users, (leading, CITY), row_id="user_id"))
+    if not (others := blocks.where(f"NOT ({IS_LEADING})")).isEmpty():
+        found = scratch_table(found, "leading")
+        floor = F.when(F.count("*") >= top, F.min("score")).alias("floor")
+        floors = found.groupBy(*USER).agg(floor)
+        seekers = users.join(floors, "user_id", "left").fillna(float("-inf"), ["floor"])
+        meetings = _promising_blocks(forest, seekers, others, settings)
+        found = found.union(search(lookup(meetings, (users, USER), row_id="block")))
+    return top_per_group(found, USER, [F.desc("score"), "business_id"], top).select(*PAIR)
+
+
+def _promising_blocks(
+    forest: Broadcast, users: DataFrame, blocks: DataFrame, settings: RecommendSettings
+) -> DataFrame:
+    """`user_id, block` for the blocks whose bound reaches the user's `floor`."""
+    # After skipping their visits, a user's best lie among the first top + visit_cnt of each kind.
+    last_tier = tier_of(F.col("visit_cnt") + settings.top, settings.top)
+    seekers = users.withColumn("tier", F.explode(F.sequence(F.lit(0), last_tier)))
+    blocks = blocks.withColumn("district", F.expr(f"block_no div {DISTRICT_BLOCKS}"))
+    districts = blocks.groupBy(*TIER).agg(F.collect_set("district").alias("districts"))
+    seekers = lookup(seekers, (districts, TIER), row_id="user_id").select(
+        *TIER, F.explode("districts").alias("district"), *USER, "slots", "floor"
     )
+    meetings = _in_tiles(
+        seekers,
+        blocks,
+        (*TIER, "district"),
+        settings.tile_users,
+        lambda people, ranges: tiles.promising_blocks(forest.value, people, ranges),
+        "user_id string, block long",
+    )
+    return scratch_table(meetings, "meetings")
 
 
-def _businesses_by_tile(businesses: DataFrame) -> DataFrame:
-    """Each business once per shard of users."""
-    sharded = businesses.selectExpr("*", "explode(sequence(0, shard_cnt - 1)) AS shard")
-    return sharded.select(*TILE, *BUSINESS, "kind", "slots")
-
-
-def _best_of_tiles(
-    forest: Broadcast, users: DataFrame, businesses: DataFrame, top: int
+def _best_of_blocks(
+    forest: Broadcast,
+    catalogue: DataFrame,
+    visits: DataFrame,
+    settings: RecommendSettings,
+    meetings: DataFrame,
 ) -> DataFrame:
-    """Each user's `top` best pairs over all their tiles."""
-    # A fixed partition count: adaptive execution would size the tasks by their small input.
-    partitions = shuffle_partitions(users.sparkSession)
-    left, right = (side.repartition(partitions, *TILE) for side in (users, businesses))
-    both = left.groupBy(*TILE).cogroup(right.groupBy(*TILE))
-    best = both.applyInPandas(
+    """`user_id, business_id, score` of each user's best in each `block` that they are to meet."""
+    skips = visits.groupBy(*USER, "block").agg(F.collect_list("business_id").alias("skip"))
+    top = settings.top
+    return _in_tiles(
+        meetings.select("block", *USER, "slots").join(skips, [*USER, "block"], "left"),
+        catalogue.select("block", *BUSINESS, "kind", "slots"),
+        ["block"],
+        settings.tile_users,
         lambda people, places: tiles.best_in_tile(forest.value, people, places, top),
         "user_id string, business_id string, score double",
     )
-    return top_per_group(best, USER, [F.desc("score"), "business_id"], top).select(*PAIR)
+
+
+def _in_tiles(
+    users: DataFrame, others: DataFrame, keys: Sequence[str], size: int, job: Callable, schema: str
+) -> DataFrame:
+    """Run `job` on each shard of about `size` users of a key, with all other rows of that key."""
+    shards = scratch_table(users.groupBy(*keys).agg(part_count(size).alias("shard_cnt")), "shards")
+    users = lookup(users, (shards, keys), row_id="user_id")
+    sides = (
+        users.withColumn("shard", F.expr("pmod(hash(user_id), shard_cnt)")),
+        others.join(shards, list(keys)).selectExpr("*", "explode(sequence(0, shard_cnt - 1)) shard"),
+    )
+    # A fixed partition count: adaptive execution would size the tasks by their small input.
+    partitions, tile = shuffle_partitions(users.sparkSession), (*keys, "shard")
+    left, right = (side.drop("shard_cnt").repartition(partitions, *tile) for side in sides)
+    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInPandas(job, schema)

@@ -1,39 +1,57 @@
 """The arithmetic that one task does on a bounded tile of users and businesses.
 
-A pair reaches a leaf when the user passes the path's user tests and the business passes its
-business tests. A tile's scores are therefore the matrix product of a user factor and a business
-factor, and no row is ever built for a pair that is not among the best.
+A tile's scores are the matrix product of the leaves open to its users and those open to its
+businesses, and no row is ever built for a pair that is not among the best.
 """
 
 import sys
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
+from starcast.recommend.forest import Grove, reach
+
 # This module travels with its tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A tree is a leaf's value, or (tests the business, slot, threshold, left tree, right tree).
-Tree = float | tuple
-
-LEAVES_PER_PRODUCT = 1024
-
 
-def kinds(forest: Sequence[Tree], slots: pd.Series) -> pd.Series:
+def kinds(forest: Sequence[Grove], slots: pd.Series) -> pd.Series:
     """A 64-bit fingerprint of the leaves that each business can reach with any user."""
-    random = np.random.default_rng(0)
+    random, columns = np.random.default_rng(0), _columns(slots)
     fingerprints = np.zeros(len(slots), np.uint64)
-    for _, _, where in _leaves(forest, None, _columns(slots)):
-        fingerprints += where * random.integers(2**64, dtype=np.uint64)
+    for grove in forest:
+        packed = np.packbits(reach(grove, True, columns, columns), axis=0)
+        fingerprints += random.integers(2**64, size=len(packed), dtype=np.uint64) @ packed
     return pd.Series(fingerprints.view(np.int64))
 
 
+def promising_blocks(
+    forest: Sequence[Grove], users: pd.DataFrame, blocks: pd.DataFrame
+) -> pd.DataFrame:
+    """`user_id, block` wherever some business of the block might reach the user's `floor`.
+
+    A block brings the `low` and `high` ends of its slots. No business in it can score above the
+    sum, over the trees, of the highest leaf that is open to both the user and that range.
+    """
+    if users.empty or blocks.empty:
+        return pd.DataFrame(columns=["user_id", "block"])
+    own, low, high = _columns(users["slots"]), _columns(blocks["low"]), _columns(blocks["high"])
+    bounds = np.zeros((len(blocks), len(users)))
+    for grove in forest:
+        values = np.where(reach(grove, False, own, own), grove["leaf_value"][:, None], -np.inf)
+        for bound, is_open in zip(bounds, reach(grove, True, low, high).T, strict=True):
+            cuts = np.flatnonzero(np.diff(grove["leaf_tree"][is_open])) + 1
+            bound += sum(leaves.max(axis=0) for leaves in np.split(values[is_open], cuts))
+    block, user = np.nonzero(bounds >= users["floor"].to_numpy())
+    return pd.DataFrame(
+        {"user_id": users["user_id"].to_numpy()[user], "block": blocks["block"].to_numpy()[block]}
+    )
+
+
 def best_in_tile(
-    forest: Sequence[Tree], users: pd.DataFrame, businesses: pd.DataFrame, top: int
+    forest: Sequence[Grove], users: pd.DataFrame, businesses: pd.DataFrame, top: int
 ) -> pd.DataFrame:
     """Up to `top` rows of `user_id, business_id, score` per user; ties go to the smaller id.
 
@@ -60,40 +78,15 @@ def best_in_tile(
     return pd.DataFrame(dict(zip(("user_id", "business_id", "score"), best, strict=True)))
 
 
-def _scores(forest: Sequence[Tree], users: np.ndarray, businesses: np.ndarray) -> np.ndarray:
+def _scores(forest: Sequence[Grove], users: np.ndarray, businesses: np.ndarray) -> np.ndarray:
     scores = np.zeros((users.shape[1], businesses.shape[1]))
-    remaining = _leaves(forest, users, businesses)
-    while leaves := list(islice(remaining, LEAVES_PER_PRODUCT)):
-        # Leaves that the same businesses reach share one column of the product.
-        factors = defaultdict(lambda: np.zeros(users.shape[1]))
-        for value, who, where in leaves:
-            factors[where.tobytes()] += value * who
-        reach = np.array([np.frombuffer(where, bool) for where in factors], float)
-        scores += np.array(list(factors.values())).T @ reach
+    for grove in forest:
+        who, where = reach(grove, False, users, users), reach(grove, True, businesses, businesses)
+        used = who.any(axis=1) & where.any(axis=1)
+        scores += (who[used].T * grove["leaf_value"][used]) @ where[used].astype(float)
     return scores
 
 
-def _leaves(
-    forest: Sequence[Tree], users: np.ndarray | None, businesses: np.ndarray
-) -> Iterator[tuple]:
-    """Each leaf's value, with masks of the users and the businesses that pass its tests."""
-    pending = [(tree, True, np.ones(businesses.shape[1], bool)) for tree in forest]
-    while pending:
-        tree, who, where = pending.pop()
-        if not isinstance(tree, tuple):
-            yield tree, who, where
-            continue
-        tests_business, slot, threshold, left, right = tree
-        if tests_business:
-            goes_left = businesses[slot] <= threshold
-            pending += [(left, who, where & goes_left), (right, who, where & ~goes_left)]
-        elif users is None:
-            pending += [(left, who, where), (right, who, where)]
-        else:
-            goes_left = users[slot] <= threshold
-            pending += [(left, who & goes_left, where), (right, who & ~goes_left, where)]
-
-
 def _highest_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions of each row's `count` highest finite scores, the leftmost among equals."""
     count = min(count, scores.shape[1])

@@ -1,16 +1,18 @@
 """Recommendations equal those from scoring every candidate."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from starcast.features.sides import SideTables
-from starcast.models.settings import QUICK
+from starcast.models.settings import QUICK, BlendSettings
 from starcast.plans.predict import fit_blend
 from starcast.recommend import search, tiles
 from starcast.recommend.catalogue import business_cities
+from starcast.recommend.forest import groves_of
 from starcast.recommend.queries import recommend_businesses
 from starcast.recommend.search import RecommendSettings, recommend
 from starcast.sources.tables import open_dataset
@@ -43,17 +45,49 @@ def brute_force(spark, data_dir, model, top):
     return duck(data_dir, scored=scored).sql(RANKED.format(top=top)).fetchall()
 
 
-def assert_exact(spark, data_dir, settings):
+def assert_exact(spark, data_dir, settings, models=TINY):
     dataset = open_dataset(spark, data_dir)
     sides, cities = SideTables.of(dataset), business_cities(dataset.table("business_profiles"))
-    model = fit_blend(dataset.ratings, sides, TINY)
+    model = fit_blend(dataset.ratings, sides, models)
     found = recommend(model, dataset.ratings, cities, sides, settings).collect()
     assert found
     assert_same_rows(found, brute_force(spark, data_dir, model, settings.top))
 
 
+def as_groves(trees):
+    """From trees that are a leaf's value, or (tests the business, slot, threshold, left, right)."""
+
+    def add(tree, own):
+        own.append(row := {"node": len(own), "left": -1, "right": -1, "slot": -1, "value": 0.0})
+        if isinstance(tree, tuple):
+            row |= zip(("tests_business", "slot", "threshold"), tree)
+            row |= {"left": add(tree[3], own), "right": add(tree[4], own)}
+        else:
+            row |= {"value": tree, "tests_business": False, "threshold": 0}
+        return row["node"]
+
+    listed = [[] for _ in trees]
+    for tree, own in zip(trees, listed, strict=True):
+        add(tree, own)
+    return groves_of(pd.DataFrame({**row, "tree": n} for n, own in enumerate(listed) for row in own))
+
+
+@pytest.fixture
+def meetings(monkeypatch):
+    """For every block that a user is scored against: the user, its tier and its size."""
+    seen, search_blocks = [], search._best_of_blocks
+
+    def watching(forest, catalogue, visits, settings, rows):
+        sizes = catalogue.groupBy("block", "tier").count()
+        seen.extend(rows.join(sizes, "block").select("user_id", "tier", "count").collect())
+        return search_blocks(forest, catalogue, visits, settings, rows)
+
+    monkeypatch.setattr(search, "_best_of_blocks", watching)
+    return seen
+
+
 def test_random_tiles_full_of_ties_equal_walking_the_trees(monkeypatch):
-    monkeypatch.setattr(tiles, "LEAVES_PER_PRODUCT", 5)
+    monkeypatch.setattr("starcast.recommend.forest.NODES_PER_GROVE", 20)
     draw = random.Random(6)
 
     def tree(depth):
@@ -76,7 +110,7 @@ def test_random_tiles_full_of_ties_equal_walking_the_trees(monkeypatch):
         forest, top = [tree(3) for _ in range(3)], draw.randint(1, 4)
         users = side("user_id", draw.randint(1, 4))
         places = side("business_id", draw.randint(3, 30))
-        places["kind"] = tiles.kinds(forest, places.slots)
+        places["kind"] = tiles.kinds(as_groves(forest), places.slots)
         ids = list(places.business_id)
         users["skip"] = [draw.sample(ids, draw.randint(0, 3)) or None for _ in users.index]
         expected = []
@@ -87,7 +121,13 @@ def test_random_tiles_full_of_ties_equal_walking_the_trees(monkeypatch):
                 if business not in (skip or ())
             ]
             expected += sorted(allowed, key=lambda row: (-row[2], row[1]))[:top]
-        assert_same_rows(tiles.best_in_tile(forest, users, places, top).to_numpy(), expected)
+        found = tiles.best_in_tile(as_groves(forest), users, places, top)
+        assert_same_rows(found.to_numpy(), expected)
+
+        ends = {"low": [np.stack(places.slots).min(0)], "high": [np.stack(places.slots).max(0)]}
+        seekers = users.merge(found.groupby("user_id").score.max().rename("floor"), on="user_id")
+        kept = tiles.promising_blocks(as_groves(forest), seekers, pd.DataFrame({"block": 0, **ends}))
+        assert list(kept.user_id) == list(seekers.user_id)
 
 
 def test_on_ordinary_tables(spark, small_tables):
@@ -102,7 +142,7 @@ def test_on_awkward_tables_in_many_small_tiles(spark, awkward_tables, no_broadca
     assert_exact(spark, awkward_tables, RecommendSettings(top=2, tile_users=7, tile_businesses=3))
 
 
-def test_a_large_city_is_searched_only_as_deep_as_each_user_needs(spark, tmp_path, monkeypatch):
+def test_a_large_city_is_searched_only_as_deep_as_each_user_needs(spark, tmp_path, meetings):
     draw = random.Random(5)
     stars = {f"b{number:04}": draw.choice([2.0, 3.5, 5.0]) for number in range(1_500)}
     rated = [(f"u{user}", own) for user in range(60) for own in draw.sample(list(stars)[:40], 3)]
@@ -112,15 +152,26 @@ def test_a_large_city_is_searched_only_as_deep_as_each_user_needs(spark, tmp_pat
         "ratings": [(n, user, own, stars[own]) for n, (user, own) in enumerate(rated)],
         "tips": [(f"u{draw.randrange(70)}", own, None) for own in list(stars)[::25]],
     }
-    meetings, by_tile = [], search._users_by_tile
+    assert_exact(spark, write_tables(tmp_path, rows), RecommendSettings(tile_businesses=200))
+    assert {user for user, tier, _ in meetings if tier > 0} == {"regular"}
 
-    def watching(*arguments):
-        meetings.extend(by_tile(*arguments).select("user_id", "tier").collect())
-        return by_tile(*arguments)
 
-    monkeypatch.setattr(search, "_users_by_tile", watching)
-    assert_exact(spark, write_tables(tmp_path, rows), RecommendSettings(tile_businesses=200))
-    assert {user for user, tier in meetings if tier > 0} == {"regular"}
+def test_deep_trees_score_only_the_promising_part_of_a_large_city(spark, tmp_path, meetings):
+    draw = random.Random(9)
+    places = [(f"b{n:04}", draw.randint(2, 10) / 2, float(draw.randrange(500))) for n in range(2_000)]
+    people = [(f"u{n}", draw.uniform(2, 5)) for n in range(60)]
+    rated = [(draw.choice(people), draw.choice(places)) for _ in range(12_000)]
+    rows = {
+        "business_profiles": [(n, *place, None, "Big") for n, place in enumerate(places)],
+        "user_profiles": [(n, *person, *[None] * 5) for n, person in enumerate(people)],
+        "ratings": [
+            (n, user, business, (lenience + stars) / 2 + draw.gauss(0, 0.3))
+            for n, ((user, lenience), (business, stars, _)) in enumerate(rated)
+        ],
+    }
+    deep = BlendSettings(*(replace(m, rounds=4, max_depth=8) for m in (TINY.model_a, TINY.model_b)))
+    assert_exact(spark, write_tables(tmp_path, rows), RecommendSettings(tile_businesses=50), deep)
+    assert sum(size for _, _, size in meetings) < 0.4 * len(people) * len(places)
 
 
 @pytest.mark.parametrize("city", [None, "  ", "Ayr"])
