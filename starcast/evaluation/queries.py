@@ -5,15 +5,18 @@ which needs no training. The second fits boosted models, with the quick preset u
 other `settings`.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.evaluation import importance, reports, tuning, validation, weights
+from starcast.evaluation import backtest, importance, reports, tuning, validation, weights
 from starcast.evaluation.bootstrap import rmse_intervals
+from starcast.evaluation.explain import with_effects
 from starcast.evaluation.holdout import Holdout
-from starcast.features.sides import SideTables, latest_businesses
+from starcast.features.sides import FEATURES, SideTables, latest_businesses
 from starcast.functions.errors import labelled_count
 from starcast.models import baselines
 from starcast.models.blended import BlendedModel
@@ -24,7 +27,9 @@ from starcast.session import run_concurrently
 from starcast.sources.tables import BUSINESS, open_dataset
 from starcast.storage.scratch import scratch_folder, scratch_table
 
-MIN_ROUND_LIMIT = 30
+MIN_ROUND_LIMIT = 20
+LEAKAGE_CUTOFF = date(2024, 7, 1)
+BACKTEST_CUTOFFS = (date(2023, 7, 1), date(2024, 1, 1), date(2024, 7, 1))
 
 
 def label_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,10 +160,16 @@ def training_curve(
 
 
 def early_stopping(
-    spark: SparkSession, data_dir: str, settings: BlendSettings = QUICK, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: BlendSettings = QUICK,
+    output: str | None = None,
+    round_limit: int = 30,
 ) -> DataFrame:
-    """Model B's held-out RMSE per boosting round. The model is saved as of the best one."""
-    limited = replace(settings.model_b, rounds=max(settings.model_b.rounds, MIN_ROUND_LIMIT))
+    """Model B's held-out RMSE for up to `round_limit` rounds. It is saved as of the best one."""
+    if round_limit < MIN_ROUND_LIMIT:
+        raise ValueError(f"Stopping early needs a limit of at least {MIN_ROUND_LIMIT} rounds.")
+    limited = replace(settings.model_b, rounds=round_limit)
     model, curve = tuning.stop_early(Holdout.of(open_dataset(spark, data_dir)), limited)
     model.save(spark, output or scratch_folder(spark, "model"))
     return curve
@@ -190,6 +201,37 @@ def feature_importance(
     return importance.permutation_importance(model, holdout.held_out)
 
 
+def explain_predictions(
+    spark: SparkSession, data_dir: str, settings: BlendSettings = QUICK
+) -> DataFrame:
+    """Every request's blended prediction, split into a base value and an effect per feature."""
+    dataset = open_dataset(spark, data_dir)
+    sides = SideTables.of(dataset).computed_once()
+    model = BlendedModel.fit(training_rows(dataset.ratings, sides.attach), settings)
+    scored = model.predict(sides.attach(dataset.requests.drop("label"))).drop("pred_a", "pred_b")
+    return with_effects(model, scored).drop(*FEATURES)
+
+
+def profile_leakage(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BlendSettings = QUICK,
+    cutoff: date = LEAKAGE_CUTOFF,
+) -> DataFrame:
+    """How much of the blend's held-out gain comes from profiles that already hold the rating."""
+    return backtest.measure_leakage(open_dataset(spark, data_dir), cutoff, settings)
+
+
+def backtest_blend(
+    spark: SparkSession,
+    data_dir: str,
+    settings: BlendSettings = QUICK,
+    cutoffs: Sequence[date] = BACKTEST_CUTOFFS,
+) -> DataFrame:
+    """Replay retraining: at each cutoff, fit to the past and measure on the ratings that follow."""
+    return backtest.replay_retraining(open_dataset(spark, data_dir), cutoffs, settings)
+
+
 def _profile_scores(spark: SparkSession, data_dir: str, alpha: float = 0.5) -> DataFrame:
     dataset = open_dataset(spark, data_dir)
     return baselines.ProfileModel.of(dataset, alpha).predict(dataset.requests)

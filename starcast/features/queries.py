@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.features import audit, distributions, sides
+from starcast.features import audit, distributions, history, sides
 from starcast.features.encoding import encoded_array, feature_array
 from starcast.features.sides import SideTables
 from starcast.operators.lookup import lookup
@@ -86,6 +86,11 @@ def scoring_features(spark: SparkSession, data_dir: str, output: str | None = No
     return replace_table(_requested(spark, data_dir), output or scratch_folder(spark, "features"))
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dated rating with its features as they stood just before it was made."""
+    return history.features_as_of(open_dataset(spark, data_dir)).drop("rated_at")
+
+
 def feature_table(spark: SparkSession, data_dir: str, use_photos: bool = True) -> DataFrame:
     """Ratings and requests in one table of features, told apart by `pair_set`.
 

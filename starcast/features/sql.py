@@ -86,6 +86,33 @@ SELECT 'ratings' AS pair_set, * FROM ({TRAINING_FEATURES})
 UNION ALL SELECT 'score_requests', * FROM ({SCORING_FEATURES})
 """
 
+POINT_IN_TIME_FEATURES = f"""
+WITH users AS (
+    SELECT user_id, taken_at,
+        coalesce(useful, 0) AS useful, coalesce(funny, 0) AS funny, coalesce(cool, 0) AS cool,
+        coalesce(average_stars, 3) AS user_avg_star, coalesce(review_count, 1) AS user_review_cnt,
+        coalesce(fans, 0) AS user_fans
+    FROM user_snapshots WHERE taken_at IS NOT NULL
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY user_id, taken_at)
+), businesses AS (
+    SELECT business_id, taken_at, coalesce(stars, 3) AS bus_avg_star,
+        coalesce(review_count, 1) AS bus_review_cnt
+    FROM business_snapshots WHERE taken_at IS NOT NULL
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY business_id, taken_at)
+), rated AS (
+    SELECT r.*, (
+        SELECT count(*) FROM tips t
+        WHERE t.user_id = r.user_id AND t.business_id = r.business_id AND tipped_at < rated_at
+    ) AS tip_cnt, u.* EXCLUDE (user_id, taken_at), b.* EXCLUDE (business_id, taken_at)
+    FROM (FROM dated_ratings WHERE rated_at IS NOT NULL) r
+    ASOF LEFT JOIN users u ON r.user_id = u.user_id AND rated_at > u.taken_at
+    ASOF LEFT JOIN businesses b ON r.business_id = b.business_id AND rated_at > b.taken_at
+)
+SELECT {_PAIR_COLUMNS} FROM rated
+LEFT JOIN ({PHOTO_COUNTS}) USING (business_id)
+LEFT JOIN ({CHECKIN_TOTALS}) USING (business_id)
+"""
+
 _LONG_FORM = f"""line_no, label, unnest({FEATURE_NAMES}) AS feature,
     unnest([{FEATURE_COLUMNS}]::DOUBLE[]) AS value"""
 

@@ -4,12 +4,16 @@ Each writes into `output`, or into scratch storage without one, and returns what
 that fit boosted models use the quick preset unless they are given other `settings`.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.features.sides import SideTables
 from starcast.models.baselines import ProfileModel
-from starcast.models.settings import QUICK, BlendSettings
-from starcast.plans import predict
+from starcast.models.settings import FULL, QUICK, BlendSettings
+from starcast.operators.stacking import stack_tables
+from starcast.plans import continued, predict
 from starcast.plans.resumable import ResumableRun
 from starcast.plans.serving import ModelRegistry, promote_if_better, rescore, train_version
 from starcast.plans.store import BASE, FeatureStore
@@ -18,7 +22,7 @@ from starcast.sources.delivery import open_delivery
 from starcast.sources.predictions import read_predictions_csv, write_predictions_csv
 from starcast.sources.tables import open_dataset
 from starcast.storage import files
-from starcast.storage.scratch import scratch_folder
+from starcast.storage.scratch import scratch_folder, scratch_table
 
 DELIVERY = "delivery"
 # The merging queries submit the delivery this often, as a scheduler that retries would.
@@ -156,6 +160,28 @@ def retrain_and_promote(
     return promote_if_better(registry, "candidate", store.sides().attach(dataset.labelled_requests))
 
 
+def continue_training(
+    spark: SparkSession, data_dir: str, settings: BlendSettings = QUICK, output: str | None = None
+) -> DataFrame:
+    """Save model B, extend it on the delivered ratings alone, and give both stages' error curves.
+
+    Every tree, the first included, is shrunk by the default learning rate, whatever the preset.
+    """
+    dataset, folder = open_dataset(spark, data_dir), output or scratch_folder(spark, "models")
+    own = replace(settings.model_b, learning_rate=FULL.model_b.learning_rate)
+    sides = SideTables.of(dataset).computed_once()
+    held_out = scratch_table(sides.attach(dataset.labelled_requests), "held-out")
+    delivered = open_delivery(spark, data_dir, [delivery.TRAINING_FILE]).parsed_once().dataset()
+    base_dir, update_dir = files.join(folder, "base"), files.join(folder, "update")
+    curves = {
+        "base": continued.train_stage(dataset.ratings, sides, held_out, own, base_dir),
+        "update": continued.train_stage(
+            delivered.ratings, sides, held_out, own, update_dir, start_from=base_dir
+        ),
+    }
+    return stack_tables(curve.select(F.lit(k).alias("stage"), "*") for k, curve in curves.items())
+
+
 def _store(spark: SparkSession, output: str | None) -> FeatureStore:
     return FeatureStore(spark, output or scratch_folder(spark, "store"))
 

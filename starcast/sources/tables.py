@@ -27,6 +27,17 @@ SCHEMAS = {
     "checkins": "line_no bigint, business_id string, slot_counts map<string,string>",
     "photos": "business_id string",
     "delivery_lines": "line_no bigint, file_name string, raw_line string",
+    "dated_ratings": (
+        "line_no bigint, user_id string, business_id string, stars double, rated_at timestamp_ntz"
+    ),
+    "user_snapshots": (
+        "line_no bigint, user_id string, taken_at timestamp_ntz, average_stars double,"
+        " review_count double, fans double, useful double, funny double, cool double"
+    ),
+    "business_snapshots": (
+        "line_no bigint, business_id string, taken_at timestamp_ntz, stars double,"
+        " review_count double"
+    ),
 }
 
 

@@ -121,4 +121,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "checkins": numbered([(business(), maybe([], slots(), slots())) for _ in range(50)]),
         "photos": [(business(),) for _ in range(40)] + [("only-photos",)],
         "delivery_lines": [(2 * number, *line) for number, line in enumerate(lines)][::-1],
+        "dated_ratings": numbered([(user(), business(), stars(), written()) for _ in range(600)]),
+        "user_snapshots": numbered(
+            [(user(), written(), maybe(1.25, 4.5), *counts()) for _ in range(150)]
+        ),
+        "business_snapshots": numbered([(business(), written(), *listing()[:2]) for _ in range(150)]),
     }

@@ -103,6 +103,14 @@ def test_early_stopping_saves_the_best_model(spark, small_tables, holdout, tmp_p
     assert best.valid_rmse == rmse_of(saved, holdout.held_out)
 
 
+def test_early_stopping_honours_its_round_limit(spark, unlabelled_tables, tmp_path):
+    curve = queries.early_stopping(spark, unlabelled_tables, TINY, str(tmp_path), round_limit=20)
+    assert curve.collect() == [(number, 0, None, False) for number in range(20)]
+    assert BoostedModel.load(spark, str(tmp_path)).trees.getNumTrees == 20
+    with pytest.raises(ValueError, match="at least 20"):
+        queries.early_stopping(spark, unlabelled_tables, round_limit=19)
+
+
 def test_every_grid_row_equals_its_own_fit(holdout):
     rows = tuning.search_grid(holdout, TINY.model_a, (1, 3), (0.5,), (2, 4)).collect()
     assert len(rows) == 4
