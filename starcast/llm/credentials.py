@@ -96,11 +96,11 @@ class SecretFilter:
         """
         fields = ["value", "before", "after", "path"]
         distinct = findings.select(*fields, F.col("label").cast("int")).fillna("").distinct()
-        samples = [
-            distinct.where(F.col("label") == label).orderBy(F.xxhash64(*fields)).limit(max_per_label)
+        harmless, secret = (
+            distinct.where(f"label = {label}").orderBy(F.xxhash64(*fields)).limit(max_per_label)
             for label in (0, 1)
-        ]
-        sample = scratch_table(samples[0].union(samples[1]), "findings")
+        )
+        sample = scratch_table(harmless.union(secret), "findings")
         sizes = dict(sample.groupBy("label").count().collect())
         if len(sizes) < 2:
             return cls(dictionary, None)

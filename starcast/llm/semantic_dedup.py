@@ -59,7 +59,8 @@ def near_duplicates(
     distinct = (
         points.where("vector IS NOT NULL")
         .groupBy(*_DIGEST, "label")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .agg(F.min("id"), F.count("*"), F.first("vector"))
+        .toDF(*_DIGEST, "label", "id", "copies", "vector")
     )
     distinct = scratch_table(distinct, "distinct")
     found = scratch_table(_compare(distinct, threshold, cells), "links")
@@ -109,8 +110,10 @@ def _points(vectors: DataFrame, id_col: str, vector: str, label: str | None) ->
 
 def _compare(distinct: DataFrame, threshold: float, cells: Cells) -> DataFrame:
     """`id, links, root` per tile in which a vector has links; every link is in just one tile."""
-    sizes = distinct.groupBy("label").agg(F.count("*").alias("n"), F.max(F.size("vector")).alias("w"))
-    largest, width = (value or 1 for value in sizes.agg(F.max("n"), F.max("w")).first())
+    sizes = distinct.groupBy("label").agg(
+        F.count("*").alias("rows"), F.max(F.size("vector")).alias("width")
+    )
+    largest, width = (value or 1 for value in sizes.agg(F.max("rows"), F.max("width")).first())
     _, sample = sample_rows(distinct, cells.fit_rows, width)
     count = min(math.ceil(largest / cells.rows_per_cell), cells.max_cells)
     centroids = spherical_k_means(unit_rows(sample), count, cells.iterations)

@@ -7,7 +7,7 @@ neighbour whose boundary the edit touches. Then the sums above them are updated.
 """
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 import regex
@@ -23,6 +23,9 @@ BOUNDARY = r"(?<=\S)(?=\s)|(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})"
 TREE_SCHEMA = "struct<chars array<int>, tokens array<int>>"
 _TREE_TYPE = pa.struct({"chars": pa.list_(pa.int32()), "tokens": pa.list_(pa.int32())})
 
+# Start, end and replacement.
+Edit = tuple[int, int, str]
+
 _leaves = regex.compile(rf"(?s).{{1,{LEAF_CHARS}}}.*?(?:{BOUNDARY}|\Z)").findall
 
 
@@ -119,31 +122,35 @@ class TokenTree:
                 sums[:] = _summed(filter(None, sums[half:]))
 
 
+@dataclass
+class _Region:
+    """A run of touched leaves `first .. last`, which holds the text from `start` to `stop`."""
+
+    first: int
+    start: int
+    last: int = 0
+    stop: int = 0
+    edits: list[Edit] = field(default_factory=list)
+
+
 def _edited(count: Callable[[str], int], text: str, token_tree: dict, edits: list) -> tuple:
-    tree = TokenTree(**token_tree)
-    # Runs of touched leaves: first node, last node, and the parts of their new text.
-    runs: list[list] = []
-    done = stop = 0
-    for start, end, replacement in _in_order(edits, len(text)):
+    """The new text, the sums of its tree, and how many characters were encoded for them."""
+    tree, ordered, regions = TokenTree(**token_tree), list(_in_order(edits, len(text))), []
+    for start, end, replacement in ordered:
+        # The characters on either side count as touched, since they decide the leaves' boundaries.
         first, first_start = tree.locate(max(start - 1, 0))
         last, last_start = tree.locate(min(end, max(len(text) - 1, 0)))
-        if not runs or first > runs[-1][1]:
-            if runs:
-                runs[-1][2].append(text[done:stop])
-            runs.append([first, last, []])
-            done = first_start
-        runs[-1][1] = last
-        runs[-1][2] += [text[done:start], replacement]
-        done, stop = end, last_start + tree.chars[last]
-    if runs:
-        runs[-1][2].append(text[done:stop])
-    changes = [(first, last, "".join(parts)) for first, last, parts in runs]
+        if not regions or first > regions[-1].last:
+            regions.append(_Region(first, first_start))
+        regions[-1].last, regions[-1].stop = last, last_start + tree.chars[last]
+        regions[-1].edits.append((start, end, replacement))
+    changes = [(r.first, r.last, _spliced(text, r.edits, r.start, r.stop)) for r in regions]
     tree.replace(changes, count)
     work = sum(len(changed) for *_, changed in changes)
-    return _spliced(text, edits), (tree.chars, tree.tokens), work
+    return _spliced(text, ordered, 0, len(text)), (tree.chars, tree.tokens), work
 
 
-def _in_order(edits: list[dict | None], size: int) -> Iterable[tuple[int, int, str]]:
+def _in_order(edits: list[dict | None], size: int) -> Iterable[Edit]:
     valid = (e for e in edits if e and e["start"] is not None and e["end"] is not None)
     done = 0
     for start, end, new in sorted((e["start"], e["end"], e["replacement"] or "") for e in valid):
@@ -152,12 +159,12 @@ def _in_order(edits: list[dict | None], size: int) -> Iterable[tuple[int, int, s
         yield start, done, new
 
 
-def _spliced(text: str, edits: list[dict | None]) -> str:
-    parts, done = [], 0
-    for start, end, replacement in _in_order(edits, len(text)):
+def _spliced(text: str, edits: list[Edit], done: int, stop: int) -> str:
+    parts = []
+    for start, end, replacement in edits:
         parts += [text[done:start], replacement]
         done = end
-    return "".join([*parts, text[done:]])
+    return "".join([*parts, text[done:stop]])
 
 
 def _summed(leaves: Iterable[int]) -> list[int]:
