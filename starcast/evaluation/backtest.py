@@ -75,7 +75,7 @@ def _before(day: date) -> Column:
 
 
 def _trial(past: DataFrame, later: DataFrame, settings: BlendSettings) -> tuple:
-    """Both row counts, then the later RMSE of the past's mean, of profile averages and the blend."""
+    """Both row counts, then the later RMSE of the past's mean, profile averages and the blend."""
     (train_cnt, mean), test_cnt = past.agg(F.count("*"), F.avg("label")).first(), later.count()
     if not train_cnt or not test_cnt:
         return train_cnt, test_cnt, None, None, None

@@ -43,13 +43,13 @@ def with_effects(model: BlendedModel, rows: DataFrame) -> DataFrame:
 
 
 def shapley_values(nodes: pd.DataFrame, vectors: np.ndarray, feature_cnt: int) -> np.ndarray:
-    """Per row of slot values, each feature's effect in a forest whose nodes name their `feature`."""
+    """Per row of slot values, each feature's effect. Every node names its `feature`."""
     effects = np.zeros((len(vectors), feature_cnt))
     points, weights = np.polynomial.legendre.leggauss(feature_cnt // 2 + 1)
     points, bits = (points[:, None, None] + 1) / 2, 1 << np.arange(feature_cnt)
     for _, tree in nodes.groupby("tree"):
         own = list(tree.itertuples())
-        # A node; per row, the features whose tests it has failed; per feature, the rows let through.
+        # A node, the features whose tests each row has failed, and the share each lets through.
         pending = [(own[0], np.zeros(len(vectors), np.int64), np.ones(feature_cnt))]
         while pending:
             node, failed, share = pending.pop()

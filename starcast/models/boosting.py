@@ -116,7 +116,9 @@ class BoostedModel:
         return self._with_trees(spark, whole.trees()[:rounds], whole.treeWeights()[:rounds])
 
     @staticmethod
-    def summed(spark: SparkSession, models: Sequence["BoostedModel"], rate: float) -> "BoostedModel":
+    def summed(
+        spark: SparkSession, models: Sequence["BoostedModel"], rate: float
+    ) -> "BoostedModel":
         """The model that adds up `rate` times each of several models of one tree."""
         trees = [model.trees._java_obj.trees()[0] for model in models]
         first = replace(models[0], settings=replace(models[0].settings, learning_rate=rate))
@@ -158,7 +160,9 @@ class BoostedModel:
         trees = GBTRegressionModel.read().session(spark).load(files.join(folder, TREES))
         return cls(trees, tuple(manifest["features"]), BoostingSettings(**manifest["settings"]))
 
-    def _with_trees(self, spark: SparkSession, trees: Sequence, weights: Sequence) -> "BoostedModel":
+    def _with_trees(
+        self, spark: SparkSession, trees: Sequence, weights: Sequence[float]
+    ) -> "BoostedModel":
         # Only the JVM class has a constructor that takes trees.
         package, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
         members = gateway.new_array(package.DecisionTreeRegressionModel, len(trees))

@@ -73,7 +73,8 @@ class Crowds:
             (self.places.toDF(end, f"{end}_block", f"{end}_slot"), [end])
             for end in ("first", "second")
         ]
-        rows = lookup(moments.withColumn("pair", F.xxhash64("first", "second")), *ends, row_id="pair")
+        pairs = moments.withColumn("pair", F.xxhash64("first", "second"))
+        rows = lookup(pairs, *ends, row_id="pair")
         low, high = (F.array_sort(F.array("first_block", "second_block"))[i] for i in (0, 1))
         rows = scratch_table(rows.withColumns({"left_block": low, "right_block": high}), "moments")
         return lookup(rows, (self.dense_tiles, TILE), row_id="pair")
@@ -81,7 +82,7 @@ class Crowds:
     def best_neighbours(
         self, ratings: DataFrame, moments: DataFrame, limit: int, min_raters: int, decimals: int
     ) -> DataFrame:
-        """Per dense tile and business, its best: `business_id, neighbour_id, co_rater_cnt, similarity`.
+        """The best per dense tile: `business_id, neighbour_id, co_rater_cnt, similarity`.
 
         `ratings` are those of all prolific users, and `moments` the located sums of all others.
         """
@@ -117,7 +118,8 @@ class Crowds:
         )
         ids = self.places.selectExpr(*BUSINESS, f"block * {size} + slot")
         found = scratch_table(found.withColumn("pair", F.xxhash64("own", "other")), "neighbours")
-        ends = (ids.toDF("business_id", "own"), ["own"]), (ids.toDF("neighbour_id", "other"), ["other"])
+        names = {"own": "business_id", "other": "neighbour_id"}
+        ends = [(ids.toDF(name, end), [end]) for end, name in names.items()]
         return lookup(found, *ends, row_id="pair").drop("own", "other", "pair")
 
 

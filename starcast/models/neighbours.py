@@ -173,11 +173,14 @@ def _co_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _with_set_aside(candidates: DataFrame, set_aside: DataFrame, by_prolific: DataFrame) -> DataFrame:
+def _with_set_aside(
+    candidates: DataFrame, set_aside: DataFrame, by_prolific: DataFrame
+) -> DataFrame:
     """The candidates' `_MOMENTS` over all their common raters."""
     if set_aside.isEmpty():
         return candidates
-    candidates = scratch_table(candidates.select("first", "second", *_MOMENTS, "aside_cnt"), "pairs")
+    columns = ["first", "second", *_MOMENTS, "aside_cnt"]
+    candidates = scratch_table(candidates.select(columns), "candidates")
     missed = _set_aside_co_ratings(candidates.where("aside_cnt > 0"), set_aside, by_prolific)
     return (
         candidates.drop("aside_cnt")

@@ -47,7 +47,7 @@ class StagedModel:
         return rows
 
     def rmse_from(self, earlier: "StagedModel", labelled: DataFrame) -> list[float | None]:
-        """The RMSE of the model that this one extends, and after each round since; None if no rows."""
+        """The RMSE of a model that this one extends, then after each round; None without rows."""
         (first,) = earlier.predict(labelled).agg(rmse()).first()
         curve = [first]
         for done, stage in list(enumerate(self.stages))[len(earlier.stages) :]:

@@ -49,12 +49,16 @@ class BucketedTable:
 
 def per_batch(holder: Holder, **keys: Sequence[str]) -> Callable[[DataFrame], Holder]:
     """Store the named tables of a dataclass by their keys; the result cuts them down to a batch."""
-    spark = getattr(holder, next(iter(keys))).sparkSession
-    tables = map_concurrently(spark, lambda k: BucketedTable.store(getattr(holder, k), keys[k]), keys)
+
+    def store(name: str) -> BucketedTable:
+        return BucketedTable.store(getattr(holder, name), keys[name])
+
+    tables = map_concurrently(getattr(holder, next(iter(keys))).sparkSession, store, keys)
 
     def cut_down(batch: DataFrame) -> Holder:
-        row_cnt, *buckets = batch.agg(F.count("*"), *(F.collect_set(t.bucket) for t in tables)).first()
-        named = zip(keys, tables, buckets, strict=True)
-        return replace(holder, **{k: table.rows_for(batch, row_cnt, own) for k, table, own in named})
+        used = (F.collect_set(table.bucket) for table in tables)
+        row_cnt, *buckets = batch.agg(F.count("*"), *used).first()
+        cut = (t.rows_for(batch, row_cnt, own) for t, own in zip(tables, buckets, strict=True))
+        return replace(holder, **dict(zip(keys, cut, strict=True)))
 
     return cut_down

@@ -47,5 +47,6 @@ def train_stage(
     return report_frame(
         spark,
         [(done, *counts, *errors) for done, errors in enumerate(curves)],
-        "round_cnt int, train_cnt bigint, labelled_cnt bigint, train_rmse double, valid_rmse double",
+        "round_cnt int, train_cnt bigint, labelled_cnt bigint, train_rmse double,"
+        " valid_rmse double",
     )

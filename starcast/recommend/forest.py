@@ -36,8 +36,8 @@ def read_forest(spark: SparkSession, model: BlendedModel) -> list[Grove]:
     of_business = [slot.feature in BUSINESS_FEATURES for slot in layout]
     places = [sides[side].index(slot) for side, slot in zip(of_business, layout, strict=True)]
     nodes = model.nodes(spark)
-    tests = {"tests_business": np.take(of_business, nodes.slot), "slot": np.take(places, nodes.slot)}
-    return groves_of(nodes.assign(**tests))
+    side, place = np.take(of_business, nodes.slot), np.take(places, nodes.slot)
+    return groves_of(nodes.assign(tests_business=side, slot=place))
 
 
 def groves_of(nodes: pd.DataFrame) -> list[Grove]:

@@ -56,7 +56,8 @@ def recommend(
     visits = scratch_table(_visits(ratings, sides.tips, catalogue), "visits")
     residents = scratch_table(_residents(visits, catalogue), "residents")
 
-    profiles = lookup(residents, (sides.users, USER), row_id="user_id").withColumn("tip_cnt", F.lit(0))
+    untipped = residents.withColumn("tip_cnt", F.lit(0))
+    profiles = lookup(untipped, (sides.users, USER), row_id="user_id")
     users = profiles.select(*USER, *CITY, "visit_cnt", encoded_array(USER_SIDE).alias("slots"))
     best = _best_unvisited(forest, scratch_table(users, "users"), catalogue, visits, settings)
 
@@ -169,9 +170,10 @@ def _in_tiles(
     """Run `job` on each shard of about `size` users of a key, with all other rows of that key."""
     shards = scratch_table(users.groupBy(*keys).agg(part_count(size).alias("shard_cnt")), "shards")
     users = lookup(users, (shards, keys), row_id="user_id")
+    every_shard = F.expr("explode(sequence(0, shard_cnt - 1))")
     sides = (
         users.withColumn("shard", F.expr("pmod(hash(user_id), shard_cnt)")),
-        others.join(shards, list(keys)).selectExpr("*", "explode(sequence(0, shard_cnt - 1)) shard"),
+        others.join(shards, list(keys)).withColumn("shard", every_shard),
     )
     # A fixed partition count: adaptive execution would size the tasks by their small input.
     partitions, tile = shuffle_partitions(users.sparkSession), (*keys, "shard")

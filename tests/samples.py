@@ -125,5 +125,7 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "user_snapshots": numbered(
             [(user(), written(), maybe(1.25, 4.5), *counts()) for _ in range(150)]
         ),
-        "business_snapshots": numbered([(business(), written(), *listing()[:2]) for _ in range(150)]),
+        "business_snapshots": numbered(
+            [(business(), written(), *listing()[:2]) for _ in range(150)]
+        ),
     }

@@ -135,8 +135,8 @@ def test_users_who_rated_everything_form_no_pairs_but_still_count(spark, tmp_pat
 def test_ten_users_who_rated_everything_shuffle_no_row_per_pair(spark, tmp_path):
     stars = np.random.default_rng(3).integers(1, 6, size=(2_000, 10)).astype(float)
     triples = [(f"u{user}", f"b{own:04}", value) for (own, user), value in np.ndenumerate(stars)]
-    folder = with_ratings(tmp_path, triples)
-    found, moved = shuffled_rows(spark, lambda: queries.business_similarity(spark, folder).collect())
+    path = with_ratings(tmp_path, triples)
+    found, moved = shuffled_rows(spark, lambda: queries.business_similarity(spark, path).collect())
     assert 0 < moved < 2_000 * 1_999 / 2 / 5
 
     similarity = np.corrcoef(stars) - 2 * np.eye(len(stars))

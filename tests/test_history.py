@@ -53,13 +53,17 @@ def test_a_cutoff_is_the_first_moment_of_its_period(spark, history):
     # The profile averages are 4.5, 3.5 and 3 as of each rating, and 3.5, 3.5 and 3 at the latest.
     assert_same_rows(
         profile_leakage(spark, history, TINY).collect(),
-        [("point_in_time", 1, 3, 0, 2, 0.5**0.5, 2, None), ("latest", 1, 3, 1, 2, 0.5**0.5, 2, None)],
+        [
+            ("point_in_time", 1, 3, 0, 2, 0.5**0.5, 2, None),
+            ("latest", 1, 3, 1, 2, 0.5**0.5, 2, None),
+        ],
     )
 
 
 def test_without_history_there_are_counts_but_no_errors(spark, empty_tables):
-    assert [row[1:] for row in backtest_blend(spark, empty_tables).collect()] == [(0, 0, None, None)] * 3
-    assert [row[1:] for row in profile_leakage(spark, empty_tables).collect()] == [(0, 0, 0, *[None] * 4)] * 2
+    periods, views = (query(spark, empty_tables) for query in (backtest_blend, profile_leakage))
+    assert [row[1:] for row in periods.collect()] == [(0, 0, None, None)] * 3
+    assert [row[1:] for row in views.collect()] == [(0, 0, 0, *[None] * 4)] * 2
 
 
 def test_latest_profiles_flatter_the_blend(spark, medium_tables):
@@ -72,6 +76,6 @@ def test_latest_profiles_flatter_the_blend(spark, medium_tables):
 def test_every_period_is_predicted_better_than_by_the_mean_of_its_past(spark, medium_tables):
     rows = backtest_blend(spark, medium_tables).collect()
     assert all(row.blend_rmse <= 0.95 * row.baseline_rmse for row in rows)
-    ((dated_cnt,),) = duck(medium_tables).sql("SELECT count(rated_at) FROM dated_ratings").fetchall()
+    ((total,),) = duck(medium_tables).sql("SELECT count(rated_at) FROM dated_ratings").fetchall()
     seen = [row.train_cnt for row in rows]
-    assert [*seen[1:], dated_cnt] == [row.train_cnt + row.test_cnt for row in rows]
+    assert [*seen[1:], total] == [row.train_cnt + row.test_cnt for row in rows]

@@ -71,7 +71,8 @@ def test_a_planned_salting_saves_the_pass_over_the_facts(facts, table, no_broadc
 @pytest.mark.parametrize("combine", [F.max, F.sum])
 def test_as_of_carries_over_the_ranges_of_a_hot_key(spark, combine):
     draw = random.Random(8)
-    facts = [(n, min(draw.randrange(9), 3), draw.choice([7, draw.randrange(99)])) for n in range(3_000)]
+    times = [*range(99), *[7] * 99]
+    facts = [(n, min(draw.randrange(9), 3), draw.choice(times)) for n in range(3_000)]
     events = [(draw.randrange(4), draw.choice([None, *range(99)]), n) for n in range(200)]
     tables = (
         report_frame(spark, facts, "line_no long, key int, at int"),

@@ -69,7 +69,8 @@ def as_groves(trees):
     listed = [[] for _ in trees]
     for tree, own in zip(trees, listed, strict=True):
         add(tree, own)
-    return groves_of(pd.DataFrame({**row, "tree": n} for n, own in enumerate(listed) for row in own))
+    nodes = [{**row, "tree": number} for number, own in enumerate(listed) for row in own]
+    return groves_of(pd.DataFrame(nodes))
 
 
 @pytest.fixture
@@ -126,7 +127,8 @@ def test_random_tiles_full_of_ties_equal_walking_the_trees(monkeypatch):
 
         ends = {"low": [np.stack(places.slots).min(0)], "high": [np.stack(places.slots).max(0)]}
         seekers = users.merge(found.groupby("user_id").score.max().rename("floor"), on="user_id")
-        kept = tiles.promising_blocks(as_groves(forest), seekers, pd.DataFrame({"block": 0, **ends}))
+        blocks = pd.DataFrame({"block": 0, **ends})
+        kept = tiles.promising_blocks(as_groves(forest), seekers, blocks)
         assert list(kept.user_id) == list(seekers.user_id)
 
 
@@ -158,7 +160,7 @@ def test_a_large_city_is_searched_only_as_deep_as_each_user_needs(spark, tmp_pat
 
 def test_deep_trees_score_only_the_promising_part_of_a_large_city(spark, tmp_path, meetings):
     draw = random.Random(9)
-    places = [(f"b{n:04}", draw.randint(2, 10) / 2, float(draw.randrange(500))) for n in range(2_000)]
+    places = [(f"b{n}", draw.randint(2, 10) / 2, float(draw.randrange(500))) for n in range(2_000)]
     people = [(f"u{n}", draw.uniform(2, 5)) for n in range(60)]
     rated = [(draw.choice(people), draw.choice(places)) for _ in range(12_000)]
     rows = {

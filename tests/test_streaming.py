@@ -52,7 +52,7 @@ def test_user_features(replay, awkward_tables):
     assert_matches_sql(table.read(), sql.LATEST_USERS, awkward_tables)
 
 
-def test_tip_counts_keep_their_state_in_rocksdb_on_a_plain_session(replay, awkward_tables, tmp_path):
+def test_tip_counts_use_rocksdb_on_a_plain_session(replay, awkward_tables, tmp_path):
     table = replay(features.keep_tip_counts, "tips")
     assert_matches_sql(table.read(), sql.TIP_COUNTS, awkward_tables)
     assert "RocksDBStateStoreProvider" in (tmp_path / "output/progress/offsets/0").read_text()

@@ -129,7 +129,11 @@ def test_superseded_records(spark, tmp_path):
     }
     assert_same_rows(
         result(spark, tmp_path, features.superseded_records, **tables),
-        [("user_profiles", 2, "u", 7, 3), ("user_profiles", 4, "u", 7, 3), ("checkins", 1, "u", 2, 2)],
+        [
+            ("user_profiles", 2, "u", 7, 3),
+            ("user_profiles", 4, "u", 7, 3),
+            ("checkins", 1, "u", 2, 2),
+        ],
     )
 
 
@@ -139,9 +143,10 @@ def test_item_based_predictions(spark, tmp_path):
     common = [(f"u{n}", name, float(own[n])) for name, own in stars.items() for n in range(5)]
     ratings = numbered(("x", "b", 1.0), *common, ("x", "b", 9.0), ("x", "c", 3.0), ("x", "d", 3.0))
     requests = numbered(("x", "a", 1.0), ("X", "b", None), ("x", "new", None))
+    tables = {"ratings": ratings, "score_requests": requests}
     # User x is 5 above b's mean of 4, and right at c's mean.
     assert_same_rows(
-        result(spark, tmp_path, models.item_based_predictions, ratings=ratings, score_requests=requests),
+        result(spark, tmp_path, models.item_based_predictions, **tables),
         [(1, "x", "a", 2, 3 + 5 / 1.8), (2, "X", "b", 0, 4), (3, "x", "new", 0, 75 / 23)],
     )
 
