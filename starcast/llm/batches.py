@@ -5,12 +5,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Token ids travel as binary values of little-endian unsigned 32-bit integers.
 TOKEN_TYPE = np.dtype("<u4")
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SLICE_BYTES = 4 * 2**20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python `SLICE_BYTES` at a time, unless it was given a size.
+
+    Spark's own limits suit narrow rows. With whole texts, each task would hold hundreds of
+    megabytes outside the heap, in its batches and their copies on both sides.
+    """
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(SLICE_BYTES)))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from starcast.llm.batches import bounded_slices
+from starcast.llm.batches import bounded_slices, use_small_batches
 from starcast.llm.components import connected_components, smallest_reachable, with_component
 from starcast.llm.corpus import broadcast_if_few, hashed_share
 from starcast.llm.partenum import PartEnum, common_table, shingle_set
@@ -52,6 +52,7 @@ def similar_groups(
     and the links of all their texts count for it. Other columns are ignored.
     """
     scheme = PartEnum(Fraction(str(threshold)))
+    use_small_batches(docs.sparkSession)
     texts = _texts(docs, id_col, text)
     sets = scratch_table(_summaries(texts, width), "sets")
     components = _components(texts, sets, width, scheme)
@@ -183,7 +184,6 @@ def _shared_signatures(
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = common_table(shared.value)
         for batch in (b[part] for b in batches for part in bounded_slices(b["text"]) if len(b)):
-            batch = batch.sort_by("id")
             sets = (shingle_set(text.as_py(), width) for text in batch["text"])
             signed = [scheme.signatures(features, table) for features in sets]
             signatures = np.concatenate(signed).view(np.int64)

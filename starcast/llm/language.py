@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import offsets_of
+from starcast.llm.batches import offsets_of, use_small_batches
 from starcast.operators.lookup import lookup
 from starcast.storage.scratch import scratch_table
 
@@ -27,6 +27,8 @@ MAX_ORDER = 6
 # Stands before the first byte of every text. It occurs nowhere in UTF-8.
 TEXT_START = b"\xff"
 CHUNK_BYTES = 2**21
+# About how many distinct grams a chunk has. Hash tables start at this size and not the chunk's.
+USUAL_GRAMS = 2**16
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ class LanguageModel:
         """The bits of each whole text (rows) under each language (columns)."""
         bits = np.zeros((len(texts), len(self.trees)))
         for rows, starts, grams in _gram_chunks(texts, self.order):
-            places, distinct = pd.factorize(grams)
+            places, distinct = pd.factorize(grams, size_hint=USUAL_GRAMS)
             for column, tree in enumerate(self.trees.values()):
                 sums = np.add.reduceat(tree.code_lengths(distinct)[places], starts)
                 np.add.at(bits[:, column], rows, sums)
@@ -106,6 +108,7 @@ class LanguageModel:
         name. A text that is null or has no letter is `und` with score 0 and no bits, as is every
         text when nothing was learned.
         """
+        use_small_batches(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
@@ -140,6 +143,7 @@ def fit_languages(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}, not {order}.")
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(
         F.col(label).cast("string").alias("lang"), F.col(text).cast("binary").alias("text")
     ).dropna()
@@ -174,7 +178,7 @@ def _count_nodes(labelled: DataFrame, order: int) -> DataFrame:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
                 for _, _, grams in _gram_chunks(texts, order):
-                    places, distinct = pd.factorize(grams)
+                    places, distinct = pd.factorize(grams, size_hint=USUAL_GRAMS)
                     yield pd.DataFrame({"lang": lang, "gram": distinct, "n": np.bincount(places)})
 
     longest = (

@@ -2,7 +2,7 @@
 
 import os
 from array import array
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -13,7 +13,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starcast.llm.batches import TOKEN_TYPE, bounded_slices, join_runs, offsets_of, pack_ids
+from starcast.llm.batches import (
+    TOKEN_TYPE,
+    bounded_slices,
+    join_runs,
+    offsets_of,
+    pack_ids,
+    use_small_batches,
+)
 from starcast.llm.corpus import or_empty
 
 MAX_REMEMBERED_BYTES = 48 * 2**20
@@ -35,11 +42,15 @@ def word_token_ids(
     whole = encoder.tokenizer.encode(_PROBE, add_special_tokens=False).ids
     if encoder.encode(pa.array([_PROBE]))[0].as_py() != pack_ids(whole):
         raise ValueError(f"{tokenizer_path} does not encode each word on its own.")
-    shared = spark.sparkContext.broadcast(definition)
+    use_small_batches(spark)
+    # A worker keeps a broadcast value from task to task, and drops it when other work comes.
+    shared = spark.sparkContext.broadcast(_WordEncoder(definition))
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        own = _worker_encoder(shared.value)
+        # A task has one core, and each of the library's threads would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        own = shared.value
         return pa.concat_arrays([own.encode(texts[part]) for part in bounded_slices(texts)])
 
     return F.concat(encode(or_empty(text)), F.lit(pack_ids([] if end_id is None else [end_id])))
@@ -49,10 +60,14 @@ class _WordEncoder:
     """A tokenizer with a bounded memory of the words that it has seen."""
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.definition = definition
         self.words = pa.array([], pa.string())
         self.ids = pa.array([], pa.binary())
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self.definition)
+
     def encode(self, texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         used = split.values.dictionary_encode()
@@ -83,10 +98,3 @@ class _WordEncoder:
         kept = len(self.words) // 2 if full else len(self.words)
         self.words = pa.concat_arrays([self.words[:kept], words])
         self.ids = pa.concat_arrays([self.ids[:kept], ids])
-
-
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> _WordEncoder:
-    # A task has one core, and each of the library's threads would keep memory of its own.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _WordEncoder(definition)
