@@ -1,6 +1,7 @@
 """Moving between Arrow batches and flat NumPy arrays inside a task, with bounded memory."""
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,17 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SLICE_BYTES = 4 * 2**20
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session send Python `SLICE_BYTES` at a time, unless it was given a size.
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep a session's Python workers small, as far as it has not been given other settings.
 
-    Spark's own limits suit narrow rows. With whole texts, each task would hold hundreds of
-    megabytes outside the heap, in its batches and their copies on both sides.
+    They get `SLICE_BYTES` at a time. Spark's own limits suit narrow rows; with whole texts, each
+    task would hold hundreds of megabytes outside the heap. On one machine, workers also find this
+    package wherever it lies; a cluster needs it shipped.
     """
+    context = spark.sparkContext
     spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(SLICE_BYTES)))
+    if context.master.startswith("local"):
+        context.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

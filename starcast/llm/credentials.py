@@ -50,12 +50,9 @@ def find_candidates(
     `version` is a short hash of the text. Each row is searched on its own, whatever its id. Null
     and empty texts have no candidates, and a null path is the empty one. Other columns are ignored.
     """
-    return docs.select(
-        id_col,
-        F.hash(text).alias("version"),
-        or_empty(path).alias("path"),
-        F.inline(matches(F.col(text), CANDIDATE)),
-    )
+    kept = [id_col, "version", "path"]
+    rows = docs.select(id_col, F.hash(text), or_empty(path), text).toDF(*kept, "text")
+    return rows.select(*kept, F.inline(matches(F.col("text"), CANDIDATE)))
 
 
 def label_by_rules(candidates: DataFrame) -> DataFrame:
@@ -194,7 +191,7 @@ def _features(dictionary: Sequence[str]) -> Column:
         share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
         share("(?i)[b-df-hj-np-tv-z](?=[b-df-hj-np-tv-z]{2})"),
         share(r"(.)(?=\1)"),
-        _dictionary_coverage(value, dictionary),
+        _dictionary_coverage(dictionary),
         path.rlike(SAMPLE_PATHS),
         path.rlike(CONFIG_PATHS),
         before.rlike(rf"(?:{CREDENTIAL_WORDS})\W*(?:\w+\W+)?\z"),
@@ -206,16 +203,16 @@ def _features(dictionary: Sequence[str]) -> Column:
     return array_to_vector(F.array(*(f.cast("double") for f in features))).alias("features")
 
 
-def _dictionary_coverage(value: Column, dictionary: Sequence[str]) -> Column:
-    """The share of a value's windows of four characters that occur within dictionary words."""
+def _dictionary_coverage(dictionary: Sequence[str]) -> Column:
+    """The share of `value`'s windows of four characters that occur within dictionary words."""
     known = {
         word[start : start + WINDOW_LETTERS].lower()
         for word in dictionary
         if word.isascii() and word.isalpha()
         for start in range(len(word) - WINDOW_LETTERS + 1)
     }
-    if not known:
-        return F.lit(0.0)
-    windows = F.regexp_extract_all(F.lower(value), F.lit(f"(?=([a-z]{{{WINDOW_LETTERS}}}))"), 1)
-    covered = F.filter(windows, lambda window: window.isin(sorted(known)))
-    return F.size(covered) / F.greatest(F.length(value) - WINDOW_LETTERS + 1, F.lit(1))
+    # As text, because a call into the JVM for each of thousands of literals is slow.
+    listed = "', '".join(sorted(known))
+    windows = f"regexp_extract_all(lower(value), '(?=([a-z]{{{WINDOW_LETTERS}}}))', 1)"
+    covered = F.expr(f"size(filter({windows}, letters -> letters IN ('{listed}')))")
+    return covered / F.greatest(F.length("value") - WINDOW_LETTERS + 1, F.lit(1))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from starcast.llm.batches import bounded_slices, use_small_batches
+from starcast.llm.batches import bounded_slices, prepare_workers
 from starcast.llm.components import connected_components, smallest_reachable, with_component
 from starcast.llm.corpus import broadcast_if_few, hashed_share
 from starcast.llm.partenum import PartEnum, common_table, shingle_set
@@ -52,7 +52,7 @@ def similar_groups(
     and the links of all their texts count for it. Other columns are ignored.
     """
     scheme = PartEnum(Fraction(str(threshold)))
-    use_small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = _texts(docs, id_col, text)
     sets = scratch_table(_summaries(texts, width), "sets")
     components = _components(texts, sets, width, scheme)
@@ -82,9 +82,8 @@ def drop_near_copies(
     if repeated.isEmpty():
         return single
     rows = docs.join(broadcast_if_few(repeated), docs[id_col] == repeated["id"], "left_semi")
-    chosen = rows.groupBy(F.col(id_col).alias("id")).agg(
-        F.min_by(F.struct(*(rows[name] for name in rows.columns)), F.struct(text)).alias("row")
-    )
+    rows = rows.select(id_col, F.struct(text), F.struct("*")).toDF("id", "order", "row")
+    chosen = rows.groupBy("id").agg(F.min_by("row", "order").alias("row"))
     return single.unionByName(chosen.select("row.*"))
 
 

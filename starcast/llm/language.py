@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import offsets_of, use_small_batches
+from starcast.llm.batches import offsets_of, prepare_workers
 from starcast.operators.lookup import lookup
 from starcast.storage.scratch import scratch_table
 
@@ -108,7 +108,7 @@ class LanguageModel:
         name. A text that is null or has no letter is `und` with score 0 and no bits, as is every
         text when nothing was learned.
         """
-        use_small_batches(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
@@ -143,7 +143,7 @@ def fit_languages(
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}, not {order}.")
-    use_small_batches(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.select(
         F.col(label).cast("string").alias("lang"), F.col(text).cast("binary").alias("text")
     ).dropna()

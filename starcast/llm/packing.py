@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcast.llm.batches import TOKEN_TYPE, offsets_of
+from starcast.llm.batches import TOKEN_TYPE, offsets_of, prepare_workers
 from starcast.storage.scratch import scratch_table
 
 PLACEMENT = ("sequence_id", "offset")
 CUT_FIELDS = ("start", "length", "loss_tokens")
+PIECES_PER_RUN = 64
 MAX_POOL_SIZE = 2**16
 IDS_PER_POOL = 2**24
 
@@ -52,28 +53,26 @@ def cut_examples(
     token_ids, loss_mask` and `doc_tokens`, the length of the whole example. Each row is cut on its
     own, whatever its id. An example with null or no ids gives no piece.
     """
-    width = TOKEN_TYPE.itemsize
-    total = (F.octet_length("ids") / width).cast("long")
+    prepare_workers(examples.sparkSession)
+    total = (F.octet_length("token_ids") / TOKEN_TYPE.itemsize).cast("long")
     if loss_mask is None:
-        step = min(limits.tokens, limits.loss_tokens)
-        starts = F.sequence(F.lit(0), total, F.lit(step))
-        lengths = F.transform(starts, lambda start: F.least(total - start, F.lit(step)))
-        loss_mask, cuts = F.lit(None).cast("binary"), F.arrays_zip(starts, lengths, lengths)
+        loss_mask, cuts = F.lit(None).cast("binary"), _even_cuts(total, limits)
     else:
-        cuts = _cuts_by_loss(total, F.col("mask"), limits)
+        cuts = _cuts_by_loss(total, F.col("loss_mask"), limits)
 
-    start, length = F.col("start").cast("int"), F.col("length").cast("int")
+    # Exploding copies a row's ids for each part, so a very long example is first cut into runs.
+    run_starts = F.sequence(F.lit(1), F.size("cuts") + 1, F.lit(PIECES_PER_RUN))
+    run = F.slice("cuts", F.col("run_start"), PIECES_PER_RUN)
     return (
-        examples.select(id_col, token_ids.alias("ids"), loss_mask.alias("mask"))
-        .select("*", total.alias("doc_tokens"), F.inline(cuts).alias(*CUT_FIELDS))
-        .where(length > 0)
-        .select(
-            id_col,
-            *CUT_FIELDS,
-            F.substring("ids", start * width + 1, length * width).alias("token_ids"),
-            F.substring("mask", start + 1, length).alias("loss_mask"),
-            "doc_tokens",
-        )
+        examples.select(id_col, token_ids.alias("token_ids"), loss_mask.alias("loss_mask"))
+        .withColumns({"doc_tokens": total, "cuts": cuts})
+        .withColumn("run_start", F.explode(run_starts))
+        .withColumns({"cuts": run, "skipped": F.get(run, 0)["start"]})
+        .withColumns(_tokens_from(F.col("skipped"), F.lit(PIECES_PER_RUN * limits.tokens)))
+        .select("*", F.inline_outer("cuts"))
+        .where("length > 0")
+        .withColumns(_tokens_from(F.col("start") - F.col("skipped"), F.col("length")))
+        .select(id_col, *CUT_FIELDS, "token_ids", "loss_mask", "doc_tokens")
     )
 
 
@@ -92,6 +91,7 @@ def pack_examples(
     """
     if not 1 <= pool_size <= MAX_POOL_SIZE:
         raise ValueError(f"pool_size must be between 1 and {MAX_POOL_SIZE}, not {pool_size}.")
+    prepare_workers(pieces.sparkSession)
     stored = scratch_table(pieces.drop(*PLACEMENT), "pieces")
     pool_cnt = max(math.ceil(stored.count() / pool_size), 1)
     schema = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long")
@@ -150,6 +150,24 @@ def place_by_dot_product(
     return sequence, offset
 
 
+def _tokens_from(start: Column, length: Column) -> dict[str, Column]:
+    start, length, width = start.cast("int"), length.cast("int"), TOKEN_TYPE.itemsize
+    return {
+        "token_ids": F.substring("token_ids", start * width + 1, length * width),
+        "loss_mask": F.substring("loss_mask", start + 1, length),
+    }
+
+
+def _even_cuts(total: Column, limits: Limits) -> Column:
+    step = F.lit(min(limits.tokens, limits.loss_tokens))
+
+    def cut(start: Column) -> Column:
+        length = F.least(total - start, step)
+        return F.struct(start.alias("start"), length.alias("length"), length.alias("loss_tokens"))
+
+    return F.transform(F.sequence(F.lit(0), total, step), cut)
+
+
 def _cuts_by_loss(total: Column, mask: Column, limits: Limits) -> Column:
     def cuts_of(total: int, mask: bytes) -> Iterator[tuple]:
         bears_loss = np.frombuffer(mask[:total].ljust(total, b"\x01"), np.uint8) != 0

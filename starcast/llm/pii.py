@@ -121,14 +121,16 @@ def find_personal_data(
 
 def _mentions(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     """The seeds, and with a null `kind` the identifiers that overlap no seed."""
+    own = F.col("text")
     others = F.filter(
-        matches(F.col(text), IDENTIFIER), lambda m: F.length(m["value"]) >= MIN_IDENTIFIER_CHARS
+        matches(own, IDENTIFIER), lambda m: F.length(m["value"]) >= MIN_IDENTIFIER_CHARS
     )
     unnamed = F.transform(others, lambda m: m.withField("kind", F.lit(None).cast("string")))
-    found = docs.where(F.col(text).rlike(HINT)).select(
-        F.col(id_col).alias("id"),
-        F.hash(text).alias("version"),
-        F.inline(F.concat(seed_spans(F.col(text)), unnamed)),
+    found = (
+        docs.select(id_col, F.hash(text), text)
+        .toDF("id", "version", "text")
+        .where(own.rlike(HINT))
+        .select("id", "version", F.inline(F.concat(seed_spans(own), unnamed)))
     )
     is_seed, document = F.col("kind").isNotNull(), Window.partitionBy("id", "version")
     last_end = F.max(F.when(is_seed, F.col("end"))).over(document.orderBy("start"))

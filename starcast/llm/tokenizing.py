@@ -19,7 +19,7 @@ from starcast.llm.batches import (
     join_runs,
     offsets_of,
     pack_ids,
-    use_small_batches,
+    prepare_workers,
 )
 from starcast.llm.corpus import or_empty
 
@@ -42,7 +42,7 @@ def word_token_ids(
     whole = encoder.tokenizer.encode(_PROBE, add_special_tokens=False).ids
     if encoder.encode(pa.array([_PROBE]))[0].as_py() != pack_ids(whole):
         raise ValueError(f"{tokenizer_path} does not encode each word on its own.")
-    use_small_batches(spark)
+    prepare_workers(spark)
     # A worker keeps a broadcast value from task to task, and drops it when other work comes.
     shared = spark.sparkContext.broadcast(_WordEncoder(definition))
 

@@ -9,6 +9,8 @@ import regex
 import tiktoken
 from pyspark.sql import SparkSession
 
+from starcast.llm.batches import prepare_workers
+
 # Splits a text into pre-tokens: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The tokenizer's own splitter gives up on very long runs, so longer texts are split here.
@@ -56,6 +58,7 @@ class SharedVocabulary:
     """A broadcast rank file. Executors need not see its path, and each worker parses it once."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        prepare_workers(spark)
         self._definition = spark.sparkContext.broadcast(Path(path).read_bytes())
 
     @property

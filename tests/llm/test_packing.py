@@ -103,6 +103,14 @@ def test_instruction_examples_come_back_whole_from_their_sequences(spark):
     assert rows_of(resplit) == rows_of(placed)
 
 
+def test_a_very_long_example_is_cut_without_loss(spark):
+    ids = pack_ids(range(5 * packing.PIECES_PER_RUN * 2048 + 7))
+    example = report_frame(spark, [(1, ids)], "doc_id long, ids binary")
+    pieces = packing.cut_examples(example, F.col("ids")).orderBy("start").collect()
+    assert b"".join(piece.token_ids for piece in pieces) == ids
+    assert [piece.length for piece in pieces] == [2048] * 5 * packing.PIECES_PER_RUN + [7]
+
+
 def test_odd_rows_are_all_placed(spark):
     three = pack_ids([7, 8, 9])
     rows = [(1, three), (1, three), (None, three), (2, None), (3, b"")]
