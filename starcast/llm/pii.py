@@ -71,13 +71,16 @@ class Bootstrap:
     """How much evidence a pattern needs.
 
     Its confidence is the support for its leading kind, divided by the support for all kinds plus
-    `unknown_weight` per identifier that is not believed plus `prior`.
+    `unknown_weight` per identifier that is not believed plus `prior`. That support must also be
+    `min_surprise` standard deviations above what as many identifiers drawn at random would give,
+    or else any common word would be trusted in a corpus whose identifiers are mostly seeds.
     """
 
     passes: int = 4
     min_confidence: float = 0.8
     unknown_weight: float = 0.25
     prior: float = 2.0
+    min_surprise: float = 4.5
     # A discovery supports patterns less than a seed does, which keeps the search from drifting.
     decay: float = 0.9
 
@@ -105,7 +108,7 @@ def find_personal_data(
     """
     mentions = scratch_table(_mentions(docs, id_col, text), "mentions")
     seeds = mentions.where("kind IS NOT NULL")
-    graph = mentions.select("instance", F.explode(_patterns()).alias("pattern")).distinct()
+    graph = mentions.select("instance", "slot", F.explode(_patterns()).alias("pattern")).distinct()
     beliefs = _bootstrap(scratch_table(graph, "graph"), seeds, settings)
 
     unknown = mentions.where("kind IS NULL")
@@ -136,11 +139,12 @@ def _mentions(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     last_end = F.max(F.when(is_seed, F.col("end"))).over(document.orderBy("start"))
     next_start = F.min(F.when(is_seed, F.col("start"))).over(document.orderBy(F.desc("start")))
     overlaps = (last_end > F.col("start")) | (next_start < F.col("end"))
+    slot = F.when(F.col("value").rlike("[A-Za-z]"), " <token> ").otherwise(" <number> ")
     return (
         found.distinct()
         .withColumn("is_free", is_seed | ~F.coalesce(overlaps, F.lit(False)))
         .where("is_free")
-        .withColumn("instance", F.xxhash64("value"))
+        .withColumns({"instance": F.xxhash64("value"), "slot": slot})
         .drop("is_free", "version", "number")
     )
 
@@ -152,8 +156,7 @@ def _patterns() -> Column:
     )
     second_last, last = (F.try_element_at(left, F.lit(place)) for place in (-2, -1))
     first, second = (F.get(right, place) for place in (0, 1))
-    slot = F.when(F.col("value").rlike("[A-Za-z]"), " <token> ").otherwise(" <number> ")
-    space = F.lit(" ")
+    slot, space = F.col("slot"), F.lit(" ")
     return F.array_compact(
         F.array(
             F.concat(last, slot),
@@ -190,14 +193,28 @@ def _bootstrap(graph: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataF
 
 
 def _trusted_patterns(evidence: DataFrame, settings: Bootstrap) -> DataFrame:
-    by_kind = evidence.groupBy("pattern", "resembles").agg(
-        F.round(F.sum("confidence"), 9).alias("support"),
-        F.sum(F.coalesce("confidence", F.lit(settings.unknown_weight))).alias("weight"),
+    """`pattern, resembles, confidence` from the edges of the graph with their beliefs."""
+    support, size = F.col("support"), F.col("size")
+    by_kind = evidence.groupBy("slot", "pattern", "resembles").agg(
+        F.round(F.sum("confidence"), 9).alias("support"), F.count("*").alias("size")
+    )
+    by_kind = scratch_table(by_kind, "support")
+    # One row per slot and kind: the support that one of its identifiers gives on average.
+    chance = F.sum(support) / F.sum(F.sum(size)).over(Window.partitionBy("slot"))
+    chances = by_kind.groupBy("slot", "resembles").agg(chance.alias("chance"))
+
+    weight = F.coalesce(support, settings.unknown_weight * size)
+    patterns = by_kind.groupBy("slot", "pattern").agg(
+        F.max_by("resembles", F.struct(support, "resembles")).alias("resembles"),
+        F.round(F.max(support) / (F.sum(weight) + settings.prior), 9).alias("confidence"),
+        F.max(support).alias("support"),
+        F.sum(size).alias("size"),
     )
-    confidence = F.round(F.max("support") / (F.sum("weight") + settings.prior), 9)
-    leading = F.max_by("resembles", F.struct("support", "resembles"))
+    expected = size * F.col("chance")
+    deviation = F.sqrt(expected * (1 - F.col("chance")))
     return (
-        by_kind.groupBy("pattern")
-        .agg(leading.alias("resembles"), confidence.alias("confidence"))
-        .where(F.col("confidence") >= settings.min_confidence)
+        patterns.where(F.col("confidence") >= settings.min_confidence)
+        .join(F.broadcast(chances), ["slot", "resembles"])
+        .where(support > expected + settings.min_surprise * deviation)
+        .select("pattern", "resembles", "confidence")
     )
