@@ -35,6 +35,8 @@ FEATURES_PER_PRODUCT = 8_192
 SAMPLE_SHINGLES = 4_000_000
 MIN_COMMON_DOCUMENTS = 8
 MAX_COMMON_SHINGLES = 250_000
+# A text is known by its id and a short hash, which tells apart the texts of a repeated id.
+_TEXT_KEY = ["id", "version"]
 
 
 def similar_groups(
@@ -87,10 +89,6 @@ def drop_near_copies(
     return single.unionByName(chosen.select("row.*"))
 
 
-# A text is known by its id and a short hash, which tells apart the texts of a repeated id.
-_TEXT_KEY = ["id", "version"]
-
-
 def _texts(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     return docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"),
@@ -193,7 +191,9 @@ def _shared_signatures(
             leader = pa.array(smallest[bucket], mask=np.bincount(bucket)[bucket] == 1)
             yield pa.record_batch([signatures, ids, leader], ["signature", "id", "leader"])
 
-    rows = texts.select("id", "text").mapInArrow(sign, "signature long, id long, leader long")
+    # Sorted, so that a task which is run again forms the same batches and routes its rows alike.
+    ordered = texts.sortWithinPartitions(*_TEXT_KEY).select("id", "text")
+    rows = ordered.mapInArrow(sign, "signature long, id long, leader long")
     follower = F.when(F.col("id") != F.col("leader"), F.col("id"))
     bucket = Window.partitionBy("signature", follower)
     mate = F.least(F.min("id").over(bucket), "leader")

@@ -84,8 +84,8 @@ def pack_examples(
 ) -> DataFrame:
     """Place rows that have `length` and `loss_tokens`: add `sequence_id` and `offset` to each.
 
-    Rows are dealt by a hash of `keys` into pools of about `pool_size`, and each pool is packed by
-    one task. Ties go to the smaller keys, so the result does not depend on how the input is split.
+    A hash of `keys` and the length deals rows into pools of about `pool_size`, each packed by one
+    task. Ties go to the smaller keys, so the result does not depend on how the input is split.
     Rows with equal or null keys are all placed, a null size counts as 0, and earlier columns of
     the two new names are replaced. A row that is over a limit by itself stops the job.
     """
@@ -103,7 +103,7 @@ def pack_examples(
         sequence += pool[0].as_py() * IDS_PER_POOL
         return pa.table([*rows.columns, sequence, offset], [*rows.column_names, *PLACEMENT])
 
-    pool = F.pmod(F.xxhash64(*keys), F.lit(pool_cnt)).alias("pool")
+    pool = F.pmod(F.xxhash64(*keys, "length"), F.lit(pool_cnt)).alias("pool")
     pooled = stored.select(pool, F.struct("*").alias("row"))
     return pooled.groupBy("pool").applyInArrow(pack, schema)
 
