@@ -18,6 +18,7 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         # Far from UTC, so that a result which depends on the time zone shows up.
         .config("spark.sql.session.timeZone", "Pacific/Kiritimati")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
