@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 TOKEN_TYPE = np.dtype("<u4")
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SLICE_BYTES = 4 * 2**20
+# Workers are reused, and by default Arrow's allocator and the C library's each keep the most that
+# they ever held. With these settings there is one allocator, which gives large blocks back at once.
+WORKER_ENVIRONMENT = {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_MMAP_THRESHOLD_": str(2**20)}
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -23,6 +26,8 @@ def prepare_workers(spark: SparkSession) -> None:
     """
     context = spark.sparkContext
     spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(SLICE_BYTES)))
+    for name, value in WORKER_ENVIRONMENT.items():
+        context.environment.setdefault(name, value)
     if context.master.startswith("local"):
         context.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
 

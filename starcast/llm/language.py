@@ -150,7 +150,7 @@ def fit_languages(
     nodes = scratch_table(_count_nodes(labelled, order), "contexts")
     floors = scratch_table(_count_floors(nodes, max_nodes), "floors")
     kept = lookup(nodes, (floors, ["lang"]), row_id="gram").where("count >= floor").drop("floor")
-    table = kept.toArrow().to_pandas()
+    table = kept.toArrow().to_pandas(use_threads=False)
     return LanguageModel(order, {k: ContextTree.from_nodes(v) for k, v in table.groupby("lang")})
 
 
@@ -233,7 +233,7 @@ def _grams(pieces: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """Each piece begins with `order` bytes that are only context."""
     data = b"".join([bytes(7), *pieces])
     # Overlapping big-endian words: one ends at every byte.
-    words = np.ndarray(len(data) - 7, ">i8", data, strides=1).astype(np.int64)
+    words = _suffix(np.ndarray(len(data) - 7, ">i8", data, strides=1), order)
     starts = offsets_of(np.array([len(piece) for piece in pieces]))[:-1]
     coded = np.delete(words, (starts[:, None] + np.arange(order)).ravel())
-    return starts - order * np.arange(len(pieces)), _suffix(coded, order)
+    return starts - order * np.arange(len(pieces)), coded
