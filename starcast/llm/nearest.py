@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import offsets_of
+from starcast.llm.batches import offsets_of, prepare_workers
 from starcast.llm.curves import Curves
 from starcast.llm.tiles import covering_tiles, with_blocks
 from starcast.llm.vectors import as_matrix, is_usable, sample_rows
+from starcast.operators.ranking import top_per_group
 from starcast.session import report_frame
 from starcast.storage.scratch import scratch_table
 
@@ -59,8 +60,11 @@ def nearest_neighbours(
     vectors that are null, zero or not finite, take no part. Of rows that share an id, that with
     the largest vector stands for it. Shorter vectors end in zeros. Other columns are ignored.
     """
-    points = _points(vectors, id_col, vector, False).union(_points(queries, id_col, vector, True))
-    points = scratch_table(points, "points")
+    prepare_workers(vectors.sparkSession)
+    # Equal vectors tie for every query, so their first few ids stand for all of them exactly.
+    stored = _points(vectors, id_col, vector, False)
+    stored = top_per_group(stored, ["vector"], ["id"], search.neighbours + 1).drop("rank_no")
+    points = scratch_table(stored.union(_points(queries, id_col, vector, True)), "points")
     counts = F.count_if(~F.col("is_query")), F.count_if("is_query"), F.max(F.size("vector"))
     row_cnt, query_cnt, width = points.agg(*counts).first()
     if not row_cnt or not query_cnt:
