@@ -30,6 +30,7 @@ MAX_FREQUENT_WORD_BYTES = 32
 # A word too long to be broadcast may still be in very many texts; it meets in this many places.
 LONG_WORD_SALTS = 256
 CODE_BYTES = 3
+_TEXT_KEY = ["number", "version"]
 
 
 def encode_documents(
@@ -46,18 +47,17 @@ def encode_documents(
     """
     if not 0 <= max_frequent_words < 256**CODE_BYTES:
         raise ValueError(f"max_frequent_words must be below {256**CODE_BYTES}.")
-    texts = docs.select(
-        F.col(id_col).alias("id"), F.hash(text).alias("version"), or_empty(text).alias("text")
-    )
+    # Every travelling word carries this key. It is never null, and short where ids are numbers.
+    number = F.coalesce(F.col(id_col).cast("string").try_cast("long"), F.xxhash64(text))
+    texts = docs.select(id_col, number, F.hash(text), or_empty(text)).toDF("id", *_TEXT_KEY, "text")
     table = _frequent_words(texts, vocabulary, max_frequent_words)
     frequent = docs.sparkSession.sparkContext.broadcast(table)
 
-    coded = texts.select("id", "version", _codes("text", frequent).alias("codes"))
-    rare = _encoded_rare_words(texts, vocabulary, frequent).toDF("owner", "owner_version", "rare")
-    is_own = F.col("id").eqNullSafe(F.col("owner")) & (F.col("version") == F.col("owner_version"))
+    coded = texts.select("id", *_TEXT_KEY, _codes("text", frequent).alias("codes"))
+    rare = _encoded_rare_words(texts.drop("id"), vocabulary, frequent)
     ids = _assembled("codes", "rare", frequent)
     count = (F.octet_length(ids) / TOKEN_TYPE.itemsize).cast("long")
-    return coded.join(rare, is_own, "left").select(
+    return coded.join(rare, _TEXT_KEY, "left").select(
         F.col("id").alias(id_col), count.alias("n_tokens"), ids.alias("token_ids")
     )
 
@@ -90,7 +90,7 @@ def _frequent_words(texts: DataFrame, vocabulary: SharedVocabulary, limit: int)
 
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     top = (
-        texts.where(hashed_share(F.struct("id", "version"), SAMPLE_BYTES / size))
+        texts.where(hashed_share(F.struct(*_TEXT_KEY), SAMPLE_BYTES / size))
         .select("text")
         .mapInArrow(count_words, "word string, n long")
         .where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES)
@@ -132,22 +132,21 @@ def _encoded_rare_words(
             rare = pc.indices_nonzero(pc.invert(pc.is_in(words.values, frequent.value["word"])))
             rows = words.value_parent_indices().take(rare)
             position = pc.subtract(rare.cast(pa.int32()), words.offsets.take(rows))
-            owners = batch.select(["id", "version"]).take(rows)
+            owners = batch.select(_TEXT_KEY).take(rows)
             yield owners.append_column("position", position).append_column(
                 "word", words.values.take(rare)
             )
 
-    id_type = texts.schema["id"].dataType.simpleString()
     is_long = F.octet_length("word") > MAX_FREQUENT_WORD_BYTES
     return (
-        texts.mapInArrow(explode, f"id {id_type}, version int, position int, word string")
-        .repartition("word", F.when(is_long, F.pmod(F.hash("id"), LONG_WORD_SALTS)))
+        texts.mapInArrow(explode, "number long, version int, position int, word string")
+        .repartition("word", F.when(is_long, F.pmod(F.hash("number"), LONG_WORD_SALTS)))
         .sortWithinPartitions("word")
-        .select("id", "version", "position", _word_ids("word", vocabulary).alias("ids"))
+        .select(*_TEXT_KEY, "position", _word_ids("word", vocabulary).alias("ids"))
         # A text's words are scattered over all tasks, so there is nothing to combine beforehand.
-        .repartition("id", "version")
-        .groupBy("id", "version")
-        .agg(F.collect_list(F.struct("position", "ids")))
+        .repartition(*_TEXT_KEY)
+        .groupBy(*_TEXT_KEY)
+        .agg(F.collect_list(F.struct("position", "ids")).alias("rare"))
     )
 
 
