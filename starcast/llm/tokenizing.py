@@ -1,7 +1,6 @@
 """Tokenizing with a vocabulary whose tokens never reach across white space."""
 
 import os
-from array import array
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -13,18 +12,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starcast.llm.batches import (
-    TOKEN_TYPE,
-    bounded_slices,
-    join_runs,
-    offsets_of,
-    pack_ids,
-    prepare_workers,
-)
+from starcast.llm.batches import TOKEN_TYPE, bounded_slices, join_runs, pack_ids, prepare_workers
 from starcast.llm.corpus import or_empty
 
 MAX_REMEMBERED_BYTES = 48 * 2**20
-WORDS_PER_CALL = 2_000
+WORDS_PER_CALL = 128
+_MARK = "\x07"
 _PROBE = "One two,  three.\nIt's\t4 "
 
 
@@ -82,15 +75,19 @@ class _WordEncoder:
         return join_runs(ids.take(used.indices), split.offsets)
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        ids, lengths = array("I"), array("q")
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(some, False, False)]
-            ids.extend(chain.from_iterable(found))
-            lengths.extend(map(len, found))
-        offsets = (offsets_of(lengths) * TOKEN_TYPE.itemsize).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.array(ids, TOKEN_TYPE))]
-        return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+        runs = (words[at : at + WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL))
+        return pa.array(chain.from_iterable(map(self._encode_run, runs)), pa.binary())
+
+    def _encode_run(self, words: list[str]) -> list[bytes]:
+        """Encode words as one text with marks between them, which saves a call for each."""
+        mark, joined = self._packed([_MARK, f" {_MARK} ".join(words)])
+        parts = joined.split(mark) if mark else []
+        is_clean = len(parts) == len(words) and not any(len(p) % TOKEN_TYPE.itemsize for p in parts)
+        return parts if is_clean else self._packed(words)
+
+    def _packed(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [pack_ids(encoding.ids) for encoding in found]
 
     def _remember(self, words: pa.Array, ids: pa.Array) -> None:
         # Frequent words are met early, so the newer half is the one to forget.

@@ -52,6 +52,12 @@ def test_remembered_and_forgotten_words_encode_alike(tokenizer, monkeypatch):
         assert encoder.encode(pa.array([text]))[0].as_py() == pack_ids(library_ids(tokenizer, text))
 
 
+def test_a_word_may_hold_the_mark_that_separates_words(tokenizer):
+    texts = [f"ring{tokenizing._MARK} the {tokenizing._MARK} bell", " the  end "]
+    found = tokenizing._WordEncoder(tokenizer.to_str()).encode(pa.array(texts))
+    assert found.to_pylist() == [pack_ids(library_ids(tokenizer, text)) for text in texts]
+
+
 def test_a_tokenizer_that_keeps_white_space_is_refused(spark):
     with pytest.raises(ValueError, match="each word on its own"):
         tokenizing.word_token_ids(spark, "text", tokenizer_file("byte_bpe_50k.json"))
