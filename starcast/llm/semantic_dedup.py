@@ -3,7 +3,11 @@
 A vector lives in the cell of its nearest centroid. So that pairs across a border are found too,
 it also visits every cell whose border is close to it. Within a cell, blocks of residents are
 multiplied with each other and with blocks of visitors. A task returns link counts and a spanning
-forest, never the pairs, and equal vectors are compared only once.
+forest, never the pairs.
+
+Large groups of copies cost no more than their size. Equal vectors are compared only once. Vectors
+within half the threshold's angle of their centroid are the cell's core: they all link with each
+other, so they are counted, and multiplied only with the rest of the cell.
 """
 
 import math
@@ -12,10 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm.batches import offsets_of
+from starcast.llm.batches import offsets_of, prepare_workers
 from starcast.llm.components import connected_components, smallest_reachable, with_component
 from starcast.llm.tiles import TILE, covering_tiles, with_blocks
 from starcast.llm.vectors import as_matrix, is_usable, sample_rows, unit_rows
@@ -23,6 +27,8 @@ from starcast.operators.lookup import lookup
 from starcast.storage.scratch import scratch_table
 
 ROWS_PER_PRODUCT = 512
+ROUNDING = 1e-9
+_CELL = ["label", "cell"]
 _DIGEST = ["digest", "second_digest"]
 
 
@@ -55,6 +61,7 @@ def near_duplicates(
     nothing. Rows without an id are left out; of rows that share one, the largest usable one stands
     for it. Shorter vectors end in zeros. Other columns are ignored.
     """
+    prepare_workers(vectors.sparkSession)
     points = scratch_table(_points(vectors, id_col, vector, label), "points")
     distinct = (
         points.where("vector IS NOT NULL")
@@ -81,10 +88,16 @@ def near_duplicates(
     )
 
 
-def spherical_k_means(sample: np.ndarray, count: int, iterations: int) -> np.ndarray:
-    """Unit centroids of unit rows in random order. A centroid that loses all its rows stays."""
-    centroids = sample[:count].copy()
+def spherical_k_means(sample: np.ndarray, count: int, iterations: int, alike: float) -> np.ndarray:
+    """Up to `count` unit centroids of unit rows in random order.
+
+    Of centroids with a cosine of `alike` or more only the first stays, so that a tight group is
+    not cut into many cells.
+    """
+    centroids = sample[:count]
     for _ in range(iterations):
+        is_new = [not (centroids[:n] @ own >= alike).any() for n, own in enumerate(centroids)]
+        centroids = centroids[np.array(is_new, bool)]
         sums = np.zeros_like(centroids)
         for start in range(0, len(sample), ROWS_PER_PRODUCT):
             rows = sample[start : start + ROWS_PER_PRODUCT]
@@ -109,52 +122,60 @@ def _points(vectors: DataFrame, id_col: str, vector: str, label: str | None) ->
 
 
 def _compare(distinct: DataFrame, threshold: float, cells: Cells) -> DataFrame:
-    """`id, links, root` per tile in which a vector has links; every link is in just one tile."""
+    """Rows of `id, links, root`, in which every link is counted once for each of its two ends."""
     sizes = distinct.groupBy("label").agg(
         F.count("*").alias("rows"), F.max(F.size("vector")).alias("width")
     )
     largest, width = (value or 1 for value in sizes.agg(F.max("rows"), F.max("width")).first())
     _, sample = sample_rows(distinct, cells.fit_rows, width)
     count = min(math.ceil(largest / cells.rows_per_cell), cells.max_cells)
-    centroids = spherical_k_means(unit_rows(sample), count, cells.iterations)
-    # Of two vectors on either side of a border, one is within half their distance of it.
-    reach = math.sqrt(max(2 - 2 * threshold, 0)) * min(cells.margin / math.sqrt(width), 0.5)
-
-    placed = distinct.drop(*_DIGEST).withColumn("place", _place(distinct, centroids, reach))
-    placed = scratch_table(placed.select("*", "place.*").drop("place"), "cells")
-    visits = placed.select("id", "label", "home", F.explode("cells").alias("cell"))
+    centroids = spherical_k_means(unit_rows(sample), count, cells.iterations, threshold)
+    place = _place(distinct.sparkSession, centroids, threshold, cells.margin)
+    kept = ("id", "label", "copies", "vector")
+    placed = scratch_table(distinct.withColumn("place", place).select(*kept, "place.*"), "cells")
+
+    cores = placed.where("is_core").groupBy("label", F.col("home").alias("cell"))
+    cores = cores.agg(F.sum("copies").alias("core_size"), F.min("id").alias("root"))
+    visits = placed.withColumn("cell", F.explode("cells")).drop("vector", "cells")
+    visits = lookup(visits, (scratch_table(cores, "cores"), _CELL), row_id="id")
     is_resident = F.col("cell") == F.col("home")
-    blocks = with_blocks(visits, ["label", "cell"], "id", F.lit(1 / cells.block_rows), is_resident)
+    in_core = is_resident & F.col("is_core")
+    active = F.when(F.col("core_size").isNull(), is_resident).otherwise(~in_core)
+    blocks = with_blocks(visits, _CELL, "id", F.lit(1 / cells.block_rows), active)
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile.sort_by("id"), width, threshold)
 
     return (
         covering_tiles(blocks)
-        .drop("label", "home")
+        .select("id", "cell", "block", *TILE)
         .join(placed, "id")
-        .groupBy("label", "cell", *TILE)
+        .groupBy(*_CELL, *TILE)
         .applyInArrow(link, "id long, links long, root long")
+        .union(visits.where(in_core).selectExpr("id", "core_size - copies", "root"))
     )
 
 
-def _place(points: DataFrame, centroids: np.ndarray, reach: float) -> Column:
-    """A vector's `home` cell, and the `cells` whose border with that is within `reach` of it."""
-    shared = points.sparkSession.sparkContext.broadcast(centroids)
+def _place(spark: SparkSession, centroids: np.ndarray, threshold: float, margin: float) -> Column:
+    """A vector's `home` cell, whether it `is_core` there, and all `cells` that it has to be in."""
+    shared, width = spark.sparkContext.broadcast(centroids), centroids.shape[1]
+    # Of two vectors on either side of a border, one is within half their distance of it.
+    reach = math.sqrt(max(2 - 2 * threshold, 0)) * min(margin / math.sqrt(width), 0.5)
+    core_cosine = math.sqrt((1 + threshold) / 2) + ROUNDING
 
-    @F.arrow_udf("home int, cells array<int>")
+    @F.arrow_udf("home int, is_core boolean, cells array<int>")
     def place(vectors: pa.Array) -> pa.Array:
         centres, parts = shared.value, []
         for start in range(0, len(vectors), ROWS_PER_PRODUCT):
-            rows = as_matrix(vectors[start : start + ROWS_PER_PRODUCT], centres.shape[1])
+            rows = as_matrix(vectors[start : start + ROWS_PER_PRODUCT], width)
             cosines = unit_rows(rows) @ centres.T
-            home = cosines.argmax(axis=1)
+            home, nearest = cosines.argmax(axis=1), cosines.max(axis=1)
             apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
-            near = cosines.max(axis=1, keepdims=True) - cosines <= reach * apart + 1e-9
+            near = nearest[:, None] - cosines <= reach * apart + ROUNDING
             chosen = np.nonzero(near)[1].astype(np.int32)
             visited = pa.ListArray.from_arrays(offsets_of(near.sum(axis=1)), chosen)
-            columns = [pa.array(home, pa.int32()), visited]
-            parts.append(pa.StructArray.from_arrays(columns, ["home", "cells"]))
+            columns = [pa.array(home, pa.int32()), pa.array(nearest >= core_cosine), visited]
+            parts.append(pa.StructArray.from_arrays(columns, ["home", "is_core", "cells"]))
         return pa.concat_arrays(parts)
 
     return place("vector")
@@ -167,13 +188,15 @@ def _link_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
     unit = unit_rows(as_matrix(tile["vector"], width))
     linked = unit[left] @ unit[right].T >= threshold
     one, other = np.nonzero(np.triu(linked, 1) if left_block == right_block else linked)
-    one, other = left[one], right[other]
+    pairs = np.array([left[one], right[other]])
+    one, other = np.where(home[pairs[0]] == cell, pairs, pairs[::-1])
 
-    # Two vectors that visit each other's cell count their link in the lower of the two.
+    # A link counts where one end lives, and if each visits the other, in the lower of their cells.
     cells = tile["cells"].combine_chunks()
     visits = np.asarray(pc.list_parent_indices(cells)) << 32 | np.asarray(cells.flatten())
     elsewhere = (home[other] < cell) & np.isin(one << 32 | home[other], visits)
-    one, other = one[~elsewhere], other[~elsewhere]
+    here = (home[one] == cell) & ~elsewhere
+    one, other = one[here], other[here]
 
     links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
     roots = ids[smallest_reachable(len(ids), one, other)]

@@ -14,7 +14,7 @@ from starcast.llm.semantic_dedup import Cells, near_duplicates, spherical_k_mean
 from starcast.llm.vectors import unit_rows
 from starcast.session import report_frame
 from tests.llm.support import components_of, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, shuffled_rows
 
 UNUSABLE = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
 
@@ -79,6 +79,16 @@ def test_vectors_without_structure_still_reach_the_recall(spark, medium_tables):
     assert recall(found, np.array([row.embedding for row in rows]), 20) >= 0.9
 
 
+def test_a_crowd_of_copies_finds_its_smallest_ids_through_a_narrow_window(spark):
+    matrix = unit_rows(clustered(2_000, 100, 0.1))
+    table = table_of(spark, np.vstack([matrix[:1].repeat(1_000, axis=0), matrix]))
+    found = nearest_neighbours(table, table.where("vec_id < 1000"), Search(neighbours=3))
+    expected = [(n, [i for i in range(4) if i != n][:3]) for n in range(1_000)]
+    ranked = [(n, rank, other) for n, others in expected for rank, other in enumerate(others, 1)]
+    assert rows_of(found.select("query_id", "rank", "vec_id")) == ranked
+    assert found.first().window < 10
+
+
 def test_search_on_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (1, [-1.0, 0.0, 7.0]), (3, [0.0, 1.0])]
     rows = [*usable, usable[0], (None, [9.0, 9.0]), *enumerate(UNUSABLE, 10)]
@@ -115,6 +125,14 @@ def test_duplicates_on_odd_rows(spark):
     assert near_duplicates(table.limit(0)).isEmpty()
 
 
-def test_centroids_move_to_the_middle_of_their_rows():
+def test_a_crowd_of_near_copies_is_counted_and_not_multiplied(spark):
+    table = table_of(spark, clustered(6_000, 1, 0.05))
+    cells = Cells(rows_per_cell=30, block_rows=32)
+    found, moved = shuffled_rows(spark, lambda: rows_of(near_duplicates(table, 0.93, cells)))
+    assert found == [(number, 5_999, 0, number == 0) for number in range(6_000)]
+    assert moved < 15 * 6_000
+
+
+def test_centroids_move_to_the_middle_of_their_rows_and_alike_ones_merge():
     rows = unit_rows(np.array([[1, 0.1], [0.1, 1], [1, -0.1], [-0.1, 1]]))
-    assert spherical_k_means(rows, 2, 3) == pytest.approx(np.eye(2))
+    assert spherical_k_means(rows, 3, 3, 0.9) == pytest.approx(np.eye(2))
