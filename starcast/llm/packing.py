@@ -23,6 +23,8 @@ PLACEMENT = ("sequence_id", "offset")
 CUT_FIELDS = ("start", "length", "loss_tokens")
 PIECES_PER_RUN = 64
 MAX_POOL_SIZE = 2**16
+# A pool is crowded with this many rows over twice its size, which chance alone does not give.
+POOL_SLACK = 64
 IDS_PER_POOL = 2**24
 
 
@@ -86,15 +88,17 @@ def pack_examples(
 
     A hash of `keys` and the length deals rows into pools of about `pool_size`, each packed by one
     task. Ties go to the smaller keys, so the result does not depend on how the input is split.
-    Rows with equal or null keys are all placed, a null size counts as 0, and earlier columns of
-    the two new names are replaced. A row that is over a limit by itself stops the job.
+    Rows with equal or null keys are all placed; if they would crowd a pool, rows are dealt by
+    their position in the input instead. A null size counts as 0, and earlier columns of the two
+    new names are replaced. A row that is over a limit by itself stops the job.
     """
     if not 1 <= pool_size <= MAX_POOL_SIZE:
         raise ValueError(f"pool_size must be between 1 and {MAX_POOL_SIZE}, not {pool_size}.")
     prepare_workers(pieces.sparkSession)
-    stored = scratch_table(pieces.drop(*PLACEMENT), "pieces")
-    pool_cnt = max(math.ceil(stored.count() / pool_size), 1)
-    schema = StructType(list(stored.schema)).add("sequence_id", "long").add("offset", "long")
+    # Every row starts as a sequence of its own. Its number is stored, so that retries repeat it.
+    alone = pieces.drop(*PLACEMENT).withColumn("sequence_id", F.monotonically_increasing_id())
+    stored = scratch_table(alone, "pieces")
+    schema = StructType(list(stored.schema)).add("offset", "long")
 
     def pack(pool: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = pa.Table.from_struct_array(rows["row"]).sort_by([(k, "ascending") for k in keys])
@@ -103,8 +107,8 @@ def pack_examples(
         sequence += pool[0].as_py() * IDS_PER_POOL
         return pa.table([*rows.columns, sequence, offset], [*rows.column_names, *PLACEMENT])
 
-    pool = F.pmod(F.xxhash64(*keys, "length"), F.lit(pool_cnt)).alias("pool")
-    pooled = stored.select(pool, F.struct("*").alias("row"))
+    row = F.struct("*").dropFields("sequence_id")
+    pooled = stored.select(_pool(stored, keys, pool_size).alias("pool"), row.alias("row"))
     return pooled.groupBy("pool").applyInArrow(pack, schema)
 
 
@@ -150,6 +154,15 @@ def place_by_dot_product(
     return sequence, offset
 
 
+def _pool(stored: DataFrame, keys: tuple[str, ...], pool_size: int) -> Column:
+    """A row's pool: by its keys and length or, if that would crowd a pool, by its own number."""
+    pool_cnt = F.lit(max(math.ceil(stored.count() / pool_size), 1))
+    by_keys = F.pmod(F.xxhash64(*keys, "length"), pool_cnt)
+    largest = stored.groupBy(by_keys).count().agg(F.max("count")).first()[0] or 0
+    is_crowded = largest > 2 * pool_size + POOL_SLACK
+    return F.pmod(F.xxhash64("sequence_id"), pool_cnt) if is_crowded else by_keys
+
+
 def _tokens_from(start: Column, length: Column) -> dict[str, Column]:
     start, length, width = start.cast("int"), length.cast("int"), TOKEN_TYPE.itemsize
     return {

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -128,6 +128,15 @@ def test_odd_rows_are_all_placed(spark):
     assert packing.pack_examples(pieces.limit(0)).isEmpty()
 
 
+def test_rows_with_one_key_do_not_crowd_a_pool(spark):
+    rows = [(number if number % 3 else None, 0, 100, 100) for number in range(3_000)]
+    pieces = report_frame(spark, rows, "doc_id long, start long, length long, loss_tokens long")
+    placed = packing.pack_examples(pieces, pool_size=100).collect()
+    assert Counter(row[:4] for row in placed) == Counter(rows)
+    assert max(Counter(row.sequence_id // packing.IDS_PER_POOL for row in placed).values()) < 200
+    assert_gapless(placed, 2048)
+
+
 def test_documents_are_packed_whole_with_little_padding(spark, small_tables, tokenizer):
     docs = read_corpus(spark, small_tables, "documents").collect()
     ids = {doc.doc_id: [*library_ids(tokenizer, doc.text), 1] for doc in docs}
