@@ -124,15 +124,20 @@ def _codes(text: str, frequent: Broadcast) -> Column:
 def _encoded_rare_words(
     texts: DataFrame, vocabulary: SharedVocabulary, frequent: Broadcast
 ) -> DataFrame:
-    """Per text that has any, its words outside the frequent table as `position, ids`."""
+    """Per text that has any, its words outside the frequent table as `position, ids`.
+
+    A repeated row sends its words once per batch, and its list holds each position once.
+    """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b[part] for b in batches for part in bounded_slices(b["text"])):
-            words = _words(batch["text"])
+            keys = np.column_stack([batch[name] for name in _TEXT_KEY])
+            distinct = batch.take(np.sort(np.unique(keys, axis=0, return_index=True)[1]))
+            words = _words(distinct["text"])
             rare = pc.indices_nonzero(pc.invert(pc.is_in(words.values, frequent.value["word"])))
             rows = words.value_parent_indices().take(rare)
             position = pc.subtract(rare.cast(pa.int32()), words.offsets.take(rows))
-            owners = batch.select(_TEXT_KEY).take(rows)
+            owners = distinct.select(_TEXT_KEY).take(rows)
             yield owners.append_column("position", position).append_column(
                 "word", words.values.take(rare)
             )
@@ -146,7 +151,7 @@ def _encoded_rare_words(
         # A text's words are scattered over all tasks, so there is nothing to combine beforehand.
         .repartition(*_TEXT_KEY)
         .groupBy(*_TEXT_KEY)
-        .agg(F.collect_list(F.struct("position", "ids")).alias("rare"))
+        .agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
     )
 
 

@@ -18,7 +18,7 @@ from starcast.llm.vocabulary import SPLIT_PATTERN, SharedVocabulary, Vocabulary
 from starcast.session import report_frame
 from starcast.storage.scratch import scratch_table
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled_rows
 
 TRICKY = "I'll  go\n\n  'S don't'd 3.14\x1c\x85  x　 中文，。 ²½ é \r\n"
 
@@ -55,6 +55,15 @@ def test_ids_and_round_trip_whichever_words_travel(spark, shared, frequent_words
     assert_same_rows(found.collect(), [(n, len(i), pack_ids(i), data) for n, i, data in expected])
 
 
+def test_a_crowd_of_repeated_rows_sends_its_words_once_per_batch(spark, shared):
+    text = prose(500, 2)
+    docs = spark.range(2_000, numPartitions=4).select(F.lit(7), F.lit(text)).toDF("doc_id", "text")
+    encoded = bpe.encode_documents(docs, shared, max_frequent_words=0)
+    found, moved = shuffled_rows(spark, encoded.collect)
+    assert [row.token_ids for row in found] == [pack_ids(library_ids(text))] * 2_000
+    assert moved < 10_000
+
+
 def test_decoding_unknown_and_partial_ids(spark, shared):
     half_a_letter = vocabulary().ranks[b"\xc3"]
     rows = [(None,), (b"",), (pack_ids([10**6]),), (pack_ids([half_a_letter]),)]
