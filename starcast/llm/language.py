@@ -23,6 +23,7 @@ from starcast.operators.lookup import lookup
 from starcast.storage.scratch import scratch_table
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 MAX_ORDER = 6
 # Stands before the first byte of every text. It occurs nowhere in UTF-8.
 TEXT_START = b"\xff"
@@ -115,7 +116,7 @@ class LanguageModel:
         def judge(texts: pa.Array) -> pa.Array:
             return shared.value._judge(texts.to_pylist())
 
-        return judge(F.when(text.rlike(r"\p{L}"), text.cast("binary")))
+        return judge(F.when(text.rlike(LETTER), text.cast("binary")))
 
     def _judge(self, texts: list[bytes | None]) -> pa.StructArray:
         sizes = np.array([len(text) if text and self.trees else 0 for text in texts])
@@ -166,11 +167,21 @@ def keep_identified(
     text: str = "text",
     min_score: float = 0.65,
     languages: Iterable[str] | None = None,
+    max_excess_bits: float = 64.0,
 ) -> DataFrame:
-    """Keep, unchanged, the rows that are clearly in one of `languages` (default: any learned)."""
+    """Keep, unchanged, the rows that are clearly in one of `languages` (default: any learned).
+
+    The score only compares the learned languages, so a text in another script has a winner too.
+    It goes if the winner's code is over `max_excess_bits` longer than the text's plain bytes.
+    If nothing was learned and no language is asked for, every text that has a letter stays.
+    """
+    if languages is None and not model.trees:
+        return docs.where(F.col(text).rlike(LETTER))
     verdict = model.identify(docs.sparkSession, F.col(text))
     wanted = set(model.trees if languages is None else languages) - {UNDETERMINED}
-    return docs.where(verdict["lang_pred"].isin(sorted(wanted)) & (verdict["score"] >= min_score))
+    excess_bits = (verdict["bits_per_byte"] - 8) * F.octet_length(text)
+    is_clear = (verdict["score"] >= min_score) & (excess_bits <= max_excess_bits)
+    return docs.where(verdict["lang_pred"].isin(sorted(wanted)) & is_clear)
 
 
 def _count_nodes(labelled: DataFrame, order: int) -> DataFrame:

@@ -84,6 +84,20 @@ def test_the_filter_keeps_wanted_languages_unchanged(spark, model):
     assert [row.lang for row in only_south.collect()] == ["south"]
 
 
+def test_the_filter_drops_scripts_that_no_language_compresses(spark, model):
+    texts = ["слова на другом языке " * 20, "别的文字" * 20, prose(80, 7, SYLLABLES["north"]) + " Ж"]
+    docs = documents(spark, enumerate(texts))
+    assert all(row.score > 0.99 for row in language.with_language(docs, model).collect())
+    assert [row.doc_id for row in language.keep_identified(docs, model).collect()] == [2]
+
+
+def test_without_labels_the_filter_keeps_all_texts_with_letters(spark):
+    docs = documents(spark, [(1, "some words"), (2, "1 + 1"), (3, None)])
+    blank = language.fit_languages(docs)
+    assert [row.doc_id for row in language.keep_identified(docs, blank).collect()] == [1]
+    assert language.keep_identified(docs, blank, languages=["north"]).isEmpty()
+
+
 def test_without_labels_everything_is_undetermined(spark):
     docs = documents(spark, [(1, "some words")])
     blank = language.fit_languages(docs)
