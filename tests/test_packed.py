@@ -56,3 +56,9 @@ def test_packed_rows_give_the_same_trees(training, monkeypatch, settings):
     monkeypatch.setattr("starcast.session.MIN_TASK_ROWS", 1_000)
     monkeypatch.setattr(histograms, "MAX_COLLECTED_BYTES", 100_000)
     assert_packing_changes_nothing(monkeypatch, training, settings)
+
+
+def test_packed_rows_serve_other_features_and_many_rounds(training, monkeypatch):
+    flagged = training.withColumn("flag", F.col("useful") > 0)
+    settings = replace(TINY.model_a, rounds=10, max_depth=1, checkpoint_interval=4)
+    assert_packing_changes_nothing(monkeypatch, flagged, settings, ("cool", "tip_cnt", "flag"))
