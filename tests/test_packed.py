@@ -62,3 +62,7 @@ def test_packed_rows_serve_other_features_and_many_rounds(training, monkeypatch)
     flagged = training.withColumn("flag", F.col("useful") > 0)
     settings = replace(TINY.model_a, rounds=10, max_depth=1, checkpoint_interval=4)
     assert_packing_changes_nothing(monkeypatch, flagged, settings, ("cool", "tip_cnt", "flag"))
+
+
+def test_a_packed_fit_sees_only_the_rows_that_a_filter_leaves(training, monkeypatch):
+    assert_packing_changes_nothing(monkeypatch, training.where("tip_cnt % 3 > 0"), TINY.model_a)
