@@ -126,7 +126,7 @@ class Crowds:
 def _segments(ratings: DataFrame, places: DataFrame) -> DataFrame:
     """Each user's ratings within each block, as one array `rated`."""
     rated = F.collect_list(F.struct(F.col("business_id").alias("id"), "slot", "label"))
-    placed = lookup(ratings, (places, BUSINESS)).where("block IS NOT NULL")
+    placed = lookup(ratings, (places, BUSINESS), row_id="user_id").where("block IS NOT NULL")
     return scratch_table(placed.groupBy(*USER, "block").agg(rated.alias("rated")), "segments")
 
 

@@ -9,6 +9,10 @@ looked up afterwards, for just those pairs that can still reach k.
 
 Businesses with k or more prolific raters are crowded. Where those users pair up many of them, the
 pairs are computed in dense tiles instead of being shuffled (see `crowds`).
+
+Nor is a row shuffled for each pair of the other users. A rating goes to its business with a list of
+the more popular businesses that the user rated. All raters of a pair so meet in one task, which
+passes on only the pairs that can reach k.
 """
 
 from dataclasses import dataclass
@@ -19,14 +23,20 @@ from pyspark.sql import functions as F
 
 from starcast.models.baselines import mean_label
 from starcast.models.crowds import Crowds
+from starcast.operators.codes import IdCodes
 from starcast.operators.lookup import lookup, plan_salting
-from starcast.operators.ranking import latest_per_key, top_per_group
-from starcast.session import shuffle_partitions
+from starcast.operators.ranking import latest_per_key, number_rows, top_per_group
+from starcast.session import map_concurrently, shuffle_partitions
 from starcast.sources.tables import BUSINESS, PAIR, USER
 from starcast.storage.scratch import scratch_table
 
 # Similarities are compared at this many decimals, so that rounding decides nothing.
 DECIMALS = 9
+# So many pairs' sums fit into a task's memory.
+PAIRS_PER_TASK = 750_000
+# The raters of a business with more than these are dealt out over several tasks.
+RATERS_PER_TASK = 4_096
+CODES = ("user_code", "business_code")
 
 # What is kept of two businesses' common ratings x and y: its value for one rater, and how the
 # values of several raters combine.
@@ -63,23 +73,31 @@ class NeighbourModel:
     """The latest rating of each pair, and each business's most similar businesses.
 
     `neighbours` has `business_id, rank_no, neighbour_id, co_rater_cnt, similarity`, the last being
-    the Pearson correlation over the common raters. Only positive ones are kept.
+    the Pearson correlation over the common raters. Only positive ones are kept. `ratings` knows
+    ids by their `CODES`, which `users` and `businesses` name.
     """
 
     ratings: DataFrame
     neighbours: DataFrame
+    users: IdCodes
+    businesses: IdCodes
 
     @classmethod
     def fit(
         cls, ratings: DataFrame, settings: NeighbourSettings = NeighbourSettings()
     ) -> "NeighbourModel":
         """Find the exact neighbours. Every user counts, however many ratings they have."""
-        latest = scratch_table(latest_per_key(ratings, PAIR), "ratings")
-        similar = _similar_businesses(latest, settings)
+        users, businesses = map_concurrently(
+            ratings.sparkSession, partial(IdCodes.of, ratings), PAIR
+        )
+        coded = ratings.select(users.code, businesses.code, "line_no", "label")
+        latest = latest_per_key(coded.toDF(*CODES, "line_no", "label"), CODES)
+        latest = scratch_table(latest.drop("line_no"), "ratings")
+        similar = _similar_businesses(latest, users, businesses, settings)
         order = [F.round("similarity", DECIMALS).desc(), "neighbour_id"]
         closest = top_per_group(similar, BUSINESS, order, settings.neighbours)
         columns = ("business_id", "rank_no", "neighbour_id", "co_rater_cnt", "similarity")
-        return cls(latest, closest.select(*columns))
+        return cls(latest, closest.select(*columns), users, businesses)
 
     def predict(self, pairs: DataFrame, column: str = "prediction") -> DataFrame:
         """Add `neighbour_cnt`, the neighbours that the user has rated, and a prediction.
@@ -87,89 +105,157 @@ class NeighbourModel:
         It is the business's mean, moved by how far the user rated those neighbours above their
         own means, weighted by similarity. A business without ratings takes the overall mean.
         """
-        means = self.ratings.groupBy(*BUSINESS).agg(F.avg("label").alias("business_mean"))
-        deviations = lookup(self.ratings, (means, BUSINESS)).selectExpr(
-            "user_id", "business_id AS neighbour_id", "label - business_mean AS deviation"
-        )
-        lists = self.neighbours.groupBy(*BUSINESS).agg(
-            F.collect_list(F.struct("neighbour_id", "similarity")).alias("neighbours")
+        mean = F.avg("label").alias("business_mean")
+        means = self.ratings.groupBy(F.col("business_code").alias("code")).agg(mean)
+        means = self.businesses.names.join(means, "code").select(*BUSINESS, "code", "business_mean")
+        means = scratch_table(means, "means")
+        shifts = scratch_table(self._shifts(pairs, means), "shifts")
+        centre = F.coalesce("business_mean", F.lit(mean_label(self.ratings)))
+        return lookup(pairs, (means, BUSINESS), (shifts, PAIR)).select(
+            *pairs.columns,
+            F.zeroifnull("neighbour_cnt").alias("neighbour_cnt"),
+            (centre + F.zeroifnull("shift")).alias(column),
         )
-        listed = lookup(pairs.select(*PAIR).distinct(), (lists, BUSINESS), row_id="user_id")
-        wanted = scratch_table(listed.select(*PAIR, F.inline("neighbours")), "wanted")
+
+    def _shifts(self, pairs: DataFrame, means: DataFrame) -> DataFrame:
+        """`neighbour_cnt` and `shift` of those pairs whose user has rated a neighbour."""
+        others = means.toDF("neighbour_id", "neighbour_code", "neighbour_mean")
+        neighbours = scratch_table(self.neighbours, "neighbours")
+        described = lookup(neighbours, (others, ["neighbour_id"]), row_id="business_id")
+        entries = F.collect_list(F.struct("neighbour_code", "neighbour_mean", "similarity"))
+        lists = described.groupBy(*BUSINESS).agg(entries.alias("neighbours"))
+        lists = lists.join(means, "business_id").selectExpr("code AS business_code", "neighbours")
+        asked = pairs.select(self.users.code, self.businesses.code).toDF(*CODES).distinct()
+        lists, asked = scratch_table(lists, "lists"), scratch_table(asked, "asked")
+        listed = lookup(asked, (lists, ["business_code"]), row_id="user_code")
+        rated = self.ratings.withColumnRenamed("business_code", "neighbour_code")
+        wanted, key = listed.select(*CODES, F.inline("neighbours")), ("user_code", "neighbour_code")
         shifts = (
-            lookup(wanted, (deviations, (*USER, "neighbour_id")), row_id="business_id")
-            .where("deviation IS NOT NULL")
-            .groupBy(*PAIR)
+            lookup(wanted, (rated, key), row_id="business_code")
+            .where("label IS NOT NULL")
+            .withColumn("deviation", F.expr("label - neighbour_mean"))
+            .groupBy(*CODES)
             .agg(
                 F.count("*").cast("int").alias("neighbour_cnt"),
                 F.expr("sum(similarity * deviation) / sum(similarity)").alias("shift"),
             )
         )
-        centre = F.coalesce("business_mean", F.lit(mean_label(self.ratings)))
-        return lookup(pairs, (means, BUSINESS), (shifts, PAIR)).select(
-            *pairs.columns,
-            F.zeroifnull("neighbour_cnt").alias("neighbour_cnt"),
-            (centre + F.zeroifnull("shift")).alias(column),
-        )
+        shifts = scratch_table(shifts, "shifts").withColumn("pair_hash", F.xxhash64(*CODES))
+        names = [
+            (ids.names.selectExpr(name, f"code AS {code}"), [code])
+            for ids, name, code in zip((self.users, self.businesses), PAIR, CODES, strict=True)
+        ]
+        return lookup(shifts, *names, row_id="pair_hash").select(*PAIR, "neighbour_cnt", "shift")
 
 
-def _similar_businesses(ratings: DataFrame, settings: NeighbourSettings) -> DataFrame:
+def _similar_businesses(
+    ratings: DataFrame, users: IdCodes, businesses: IdCodes, settings: NeighbourSettings
+) -> DataFrame:
     """Each business's similar ones, or at least the best of them, in no order."""
-    needed = settings.min_co_raters
-    find = partial(lookup, planned=plan_salting(ratings, USER, BUSINESS))
-    counts = ratings.groupBy(*USER).agg(F.count("*").alias("rating_cnt"))
-    prolific = counts.where(F.col("rating_cnt") > settings.chunk_ratings)
-    can_match = (F.count("*") >= needed) & (F.min("label") < F.max("label"))
-    varied = ratings.groupBy(*BUSINESS).agg(can_match.alias("can_match")).where("can_match")
-    sized = find(ratings, (prolific, USER), (varied, BUSINESS)).where("can_match")
+    needed, size = settings.min_co_raters, F.col("row_cnt")
+    varied = _varied_businesses(ratings, businesses, needed)
+    prolific = users.names.where(size > settings.chunk_ratings)
+    prolific = scratch_table(prolific.select("code", size).toDF("user_code", "rating_cnt"), "users")
+    planned = plan_salting(ratings, ["user_code"], ["business_code"])
+    sized = lookup(ratings, (prolific, ["user_code"]), row_id="business_code", planned=planned)
+    sized = sized.withColumnRenamed("user_code", "user_id")
+    find = partial(lookup, row_id="user_id", planned=planned)
+    names = varied.select("business_code", *BUSINESS)
+    by_prolific = find(sized.where("rating_cnt IS NOT NULL"), (names, ["business_code"]))
+    by_prolific = by_prolific.where("business_id IS NOT NULL").drop("business_code")
     # One order of the users for all businesses; the prefix filter depends on that.
-    sized = scratch_table(sized, "ratings").withColumn("rater", F.struct("rating_cnt", "user_id"))
-    by_prolific = sized.where("rating_cnt IS NOT NULL")
+    rater = F.struct("rating_cnt", "user_id")
+    by_prolific = scratch_table(by_prolific, "ratings").withColumn("rater", rater)
     heaviest = scratch_table(top_per_group(by_prolific, BUSINESS, [F.desc("rater")], needed), "top")
     set_aside = heaviest.where(f"rank_no < {needed}").groupBy(*BUSINESS)
     set_aside = set_aside.agg(
         F.min("rater").alias("cut"), F.collect_list(F.struct("user_id", "label")).alias("aside")
     )
     set_aside = scratch_table(set_aside, "aside")
-    marked = find(sized, (set_aside, BUSINESS))
-    pairs = _co_ratings(marked.where("rating_cnt IS NULL"))
-
-    def summed(pairs: DataFrame) -> DataFrame:
-        aside_cnt = F.max("aside_cnt").alias("aside_cnt")
-        return pairs.groupBy("first", "second").agg(*_moments_of_raters(), aside_cnt)
+    aside_cnt = F.zeroifnull(F.array_size("aside")).alias("aside_cnt")
+    places = varied.join(set_aside, "business_id", "left").select(*varied.columns, aside_cnt)
+    places = scratch_table(places, "places")
+    ordinary = find(sized.where("rating_cnt IS NULL"), (places.drop(*BUSINESS), ["business_code"]))
+    pair_cnt = F.sum(F.when(size <= settings.chunk_ratings, size * (size - 1) / 2))
+    pairs = _co_ratings(ordinary.where("place IS NOT NULL"), users.names.agg(pair_cnt).first()[0])
+    moments = _possible_pairs(pairs, places, needed)
 
     def finished(moments: DataFrame) -> DataFrame:
         candidates = moments.where(f"n + aside_cnt >= {needed}")
         return _similarities(_with_set_aside(candidates, set_aside, by_prolific), needed)
 
     if (crowded := heaviest.where(f"rank_no = {needed}")).isEmpty():
-        return finished(summed(pairs))
-    kept = marked.where("rating_cnt IS NOT NULL AND (cut IS NULL OR rater < cut)")
-    crowds = Crowds.plan(crowded, kept, settings.block_size)
-    pairs = pairs.unionByName(crowds.loose_pairs.withColumn("aside_cnt", F.lit(needed - 1)))
-    moments = crowds.locate(scratch_table(summed(pairs), "moments"))
+        return finished(moments)
+    marked = find(by_prolific, (set_aside.drop("aside"), BUSINESS))
+    crowds = Crowds.plan(crowded, marked.where("cut IS NULL OR rater < cut"), settings.block_size)
+    loose = crowds.loose_pairs.groupBy("first", "second").agg(*_moments_of_raters())
+    moments = moments.unionByName(loose.withColumn("aside_cnt", F.lit(needed - 1)))
+    moments = _merged(moments, F.max("aside_cnt").alias("aside_cnt"))
+    moments = crowds.locate(scratch_table(moments, "moments"))
     dense = crowds.best_neighbours(by_prolific, moments, settings.neighbours, needed, DECIMALS)
     return finished(moments.where("is_dense IS NULL")).unionByName(dense)
 
 
-def _co_ratings(ratings: DataFrame) -> DataFrame:
-    """The stars `x` and `y` that a user who is not prolific gave to businesses `first < second`."""
-    aside_cnt = F.zeroifnull(F.array_size("aside")).alias("aside_cnt")
-    rated = F.array_sort(F.collect_list(F.struct("business_id", "label", aside_cnt)))
+def _varied_businesses(ratings: DataFrame, businesses: IdCodes, needed: int) -> DataFrame:
+    """Those that can have a neighbour, with their `place` by popularity and their `share_cnt`."""
+    counts = ratings.groupBy(F.col("business_code").alias("code")).agg(
+        F.count("*").alias("rater_cnt"), (F.min("label") < F.max("label")).alias("varies")
+    )
+    varied = counts.where(f"rater_cnt >= {needed} AND varies").join(businesses.names, "code")
+    return number_rows(scratch_table(varied, "varied"), ["rater_cnt", "code"], "place").select(
+        *BUSINESS,
+        F.col("code").alias("business_code"),
+        F.col("place").cast("int"),
+        F.ceil(F.col("rater_cnt") / RATERS_PER_TASK).alias("share_cnt"),
+    )
+
+
+def _co_ratings(ratings: DataFrame, pair_cnt: float | None) -> DataFrame:
+    """The stars `x` and `y` that a user who is not prolific gave to the places `first < second`.
+
+    Each `first` and `share` lies in one partition. The share is null where there is only one.
+    """
+    share = F.expr("if(share_cnt > 1, pmod(user_id, share_cnt), NULL) AS share")
+    rated = F.sort_array(F.collect_list(F.struct("place", "label", "aside_cnt", share)))
+    # Fixed partition counts: adaptive execution would size the tasks by their small input.
+    partitions = shuffle_partitions(ratings.sparkSession)
     return (
-        # A fixed partition count: adaptive execution would size the tasks by their small input.
-        ratings.repartition(shuffle_partitions(ratings.sparkSession), *USER)
+        ratings.repartition(partitions, *USER)
         .groupBy(*USER)
         .agg(rated.alias("rated"))
-        .selectExpr("rated", "posexplode(rated) AS (earlier, b)")
-        .selectExpr("explode(slice(rated, 1, earlier)) AS a", "b")
+        .selectExpr("rated", "rated.place AS places", "rated.label AS labels", "size(rated) AS n")
+        .selectExpr("places", "labels", "n", "posexplode(slice(rated, 1, n - 1)) AS (earlier, a)")
         .selectExpr(
-            "a.business_id AS first",
-            "b.business_id AS second",
+            "a.place AS first",
+            "a.share",
+            "a.aside_cnt",
             "a.label AS x",
-            "b.label AS y",
-            "least(a.aside_cnt, b.aside_cnt) AS aside_cnt",
+            "slice(places, earlier + 2, n) AS second",
+            "slice(labels, earlier + 2, n) AS y",
         )
+        .repartition(max(partitions, int(pair_cnt or 0) // PAIRS_PER_TASK), "first", "share")
+        .selectExpr("first", "share", "aside_cnt", "x", "inline(arrays_zip(second, y))")
+    )
+
+
+def _possible_pairs(pairs: DataFrame, places: DataFrame, needed: int) -> DataFrame:
+    """The `_MOMENTS` and `aside_cnt` of ids `first < second` that may have enough common raters."""
+    shares = pairs.groupBy("first", "share", "second", "aside_cnt").agg(*_moments_of_raters())
+    possible = shares.where(f"share IS NOT NULL OR n + aside_cnt >= {needed}")
+    moments = _merged(possible, F.max("aside_cnt").alias("aside_cnt"))
+    moments = scratch_table(moments.where(f"n + aside_cnt >= {needed}"), "moments")
+    ends = [
+        (places.select("place", *BUSINESS, "aside_cnt").toDF(end, f"{end}_id", f"{end}_cnt"), [end])
+        for end in ("first", "second")
+    ]
+    named = lookup(moments.withColumn("pair", F.xxhash64("first", "second")), *ends, row_id="pair")
+    swaps = [(f"{kind}_x", f"{kind}_y") for kind in ("sum", "min", "max")] + [("sum_xx", "sum_yy")]
+    mirror = dict(swaps) | {y: x for x, y in swaps}
+    return named.selectExpr(
+        "least(first_id, second_id) AS first",
+        "greatest(first_id, second_id) AS second",
+        *(f"if(first_id < second_id, {own}, {mirror.get(own, own)}) AS {own}" for own in _MOMENTS),
+        "least(first_cnt, second_cnt) AS aside_cnt",
     )
 
 
@@ -181,13 +267,11 @@ def _with_set_aside(
         return candidates
     columns = ["first", "second", *_MOMENTS, "aside_cnt"]
     candidates = scratch_table(candidates.select(columns), "candidates")
-    missed = _set_aside_co_ratings(candidates.where("aside_cnt > 0"), set_aside, by_prolific)
-    return (
-        candidates.drop("aside_cnt")
-        .unionByName(missed.groupBy("first", "second").agg(*_moments_of_raters()))
-        .groupBy("first", "second")
-        .agg(*(combine(name).alias(name) for name, (_, combine) in _MOMENTS.items()))
-    )
+    unfinished = candidates.where("aside_cnt > 0").drop("aside_cnt")
+    missed = _set_aside_co_ratings(unfinished, set_aside, by_prolific)
+    missed = missed.groupBy("first", "second").agg(*_moments_of_raters())
+    whole = candidates.where("aside_cnt = 0").drop("aside_cnt")
+    return whole.unionByName(_merged(unfinished.unionByName(missed)))
 
 
 def _set_aside_co_ratings(
@@ -227,6 +311,12 @@ def _moments_of_raters() -> list[Column]:
     return [combine(F.expr(value)).alias(name) for name, (value, combine) in _MOMENTS.items()]
 
 
+def _merged(moments: DataFrame, *others: Column) -> DataFrame:
+    """One row of `_MOMENTS` per pair, from those of several groups of its raters."""
+    totals = (combine(name).alias(name) for name, (_, combine) in _MOMENTS.items())
+    return moments.groupBy("first", "second").agg(*totals, *others)
+
+
 def _similarities(moments: DataFrame, min_co_raters: int) -> DataFrame:
     """Both ways, the pairs with enough common raters, varying stars and a positive correlation."""
     spreads = F.expr("(n * sum_xx - sum_x * sum_x) * (n * sum_yy - sum_y * sum_y)")
