@@ -43,7 +43,8 @@ def build_catalogue(
     def kind(encoded: pd.Series) -> pd.Series:
         return tiles.kinds(forest.value, encoded)
 
-    encoded = businesses.select(*BUSINESS, "city", encoded_array(BUSINESS_FEATURES).alias("slots"))
+    described = businesses.select(*BUSINESS, "city", *BUSINESS_FEATURES)
+    encoded = described.withColumn("slots", encoded_array(BUSINESS_FEATURES))
     alike = ("city", "kind")
     sorted_in = checkpoint(encoded.withColumn("kind", kind("slots")))
     listed = number_rows(sorted_in, [*alike, *BUSINESS], "place")

@@ -4,12 +4,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.features.encoding import encoded_array
-from starcast.features.sides import SideTables
+from starcast.features.sides import BUSINESS_FEATURES, USER_FEATURES, SideTables
 from starcast.models.blended import BlendedModel
 from starcast.operators.lookup import lookup
 from starcast.operators.ranking import top_per_group
@@ -57,21 +58,36 @@ def recommend(
     residents = scratch_table(_residents(visits, catalogue), "residents")
 
     untipped = residents.withColumn("tip_cnt", F.lit(0))
-    profiles = lookup(untipped, (sides.users, USER), row_id="user_id")
+    profiles = scratch_table(lookup(untipped, (sides.users, USER), row_id="user_id"), "users")
     users = profiles.select(*USER, *CITY, "visit_cnt", encoded_array(USER_SIDE).alias("slots"))
-    best = _best_unvisited(forest, scratch_table(users, "users"), catalogue, visits, settings)
+    found = _best_unvisited(forest, users, catalogue, visits, settings)
+
+    homes = profiles.selectExpr(*USER, "city AS home_city", "candidate_cnt", *USER_FEATURES)
+    tipped = _best_tipped(model, visits, homes.select(*USER, "home_city"), sides, settings.top)
+    # Pairs bring their business's features along, so one shuffle by user serves all that follows.
+    pairs = stack_tables([found.withColumn("tip_cnt", F.lit(0)), tipped])
+    tipped_first = [F.desc_nulls_first("score"), "business_id"]
+    shortlist = top_per_group(pairs, USER, tipped_first, 2 * settings.top).drop("score", "rank_no")
+    columns = ("home_city", "candidate_cnt", "business_id", "prediction")
+    scored = model.predict(shortlist.join(homes, "user_id")).select(*USER, *columns)
+    return top_per_group(scored, USER, _best_first(), settings.top).select(
+        *USER, "rank_no", *columns
+    )
 
-    homes = residents.select(*USER, F.col("city").alias("home_city"), "candidate_cnt")
-    tipped = lookup(visits.where("rating_cnt = 0"), (homes, USER), row_id="business_id")
-    shortlist = best.union(tipped.where("city = home_city").select(*PAIR))
-    shortlist = scratch_table(shortlist.withColumn("pair_hash", F.xxhash64(*PAIR)), "shortlist")
 
-    scored = model.predict(sides.attach(shortlist, row_id="pair_hash")).select(*PAIR, "prediction")
-    return (
-        top_per_group(scored, USER, [F.desc("prediction"), "business_id"], settings.top)
-        .join(homes, "user_id")
-        .select("user_id", "rank_no", "home_city", "candidate_cnt", "business_id", "prediction")
-    )
+def _best_first() -> list[Column | str]:
+    return [F.desc("prediction"), "business_id"]
+
+
+def _best_tipped(
+    model: BlendedModel, visits: DataFrame, homes: DataFrame, sides: SideTables, top: int
+) -> DataFrame:
+    """Each user's best candidates among those they tipped, with all but the user's features."""
+    tipped = lookup(visits.where("rating_cnt = 0"), (homes, USER), row_id="business_id")
+    pairs = tipped.where("city = home_city").select(*PAIR, F.xxhash64(*PAIR).alias("pair_hash"))
+    scored = model.predict(sides.attach(scratch_table(pairs, "tipped"), row_id="pair_hash"))
+    best = top_per_group(scored, USER, _best_first(), top)
+    return best.select(*PAIR, *BUSINESS_FEATURES, "tip_cnt")
 
 
 def _visits(ratings: DataFrame, tips: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -118,7 +134,7 @@ def _best_unvisited(
         seekers = users.join(floors, "user_id", "left").fillna(float("-inf"), ["floor"])
         meetings = _promising_blocks(forest, seekers, others, settings)
         found = found.union(search(lookup(meetings, (users, USER), row_id="block")))
-    return top_per_group(found, USER, [F.desc("score"), "business_id"], top).select(*PAIR)
+    return found
 
 
 def _promising_blocks(
@@ -151,16 +167,22 @@ def _best_of_blocks(
     settings: RecommendSettings,
     meetings: DataFrame,
 ) -> DataFrame:
-    """`user_id, business_id, score` of each user's best in each `block` that they are to meet."""
+    """Each user's best in each `block` that they are to meet: ids, `score`, business features."""
     skips = visits.groupBy(*USER, "block").agg(F.collect_list("business_id").alias("skip"))
-    top = settings.top
+    top, described = settings.top, [*BUSINESS, *BUSINESS_FEATURES]
+    features = (f"{name} {kind}" for name, kind in catalogue.select(*BUSINESS_FEATURES).dtypes)
+
+    def best(people: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
+        found = tiles.best_in_tile(forest.value, people, places, top)
+        return found.merge(places[described], on="business_id")
+
     return _in_tiles(
         meetings.select("block", *USER, "slots").join(skips, [*USER, "block"], "left"),
-        catalogue.select("block", *BUSINESS, "kind", "slots"),
+        catalogue.select("block", *described, "kind", "slots"),
         ["block"],
         settings.tile_users,
-        lambda people, places: tiles.best_in_tile(forest.value, people, places, top),
-        "user_id string, business_id string, score double",
+        best,
+        f"user_id string, business_id string, score double, {', '.join(features)}",
     )
 
 

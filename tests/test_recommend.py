@@ -180,3 +180,21 @@ def test_deep_trees_score_only_the_promising_part_of_a_large_city(spark, tmp_pat
 def test_no_home_city_or_no_candidate_gives_no_rows(spark, tmp_path, city):
     rows = {"ratings": [(1, "u", "b", 4.0)], "business_profiles": [(1, "b", 4.0, 1.0, None, city)]}
     assert recommend_businesses(spark, write_tables(tmp_path, rows), TINY).isEmpty()
+
+
+def test_only_tipped_pairs_are_joined_to_the_side_tables(spark, tmp_path, monkeypatch):
+    rows = {
+        "business_profiles": [(n, f"b{n}", n % 5 + 1.0, 1.0, None, "Ayr") for n in range(30)],
+        "ratings": [(n, f"u{n % 8}", f"b{n}", n % 5 + 1.0) for n in range(20)],
+        "tips": [("u0", f"b{n}", None) for n in range(20, 27)],
+    }
+    joined, attach = [], SideTables.attach
+
+    def counting(sides, pairs, **options):
+        if "line_no" not in pairs.columns:
+            joined.append(pairs.count())
+        return attach(sides, pairs, **options)
+
+    monkeypatch.setattr(SideTables, "attach", counting)
+    assert_exact(spark, write_tables(tmp_path, rows), RecommendSettings(top=3))
+    assert joined == [7]
