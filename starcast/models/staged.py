@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.functions.errors import rmse
-from starcast.models.boosting import BoostedModel
+from starcast.models.boosting import BoostedModel, needs_packing
 from starcast.models.settings import BoostingSettings
 from starcast.storage import files
 from starcast.storage.outputs import require_empty
 from starcast.storage.scratch import checkpoint
 
 MANIFEST = "stages.json"
+# Packed rows serve this many rounds. Each round's thresholds make their bins finer.
+ROUNDS_PER_PACKING = 20
 
 
 @dataclass(frozen=True)
@@ -28,14 +30,16 @@ class StagedModel:
 
     def extended(self, training: DataFrame, settings: BoostingSettings) -> "StagedModel":
         """This model and one more stage, fitted to rows from `training_rows`."""
-        rows, trees = self._residuals(training), []
-        for number in range(settings.rounds):
-            rows = checkpoint(rows)
-            tree = BoostedModel.fit(rows, replace(settings, rounds=1, seed=settings.seed + number))
-            rest = F.col("label") - settings.learning_rate * F.col("step")
-            rows = tree.predict(rows, "step").withColumn("label", rest).drop("step")
-            trees.append(tree)
-        stage = BoostedModel.summed(training.sparkSession, trees, settings.learning_rate)
+        rows, runs, row_cnt = self._residuals(training), [], training.count()
+        at_once = ROUNDS_PER_PACKING if needs_packing(row_cnt) else 1
+        for done in range(0, settings.rounds, at_once):
+            rows = checkpoint(rows) if runs or self.stages else rows
+            rounds = min(at_once, settings.rounds - done)
+            own = replace(settings, rounds=rounds, seed=settings.seed + done)
+            runs.append(BoostedModel.fit_shrunk(rows, row_cnt, own))
+            rest = F.col("label") - F.col("step")
+            rows = runs[-1].predict(rows, "step").withColumn("label", rest).drop("step")
+        stage = BoostedModel.summed(training.sparkSession, runs, settings.learning_rate)
         return StagedModel(self.start, (*self.stages, stage))
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -66,3 +66,15 @@ def test_packed_rows_serve_other_features_and_many_rounds(training, monkeypatch)
 
 def test_a_packed_fit_sees_only_the_rows_that_a_filter_leaves(training, monkeypatch):
     assert_packing_changes_nothing(monkeypatch, training.where("tip_cnt % 3 > 0"), TINY.model_a)
+
+
+def test_a_stage_packs_its_rows_once_for_many_rounds(spark, training, monkeypatch):
+    settings, start = replace(TINY.model_b, rounds=3), StagedModel(6.0)
+    (expected,) = start.extended(training, settings).stages
+    pack_everything(monkeypatch)
+    monkeypatch.setattr(staged, "ROUNDS_PER_PACKING", 2)
+    packings, pack = [], histograms.pack
+    monkeypatch.setattr(histograms, "pack", lambda *own: packings.append(own) or pack(*own))
+    (found,) = start.extended(training, settings).stages
+    assert_same_trees(spark, found, expected)
+    assert len(packings) == 2
