@@ -10,6 +10,7 @@ from starcast.features.sides import COUNT_FEATURES, FEATURES
 from starcast.functions.errors import squared_error
 from starcast.models.blended import BlendedModel
 from starcast.models.boosting import BoostedModel
+from starcast.models.packed import Fit
 from starcast.models.settings import BoostingSettings
 from starcast.operators.ranking import number_rows, top_overall
 from starcast.operators.stacking import stack_aggregates
@@ -35,12 +36,10 @@ def compare_feature_sets(
 ) -> DataFrame:
     """Fit one model per named set of features, and compare its held-out RMSE with the first's."""
     spark = holdout.training.sparkSession
-
-    def measure(features: Sequence[str]) -> float | None:
-        return holdout.rmse_by_round(BoostedModel.fit(holdout.training, settings, features))[-1]
-
+    fits = [Fit(settings, features) for features in variants.values()]
+    models = BoostedModel.fit_many(holdout.training, fits)
     labelled_cnt = holdout.held_out.count()
-    results = map_concurrently(spark, measure, variants.values())
+    results = map_concurrently(spark, lambda model: holdout.rmse_by_round(model)[-1], models)
     return report_frame(
         spark,
         [

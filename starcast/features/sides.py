@@ -139,7 +139,10 @@ class SideTables:
         A user or business without a profile gets nulls rather than defaults, so that a model can
         tell unknown from ordinary. Counts are 0 when there is nothing to count.
         """
-        joined = lookup(pairs, *self.keyed(), *extras, row_id=row_id)
+        tables = [*self.keyed(), *extras]
+        key_sets = [tuple(keys) for _, keys in tables]
+        tables.sort(key=lambda keyed: key_sets.index(tuple(keyed[1])))
+        joined = lookup(pairs, *tables, row_id=row_id, hashed=True)
         added = [name for table, keys in extras for name in table.columns if name not in keys]
         return joined.fillna(0, list(COUNT_FEATURES)).select(*pairs.columns, *added, *FEATURES)
 

@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import pandas as pd
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from starcast.features.encoding import encoded_vector
 from starcast.features.sides import FEATURES
-from starcast.models.packed import fit_packed
+from starcast.models.packed import Fit, fit_packed
 from starcast.models.settings import BoostingSettings
 from starcast.operators.lookup import plan_salting
+from starcast.session import run_concurrently
 from starcast.sources.tables import PAIR
 from starcast.storage import files
 from starcast.storage.scratch import checkpoint, scratch_folder, shared_folder
@@ -86,32 +88,30 @@ class BoostedModel:
         cls, training: DataFrame, settings: BoostingSettings, features: Sequence[str] = FEATURES
     ) -> "BoostedModel":
         """Fit to rows from `training_rows`, those with null features included."""
-        log.info("Fitting %s to %d features", settings, len(features))
+        return cls.fit_many(training, [Fit(settings, features)])[0]
+
+    @classmethod
+    def fit_many(
+        cls, training: DataFrame, fits: Sequence[Fit], row_cnt: int | None = None
+    ) -> list["BoostedModel"]:
+        """`fit` several models to the same rows, which are counted unless `row_cnt` is given."""
+        spark, learners = training.sparkSession, [_learner(fit.settings) for fit in fits]
+        for settings, features in fits:
+            log.info("Fitting %s to %d features", settings, len(features))
         # Without a checkpoint folder the learner's lineage would grow with every tree.
-        shared_folder(training.sparkSession)
-        learner = GBTRegressor(
-            featuresCol=_VECTOR,
-            predictionCol=_OUTPUT,
-            lossType="squared",
-            maxIter=settings.rounds,
-            maxDepth=settings.max_depth,
-            # MLlib fits each tree to twice the residual.
-            stepSize=settings.learning_rate / 2,
-            minInstancesPerNode=settings.min_leaf_rows,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-            cacheNodeIds=settings.cache_node_ids,
-            maxMemoryInMB=settings.histogram_mb,
-            checkpointInterval=settings.checkpoint_interval,
-        )
-        if needs_packing(row_cnt := training.count()):
-            trees = learner._copyValues(fit_packed(training, row_cnt, settings, features))
-            trees._transfer_params_to_java()
+        shared_folder(spark)
+        if fits and needs_packing(row_cnt := row_cnt or training.count()):
+            fitted = fit_packed(training, row_cnt, fits)
+            for learner, trees in zip(learners, fitted, strict=True):
+                learner._copyValues(trees)._transfer_params_to_java()
         else:
-            trees = learner.fit(_vectors(training, features))
-        return cls(trees, tuple(features), settings)
+            inputs = (_vectors(training, fit.features) for fit in fits)
+            jobs = (partial(own.fit, rows) for own, rows in zip(learners, inputs, strict=True))
+            fitted = run_concurrently(spark, *jobs)
+        return [
+            cls(trees, tuple(fit.features), fit.settings)
+            for trees, fit in zip(fitted, fits, strict=True)
+        ]
 
     @classmethod
     def fit_shrunk(
@@ -123,7 +123,8 @@ class BoostedModel:
             fitted = cls.fit(training, settings)
         else:
             shared_folder(spark)
-            trees = fit_packed(training, row_cnt, settings, FEATURES, separate_rounds=True)
+            fits = [Fit(settings, FEATURES)]
+            (trees,) = fit_packed(training, row_cnt, fits, separate_rounds=True)
             fitted = cls(trees, FEATURES, settings)
         return cls.summed(spark, [fitted], settings.learning_rate)
 
@@ -201,5 +202,25 @@ class BoostedModel:
         return BoostedModel(model, self.features, replace(self.settings, rounds=len(trees)))
 
 
+def _learner(settings: BoostingSettings) -> GBTRegressor:
+    return GBTRegressor(
+        featuresCol=_VECTOR,
+        predictionCol=_OUTPUT,
+        lossType="squared",
+        maxIter=settings.rounds,
+        maxDepth=settings.max_depth,
+        # MLlib fits each tree to twice the residual.
+        stepSize=settings.learning_rate / 2,
+        minInstancesPerNode=settings.min_leaf_rows,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        maxBins=settings.max_bins,
+        seed=settings.seed,
+        cacheNodeIds=settings.cache_node_ids,
+        maxMemoryInMB=settings.histogram_mb,
+        checkpointInterval=settings.checkpoint_interval,
+    )
+
+
 def _vectors(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     return labelled.select("label", encoded_vector(features).alias(_VECTOR))

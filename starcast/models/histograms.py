@@ -1,14 +1,16 @@
 """Training rows packed into blocks of bin numbers, and the sums that a tree needs of them.
 
-A rating takes about 20 bytes here: one per feature, its residual, and a bit for each round that
-draws it. Spark caches the blocks, and adds up what the tasks count in them.
+A rating takes a byte per feature here, a bit for each round that draws it, and its residual under
+each model. Spark caches the blocks, and adds up what the tasks count in them.
 """
 
+import math
 import operator
 import pickle
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +21,38 @@ from pyspark.sql import functions as F
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_ROWS = 100_000
+# The arrays that a pass makes of so many rows stay in the processor's cache.
+BLOCK_ROWS = 30_000
 # Beyond this size in all, the tasks' sums are first merged on the executors.
 MAX_COLLECTED_BYTES = 64 * 2**20
-
-# Bins by feature and row, where 0 is null; a byte per eight rounds and row; and the residuals.
-Block = tuple[np.ndarray, np.ndarray, np.ndarray]
-# A tree's `depth`, and per node its `feature`, `last_left` bin, `nulls_right`, `left` and `value`.
+# Several features are counted at once while their joint bins, over all nodes, are at most these.
+MAX_JOINT_BINS = 2**16
+# In so many top levels, comparing all rows at every node is cheaper than looking up each row's.
+COMPARED_LEVELS = 5
+
+# Bins by feature and row, where 0 is null; a byte per eight draws and row; and residuals by model.
+Block = tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]
+# Per node of a tree its `depth`, `feature`, `last_left` bin, `nulls_right`, `left` and `value`.
 # A right child follows the left one, and a leaf is its own left child.
 Paths = dict[str, np.ndarray]
 
 
+class Level(NamedTuple):
+    """The `nodes` of a tree whose rows are to be summed, and the `draw` that those must be in.
+
+    `cells` maps each feature's bins to its own cells, which follow those of the feature before.
+    """
+
+    tree: Paths
+    nodes: Sequence[int]
+    cells: Sequence[np.ndarray]
+    draw: int | None
+
+
 def pack(
     training: DataFrame, edges: dict[str, np.ndarray], draws: Sequence[Column], tasks: int
 ) -> RDD:
-    """The rows as blocks, binned by each feature's `edges`. `draws` has a flag per round."""
+    """The rows binned by each feature's `edges`, as blocks with labels in place of residuals."""
     bin_type = np.min_scalar_type(max(map(len, edges.values())) + 2)
     bits = [F.shiftleft(draw.cast("int"), number % 8) for number, draw in enumerate(draws)]
     flags = {f"_draw_{n}": reduce(operator.add, bits[n : n + 8]) for n in range(0, len(bits), 8)}
@@ -67,56 +86,116 @@ def pack(
     return blocks.coalesce(tasks).map(lambda row: pickle.loads(row.block))
 
 
-def less_tree(blocks: RDD, tree: Paths, rate: float) -> RDD:
-    """The blocks with `rate` times a tree's predictions taken off their residuals."""
-    steps = rate * tree["value"]
-    return blocks.map(lambda b: (b[0], b[1], b[2] - steps.take(_reached(tree, b[0]))))
+def unexplained(labelled: RDD, models: Sequence[int]) -> RDD:
+    """The blocks from `pack` with their labels as the residuals of each model."""
+    return labelled.map(lambda b: (b[0], b[1], dict.fromkeys(models, b[2])))
 
 
-def node_sums(
-    blocks: RDD, tree: Paths, nodes: Sequence[int], cells: Sequence[np.ndarray], round_no: int
-) -> np.ndarray:
-    """Per node, of the rows that the round draws: counts by cell, residuals by cell, all squares.
+def less_trees(blocks: RDD, trees: Mapping[int, tuple[Paths, float]]) -> RDD:
+    """The blocks with just these models' residuals, less a rate times their tree's predictions."""
 
-    `cells` maps each feature's bins to its own cells, which follow those of the feature before.
-    """
-    starts = np.cumsum([0, *(own[-1] + 1 for own in cells)])
-    place_of = np.full(len(tree["left"]), -1)
-    place_of[nodes], node_cnt = np.arange(len(nodes)), len(nodes)
+    def lessen(block: Block) -> Block:
+        bins, drawn, residuals = block
+        rests = {
+            model: residuals[model] - (rate * tree["value"]).take(_reached(tree, bins))
+            for model, (tree, rate) in trees.items()
+        }
+        return bins, drawn, rests
+
+    return blocks.map(lessen)
 
-    def add_up(some: Iterator[Block]) -> Iterator[np.ndarray]:
-        (counts, sums), squares = np.zeros((2, starts[-1] * node_cnt)), np.zeros(node_cnt)
+
+def node_sums(blocks: RDD, levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
+    """From one pass, per model and node: counts by cell, residuals by cell, and all squares."""
+
+    def add_up(some: Iterator[Block]) -> Iterator[dict[int, np.ndarray]]:
+        tallies = {model: _Tally(level) for model, level in levels.items()}
         for bins, drawn, residuals in some:
-            places = place_of.take(_reached(tree, bins))
-            is_wanted = places >= 0
-            if len(drawn):
-                is_wanted &= (drawn[round_no // 8] & (1 << round_no % 8)) > 0
-            rows = np.flatnonzero(is_wanted)
-            places, rests = places.take(rows), residuals.take(rows)
-            squares += np.bincount(places, rests * rests, node_cnt)
-            for feature, own in enumerate(cells):
-                low, high = starts[feature : feature + 2] * node_cnt
-                keys = (own * node_cnt).take(bins[feature].take(rows))
-                keys += places
-                counts[low:high] += np.bincount(keys, minlength=high - low)
-                sums[low:high] += np.bincount(keys, rests, high - low)
-        yield np.concatenate([counts, sums, squares])
+            for model, tally in tallies.items():
+                tally.add(bins, drawn, residuals[model])
+        yield {model: tally.by_cell() for model, tally in tallies.items()}
+
+    def merge(some: dict, others: dict) -> dict:
+        return {model: sums + others[model] for model, sums in some.items()}
 
     parts = blocks.mapPartitions(add_up)
-    is_small = 16 * starts[-1] * node_cnt * blocks.getNumPartitions() <= MAX_COLLECTED_BYTES
-    total = parts.reduce(operator.add) if is_small else parts.treeReduce(operator.add)
-    return total.reshape(-1, node_cnt).T
+    cell_cnt = sum(len(own.nodes) * (c[-1] + 1) for own in levels.values() for c in own.cells)
+    is_small = 16 * cell_cnt * blocks.getNumPartitions() <= MAX_COLLECTED_BYTES
+    return parts.reduce(merge) if is_small else parts.treeReduce(merge)
+
+
+class _Tally:
+    """A task's sums for one level, by node and by the joint bin of each group of features.
+
+    Counts are the real part and residuals the imaginary one, so that one step adds a row to both.
+    """
+
+    def __init__(self, level: Level) -> None:
+        self.level, node_cnt = level, len(level.nodes)
+        self.place_of = np.full(len(level.tree["left"]), -1, np.int32)
+        self.place_of[level.nodes] = np.arange(node_cnt)
+        self.groups = _feature_groups(level.cells, MAX_JOINT_BINS // node_cnt)
+        self.width = max(math.prod(group.values()) for group in self.groups)
+        self.sums = np.zeros((len(self.groups), node_cnt * self.width), complex)
+        self.squares = np.zeros(node_cnt)
+
+    def add(self, bins: np.ndarray, drawn: np.ndarray, residuals: np.ndarray) -> None:
+        places = self.place_of.take(_reached(self.level.tree, bins))
+        is_wanted = places >= 0
+        if (draw := self.level.draw) is not None:
+            is_wanted &= (drawn[draw // 8] & (1 << draw % 8)) > 0
+        rows = np.flatnonzero(is_wanted)
+        places, rests = places.take(rows).astype(np.intp), residuals.take(rows)
+        self.squares += np.bincount(places, rests * rests, len(self.squares))
+        starts, amounts = places * self.width, np.ones(len(rows), complex)
+        amounts.imag = rests
+        for (first, *others), sums in zip(self.groups, self.sums, strict=True):
+            joint = bins[first]
+            for feature in others:
+                joint = np.multiply(joint, len(self.level.cells[feature]), dtype=np.uint16)
+                joint += bins[feature]
+            np.add.at(sums, starts + joint.take(rows), amounts)
+
+    def by_cell(self) -> np.ndarray:
+        node_cnt, cells = len(self.squares), self.level.cells
+        found = [np.zeros((node_cnt, own[-1] + 1), complex) for own in cells]
+        for group, sums in zip(self.groups, self.sums, strict=True):
+            joint = sums.reshape(node_cnt, -1)[:, : math.prod(group.values())]
+            for feature, bin_cnt in group.items():
+                joint = joint.reshape(node_cnt, bin_cnt, -1)
+                firsts = np.unique(cells[feature], return_index=True)[1]
+                found[feature] = np.add.reduceat(joint.sum(axis=2), firsts, axis=1)
+                joint = joint.sum(axis=1)
+        both = np.hstack(found)
+        return np.column_stack([both.real, both.imag, self.squares])
+
+
+def _feature_groups(cells: Sequence[np.ndarray], limit: int) -> list[dict[int, int]]:
+    """Features with their numbers of bins, grouped so that a group has up to `limit` joint bins.
+
+    Features without a split are left out, except for the first, which gives a node's totals.
+    """
+    counted = {n: len(own) for n, own in enumerate(cells) if n == 0 or own[-1] > 1}
+    groups = []
+    for feature, bin_cnt in sorted(counted.items(), key=lambda item: -item[1]):
+        roomy = (group for group in groups if math.prod(group.values()) * bin_cnt <= limit)
+        if (group := next(roomy, None)) is None:
+            groups.append(group := {})
+        group[feature] = bin_cnt
+    return groups
 
 
 def _reached(tree: Paths, bins: np.ndarray) -> np.ndarray:
     """The leaf of each row."""
-    row_cnt = bins.shape[1]
-    rows, node, offsets = np.arange(row_cnt), np.zeros(row_cnt, np.intp), tree["feature"] * row_cnt
+    row_cnt, steps = bins.shape[1], tree["left"] - np.arange(len(tree["left"]))
     # Taking one off an unsigned bin turns null from the lowest into the highest.
     shift = tree["nulls_right"].astype(bins.dtype)
     last_left = tree["last_left"].astype(bins.dtype) - shift
-    for depth in range(tree["depth"]):
-        at = node if depth else 0
-        own = bins.take(offsets.take(at) + rows) if depth else bins[tree["feature"][0]]
-        node = tree["left"].take(at) + (own - shift.take(at) > last_left.take(at))
+    node = np.zeros(row_cnt, np.uint8)
+    for at in np.flatnonzero((steps > 0) & (tree["depth"] < COMPARED_LEVELS)).tolist():
+        goes_right = bins[tree["feature"][at]] - shift[at] > last_left[at]
+        node += (node == at).view(np.uint8) * (goes_right.view(np.uint8) + np.uint8(steps[at]))
+    for _ in range(COMPARED_LEVELS, tree["depth"].max()):
+        own = bins.take((tree["feature"] * row_cnt).take(node) + np.arange(row_cnt))
+        node = tree["left"].take(node) + (own - shift.take(node) > last_left.take(node))
     return node

@@ -1,13 +1,14 @@
 """Boosting for ratings that are too many for MLlib's learner, which caches objects for each.
 
-Each tree level is one Spark aggregation over the packed rows (see `histograms`). Thresholds, rows
-and features are drawn as that learner draws them, so the trees are the ones that it would fit,
-except where rounding decides between equally good splits. The result is an MLlib model.
+Each tree level is one Spark aggregation over the packed rows (see `histograms`), and models that
+are fitted to the same rows share the packing and those passes. Thresholds, rows and features are
+drawn as that learner draws them, so the trees are the ones that it would fit, except where rounding
+decides between equally good splits. The results are MLlib models.
 """
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, repeat
 from threading import BoundedSemaphore
@@ -16,10 +17,10 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.features.encoding import slots
+from starcast.features.encoding import Slot, slots
 from starcast.models import histograms
 from starcast.models.settings import BoostingSettings
 from starcast.session import map_concurrently, report_frame, whole_waves
@@ -30,7 +31,9 @@ ROWS_PER_TASK = 4_000_000
 MIN_QUANTILE_ROWS = 10_000
 # Relative differences below this are rounding.
 TOLERANCE = 1e-10
-# Two fits keep the executors busy. More would only multiply the cached blocks.
+# Each model of a pass adds eight bytes to every cached row.
+MODELS_PER_PASS = 3
+# Two packings keep the executors busy. More would only multiply the cached blocks.
 _TURNS = BoundedSemaphore(2)
 _NODE_SCHEMA = (
     "treeID int, nodeData struct<id: int, prediction: double, impurity: double,"
@@ -41,6 +44,13 @@ _NODE_SCHEMA = (
 )
 
 
+class Fit(NamedTuple):
+    """A model that is to be fitted."""
+
+    settings: BoostingSettings
+    features: Sequence[str]
+
+
 class _Split(NamedTuple):
     slot: int
     feature: int
@@ -48,6 +58,14 @@ class _Split(NamedTuple):
     nulls_right: bool
 
 
+class _Round(NamedTuple):
+    fit: Fit
+    seed: int
+    rate: float
+    draw: int | None
+    splits: Sequence[_Split]
+
+
 @dataclass
 class _Node:
     rows: float
@@ -67,68 +85,140 @@ class _Node:
 
 
 def fit_packed(
-    training: DataFrame,
-    row_cnt: int,
-    settings: BoostingSettings,
-    features: Sequence[str],
-    separate_rounds: bool = False,
-) -> GBTRegressionModel:
-    """Fit to all `row_cnt` rows. The first tree is not shrunk, and all share their thresholds.
+    training: DataFrame, row_cnt: int, fits: Sequence[Fit], separate_rounds: bool = False
+) -> list[GBTRegressionModel]:
+    """Fit each model to all `row_cnt` rows. Its first tree is not shrunk, and all share thresholds.
 
     With `separate_rounds`, each round is a fit of its own instead: shrunk, and with its own seed.
     """
-    spark, numbers = training.sparkSession, range(settings.rounds)
-    seeds = [settings.seed + number for number in numbers]
-    rates = [settings.learning_rate if number or separate_rounds else 1 for number in numbers]
-    draws = [F.rand(seed + 1) < settings.row_share for seed in seeds if settings.row_share < 1]
+    spark = training.sparkSession
+    features = list(dict.fromkeys(name for fit in fits for name in fit.features))
     with _TURNS:
-        choices = map_concurrently(
-            spark,
-            lambda seed: _candidate_splits(training, row_cnt, features, settings.max_bins, seed),
-            seeds if separate_rounds else seeds[:1],
-        )
-        edges = _edges([split for splits in choices for split in splits], len(features))
+        plans, draws = _plan_rounds(training, row_cnt, fits, features, separate_rounds)
+        splits = {split for plan in plans for own in plan for split in own.splits}
+        edges = _edges(list(splits), len(features))
         tasks = whole_waves(spark, row_cnt, ROWS_PER_TASK)
-        blocks = histograms.pack(training, dict(zip(features, edges, strict=True)), draws, tasks)
-        trees, held = [], []
+        labelled = histograms.pack(training, dict(zip(features, edges, strict=True)), draws, tasks)
+        labelled.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         try:
-            for number, seed, rate in zip(numbers, seeds, rates, strict=True):
+            forests = [
+                forest
+                for first in range(0, len(plans), MODELS_PER_PASS)
+                for forest in _boost(spark, labelled, edges, plans[first : first + MODELS_PER_PASS])
+            ]
+        finally:
+            labelled.unpersist()
+
+    def as_model(number: int) -> GBTRegressionModel:
+        rates = [own.rate for own in plans[number]]
+        return _as_model(spark, forests[number], rates, len(slots(fits[number].features)))
+
+    return map_concurrently(spark, as_model, range(len(fits)))
+
+
+def _plan_rounds(
+    training: DataFrame,
+    row_cnt: int,
+    fits: Sequence[Fit],
+    features: Sequence[str],
+    separate_rounds: bool,
+) -> tuple[list[list[_Round]], list[Column]]:
+    """Each model's rounds, and the draws of rows that they refer to. Equal draws are made once."""
+
+    def samples(settings: BoostingSettings) -> list[tuple[int, int]]:
+        numbers = range(settings.rounds if separate_rounds else 1)
+        return [(settings.max_bins, settings.seed + number) for number in numbers]
+
+    wanted = list({sample for fit in fits for sample in samples(fit.settings)})
+    found = map_concurrently(
+        training.sparkSession,
+        lambda sample: _candidate_thresholds(training, row_cnt, features, *sample),
+        wanted,
+    )
+    thresholds, draws = dict(zip(wanted, found, strict=True)), {}
+
+    def splits(fit: Fit, sample: tuple[int, int]) -> list[_Split]:
+        return [
+            _Split(number, features.index(slot.feature), threshold, slot.when_null > threshold)
+            for number, slot in enumerate(slots(fit.features))
+            for threshold in thresholds[sample][slot]
+        ]
+
+    def rounds(fit: Fit) -> Iterator[_Round]:
+        settings = fit.settings
+        choices = [splits(fit, sample) for sample in samples(settings)]
+        for number in range(settings.rounds):
+            seed, share = settings.seed + number, settings.row_share
+            rate = settings.learning_rate if number or separate_rounds else 1
+            draw = draws.setdefault((seed, share), len(draws)) if share < 1 else None
+            yield _Round(fit, seed, rate, draw, choices[number if separate_rounds else 0])
+
+    plans = [list(rounds(fit)) for fit in fits]
+    return plans, [F.rand(seed + 1) < share for seed, share in draws]
+
+
+def _boost(
+    spark: SparkSession, labelled: RDD, edges: Sequence[np.ndarray], plans: Sequence[list[_Round]]
+) -> list[list[list[_Node]]]:
+    """The trees of several models, grown round by round in the same passes."""
+    forests, held = [[] for _ in plans], []
+    blocks = histograms.unexplained(labelled, range(len(plans)))
+    try:
+        for number in range(max(map(len, plans))):
+            due = {model: plan[number] for model, plan in enumerate(plans) if number < len(plan)}
+            if number:
+                latest = {
+                    model: (_paths(forests[model][-1], edges), plans[model][number - 1].rate)
+                    for model in due
+                }
+                blocks = histograms.less_trees(blocks, latest)
                 held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-                interval = settings.checkpoint_interval
-                if number and interval > 0 and number % interval == 0:
+                intervals = (own.fit.settings.checkpoint_interval for own in due.values())
+                if any(interval > 0 and number % interval == 0 for interval in intervals):
                     blocks.checkpoint()
-                offers = _offered_slots(spark, len(slots(features)), settings.feature_share, seed)
-                splits = choices[number if separate_rounds else 0]
-                trees.append(_grow(blocks, edges, splits, offers, settings, number))
-                blocks = histograms.less_tree(blocks, _paths(trees[-1], edges), rate)
-                if len(held) > 1:
-                    held.pop(0).unpersist()
-        finally:
-            for stored in held:
-                stored.unpersist()
-    return _as_model(spark, trees, rates, len(slots(features)))
+            growing = {model: _grow(spark, edges, own) for model, own in due.items()}
+            for model, tree in _grow_together(blocks, growing).items():
+                forests[model].append(tree)
+            if len(held) > 1:
+                held.pop(0).unpersist()
+    finally:
+        for stored in held:
+            stored.unpersist()
+    return forests
+
+
+def _grow_together(blocks: RDD, growing: Mapping[int, Generator]) -> dict[int, list[_Node]]:
+    """Finish each model's tree, with one pass for the next level of all that still grow."""
+    levels, trees = {model: next(tree) for model, tree in growing.items()}, {}
+    while levels:
+        for model, sums in histograms.node_sums(blocks, levels).items():
+            try:
+                levels[model] = growing[model].send(sums)
+            except StopIteration as finished:
+                trees[model] = finished.value
+                del levels[model]
+    return trees
 
 
 def _generator(spark: SparkSession, seed: int):
     return spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed)
 
 
-def _candidate_splits(
+def _candidate_thresholds(
     training: DataFrame, row_cnt: int, features: Sequence[str], max_bins: int, seed: int
-) -> list[_Split]:
-    """The splits to try, at quantiles of the same bounded draw from which MLlib takes them."""
+) -> dict[Slot, list[float]]:
+    """The thresholds to try, at quantiles of the same bounded draw from which MLlib takes them."""
     spark, layout, bin_cnt = training.sparkSession, slots(features), min(max_bins, row_cnt)
-    values = training.select(*(slot.value().alias(f"slot_{n}") for n, slot in enumerate(layout)))
+    rows = training.select(*features)
     share = min(max(bin_cnt**2, MIN_QUANTILE_ROWS) / row_cnt, 1.0)
     if share < 1:
-        drawn = values._jdf.javaRDD().sample(False, share, _generator(spark, seed).nextInt())
-        values = DataFrame(spark._jsparkSession.createDataFrame(drawn, values._jdf.schema()), spark)
-    columns = values.toArrow().columns
-    return [
-        _Split(number, features.index(slot.feature), threshold, slot.when_null > threshold)
-        for number, (slot, column) in enumerate(zip(layout, columns, strict=True))
-        for threshold in _thresholds(column.to_numpy(), share * row_cnt, bin_cnt)
-    ]
+        drawn = rows._jdf.javaRDD().sample(False, share, _generator(spark, seed).nextInt())
+        rows = DataFrame(spark._jsparkSession.createDataFrame(drawn, rows._jdf.schema()), spark)
+    values = rows.select(*(slot.value().alias(f"slot_{n}") for n, slot in enumerate(layout)))
+    return {
+        slot: _thresholds(column.to_numpy(), share * row_cnt, bin_cnt)
+        for slot, column in zip(layout, values.toArrow().columns, strict=True)
+    }
 
 
 def _thresholds(values: np.ndarray, expected_cnt: float, bin_cnt: int) -> list[float]:
@@ -185,17 +275,17 @@ def _cells(
 
 
 def _grow(
-    blocks: RDD,
-    edges: Sequence[np.ndarray],
-    splits: Sequence[_Split],
-    offers: Iterator[np.ndarray],
-    settings: BoostingSettings,
-    round_no: int,
-) -> list[_Node]:
-    """One tree, level by level. Of two siblings the smaller is counted, and the other follows."""
+    spark: SparkSession, edges: Sequence[np.ndarray], planned: _Round
+) -> Generator[histograms.Level, np.ndarray, list[_Node]]:
+    """One tree, which yields level after level and is sent the sums of each.
+
+    Of two siblings the smaller is counted, and the other follows.
+    """
+    (settings, features), splits = planned.fit, planned.splits
+    offers = _offered_slots(spark, len(slots(features)), settings.feature_share, planned.seed)
     cells, goes_left = _cells(edges, splits)
     width, slot_of = len(goes_left), np.array([split.slot for split in splits], int)
-    sums = histograms.node_sums(blocks, _paths([_Node(0, 0)], edges), [0], cells, round_no)
+    sums = yield histograms.Level(_paths([_Node(0, 0)], edges), [0], cells, planned.draw)
     nodes, level = [_Node(*sums[0, :-1].reshape(2, -1)[:, : cells[0][-1] + 1].sum(axis=1))], [0]
     for depth in range(1, settings.max_depth + 1):
         lefts = sums[:, :width] @ goes_left, sums[:, width:-1] @ goes_left
@@ -219,7 +309,7 @@ def _grow(
             break
         siblings = [sorted((left, left + 1), key=lambda n: nodes[n].rows) for left in parents]
         smaller, larger = map(list, zip(*siblings, strict=True))
-        counted = histograms.node_sums(blocks, _paths(nodes, edges), smaller, cells, round_no)
+        counted = yield histograms.Level(_paths(nodes, edges), smaller, cells, planned.draw)
         both = np.concatenate([counted, np.stack(list(parents.values())) - counted])
         order = np.argsort(smaller + larger)[::-1]
         level, sums = np.take(smaller + larger, order), both[order]
@@ -237,7 +327,7 @@ def _paths(nodes: Sequence[_Node], edges: Sequence[np.ndarray]) -> histograms.Pa
             rows.append((0, -1, False, number, node.value))
     names = ("feature", "last_left", "nulls_right", "left", "value")
     columns = map(np.array, zip(*rows, strict=True))
-    return {**dict(zip(names, columns, strict=True)), "depth": max(depths)}
+    return {**dict(zip(names, columns, strict=True)), "depth": np.array(depths)}
 
 
 def _as_model(

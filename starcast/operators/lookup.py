@@ -6,6 +6,7 @@ side is an aggregate on the join key, which is the shape of nearly every lookup
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from starcast.session import estimated_bytes, shuffle_partitions
 SALT = "_salt"
 MIN_HOT_ROWS = 1_000
 SALTS_PER_PARTITION = 4
+# The stored size per shuffle partition up to which a table may be joined from memory.
+MAX_HASHED_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -51,9 +54,14 @@ class Salting:
             return table
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
 
-    def join(self, scattered: DataFrame, table: DataFrame) -> DataFrame:
-        """Left-join the table to facts that went through `scatter`."""
-        return scattered.join(self.replicate(table), self.join_keys, "left").drop(SALT)
+    def join(self, scattered: DataFrame, *tables: DataFrame, hashed: bool = False) -> DataFrame:
+        """Left-join the tables to facts that went through `scatter`, in one shuffle of those."""
+        for table in tables:
+            rows = self.replicate(table)
+            if hashed and not _fits_broadcast(table) and _fits_hashing(table):
+                rows = rows.hint("shuffle_hash")
+            scattered = scattered.join(rows, self.join_keys, "left")
+        return scattered.drop(SALT)
 
     def _salt_count(self) -> Column:
         # As text, because a call into the JVM for each of thousands of literals is slow.
@@ -98,6 +106,7 @@ def lookup(
     *tables: tuple[DataFrame, Sequence[str]],
     row_id: str = "line_no",
     planned: Iterable[Salting] = (),
+    hashed: bool = False,
 ) -> DataFrame:
     """Add the columns of each `(table, keys)` to every fact, null where the key has no row.
 
@@ -105,14 +114,18 @@ def lookup(
     Spark broadcasts a table that is marked for it or is under the session's size threshold. Any
     other is joined through a shuffle in which the hot keys are salted. Finding those takes a pass
     over the facts, unless they were `planned` already, as on the table that the facts come from.
+
+    Successive tables with the same keys share their shuffle. With `hashed`, a task holds its part
+    of a shuffled table in memory if that is small enough, and the facts are not sorted.
     """
-    shuffled = [tuple(keys) for table, keys in tables if not _fits_broadcast(table)]
+    shuffled = dict.fromkeys(tuple(keys) for table, keys in tables if not _fits_broadcast(table))
     saltings = {salting.keys: salting for salting in planned if salting.keys in shuffled}
     measured = plan_salting(facts, *(keys for keys in shuffled if keys not in saltings))
     saltings |= {salting.keys: salting for salting in measured}
-    for table, keys in tables:
-        salting = saltings.get(tuple(keys), Salting(tuple(keys)))
-        facts = salting.join(salting.scatter(facts, row_id), table)
+    for keys, alike in groupby(tables, lambda keyed: tuple(keyed[1])):
+        salting = saltings.get(keys, Salting(keys))
+        scattered = salting.scatter(facts, row_id)
+        facts = salting.join(scattered, *(table for table, _ in alike), hashed=hashed)
     return facts
 
 
@@ -120,3 +133,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
     settings = table.sparkSession._jsparkSession.sessionState().conf()
     is_marked = table._jdf.queryExecution().analyzed().nodeName() == "ResolvedHint"
     return is_marked or estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+def _fits_hashing(table: DataFrame) -> bool:
+    return estimated_bytes(table) <= MAX_HASHED_BYTES * shuffle_partitions(table.sparkSession)

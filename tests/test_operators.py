@@ -129,3 +129,13 @@ def test_running_totals_do_not_depend_on_the_slices(spark, slice_rows):
         (name, upto, sum(own)) for name, own in amounts.items() for upto in accumulate(own)
     ]
     assert totals.toPandas().value_counts(["name", "slice_no"]).max() <= 2 * slice_rows
+
+
+def test_tables_with_the_same_keys_share_one_unsorted_shuffle(spark, facts, no_broadcast):
+    tables = [(spark.range(5).selectExpr("id AS key", f"-id AS {name}"), ["key"]) for name in "ab"]
+    joined = lookup(facts, *tables, hashed=True)
+    plan = executed_plan(joined)
+    assert plan.count("Exchange hashpartitioning(key") == 3
+    assert "Sort" not in plan
+    plain = facts.join(tables[0][0], "key", "left").join(tables[1][0], "key", "left")
+    assert rows_of(joined) == rows_of(plain)

@@ -7,6 +7,8 @@ import pytest
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from starcast.evaluation.holdout import Holdout
+from starcast.evaluation.importance import compare_feature_sets
 from starcast.features.sides import COUNT_FEATURES, FEATURES
 from starcast.models import boosting, histograms, staged
 from starcast.models.boosting import BoostedModel, training_rows
@@ -78,3 +80,25 @@ def test_a_stage_packs_its_rows_once_for_many_rounds(spark, training, monkeypatc
     (found,) = start.extended(training, settings).stages
     assert_same_trees(spark, found, expected)
     assert len(packings) == 2
+
+
+def record_calls(monkeypatch, name):
+    calls, original = [], getattr(histograms, name)
+    monkeypatch.setattr(histograms, name, lambda *own: calls.append(name) or original(*own))
+    return calls
+
+
+def test_feature_sets_share_one_packing_and_their_passes(training, monkeypatch):
+    flagged = training.withColumn("good_for_kids", F.col("useful") > 0)
+    holdout = Holdout(flagged, flagged)
+    expected = compare_feature_sets(holdout, TINY.model_a).collect()
+    pack_everything(monkeypatch)
+    packings, passes = record_calls(monkeypatch, "pack"), record_calls(monkeypatch, "node_sums")
+    assert_same_rows(compare_feature_sets(holdout, TINY.model_a).collect(), expected)
+    assert len(packings) == 1
+    assert len(passes) == 2 * TINY.model_a.rounds * TINY.model_a.max_depth
+
+
+def test_deep_packed_trees_with_many_bins_are_the_same(training, monkeypatch):
+    settings = replace(TINY.model_b, max_depth=7, min_leaf_rows=40, max_bins=300)
+    assert_packing_changes_nothing(monkeypatch, training, settings)
