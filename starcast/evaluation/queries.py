@@ -25,7 +25,7 @@ from starcast.models.neighbours import NeighbourModel
 from starcast.models.settings import QUICK, BlendSettings
 from starcast.session import run_concurrently
 from starcast.sources.tables import BUSINESS, open_dataset
-from starcast.storage.scratch import scratch_folder, scratch_table
+from starcast.storage.scratch import scratch_folder
 
 MIN_ROUND_LIMIT = 20
 LEAKAGE_CUTOFF = date(2024, 7, 1)
@@ -134,16 +134,16 @@ def hybrid_weight_search(
 ) -> DataFrame:
     """The held-out RMSE as item-based filtering is mixed into model A, in steps of 10%."""
     dataset = open_dataset(spark, data_dir)
-    holdout = Holdout.of(dataset)
 
-    def predict_from_neighbours() -> DataFrame:
-        model = NeighbourModel.fit(dataset.ratings)
-        return scratch_table(model.predict(holdout.held_out, "item_based"), "item-based")
+    def predict_from_trees() -> DataFrame:
+        holdout = Holdout.of(dataset)
+        model = BoostedModel.fit(holdout.training, settings.model_a)
+        return model.predict(holdout.held_out, "pred_a").drop(*FEATURES)
 
-    boosted, filtered = run_concurrently(
-        spark, lambda: BoostedModel.fit(holdout.training, settings.model_a), predict_from_neighbours
+    boosted, filtering = run_concurrently(
+        spark, predict_from_trees, lambda: NeighbourModel.fit(dataset.ratings)
     )
-    scored = boosted.predict(filtered, "pred_a")
+    scored = filtering.predict(boosted, "item_based")
     trials = weights.search_weights(scored, "pred_a", "item_based", step_pct=10)
     return trials.withColumnRenamed("alpha_pct", "weight_pct")
 

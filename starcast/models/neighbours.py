@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from starcast.models.baselines import mean_label
 from starcast.models.crowds import Crowds
 from starcast.operators.codes import IdCodes
+from starcast.operators.columns import with_columns_once
 from starcast.operators.lookup import lookup, plan_salting
 from starcast.operators.ranking import latest_per_key, number_rows, top_per_group
 from starcast.session import map_concurrently, shuffle_partitions
@@ -74,13 +75,15 @@ class NeighbourModel:
 
     `neighbours` has `business_id, rank_no, neighbour_id, co_rater_cnt, similarity`, the last being
     the Pearson correlation over the common raters. Only positive ones are kept. `ratings` knows
-    ids by their `CODES`, which `users` and `businesses` name.
+    ids by their `CODES`, which `users` and `businesses` name. `prolific` has the `user_code` and
+    `rating_cnt` of the users with too many ratings for one list.
     """
 
     ratings: DataFrame
     neighbours: DataFrame
     users: IdCodes
     businesses: IdCodes
+    prolific: DataFrame
 
     @classmethod
     def fit(
@@ -93,42 +96,69 @@ class NeighbourModel:
         coded = ratings.select(users.code, businesses.code, "line_no", "label")
         latest = latest_per_key(coded.toDF(*CODES, "line_no", "label"), CODES)
         latest = scratch_table(latest.drop("line_no"), "ratings")
-        similar = _similar_businesses(latest, users, businesses, settings)
+        prolific = users.names.where(F.col("row_cnt") > settings.chunk_ratings)
+        prolific = prolific.selectExpr("code AS user_code", "row_cnt AS rating_cnt")
+        prolific = scratch_table(prolific, "users")
+        similar = _similar_businesses(latest, users, businesses, prolific, settings)
         order = [F.round("similarity", DECIMALS).desc(), "neighbour_id"]
         closest = top_per_group(similar, BUSINESS, order, settings.neighbours)
         columns = ("business_id", "rank_no", "neighbour_id", "co_rater_cnt", "similarity")
-        return cls(latest, closest.select(*columns), users, businesses)
+        return cls(latest, closest.select(*columns), users, businesses, prolific)
 
     def predict(self, pairs: DataFrame, column: str = "prediction") -> DataFrame:
         """Add `neighbour_cnt`, the neighbours that the user has rated, and a prediction.
 
         It is the business's mean, moved by how far the user rated those neighbours above their
         own means, weighted by similarity. A business without ratings takes the overall mean.
+
+        A pair takes its user's ratings to its business's neighbours, and so stays one row. Only
+        the pairs of prolific users look each neighbour up by itself.
         """
-        mean = F.avg("label").alias("business_mean")
-        means = self.ratings.groupBy(F.col("business_code").alias("code")).agg(mean)
-        means = self.businesses.names.join(means, "code").select(*BUSINESS, "code", "business_mean")
-        means = scratch_table(means, "means")
-        shifts = scratch_table(self._shifts(pairs, means), "shifts")
+        lists, key = self._neighbour_lists(), ["user_code"]
+        rated = self.ratings.dropna()
+        by_others = rated.join(self.prolific, key, "left_anti")
+        stars = F.map_from_entries(F.collect_list(F.struct("business_code", "label")))
+        histories = by_others.repartition(*key).groupBy(*key).agg(stars.alias("_stars"))
+        names = self.users.names.selectExpr("code AS user_code", "user_id AS _rater_id")
+        tables = [(histories.join(names, key), key), (lists.drop("business_code"), BUSINESS)]
+        own = [F.zeroifnull(F.array_size("_kept")), _weighted_shift("_kept")]
+        if not self.prolific.isEmpty():
+            by_prolific = rated.join(self.prolific, key, "left_semi")
+            shifts = scratch_table(self._shifts(pairs, lists, by_prolific), "shifts")
+            tables.insert(0, (shifts.toDF(*PAIR, "_neighbour_cnt", "_shift"), PAIR))
+            own = list(map(F.coalesce, ("_neighbour_cnt", "_shift"), own))
+        rows = lookup(pairs.withColumn("user_code", self.users.code), *tables, hashed=True)
+        # An unknown user may share the code of a rater.
+        kept = F.when(F.col("_rater_id") == F.col("user_id"), _rated_neighbours())
         centre = F.coalesce("business_mean", F.lit(mean_label(self.ratings)))
-        return lookup(pairs, (means, BUSINESS), (shifts, PAIR)).select(
+        return with_columns_once(rows, {"_kept": kept}).select(
             *pairs.columns,
-            F.zeroifnull("neighbour_cnt").alias("neighbour_cnt"),
-            (centre + F.zeroifnull("shift")).alias(column),
+            own[0].alias("neighbour_cnt"),
+            (centre + F.zeroifnull(own[1])).alias(column),
         )
 
-    def _shifts(self, pairs: DataFrame, means: DataFrame) -> DataFrame:
-        """`neighbour_cnt` and `shift` of those pairs whose user has rated a neighbour."""
+    def _neighbour_lists(self) -> DataFrame:
+        """Each rated business's id, code, `business_mean` and its `neighbours`, if it has any."""
+        mean = F.avg("label").alias("business_mean")
+        means = self.ratings.groupBy("business_code").agg(mean)
+        names = self.businesses.names.selectExpr(*BUSINESS, "code AS business_code")
+        means = names.join(means, "business_code").select(*names.columns, "business_mean")
+        means = scratch_table(means, "means")
         others = means.toDF("neighbour_id", "neighbour_code", "neighbour_mean")
-        neighbours = scratch_table(self.neighbours, "neighbours")
+        neighbours = scratch_table(self.neighbours.drop("rank_no", "co_rater_cnt"), "neighbours")
         described = lookup(neighbours, (others, ["neighbour_id"]), row_id="business_id")
         entries = F.collect_list(F.struct("neighbour_code", "neighbour_mean", "similarity"))
-        lists = described.groupBy(*BUSINESS).agg(entries.alias("neighbours"))
-        lists = lists.join(means, "business_id").selectExpr("code AS business_code", "neighbours")
-        asked = pairs.select(self.users.code, self.businesses.code).toDF(*CODES).distinct()
-        lists, asked = scratch_table(lists, "lists"), scratch_table(asked, "asked")
+        lists = described.repartition(*BUSINESS).groupBy(*BUSINESS).agg(entries.alias("neighbours"))
+        return scratch_table(means.join(lists, "business_id", "left"), "lists")
+
+    def _shifts(self, pairs: DataFrame, lists: DataFrame, by_prolific: DataFrame) -> DataFrame:
+        """`neighbour_cnt` and `shift` of those pairs whose prolific user has rated a neighbour."""
+        asked = pairs.select(self.users.code, self.businesses.code).toDF(*CODES)
+        asked = asked.join(self.prolific, "user_code", "left_semi").distinct()
+        lists, asked = lists.select("business_code", "neighbours"), scratch_table(asked, "asked")
+        lists = lists.join(asked.select("business_code").distinct(), "business_code", "left_semi")
         listed = lookup(asked, (lists, ["business_code"]), row_id="user_code")
-        rated = self.ratings.withColumnRenamed("business_code", "neighbour_code")
+        rated = by_prolific.withColumnRenamed("business_code", "neighbour_code")
         wanted, key = listed.select(*CODES, F.inline("neighbours")), ("user_code", "neighbour_code")
         shifts = (
             lookup(wanted, (rated, key), row_id="business_code")
@@ -148,14 +178,30 @@ class NeighbourModel:
         return lookup(shifts, *names, row_id="pair_hash").select(*PAIR, "neighbour_cnt", "shift")
 
 
+def _rated_neighbours() -> Column:
+    """The `neighbours` that occur in a user's map of `_stars`."""
+    return F.expr("filter(neighbours, n -> try_element_at(_stars, n.neighbour_code) IS NOT NULL)")
+
+
+def _weighted_shift(kept: str) -> Column:
+    """How far the `_stars` lie above the means of the `kept` neighbours; null without any."""
+    deviation = "_stars[n.neighbour_code] - n.neighbour_mean"
+    return F.try_divide(
+        F.expr(f"aggregate({kept}, 0D, (total, n) -> total + n.similarity * ({deviation}))"),
+        F.expr(f"aggregate({kept}, 0D, (total, n) -> total + n.similarity)"),
+    )
+
+
 def _similar_businesses(
-    ratings: DataFrame, users: IdCodes, businesses: IdCodes, settings: NeighbourSettings
+    ratings: DataFrame,
+    users: IdCodes,
+    businesses: IdCodes,
+    prolific: DataFrame,
+    settings: NeighbourSettings,
 ) -> DataFrame:
     """Each business's similar ones, or at least the best of them, in no order."""
     needed, size = settings.min_co_raters, F.col("row_cnt")
     varied = _varied_businesses(ratings, businesses, needed)
-    prolific = users.names.where(size > settings.chunk_ratings)
-    prolific = scratch_table(prolific.select("code", size).toDF("user_code", "rating_cnt"), "users")
     planned = plan_salting(ratings, ["user_code"], ["business_code"])
     sized = lookup(ratings, (prolific, ["user_code"]), row_id="business_code", planned=planned)
     sized = sized.withColumnRenamed("user_code", "user_id")

@@ -38,3 +38,23 @@ def test_ids_with_equal_hashes_are_kept_apart(spark, tmp_path, monkeypatch):
     path = write_tables(tmp_path, rows)
     scored = queries.item_based_predictions(spark, path)
     assert_matches_sql(scored, sql.ITEM_BASED_PREDICTIONS, path)
+
+
+def test_a_request_is_not_shuffled_once_per_neighbour(spark, tmp_path, no_broadcast):
+    draw = random.Random(5)
+    pairs = [(user, business) for user in range(150) for business in range(40)]
+    rated = [*draw.sample(pairs, 3_000), *((0, business) for business in range(300))]
+    asked = [(f"u{user}", f"b{business}") for user, business in pairs]
+    rows = {
+        "ratings": [
+            (n, f"u{user}", f"b{business}", float(user % 4 + draw.randint(1, 2)))
+            for n, (user, business) in enumerate(rated)
+        ],
+        "score_requests": [(n, *pair, None) for n, pair in enumerate(asked)],
+    }
+    path = write_tables(tmp_path, rows)
+    found, moved = shuffled_rows(
+        spark, lambda: queries.item_based_predictions(spark, path).collect()
+    )
+    assert moved < len(asked) * 20 * 0.6
+    assert_same_rows(found, duck(path).sql(sql.ITEM_BASED_PREDICTIONS).fetchall())
