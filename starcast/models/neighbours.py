@@ -33,7 +33,8 @@ from starcast.storage.scratch import scratch_table
 
 # Similarities are compared at this many decimals, so that rounding decides nothing.
 DECIMALS = 9
-# So many pairs' sums fit into a task's memory.
+# So many ratings, and so many pairs' sums, fit into a task's memory.
+RATINGS_PER_TASK = 1_000_000
 PAIRS_PER_TASK = 750_000
 # The raters of a business with more than these are dealt out over several tasks.
 RATERS_PER_TASK = 4_096
@@ -205,7 +206,7 @@ def _similar_businesses(
     planned = plan_salting(ratings, ["user_code"], ["business_code"])
     sized = lookup(ratings, (prolific, ["user_code"]), row_id="business_code", planned=planned)
     sized = sized.withColumnRenamed("user_code", "user_id")
-    find = partial(lookup, row_id="user_id", planned=planned)
+    find = partial(lookup, row_id="user_id", planned=planned, hashed=True)
     names = varied.select("business_code", *BUSINESS)
     by_prolific = find(sized.where("rating_cnt IS NOT NULL"), (names, ["business_code"]))
     by_prolific = by_prolific.where("business_id IS NOT NULL").drop("business_code")
@@ -223,7 +224,8 @@ def _similar_businesses(
     places = scratch_table(places, "places")
     ordinary = find(sized.where("rating_cnt IS NULL"), (places.drop(*BUSINESS), ["business_code"]))
     pair_cnt = F.sum(F.when(size <= settings.chunk_ratings, size * (size - 1) / 2))
-    pairs = _co_ratings(ordinary.where("place IS NOT NULL"), users.names.agg(pair_cnt).first()[0])
+    counts = users.names.agg(F.sum(size), pair_cnt).first()
+    pairs = _co_ratings(ordinary.where("place IS NOT NULL"), *(int(n or 0) for n in counts))
     moments = _possible_pairs(pairs, places, needed)
 
     def finished(moments: DataFrame) -> DataFrame:
@@ -256,7 +258,7 @@ def _varied_businesses(ratings: DataFrame, businesses: IdCodes, needed: int) ->
     )
 
 
-def _co_ratings(ratings: DataFrame, pair_cnt: float | None) -> DataFrame:
+def _co_ratings(ratings: DataFrame, rating_cnt: int, pair_cnt: int) -> DataFrame:
     """The stars `x` and `y` that a user who is not prolific gave to the places `first < second`.
 
     Each `first` and `share` lies in one partition. The share is null where there is only one.
@@ -266,7 +268,7 @@ def _co_ratings(ratings: DataFrame, pair_cnt: float | None) -> DataFrame:
     # Fixed partition counts: adaptive execution would size the tasks by their small input.
     partitions = shuffle_partitions(ratings.sparkSession)
     return (
-        ratings.repartition(partitions, *USER)
+        ratings.repartition(max(partitions, rating_cnt // RATINGS_PER_TASK), *USER)
         .groupBy(*USER)
         .agg(rated.alias("rated"))
         .selectExpr("rated", "rated.place AS places", "rated.label AS labels", "size(rated) AS n")
@@ -279,22 +281,27 @@ def _co_ratings(ratings: DataFrame, pair_cnt: float | None) -> DataFrame:
             "slice(places, earlier + 2, n) AS second",
             "slice(labels, earlier + 2, n) AS y",
         )
-        .repartition(max(partitions, int(pair_cnt or 0) // PAIRS_PER_TASK), "first", "share")
+        .repartition(max(partitions, pair_cnt // PAIRS_PER_TASK), "first", "share")
         .selectExpr("first", "share", "aside_cnt", "x", "inline(arrays_zip(second, y))")
     )
 
 
 def _possible_pairs(pairs: DataFrame, places: DataFrame, needed: int) -> DataFrame:
-    """The `_MOMENTS` and `aside_cnt` of ids `first < second` that may have enough common raters."""
+    """The `_MOMENTS` and `aside_cnt` of ids `first < second` that may turn out to be similar."""
     shares = pairs.groupBy("first", "share", "second", "aside_cnt").agg(*_moments_of_raters())
-    possible = shares.where(f"share IS NOT NULL OR n + aside_cnt >= {needed}")
+    # A business that could set a prolific rater aside and did not has none: its sums are whole.
+    may_change = F.expr(f"aside_cnt > 0 OR {needed} <= 1")
+    is_possible = F.expr(f"n + aside_cnt >= {needed}") & (may_change | _is_similar())
+    possible = shares.where(F.isnotnull("share") | is_possible)
     moments = _merged(possible, F.max("aside_cnt").alias("aside_cnt"))
-    moments = scratch_table(moments.where(f"n + aside_cnt >= {needed}"), "moments")
+    moments = scratch_table(moments.where(is_possible), "moments")
     ends = [
         (places.select("place", *BUSINESS, "aside_cnt").toDF(end, f"{end}_id", f"{end}_cnt"), [end])
         for end in ("first", "second")
     ]
-    named = lookup(moments.withColumn("pair", F.xxhash64("first", "second")), *ends, row_id="pair")
+    named = lookup(moments, ends[0], row_id="second", hashed=True)
+    planned = plan_salting(moments, ["second"])
+    named = lookup(named, ends[1], row_id="first_id", planned=planned, hashed=True)
     swaps = [(f"{kind}_x", f"{kind}_y") for kind in ("sum", "min", "max")] + [("sum_xx", "sum_yy")]
     mirror = dict(swaps) | {y: x for x, y in swaps}
     return named.selectExpr(
@@ -363,14 +370,20 @@ def _merged(moments: DataFrame, *others: Column) -> DataFrame:
     return moments.groupBy("first", "second").agg(*totals, *others)
 
 
+def _correlation() -> Column:
+    spreads = F.expr("(n * sum_xx - sum_x * sum_x) * (n * sum_yy - sum_y * sum_y)")
+    return F.when(spreads > 0, F.expr("n * sum_xy - sum_x * sum_y") / F.sqrt(spreads))
+
+
+def _is_similar() -> Column:
+    return F.expr("min_x < max_x AND min_y < max_y") & (F.round(_correlation(), DECIMALS) > 0)
+
+
 def _similarities(moments: DataFrame, min_co_raters: int) -> DataFrame:
     """Both ways, the pairs with enough common raters, varying stars and a positive correlation."""
-    spreads = F.expr("(n * sum_xx - sum_x * sum_x) * (n * sum_yy - sum_y * sum_y)")
-    correlation = F.when(spreads > 0, F.expr("n * sum_xy - sum_x * sum_y") / F.sqrt(spreads))
     return (
-        moments.where(f"n >= {min_co_raters} AND min_x < max_x AND min_y < max_y")
-        .withColumn("similarity", correlation)
-        .where(F.round("similarity", DECIMALS) > 0)
+        moments.where((F.col("n") >= min_co_raters) & _is_similar())
+        .withColumn("similarity", _correlation())
         .selectExpr(
             "stack(2, first, second, second, first) AS (business_id, neighbour_id)",
             "n AS co_rater_cnt",

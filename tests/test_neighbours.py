@@ -58,3 +58,19 @@ def test_a_request_is_not_shuffled_once_per_neighbour(spark, tmp_path, no_broadc
     )
     assert moved < len(asked) * 20 * 0.6
     assert_same_rows(found, duck(path).sql(sql.ITEM_BASED_PREDICTIONS).fetchall())
+
+
+def test_dissimilar_pairs_are_dropped_where_they_are_summed(spark, tmp_path, monkeypatch):
+    stars = {"rising": [1, 2, 3, 4, 5], "alike": [2, 2, 3, 4, 5], "falling": [5, 4, 3, 2, 1]}
+    rated = [(f"u{n}", name, float(own[n])) for name, own in stars.items() for n in range(5)]
+    path = write_tables(tmp_path, {"ratings": [(n, *row) for n, row in enumerate(rated)]})
+    passed_on, narrow = [], neighbours._possible_pairs
+
+    def recording(*arguments):
+        moments = narrow(*arguments)
+        passed_on.extend(moments.select("first", "second").collect())
+        return moments
+
+    monkeypatch.setattr(neighbours, "_possible_pairs", recording)
+    assert_matches_sql(queries.business_similarity(spark, path), sql.SIMILAR_BUSINESSES, path)
+    assert passed_on == [("alike", "rising")]
