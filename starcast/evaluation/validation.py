@@ -1,5 +1,7 @@
 """How well the blend predicts ratings that it has not seen."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,16 +41,20 @@ def cross_validate(
     """
     spark = ratings.sparkSession
     rows = training_rows(ratings.withColumn("fold_no", fold_number(fold_cnt)), sides.attach)
-    sizes = dict(rows.groupBy("fold_no").count().collect())
+    figures = F.count("*").alias("size"), F.sum("label").alias("total")
+    folds = rows.groupBy("fold_no").agg(*figures).collect()
+    sizes = {fold.fold_no: fold.size for fold in folds}
 
     def measure(fold_no: int) -> tuple:
-        counts = fold_no, sum(sizes.values()) - sizes[fold_no], sizes[fold_no]
+        train_cnt = sum(sizes.values()) - sizes[fold_no]
+        counts = fold_no, train_cnt, sizes[fold_no]
         if len(sizes) == 1:
             return *counts, None, None
         in_fold = F.col("fold_no") == fold_no
-        training = rows.where(~in_fold)
-        scored = BlendedModel.fit(training, settings).predict(rows.where(in_fold))
-        return *counts, *scored.agg(errors.rmse(F.lit(mean_label(training))), errors.rmse()).first()
+        model = BlendedModel.fit(rows.where(~in_fold), settings, train_cnt)
+        mean = math.fsum(fold.total for fold in folds if fold.fold_no != fold_no) / train_cnt
+        scored = model.predict(rows.where(in_fold))
+        return *counts, *scored.agg(errors.rmse(F.lit(mean)), errors.rmse()).first()
 
     return report_frame(
         spark,

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml.regression import GBTRegressor
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.evaluation.holdout import Holdout
 from starcast.evaluation.importance import compare_feature_sets
+from starcast.evaluation.validation import cross_validate
 from starcast.features.sides import COUNT_FEATURES, FEATURES
 from starcast.models import boosting, histograms, staged
 from starcast.models.boosting import BoostedModel, training_rows
@@ -102,3 +104,15 @@ def test_feature_sets_share_one_packing_and_their_passes(training, monkeypatch):
 def test_deep_packed_trees_with_many_bins_are_the_same(training, monkeypatch):
     settings = replace(TINY.model_b, max_depth=7, min_leaf_rows=40, max_bins=300)
     assert_packing_changes_nothing(monkeypatch, training, settings)
+
+
+def test_a_fold_is_packed_once_for_both_models(training, monkeypatch):
+    line_no = F.xxhash64("label")
+    ids = {"line_no": line_no, "user_id": line_no.cast("string"), "business_id": F.lit("b")}
+    settings = replace(TINY, model_b=replace(TINY.model_b, rounds=3, max_depth=2))
+    arguments = training.withColumns(ids), SimpleNamespace(attach=lambda rows: rows), settings, 2
+    expected = cross_validate(*arguments).collect()
+    pack_everything(monkeypatch)
+    packings = record_calls(monkeypatch, "pack")
+    assert_same_rows(cross_validate(*arguments).collect(), expected)
+    assert len(packings) == 2
