@@ -19,7 +19,8 @@ from starcast.sources.tables import PAIR
 
 def validate_blend(holdout: Holdout, settings: BlendSettings) -> DataFrame:
     """Held-out errors of model `a`, model `b`, their `blend` and the constant `mean` rating."""
-    scored = BlendedModel.fit(holdout.training, settings).predict(holdout.held_out)
+    model = BlendedModel.fit(holdout.training, settings, holdout.train_cnt)
+    scored = model.predict(holdout.held_out)
     mean = F.lit(mean_label(holdout.training))
     predictors = {"a": "pred_a", "b": "pred_b", "blend": "prediction", "mean": mean}
     report = compare_predictors(scored, predictors)
