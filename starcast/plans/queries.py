@@ -138,11 +138,15 @@ def rescore_changed_requests(
     store, dataset = _store(spark, output), open_dataset(spark, data_dir)
     registry = ModelRegistry.of(store)
     store.merge(dataset, BASE)
-    store.store_requests(dataset.requests)
-    train_version(store, registry, "current", settings)
+    *_, incoming = run_concurrently(
+        spark,
+        lambda: store.store_requests(dataset.requests),
+        lambda: train_version(store, registry, "current", settings),
+        lambda: open_delivery(spark, data_dir).parsed_once(),
+    )
     registry.promote("current")
     rescore(store, registry)
-    store.merge_delivery(open_delivery(spark, data_dir).parsed_once(), DELIVERY)
+    store.merge_delivery(incoming, DELIVERY)
     is_rescored = F.col("batch_name") == DELIVERY
     return rescore(store, registry).withColumn("is_rescored", is_rescored).drop("batch_name")
 

@@ -32,3 +32,14 @@ def rating_cnt(awkward_tables):
 def test_validation_counts_no_feature_rows(spark, awkward_tables, given_counts, rating_cnt):
     evaluation.validate_blended_model(spark, awkward_tables, TINY)
     assert given_counts == [rating_cnt]
+
+
+def test_requests_are_stored_while_the_model_trains(spark, awkward_tables, monkeypatch):
+    def meeting(*arguments):
+        both_started.wait()
+        return attach(*arguments)
+
+    both_started, attach = Barrier(2, timeout=300), SideTables.attach
+    monkeypatch.setattr(SideTables, "attach", meeting)
+    scored = plans.rescore_changed_requests(spark, awkward_tables, TINY)
+    assert scored.count() == len(duck(awkward_tables).sql("FROM score_requests").fetchall())
