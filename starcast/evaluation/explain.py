@@ -7,9 +7,11 @@ Gauss quadrature give exactly. They depend only on which features' tests the row
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,11 @@ from starcast.models.blended import BlendedModel
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The more rows are explained together, the more of them share a tree's effects.
+BATCH_ROWS = 100_000
+# A bit for each of these fits into a long beside a row's number.
+_TESTS_AT_ONCE = 32
+
 
 def with_effects(model: BlendedModel, rows: DataFrame) -> DataFrame:
     """Add `base_value` and each `<feature>_effect`; together they are the blend's prediction."""
@@ -30,9 +37,11 @@ def with_effects(model: BlendedModel, rows: DataFrame) -> DataFrame:
     leaf_share = (nodes.left < 0) * nodes.rows / nodes.groupby("tree").rows.transform("first")
     shared, feature_cnt = spark.sparkContext.broadcast(nodes), len(features)
 
-    @F.pandas_udf("array<double>")
-    def explain(vectors: pd.Series) -> pd.Series:
-        return pd.Series(list(shapley_values(shared.value, np.stack(vectors), feature_cnt)))
+    @F.arrow_udf("array<double>")
+    def explain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in _gathered(batches):
+            flat = shapley_values(shared.value, vectors, feature_cnt).ravel()
+            yield pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, feature_cnt), flat)
 
     effects = explain(encoded_array(features))
     return rows.select(
@@ -43,27 +52,62 @@ def with_effects(model: BlendedModel, rows: DataFrame) -> DataFrame:
 
 
 def shapley_values(nodes: pd.DataFrame, vectors: np.ndarray, feature_cnt: int) -> np.ndarray:
-    """Per row of slot values, each feature's effect. Every node names its `feature`."""
-    effects = np.zeros((len(vectors), feature_cnt))
+    """Per row of slot values, each feature's effect. Every node names its `feature`.
+
+    Rows that pass the same tests of a tree get the same effects from it, so one stands for all.
+    """
+    effects, columns = np.zeros((len(vectors), feature_cnt)), np.ascontiguousarray(vectors.T)
+    for _, tree in nodes.groupby("tree"):
+        kinds = _kinds(tree, columns)
+        examples = np.zeros(kinds.max(initial=-1) + 1, int)
+        examples[kinds] = np.arange(len(kinds))
+        effects += _tree_effects(tree, columns[:, examples], feature_cnt).take(kinds, axis=0)
+    return effects
+
+
+def _kinds(tree: pd.DataFrame, columns: np.ndarray) -> np.ndarray:
+    """Numbers from 0, equal for just those rows that none of the tree's tests tells apart."""
+    splits, kinds = tree[tree.left >= 0], np.zeros(columns.shape[1], np.int64)
+    tests = sorted(set(zip(splits.slot, splits.threshold, strict=True)))
+    for first in range(0, len(tests), _TESTS_AT_ONCE):
+        for slot, threshold in tests[first : first + _TESTS_AT_ONCE]:
+            kinds += kinds
+            kinds += columns[slot] <= threshold
+        kinds = pd.factorize(kinds)[0]
+    return kinds
+
+
+def _tree_effects(tree: pd.DataFrame, columns: np.ndarray, feature_cnt: int) -> np.ndarray:
+    own, effects = list(tree.itertuples()), np.zeros((columns.shape[1], feature_cnt))
     points, weights = np.polynomial.legendre.leggauss(feature_cnt // 2 + 1)
     points, bits = (points[:, None, None] + 1) / 2, 1 << np.arange(feature_cnt)
-    for _, tree in nodes.groupby("tree"):
-        own = list(tree.itertuples())
-        # A node, the features whose tests each row has failed, and the share each lets through.
-        pending = [(own[0], np.zeros(len(vectors), np.int64), np.ones(feature_cnt))]
-        while pending:
-            node, failed, share = pending.pop()
-            if node.left < 0:
-                case, distinct = pd.factorize(failed)
-                gain = (distinct[:, None] & bits == 0) - share
-                factors = share + points * gain
-                others = factors.prod(axis=2, keepdims=True) / factors
-                integral = (weights[:, None, None] / 2 * others).sum(axis=0)
-                effects += (node.value * gain * integral)[case]
-                continue
-            goes_left = vectors[:, node.slot] <= node.threshold
-            for child, stays_out in ((own[node.left], ~goes_left), (own[node.right], goes_left)):
-                narrowed = share.copy()
-                narrowed[node.feature] *= child.rows / node.rows
-                pending.append((child, failed | stays_out * bits[node.feature], narrowed))
+    # A node, the features whose tests each row has failed, and the share each lets through.
+    pending = [(own[0], np.zeros(len(effects), np.int64), np.ones(feature_cnt))]
+    while pending:
+        node, failed, share = pending.pop()
+        if node.left < 0:
+            case, distinct = pd.factorize(failed)
+            gain = (distinct[:, None] & bits == 0) - share
+            factors = share + points * gain
+            others = factors.prod(axis=2, keepdims=True) / factors
+            integral = (weights[:, None, None] / 2 * others).sum(axis=0)
+            effects += (node.value * gain * integral).take(case, axis=0)
+            continue
+        goes_left = columns[node.slot] <= node.threshold
+        for child, stays_out in ((own[node.left], ~goes_left), (own[node.right], goes_left)):
+            narrowed = share.copy()
+            narrowed[node.feature] *= child.rows / node.rows
+            pending.append((child, failed | stays_out * bits[node.feature], narrowed))
     return effects
+
+
+def _gathered(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+    """Batches of equally long lists, as matrices of about `BATCH_ROWS` rows."""
+    waiting = []
+    for batch in filter(len, batches):
+        waiting.append(batch.flatten().to_numpy().reshape(len(batch), -1))
+        if sum(map(len, waiting)) >= BATCH_ROWS:
+            yield np.concatenate(waiting)
+            waiting = []
+    if waiting:
+        yield np.concatenate(waiting)

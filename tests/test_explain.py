@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from starcast.evaluation.explain import with_effects
+from starcast.evaluation.explain import shapley_values, with_effects
 from starcast.evaluation.queries import explain_predictions
 from starcast.features.encoding import encoded_array, slots
 from starcast.features.queries import scoring_features
@@ -56,3 +57,20 @@ def test_the_two_averages_explain_most(spark, medium_tables):
     averages = {"user_avg_star", "bus_avg_star"}
     assert set(rows[EFFECTS].abs().mean().nlargest(2).index) == {f"{n}_effect" for n in averages}
     assert all(rows[name].corr(rows[f"{name}_effect"]) > 0.7 for name in averages)
+
+
+def test_rows_that_a_tree_cannot_tell_apart_are_explained_once(monkeypatch):
+    split_cnt, rows = 40, []
+    for n in range(split_cnt):
+        rows.append((2 * n + 1, 2 * n + 2, n % 2, n, split_cnt + 1 - n, 0.0))
+        rows.append((-1, -1, -1, math.nan, 1, math.sin(n)))
+    columns = ["left", "right", "slot", "threshold", "rows", "value"]
+    nodes = pd.DataFrame([*rows, (-1, -1, -1, math.nan, 1, 2.0)], columns=columns)
+    nodes = nodes.assign(tree=0, feature=nodes.slot)
+    vectors = np.random.default_rng(3).uniform(-1, split_cnt, (30, 2))
+    expected = np.vstack([shapley_values(nodes, vector[None], 2) for vector in vectors])
+    sizes, factorize = [], pd.factorize
+    monkeypatch.setattr(pd, "factorize", lambda own: sizes.append(len(own)) or factorize(own))
+    found = shapley_values(nodes, np.tile(vectors, (100, 1)), 2)
+    assert (found == np.tile(expected, (100, 1))).all()
+    assert sum(sizes) < 3 * len(found)
