@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.evaluation.holdout import Holdout
+from starcast.evaluation.swaps import swapped_predictions
 from starcast.features.sides import COUNT_FEATURES, FEATURES
 from starcast.functions.errors import squared_error
 from starcast.models.blended import BlendedModel
@@ -57,18 +58,14 @@ def permutation_importance(model: BlendedModel, labelled: DataFrame, seed: int =
     Each row's own growth in squared error is summed, so a feature that the model ignores keeps
     the base RMSE to the last bit.
     """
-    paired = model.predict(with_donors(labelled, seed)).withColumn("base_loss", squared_error())
-    variants = paired.withColumn("shuffled", F.explode(F.lit(list(FEATURES)))).selectExpr(
-        "label",
-        "base_loss",
-        "shuffled",
-        *(f"if(shuffled = '{name}', donor.{name}, {name}) AS {name}" for name in FEATURES),
-    )
-    losses = model.predict(variants).withColumn("growth", squared_error() - F.col("base_loss"))
-    base_mse = F.avg("base_loss")
+    donated = {name: F.col("donor")[name] for name in FEATURES}
+    predictions = swapped_predictions(labelled.sparkSession, model, donated)
+    scored = with_donors(labelled, seed).select("label", predictions.alias("predictions"))
+    base_loss = squared_error(F.col("predictions")[0])
+    base_mse = F.avg(base_loss)
 
     def figures(name: str) -> list[Column]:
-        growth = F.when(F.col("shuffled") == name, F.col("growth"))
+        growth = squared_error(F.col("predictions")[FEATURES.index(name) + 1]) - base_loss
         # Rounding can leave an error of nothing just below zero.
         shuffled_mse = F.abs(base_mse + F.avg(growth))
         return [
@@ -77,7 +74,7 @@ def permutation_importance(model: BlendedModel, labelled: DataFrame, seed: int =
             F.sqrt(shuffled_mse).alias("shuffled_rmse"),
         ]
 
-    report = stack_aggregates(losses, "feature", {name: figures(name) for name in FEATURES})
+    report = stack_aggregates(scored, "feature", {name: figures(name) for name in FEATURES})
     return top_overall(report, [F.desc("shuffled_rmse"), "feature"], len(FEATURES))
 
 

@@ -110,6 +110,14 @@ def less_trees(blocks: RDD, trees: Mapping[int, tuple[Paths, float]]) -> RDD:
     return blocks.map(lessen)
 
 
+def forest_sums(trees: Sequence[Paths], bins: np.ndarray) -> np.ndarray:
+    """For each row, the sum of the values of the leaves that it reaches."""
+    sums = np.zeros(bins.shape[1])
+    for tree in trees:
+        sums += tree["value"].take(_reached(tree, bins))
+    return sums
+
+
 def node_sums(blocks: RDD, levels: Mapping[int, Level]) -> dict[int, np.ndarray]:
     """From one pass, per model and node: counts by cell, residuals by cell, and all squares."""
 
