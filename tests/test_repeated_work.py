@@ -43,3 +43,8 @@ def test_requests_are_stored_while_the_model_trains(spark, awkward_tables, monke
     monkeypatch.setattr(SideTables, "attach", meeting)
     scored = plans.rescore_changed_requests(spark, awkward_tables, TINY)
     assert scored.count() == len(duck(awkward_tables).sql("FROM score_requests").fetchall())
+
+
+def test_stopping_early_counts_no_feature_rows(spark, awkward_tables, given_counts, rating_cnt):
+    evaluation.early_stopping(spark, awkward_tables, TINY, round_limit=20)
+    assert given_counts == [rating_cnt]
