@@ -71,7 +71,7 @@ class ResumableRun:
 
     def _build_features(self, folder: str) -> None:
         dataset = open_dataset(self.spark, self.data_dir)
-        sides = SideTables.of(dataset)
+        sides = SideTables.of(dataset).computed_once()
         pairs = {"training": dataset.ratings, "scoring": dataset.requests}
 
         def write(name: str) -> None:
@@ -81,7 +81,8 @@ class ResumableRun:
 
     def _fit(self, settings: BoostingSettings, folder: str) -> None:
         features = self.spark.read.parquet(self._output("features", "training"))
-        BoostedModel.fit(training_rows(features), settings).save(self.spark, folder)
+        model = BoostedModel.fit(training_rows(features), settings, row_cnt=features.count())
+        model.save(self.spark, folder)
 
     def _predict(self, folder: str) -> None:
         saved = (self._output("model_a"), self._output("model_b"))

@@ -48,3 +48,17 @@ def test_requests_are_stored_while_the_model_trains(spark, awkward_tables, monke
 def test_stopping_early_counts_no_feature_rows(spark, awkward_tables, given_counts, rating_cnt):
     evaluation.early_stopping(spark, awkward_tables, TINY, round_limit=20)
     assert given_counts == [rating_cnt]
+
+
+def test_a_resumable_run_aggregates_the_side_tables_once(
+    spark, awkward_tables, given_counts, rating_cnt, monkeypatch
+):
+    def recording(sides, pairs):
+        joined.extend(executed_plan(table) for table, _ in sides.keyed())
+        return attach(sides, pairs)
+
+    joined, attach = [], SideTables.attach
+    monkeypatch.setattr(SideTables, "attach", recording)
+    plans.resume_stopped_run(spark, awkward_tables, TINY)
+    assert joined and not any("Aggregate" in plan for plan in joined)
+    assert given_counts == [rating_cnt, rating_cnt]
