@@ -62,3 +62,8 @@ def test_a_resumable_run_aggregates_the_side_tables_once(
     plans.resume_stopped_run(spark, awkward_tables, TINY)
     assert joined and not any("Aggregate" in plan for plan in joined)
     assert given_counts == [rating_cnt, rating_cnt]
+
+
+def test_weight_tuning_counts_no_feature_rows(spark, awkward_tables, given_counts, rating_cnt):
+    evaluation.tune_model_blend(spark, awkward_tables, TINY)
+    assert given_counts == [rating_cnt]
