@@ -44,19 +44,19 @@ class Salting:
 
     def is_hot(self) -> Column:
         """Whether a row's key is one of the hot ones."""
-        return self._salt_count() > 1 if self.hot else F.lit(False)
+        return self.salt_count() > 1 if self.hot else F.lit(False)
 
     def scatter(self, facts: DataFrame, row_id: str) -> DataFrame:
         """Give each fact one salt. It follows from `row_id`, so a retried task repeats it."""
         if not self.hot:
             return facts
-        return facts.withColumn(SALT, F.pmod(F.hash(row_id), self._salt_count()))
+        return facts.withColumn(SALT, F.pmod(F.hash(row_id), self.salt_count()))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once per salt."""
         if not self.hot:
             return table
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.salt_count() - 1)))
 
     def join(self, scattered: DataFrame, *tables: DataFrame, hashed: bool = False) -> DataFrame:
         """Left-join the tables to facts that went through `scatter`, in one shuffle of those."""
@@ -67,7 +67,8 @@ class Salting:
             scattered = scattered.join(rows, self.join_keys, "left")
         return scattered.drop(SALT)
 
-    def _salt_count(self) -> Column:
+    def salt_count(self) -> Column:
+        """The number of places over which the rows of a row's key are spread."""
         # As text, because a call into the JVM for each of thousands of literals is slow.
         hashed = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
         cases = (
@@ -123,7 +124,7 @@ def lookup(
 
     Successive tables with the same keys share their shuffle. With `hashed`, a task holds its part
     of a shuffled table in memory if that is small enough, and the facts are not sorted. A table
-    then also shares the next shuffle if that is by some of its keys, and none of those is hot.
+    without hot keys then also shares the next shuffle if that is by some of its key columns.
     """
     shuffled = dict.fromkeys(tuple(keys) for table, keys in tables if not _fits_broadcast(table))
     saltings = {salting.keys: salting for salting in planned if salting.keys in shuffled}
@@ -134,8 +135,8 @@ def lookup(
     for keys, alike in groupby(tables, lambda keyed: tuple(keyed[1])):
         own = [table for table, _ in alike]
         if shuffle := shared.get(keys):
-            facts = shuffle.join(facts if shuffle == latest else shuffle.deal(facts), keys, own)
-            latest = shuffle
+            dealt = facts if shuffle == latest else shuffle.deal(facts, shuffle.wide)
+            facts, latest = shuffle.join(dealt, keys, own), shuffle
         else:
             salting = saltings.get(keys, Salting(keys))
             facts = salting.join(salting.scatter(facts, row_id), *own, hashed=hashed)
@@ -144,21 +145,32 @@ def lookup(
 
 @dataclass(frozen=True)
 class _SharedShuffle:
-    """A shuffle by `keys` that also serves joins on those and further columns."""
+    """A shuffle by the `narrow` keys that also serves joins on the `wide` ones, which hold them.
 
-    keys: tuple[str, ...]
+    A hot narrow key has several successive partitions. Its rows pick one by their wide key, so
+    equal wide keys still meet, and its row of a narrow table goes to each.
+    """
+
+    wide: tuple[str, ...]
+    narrow: Salting
     partitions: int
 
-    def deal(self, rows: DataFrame) -> DataFrame:
-        home = F.pmod(F.hash(*self.keys), F.lit(self.partitions))
-        return rows.withColumn(HOME, home).repartitionById(self.partitions, HOME)
+    def deal(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        home = F.pmod(F.hash(*self.narrow.keys), F.lit(self.partitions))
+        if self.narrow.hot:
+            ways = F.least(self.narrow.salt_count(), F.lit(self.partitions))
+            picked = F.pmod(F.hash(*self.wide), ways)
+            every = F.explode(F.sequence(F.lit(0), ways - 1))
+            rows = rows.withColumn(SALT, picked if keys == self.wide else every)
+            home = (home + F.col(SALT)) % self.partitions
+        return rows.withColumn(HOME, home).drop(SALT).repartitionById(self.partitions, HOME)
 
     def join(self, dealt: DataFrame, keys: Sequence[str], tables: Iterable[DataFrame]) -> DataFrame:
         for table in tables:
             if _fits_broadcast(table):
                 dealt = dealt.join(table, list(keys), "left")
                 continue
-            rows = self.deal(table)
+            rows = self.deal(table, keys)
             if _fits_hashing(table):
                 rows = rows.hint("shuffle_hash")
             dealt = dealt.join(rows, [HOME, *keys], "left")
@@ -171,15 +183,19 @@ def _shared_shuffles(
     """By their keys, the successive joins that one shuffle can serve, in balanced tasks."""
     spark, shared = facts.sparkSession, {}
     for wide, narrow in pairwise(saltings):
-        if wide.hot or narrow.hot or not set(narrow.keys) < set(wide.keys):
+        if wide.hot or not set(narrow.keys) < set(wide.keys):
             continue
         both = wide.keys, narrow.keys
         inputs = [facts, *(table for table, keys in tables if tuple(keys) in both)]
+        with_wide = [facts, *(table for table, keys in tables if tuple(keys) == wide.keys)]
+        if narrow.hot and not all(_hashes_alike(with_wide, key) for key in wide.keys):
+            continue
         if all(_hashes_alike(inputs, key) for key in narrow.keys):
             cores, most = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
             size = min(sum(map(estimated_bytes, inputs)), most * MAX_HASHED_BYTES)
             waves = max(math.ceil(size / MAX_HASHED_BYTES / cores), 1)
-            shared |= dict.fromkeys(both, _SharedShuffle(narrow.keys, min(waves * cores, most)))
+            shuffle = _SharedShuffle(wide.keys, narrow, min(waves * cores, most))
+            shared |= dict.fromkeys(both, shuffle)
     return shared
 
 

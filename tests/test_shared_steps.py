@@ -63,6 +63,30 @@ def test_a_hot_key_is_spread_instead_of_sharing_a_shuffle(spark, facts, tables,
     assert_equals_plain_joins(joined, facts, tables)
 
 
+@pytest.mark.parametrize("partitions", ["2", "3", "8"])
+def test_a_hot_key_costs_no_further_shuffle(spark, facts, tables, no_broadcast, partitions):
+    facts = facts.withColumn("shop", F.expr("if(line_no % 3 > 0, 0, shop)"))
+    pairs = spark.range(1_400).selectExpr("id % 700 AS user", "id DIV 700 AS shop", "id AS tips")
+    tables[0] = pairs, ["user", "shop"]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert plan_salting(facts, ["shop"])[0].hot
+        joined = lookup(facts, *tables, hashed=True)
+        assert executed_plan(joined).count("Exchange") == 3
+        assert_equals_plain_joins(joined, facts, tables)
+
+
+def test_a_hot_key_repeats_no_row_in_a_single_partition(spark, facts, tables, no_broadcast):
+    facts = facts.withColumn("shop", F.expr("if(line_no % 3 > 0, 0, shop)"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert_equals_plain_joins(lookup(facts, *tables, hashed=True), facts, tables)
+
+
+def test_a_hot_key_matches_beside_keys_of_different_types(spark, facts, tables, no_broadcast):
+    facts = facts.selectExpr("line_no", "int(user) AS user", "if(line_no % 3 = 0, 0, shop) AS shop")
+    tables[0] = spark.range(700).selectExpr("id AS user", "0L AS shop", "id"), ["user", "shop"]
+    assert_equals_plain_joins(lookup(facts, *tables, hashed=True), facts, tables)
+
+
 def test_evenly_spread_keys_are_not_sketched(facts, monkeypatch):
     monkeypatch.setattr("starcast.operators.lookup.frequent_items", lambda *_: pytest.fail())
     assert [own.hot for own in plan_salting(facts, ["user"], ["user", "shop"])] == [(), ()]
