@@ -65,8 +65,10 @@ def number_chunked_rows(
     )
     last_number = F.sum("size").over(Window.partitionBy(*restart_by).orderBy(*chunk))
     shift = (last_number - F.col("last")).alias("_shift")
-    shifts = scratch_table(chunks.select(*marks, shift), "shifts")
-    if estimated_bytes(shifts) <= MAX_SHIFT_BYTES:
+    stored = scratch_table(chunks.select(*marks, shift), "shifts")
+    # Once it knows that the marks are unique, Spark skips the join wherever no number is read.
+    shifts = stored.groupBy(*marks).agg(F.max("_shift").alias("_shift"))
+    if estimated_bytes(stored) <= MAX_SHIFT_BYTES:
         shifts = F.broadcast(shifts)
     return placed.join(shifts, list(marks), "left").select(
         *rows.columns, (F.col("_place") + F.col("_shift")).alias(name)

@@ -140,7 +140,8 @@ def read_delivery(
     """Parse text files, given their paths by usual file name. `line_no` counts from 1 per file.
 
     A path may be a file or a folder of parts. With `missing_ok`, an absent file has no lines.
-    The text is parsed once; only typed columns and bad lines are kept for later steps.
+    The text is parsed once; only typed columns and bad lines are kept for later steps. Each file
+    is stored by itself, so its lines are not sorted and carry no columns of the other files.
     """
     contents = [file for file in ALL_FILES if file.name in paths]
 
@@ -152,13 +153,19 @@ def read_delivery(
         else:
             raise FileNotFoundError(f"No {file.name} at {paths[file.name]}.")
         if isinstance(file, JsonFile):
-            return _tagged(file, file.parse(lines))
-        return _tagged(file, file.parse(lines, header=text.first_line(lines)))
+            parsed = file.parse(lines)
+        else:
+            parsed = file.parse(lines, header=text.first_line(lines))
+        numbered = text.number_lines(_without_good_text(parsed), "line_no")
+        return numbered.withColumn("file_name", F.lit(file.name))
 
-    parsed = stack_tables(map_concurrently(spark, parse, contents))
-    return Delivery(text.number_lines(parsed, "line_no", restart_by=["file_name"]), contents)
+    return Delivery(stack_tables(map_concurrently(spark, parse, contents)), contents)
 
 
 def _tagged(file: DeliveredFile, parsed: DataFrame) -> DataFrame:
+    return _without_good_text(parsed).withColumn("file_name", F.lit(file.name))
+
+
+def _without_good_text(parsed: DataFrame) -> DataFrame:
     bad_text = F.when(F.col("outcome").isin(*outcomes.BAD), F.col("raw_line"))
-    return parsed.withColumns({"file_name": F.lit(file.name), "raw_line": bad_text})
+    return parsed.withColumn("raw_line", bad_text)

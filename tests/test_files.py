@@ -13,7 +13,7 @@ from starcast.sources.delivery import REQUEST_FILE, TRAINING_FILE, locate_files,
 from starcast.sources.predictions import read_predictions_csv, write_predictions_csv
 from starcast.sources.tables import open_dataset, read_table
 from tests.samples import RAW_PAIR_FEATURES
-from tests.support import rows_of, session_settings
+from tests.support import executed_plan, rows_of, session_settings
 
 SMALL_SPLITS = {
     "spark.sql.files.maxPartitionBytes": "4096",
@@ -45,6 +45,21 @@ def test_lines_keep_their_numbers_across_splits_parts_and_compression(spark, tmp
     assert rows_of(records) == expected
 
 
+def test_a_file_is_stored_without_the_columns_of_the_others(spark, raw_folder):
+    ratings = read_delivery(spark, locate_files(str(raw_folder))).records(TRAINING_FILE)
+    stored = spark.read.parquet(*ratings.inputFiles(), mergeSchema=True).columns
+    assert "stars" in stored and not {"fans", "city", "slot_counts"} & set(stored)
+    assert "Union" not in executed_plan(ratings)
+    assert ratings.count() == 20
+
+
+def test_line_numbers_are_joined_only_where_they_are_read(spark, raw_folder):
+    ratings = read_delivery(spark, {"train.csv": str(raw_folder / "train.csv")}).dataset().ratings
+    assert "Join" in executed_plan(ratings)
+    assert "Join" not in executed_plan(ratings.drop("line_no"))
+    assert "Join" not in executed_plan(ratings.groupBy().count())
+
+
 def test_files_can_be_renamed_or_absent(spark, raw_folder):
     (raw_folder / "train.csv").rename(raw_folder / "history.csv")
     with pytest.raises(FileNotFoundError, match="train.csv"):
