@@ -1,9 +1,9 @@
 """Lookup tables stored by key bucket, so that a small batch costs what the batch costs."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import TypeVar
+from typing import Generic, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,18 +47,27 @@ class BucketedTable:
         return F.broadcast(rows.join(wanted, list(self.keys), "left_semi"))
 
 
-def per_batch(holder: Holder, **keys: Sequence[str]) -> Callable[[DataFrame], Holder]:
-    """Store the named tables of a dataclass by their keys; the result cuts them down to a batch."""
-
-    def store(name: str) -> BucketedTable:
-        return BucketedTable.store(getattr(holder, name), keys[name])
+@dataclass(frozen=True)
+class StoredTables(Generic[Holder]):
+    """A dataclass with its named tables in storage: `whole`, or cut down when called on a batch."""
 
-    tables = map_concurrently(getattr(holder, next(iter(keys))).sparkSession, store, keys)
+    whole: Holder
+    tables: Mapping[str, BucketedTable]
 
-    def cut_down(batch: DataFrame) -> Holder:
+    def __call__(self, batch: DataFrame) -> Holder:
+        tables = self.tables.values()
         used = (F.collect_set(table.bucket) for table in tables)
         row_cnt, *buckets = batch.agg(F.count("*"), *used).first()
         cut = (t.rows_for(batch, row_cnt, own) for t, own in zip(tables, buckets, strict=True))
-        return replace(holder, **dict(zip(keys, cut, strict=True)))
+        return replace(self.whole, **dict(zip(self.tables, cut, strict=True)))
+
+
+def per_batch(holder: Holder, **keys: Sequence[str]) -> StoredTables[Holder]:
+    """Store the named tables of a dataclass by their keys; the result cuts them down to a batch."""
+
+    def store(name: str) -> tuple[str, BucketedTable]:
+        return name, BucketedTable.store(getattr(holder, name), keys[name])
 
-    return cut_down
+    tables = dict(map_concurrently(getattr(holder, next(iter(keys))).sparkSession, store, keys))
+    whole = {name: table.rows.drop(BUCKET) for name, table in tables.items()}
+    return StoredTables(replace(holder, **whole), tables)

@@ -1,8 +1,8 @@
 """Features, predictions and error figures for pairs as they arrive.
 
 The joins run inside each micro-batch, so they are the batch jobs' own, hot-key handling included.
-The side tables are stored by key bucket when a stream starts. A batch reads only the buckets of its
-own keys and, unless it is large, shuffles nothing.
+The side tables are stored by key bucket when a stream starts, or beforehand by `stored_sides`.
+A batch reads only the buckets of its own keys and, unless it is large, shuffles nothing.
 """
 
 from collections.abc import Callable
@@ -15,7 +15,7 @@ from starcast.features.sides import SideTables
 from starcast.functions import errors
 from starcast.models.baselines import ProfileModel
 from starcast.models.blended import BlendedModel
-from starcast.operators.buckets import per_batch
+from starcast.operators.buckets import StoredTables, per_batch
 from starcast.plans.predict import score
 from starcast.sources.tables import BUSINESS, PAIR, USER, as_pairs
 from starcast.storage.versioned import VersionedTable
@@ -23,25 +23,32 @@ from starcast.streaming.io import start_into_table
 
 # Adds `prediction` and `segment` to a batch of pairs.
 Predictor = Callable[[DataFrame], DataFrame]
+Sides = SideTables | StoredTables[SideTables]
 SIDE_KEYS = {"users": USER, "businesses": BUSINESS, "tips": PAIR}
 
 
+def stored_sides(sides: Sides) -> StoredTables[SideTables]:
+    """Aggregate and store the side tables once, for any number of jobs and starts of a stream."""
+    return sides if isinstance(sides, StoredTables) else per_batch(sides, **SIDE_KEYS)
+
+
 def enrich_requests(
-    requests: DataFrame, sides: SideTables, folder: str, every: str | None = None
+    requests: DataFrame, sides: Sides, folder: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each arriving request with its features."""
     table = VersionedTable(requests.sparkSession, folder)
-    sides_for = per_batch(sides, **SIDE_KEYS)
+    sides_for = stored_sides(sides)
     return start_into_table(
         as_pairs(requests), table, lambda pairs: sides_for(pairs).attach(pairs), every=every
     )
 
 
-def saved_predictor(sides: SideTables, model_dir: str) -> Predictor:
+def saved_predictor(sides: Sides, model_dir: str) -> Predictor:
     """Load a saved blend once, for a stream to apply to every batch. Nothing is refitted."""
-    model = BlendedModel.load(sides.users.sparkSession, model_dir)
+    whole = sides.whole if isinstance(sides, StoredTables) else sides
+    model = BlendedModel.load(whole.users.sparkSession, model_dir)
     situation = errors.segment(F.col("known_user"), F.col("known_business"))
-    sides_for = per_batch(sides, **SIDE_KEYS)
+    sides_for = stored_sides(sides)
     return lambda pairs: score(model, sides_for(pairs), pairs).withColumn("segment", situation)
 
 

@@ -128,6 +128,25 @@ def test_predictions(spark, replay, awkward_tables, tmp_path):
     assert rows_of(table.read()) == rows_of(batch)
 
 
+def test_stored_sides_serve_the_training_and_every_start(
+    spark, replay, awkward_tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 30)
+    dataset, plain_dir = open_dataset(spark, awkward_tables), str(tmp_path / "plain")
+    train_and_save(dataset, plain_dir, TINY)
+    batch, model_dir = score_from_saved(dataset, plain_dir), str(tmp_path / "model")
+    sides = scoring.stored_sides(SideTables.of(dataset))
+    monkeypatch.setattr(SideTables, "of", lambda *_: pytest.fail("Aggregated again."))
+    monkeypatch.setattr(buckets.BucketedTable, "store", lambda *_: pytest.fail("Stored again."))
+    train_and_save(dataset, model_dir, TINY, sides.whole)
+
+    def job(requests, folder):
+        return scoring.score_requests(requests, scoring.saved_predictor(sides, model_dir), folder)
+
+    scored = replay(job, "score_requests").read()
+    assert rows_of(scored) == rows_of(batch.select(scored.columns))
+
+
 def test_error_monitor(spark, replay, awkward_tables):
     predict = scoring.profile_predictor(ProfileModel.of(open_dataset(spark, awkward_tables)))
     table = replay(lambda rows, out: scoring.monitor_errors(rows, predict, out), "score_requests")
